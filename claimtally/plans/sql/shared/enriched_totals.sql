@@ -1,0 +1,4 @@
+-- The consolidated table with the category and state of each tax key's first registry row.
+SELECT t.*, coalesce(Modalidade, 'Registro sem match no cadastro') AS Modalidade,
+       coalesce(UF, 'Registro sem match no cadastro') AS UF
+FROM consolidate_expenses t LEFT JOIN first_registry_rows r USING (CNPJ)

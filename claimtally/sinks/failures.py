@@ -1,0 +1,18 @@
+"""The report of ledgers that a job had to leave out."""
+
+import logging
+
+from claimtally.sinks.reports import Report, publish
+from claimtally.sources.ledgers import OpenedLedgers
+
+FAILURES_REPORT = "failed_ledgers"
+
+_log = logging.getLogger(__name__)
+
+
+def report_failures(opened: OpenedLedgers, output_dir: str) -> None:
+    """List every dropped file and unreadable archive with its reason, and log a warning if there are any."""
+    failures = opened.failures()
+    [folder] = publish(failures.sparkSession, output_dir, {FAILURES_REPORT: Report(failures.hint("rebalance"))})
+    if n_failures := failures.count():
+        _log.warning("%d ledgers or archives could not be used; they are listed in %s", n_failures, folder)
