@@ -28,8 +28,8 @@ def tax_key(tax_id: Column | str, pad: bool = True) -> Column:
     """
     digits = digits_of(tax_id)
     length = F.length(digits)
-    key = F.lpad(digits, F.greatest(length, F.lit(TAX_ID_LENGTH)), "0") if pad else digits
-    return F.when(length > 0, key)
+    width = F.greatest(length, F.lit(TAX_ID_LENGTH)) if pad else length
+    return F.lpad(digits, F.when(length > 0, width), "0")
 
 
 def _check_digit_is_wrong(column: str, weights: tuple[int, ...]) -> str:

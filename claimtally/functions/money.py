@@ -7,7 +7,7 @@ AMOUNT = "decimal(18,2)"
 TOTAL = "decimal(28,2)"
 
 _USUAL_AMOUNT = r"^-?[0-9]{1,16}+,[0-9][0-9]\z"
-_ANY_NUMBER = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_ANY_NUMBER = r"^ *+[+-]?(?:[0-9]++[.,]?[0-9]*+|[.,][0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
 
 def _significant_digits(number: str) -> str:
@@ -21,18 +21,19 @@ def parse_amount(column: str, money_type: str = AMOUNT) -> Column:
     are allowed. Spark's cast rounds half up, which is wrong only for exact half cents; those lose no
     digit when read with three places, and are rounded from there.
     """
-    text = f"replace(trim(`{column}`), ',', '.')"
-    three_places = f"try_cast({text} AS decimal(38,3))"
+    written = f"`{column}`"
+    number = f"replace({written}, ',', '.')"
+    three_places = f"try_cast({number} AS decimal(38,3))"
     return F.expr(f"""
         CASE
-          WHEN `{column}` RLIKE r'{_USUAL_AMOUNT}' THEN cast(replace(`{column}`, ',', '.') AS {money_type})
-          WHEN {text} RLIKE r'{_ANY_NUMBER}' THEN
+          WHEN {written} RLIKE r'{_USUAL_AMOUNT}' THEN cast({number} AS {money_type})
+          WHEN {written} RLIKE r'{_ANY_NUMBER}' THEN
             CASE
-              WHEN abs(double({text})) < 1e-3 THEN cast(0 AS {money_type})
-              WHEN abs(double({text})) > 1e34 THEN NULL
-              WHEN {_significant_digits(three_places)} = {_significant_digits(text)}
+              WHEN abs(double({number})) < 1e-3 THEN cast(0 AS {money_type})
+              WHEN abs(double({number})) > 1e34 THEN NULL
+              WHEN {_significant_digits(three_places)} = {_significant_digits(written)}
                 THEN try_cast(bround({three_places}, 2) AS {money_type})
-              ELSE try_cast({text} AS {money_type})
+              ELSE try_cast({number} AS {money_type})
             END
         END""")
 

@@ -14,11 +14,10 @@ def period_from_name(name: Column | str, fallback_year: Column | str) -> dict[st
     Quarter 0 counts as none, while 5 to 9 are kept. A name without a period has no quarter and the
     fallback year.
     """
-    period = F.regexp_substr(name, F.lit(_PERIOD))
-    quarter = F.substring(period, 1, 1).cast("int")
+    period = F.regexp_extract(name, _PERIOD, 0)
     return {
-        "Trimestre": F.when(quarter > 0, quarter),
-        "Ano": F.coalesce(F.substring(period, 3, 4).cast("int"), fallback_year),
+        "Trimestre": F.when(period > "1", F.substring(period, 1, 1).cast("int")),
+        "Ano": F.coalesce(F.when(period != "", F.substring(period, 3, 4).cast("int")), fallback_year),
     }
 
 

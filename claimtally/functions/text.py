@@ -26,6 +26,11 @@ def fold(text: Column) -> Column:
     return F.upper(F.regexp_replace(plain, "[^A-Za-z0-9]+", ""))
 
 
+def decode_path(path: Column) -> Column:
+    """A path from Spark's file metadata with its percent escapes decoded; a plus sign stays one."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def count_high_bytes(content: Column) -> Column:
     """How many bytes are above 127. Each of them, read as Latin-1, takes two bytes in UTF-8."""
     return (F.octet_length(F.decode(content, "ISO-8859-1")) - F.length(content)).cast("bigint")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from claimtally.conventions import ARCHIVE, COMPANY, COMPANY_QUARTER, PERIOD
 from claimtally.functions.money import money_sum, times
-from claimtally.models.series import clip, deseasonalize, log_series, median_over, timeline, with_yearly_change
+from claimtally.models.series import clip, deseasonalize, log_series, median_over, timeline
 from claimtally.operators import claims
 from claimtally.operators.joins import balanced_join
 from claimtally.operators.ranking import number_all
@@ -47,8 +47,10 @@ def _quarters_with_faults(ledger: DataFrame, companies: DataFrame) -> DataFrame:
 
 def _with_deviations(levels: DataFrame) -> DataFrame:
     """How far each level lies from the three quarters before and the three after, growth taken out."""
-    growth = clip(median_over("yearly_change", Window.partitionBy(*COMPANY)) / 4, 0.25)
-    trended = with_yearly_change(levels).withColumn("trend", F.coalesce(growth, F.lit(0.0)) * F.col("quarter"))
+    step = (F.col("level") - F.lag("level").over(timeline())) / (F.col("quarter") - F.lag("quarter").over(timeline()))
+    # A lasting change is a single large step, which the median ignores.
+    growth = F.coalesce(clip(median_over("step", Window.partitionBy(*COMPANY)), 0.25), F.lit(0.0))
+    trended = levels.withColumn("step", step).withColumn("trend", growth * F.col("quarter"))
 
     def expected_from(first: int, last: int) -> Column:
         return median_over(F.col("level") - F.col("trend"), timeline().rowsBetween(first, last)) + F.col("trend")
@@ -94,7 +96,9 @@ def score_filings(ledger: DataFrame, companies: DataFrame) -> DataFrame:
     verdict = F.expr(f"""
         CASE
           WHEN expected IS NULL THEN 'no_history'
-          WHEN score < {SURPRISING} THEN if(abs(from_before) / noise >= {SURPRISING}, 'lasting_change', 'normal')
+          WHEN score < {SURPRISING} THEN
+            if(abs(from_before) / noise >= {SURPRISING} AND abs(step) / noise >= {SURPRISING},
+               'lasting_change', 'normal')
           WHEN ValorDespesas > expected THEN
             if(n_resent > 0 AND ValorDespesas < expected * (n_resent + 1.5), 'likely_error', 'unexplained_spike')
           ELSE if(n_unreadable + n_negative > 0, 'likely_error', 'unexplained_drop')

@@ -22,13 +22,12 @@ def resolve_aliases(df: DataFrame, headers: Mapping[str, Sequence[str]]) -> Data
 
     The choice is made once per table, so a weaker alias never fills an empty field of a stronger one.
     """
-    present = set(df.columns)
-    renames = {}
+    renames, outranked = {}, set()
     for name, aliases in headers.items():
-        found = [alias for alias in (name, *aliases) if alias in present]
-        if found:
+        if found := [alias for alias in dict.fromkeys([name, *aliases]) if alias in df.columns]:
             renames[found[0]] = name
-    return df.toDF(*(renames.get(column, column) for column in df.columns))
+            outranked.update(found[1:])
+    return df.drop(*outranked).withColumnsRenamed(renames)
 
 
 def pin(df: DataFrame, **columns: Column) -> DataFrame:
@@ -38,4 +37,4 @@ def pin(df: DataFrame, **columns: Column) -> DataFrame:
     cleaned value thirty times would clean it thirty times. It can't see through a generator.
     """
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return df.select("*", F.inline(F.array(values)))
+    return df.withColumn("_pinned", values).selectExpr("* EXCEPT (_pinned)", "inline(array(_pinned))")

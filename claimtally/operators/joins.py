@@ -1,16 +1,16 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtally.operators.sizing import estimated_bytes, fits_broadcast, shuffle_partitions, spread
-from claimtally.workspace import materialize
 
 _PIECES_PER_PARTITION = 4
-_SAMPLE_BYTES = 256 << 20
+_SAMPLED_ROWS_PER_PIECE = 100
+_SAMPLE_BYTES = 8 << 20
 _LEAST_SAMPLE_FRACTION = 0.001
 
 
@@ -34,37 +34,35 @@ def balanced_join(
         raise ValueError(f"unsupported join type: {how}")
     if fits_broadcast(right):
         return left.join(F.broadcast(right), key, how)
-    if not (split_left or split_right):
-        return left.join(right, key, how)
 
-    n_pieces = shuffle_partitions(left) * _PIECES_PER_PARTITION
-    skewed = {side: df for side, df, split in (("left", left, split_left), ("right", right, split_right)) if split}
-    hot = F.broadcast(_hot_keys(skewed, key, n_pieces))
+    # Null keys match nothing. A left join must still carry them, and there they are a key like any other.
+    has_key = F.col(key).isNotNull()
+    left, right = left.where(has_key) if how == "inner" else left, right.where(has_key)
+    hot_left = _hot_keys(left, key) if split_left else {}
+    hot_right = _hot_keys(right, key) if split_right else {}
+    if not (hot_left or hot_right):
+        return left.join(right, key, how)
 
-    # Null keys match nothing, but a left join must still carry them somewhere.
-    left_pieces = F.when(F.col(key).isNull(), n_pieces).otherwise(F.coalesce("_left_pieces", F.lit(1)))
-    right_pieces = F.coalesce("_right_pieces", F.lit(1))
-    left_tiles = left.join(hot, key, "left").select(
+    rows = ", ".join(f"({code}L, {hot_left.get(code, 1)}, {hot_right.get(code, 1)})" for code in hot_left | hot_right)
+    hot = F.broadcast(left.sparkSession.sql(f"VALUES {rows} AS hot(_code, _left_pieces, _right_pieces)"))
+    is_hot = F.xxhash64(key) == F.col("_code")
+    left_pieces, right_pieces = F.coalesce("_left_pieces", F.lit(1)), F.coalesce("_right_pieces", F.lit(1))
+    left_tiles = left.join(hot, is_hot, "left").select(
         *left.columns,
         _own_piece(split_left, left_pieces).alias("_left_piece"),
         _every_piece(right_pieces).alias("_right_piece"),
         (right_pieces > 1).alias("_copied"),
     )
-    right_tiles = (
-        right.where(F.col(key).isNotNull())
-        .join(hot, key, "left")
-        .select(
-            *right.columns,
-            _every_piece(left_pieces).alias("_left_piece"),
-            _own_piece(split_right, right_pieces).alias("_right_piece"),
-            F.lit(True).alias("_matched"),
-        )
+    right_tiles = right.join(hot, is_hot, "left").select(
+        *right.columns,
+        _every_piece(left_pieces).alias("_left_piece"),
+        _own_piece(split_right, right_pieces).alias("_right_piece"),
+        F.lit(True).alias("_matched"),
     )
     joined = left_tiles.join(right_tiles, [key, "_left_piece", "_right_piece"], how)
     # A copied row has a partner in some piece; its copies in empty pieces aren't unmatched rows.
-    return joined.where(F.col("_matched") | ~F.col("_copied")).drop(
-        "_left_piece", "_right_piece", "_copied", "_matched"
-    )
+    real = joined.where(F.col("_matched") | ~F.col("_copied"))
+    return real.drop("_left_piece", "_right_piece", "_copied", "_matched")
 
 
 def _own_piece(split_by: Sequence[str], pieces: Column) -> Column:
@@ -75,22 +73,25 @@ def _every_piece(pieces: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), pieces - 1))
 
 
-def _hot_keys(sides: dict[str, DataFrame], key: str, n_pieces: int) -> DataFrame:
-    """Keys with more than ``1 / n_pieces`` of a side's rows, and into how many pieces to cut them.
+def _hot_keys(df: DataFrame, key: str) -> dict[int, int]:
+    """The hashes of the keys that hold more than one piece's share of the rows, and how many pieces each needs.
 
-    A side has at most ``n_pieces`` such keys, which bounds the broadcast. They are found on a sample:
-    a wrong guess costs balance, never rows.
+    There can't be more such keys than pieces, a few per shuffle partition, which bounds what is collected
+    and broadcast. They are found on a sample: a wrong guess costs balance, never rows.
     """
-    found = []
-    for side, df in sides.items():
-        keys = df.select(key)
-        fraction = min(1.0, max(_LEAST_SAMPLE_FRACTION, _SAMPLE_BYTES / max(estimated_bytes(keys), 1)))
-        counts = keys.sample(fraction, seed=0).groupBy(key).count()
-        pieces = F.ceil(F.col("count") * n_pieces / counts.agg(F.sum("count")).scalar()).cast("int")
-        candidates = counts.select(key, F.lit(side).alias("_side"), pieces.alias("_pieces"))
-        found.append(candidates.where(F.col("_pieces") > 1).limit(n_pieces))
-    per_side = [F.max(F.when(F.col("_side") == s, F.col("_pieces"))).alias(f"_{s}_pieces") for s in ("left", "right")]
-    return materialize(reduce(DataFrame.union, found).groupBy(key).agg(*per_side))
+    n_pieces = shuffle_partitions(df) * _PIECES_PER_PARTITION
+    enough = n_pieces * _SAMPLED_ROWS_PER_PIECE
+    codes = df.select(F.xxhash64(key).alias("code"))
+    fraction = max(_LEAST_SAMPLE_FRACTION, _SAMPLE_BYTES / max(estimated_bytes(codes), 1))
+    while True:
+        counts = codes.sample(min(fraction, 1.0), seed=0).rollup("code").count()
+        largest = dict(counts.orderBy(F.desc("count"), "code").take(n_pieces + 1))
+        n_sampled = largest.pop(None, 0)
+        if fraction >= 1 or n_sampled >= enough:
+            pieces = {code: math.ceil(count * n_pieces / n_sampled) for code, count in largest.items()}
+            return {code: count for code, count in pieces.items() if count > 1}
+        # The size estimate was too high, as it is after joins and selective filters.
+        fraction *= 2 * enough / max(n_sampled, 1)
 
 
 def pair_up(df: DataFrame, key: str, identity: Sequence[str], comes_first: Column) -> DataFrame:

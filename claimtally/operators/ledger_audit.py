@@ -19,11 +19,14 @@ _BALANCES = ("vl_saldo_inicial", "vl_saldo_final")
 def account_near_misses(ledger: DataFrame, account: str = CLAIMS_ACCOUNT, max_edits: int = 2) -> DataFrame:
     """Descriptions within a few edits of the account's, once folded, and the money booked under them.
 
-    Lines are tested where they are read, so the long tail of unrelated descriptions is never shuffled.
+    Each distinct description is measured once, and only the lines of the near ones are parsed.
     """
-    others = ledger.where(F.col("descricao") != account)
-    measured = pin(others, distance=F.levenshtein(fold(F.col("descricao")), fold(F.lit(account)), max_edits))
-    near = claims.with_amounts(claims.with_registration_key(measured.where("distance >= 0")))
+    target = fold(F.lit(account))
+    long_enough = F.length("descricao") >= F.length(target) - max_edits
+    others = ledger.select("descricao").where((F.col("descricao") != account) & long_enough).distinct()
+    misses = pin(others, distance=F.levenshtein(fold(F.col("descricao")), target, max_edits)).where("distance >= 0")
+    lines = balanced_join(ledger, materialize(misses), "descricao", split_left=["line_id"])
+    near = claims.with_amounts(claims.with_registration_key(lines))
     return near.groupBy("descricao", "distance").agg(
         F.count("*").alias("n_lines"),
         F.count_distinct("reg_ans").alias("n_companies"),

@@ -1,21 +1,20 @@
 """Jobs that replay a table through a streaming job and return the table that it maintains.
 
-The rows arrive in several deliveries, and the stream is stopped and resumed between them. To follow live
-files instead, see :func:`claimtally.streaming.runner.start`.
+The rows arrive in several batches and in no particular order. To follow live files instead,
+see :func:`claimtally.streaming.runner.start`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimtally.plans.inputs import Inputs
 from claimtally.sinks.batches import BatchStore
-from claimtally.sources.tables import read_table
 from claimtally.streaming import archives, ledger, registry
 from claimtally.streaming.runner import StreamJob, replay
 from claimtally.workspace import new_folder
 
 
 def _replayed(spark: SparkSession, data_dir: str, output_dir: str | None, job: StreamJob) -> BatchStore:
-    return replay(read_table(spark, data_dir, job.source), job, output_dir or new_folder(spark, "stream"))
+    return replay(spark, job, data_dir, output_dir or new_folder(spark, "stream"))
 
 
 def stream_quarterly_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

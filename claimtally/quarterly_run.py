@@ -1,13 +1,15 @@
 """The quarterly run, from the chosen ZIP archives and a registry to the six reports."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from claimtally.conventions import ARCHIVE, CLAIMS_ACCOUNT
+from claimtally.conventions import ARCHIVE, ARCHIVES_PER_RUN, CLAIMS_ACCOUNT
 from claimtally.errors import BrokenArchiveError
 from claimtally.operators import claims, registry
 from claimtally.sinks.failures import report_failures
 from claimtally.sinks.report_set import all_reports
+from claimtally.sources import folders
 from claimtally.sources.ledgers import open_archives
+from claimtally.sources.registry import registry_table
 from claimtally.workspace import side_by_side
 
 
@@ -32,3 +34,17 @@ def report_on_archives(
         lambda: report_failures(opened, f"{output_dir}/_audit"),
     )
     return reports.main
+
+
+def report_on_downloads(
+    spark: SparkSession,
+    archive_dir: str,
+    registry_path: str,
+    output_dir: str,
+    account: str = CLAIMS_ACCOUNT,
+    n_archives: int = ARCHIVES_PER_RUN,
+) -> DataFrame:
+    """Publish the six reports on the latest ZIP files in a folder and a registry file, with no tables in between."""
+    registry_rows = registry_table(folders.files_in(spark, registry_path))
+    archives = folders.latest_archives_in(spark, archive_dir, n_archives)
+    return report_on_archives(archives, registry_rows, output_dir, account)

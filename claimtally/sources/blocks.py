@@ -40,8 +40,9 @@ def chosen_alias(aliases: Sequence[str]) -> Column:
 
 
 def missing_columns(headers: Headers) -> Column:
-    """The wanted columns that the block's header lacks, in upper case and joined by commas; else null."""
-    absent = (F.when(chosen_alias(aliases).isNull(), name.upper()) for name, aliases in headers.items())
+    """The wanted columns that the block's header lacks, spelled as published and joined by commas; else null."""
+    published = {alias.lower(): alias for aliases in headers.values() for alias in aliases}
+    absent = (F.when(chosen_alias(headers[name]).isNull(), published.get(name, name)) for name in headers)
     return F.when(F.col("header").isNotNull(), F.nullif(F.concat_ws(", ", *absent), F.lit("")))
 
 

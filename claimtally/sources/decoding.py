@@ -68,7 +68,7 @@ def _delimited_records(stream: BinaryIO, separator: str, encoding: str) -> Itera
             chunk, found = re.subn("\r(?!\n)", _BARE_CR, chunk)
             n_bare_crs += found
             yield io.StringIO(chunk, newline="\n")
-        yield iter([_END_OF_FILE])
+        yield iter(["\n", _END_OF_FILE])
 
     width = 0
     for record in filter(None, csv.reader(chain.from_iterable(chunks()), delimiter=separator)):

@@ -31,6 +31,7 @@ class OpenedLedgers:
 
     blocks: DataFrame
     lineage: tuple[str, ...]
+    harmless: tuple[str, ...] = ("ok",)
 
     def rows(self) -> DataFrame:
         """Lineage, ``row_no`` and the four ledger columns as raw text, for every record of a usable ledger."""
@@ -50,7 +51,7 @@ class OpenedLedgers:
 
     def failures(self) -> DataFrame:
         """The ledgers that were dropped and the archives that didn't open, with the reason."""
-        failed = self.outcomes().where(~F.col("status").isin("ok", "unsupported"))
+        failed = self.outcomes().where(~F.col("status").isin(*self.harmless))
         return failed.select(*self.lineage, "status", F.coalesce("problem", "missing").alias("detail"))
 
     def materialized(self) -> "OpenedLedgers":
@@ -83,8 +84,8 @@ def open_files(files: DataFrame, lineage: Sequence[str] = ("file_id",), **option
 def open_archives(archives: DataFrame, lineage: Sequence[str] = ("archive_id",), **options) -> OpenedLedgers:
     """Open every member of a table of ``zip_bytes``, at any folder depth.
 
-    Members are streamed from memory and never unpacked to disk; nested archives stay closed. The options
-    are those of :func:`open_files`.
+    Members are streamed from memory and never unpacked to disk. Those that are no ledgers, such as PDFs and
+    nested archives, stay closed and are no failure. The options are those of :func:`open_files`.
     """
     blocks = open_blocks(archives, lineage, Decoder(zipped=True, **options))
-    return OpenedLedgers(_judged(blocks), (*lineage, "member_name"))
+    return OpenedLedgers(_judged(blocks), (*lineage, "member_name"), harmless=("ok", "unsupported"))

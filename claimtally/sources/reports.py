@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from claimtally.conventions import COMPANY, COMPANY_QUARTER, PERIOD
 from claimtally.functions.money import AMOUNT, TOTAL, parse_amount
+from claimtally.functions.text import decode_path
 from claimtally.sources.blocks import read_utf8_csv
 
 _SUMMARY_HEADERS = {name: (name,) for name in (*COMPANY_QUARTER, "ValorDespesas", "MediaTrimestral")}
@@ -38,11 +39,7 @@ def published_files(spark: SparkSession, *folders: str) -> DataFrame:
     files = spark.read.text(list(folders), wholetext=True)
     folder_name = F.element_at(F.split("_metadata.file_path", "/"), -2)
     lines = F.regexp_extract_all(F.substr("value", F.lit(2)), F.lit(_RECORD))
-    split = files.select(
-        F.url_decode(F.replace(folder_name, F.lit("+"), F.lit("%2B"))).alias("report"),
-        "_metadata.file_name",
-        lines.alias("lines"),
-    )
+    split = files.select(decode_path(folder_name).alias("report"), "_metadata.file_name", lines.alias("lines"))
     return split.select(
         "report",
         "file_name",

@@ -55,11 +55,20 @@ def schema_of(table: str) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in SCHEMAS[table].items())
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Open a table with its declared columns and types. A missing column stops the job before any work."""
-    stored = spark.read.parquet(f"{data_dir}/{table}.parquet")
+def table_path(data_dir: str, table: str) -> str:
+    """Where a table lies in a data folder."""
+    return f"{data_dir}/{table}.parquet"
+
+
+def conform(rows: DataFrame, table: str) -> DataFrame:
+    """Give rows a table's declared columns and types. A missing column stops the job before any work."""
     declared = SCHEMAS[table]
-    if stored.dtypes == list(declared.items()):
-        return stored
-    named = require_columns(resolve_aliases(stored, _PUBLISHED_HEADERS.get(table, {})), declared, table)
+    if rows.dtypes == list(declared.items()):
+        return rows
+    named = require_columns(resolve_aliases(rows, _PUBLISHED_HEADERS.get(table, {})), declared, table)
     return named.selectExpr(*(f"cast({name} AS {kind}) AS {name}" for name, kind in declared.items()))
+
+
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Open a table of a data folder with its declared columns and types."""
+    return conform(spark.read.parquet(table_path(data_dir, table)), table)

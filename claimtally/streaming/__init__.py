@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current as files arrive.
 
 Lines are filed up to fifteen months late and must still count, so no job has a watermark. State is kept in
-RocksDB, off the heap, and every stateful step is an aggregation, which combines rows before it shuffles them.
+RocksDB, off the heap, and rows are combined where they are read before any stateful step shuffles them.
 """

@@ -1,5 +1,6 @@
 """Jobs on the stream of ledger lines."""
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -109,13 +110,18 @@ def daily_intake(account: str = CLAIMS_ACCOUNT, days_allowed: int = 90) -> Strea
 def drop_resent_lines() -> StreamJob:
     """Append every distinct line once, however long after the original its copies arrive.
 
-    ``dropDuplicates`` would send all copies of a line to one task. An aggregation folds them where they are
-    read. All rows of a batch share its timestamp, so a line is new if it was never seen at another.
+    The state holds a 128-bit digest per line, not the line. ``dropDuplicates`` alone would send all copies
+    of a line to one task, so copies that are read together are dropped on the spot first.
     """
 
+    @F.pandas_udf("boolean")
+    def first_in_batch(digests: pd.Series) -> pd.Series:
+        return ~digests.duplicated()
+
     def changes(ledger: DataFrame) -> DataFrame:
-        sightings = ledger.withColumn("seen_at", F.current_timestamp())
-        lines = sightings.groupBy(*ARCHIVE, "reg_ans", "cd_conta", "descricao", *_BALANCES)
-        return lines.agg((F.min("seen_at") == F.max("seen_at")).alias("is_new")).where("is_new")
+        lines = ledger.select(*ARCHIVE, "reg_ans", "cd_conta", "descricao", *_BALANCES)
+        # JSON keeps the fields apart, and null apart from empty text.
+        digested = lines.withColumn("digest", F.expr("substr(unhex(sha2(to_json(struct(*)), 256)), 1, 16)"))
+        return digested.where(first_in_batch.asNondeterministic()("digest")).dropDuplicates(["digest"])
 
     return StreamJob("ledger_lines", changes, into(DISTINCT_LINES))

@@ -11,7 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimtally import filesystem
 from claimtally.sinks.batches import BatchStore, Table
-from claimtally.sources.tables import schema_of
+from claimtally.sources.tables import SCHEMAS, conform, schema_of, table_path
+
+FILES_PER_BATCH = 10_000
 
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -59,7 +61,7 @@ def start(
     landing_dir: str,
     store_dir: str,
     every: str | None = None,
-    bytes_per_batch: int = 100 << 30,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Run a job on the Parquet files that appear in ``landing_dir``, from where it last stopped.
 
@@ -76,34 +78,43 @@ def start(
         else:
             store.commit(label, job.to_tables(changed, store))
 
-    filesystem.create_folder(spark, landing_dir)
-    reader = spark.readStream.schema(schema_of(job.source))
-    arrivals = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_batch).parquet(landing_dir)
+    reader = spark.readStream.schema(schema_of(job.source)).option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark passes over files that are a week older than the newest one it has seen.
+    arrivals = reader.option("maxFileAge", "36500d").parquet(landing_dir)
     writer = job.changes(arrivals).writeStream.outputMode("update").foreachBatch(store_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _state_defaults(spark):
         return writer.option("checkpointLocation", f"{store_dir}/_checkpoint").start()
 
 
-def replay(history: DataFrame, job: StreamJob, store_dir: str, deliveries: int = 3) -> BatchStore:
-    """Feed all rows of a table to a job through ``store_dir/landing``, and return the job's store.
+def replay(spark: SparkSession, job: StreamJob, data_dir: str, store_dir: str, n_batches: int = 3) -> BatchStore:
+    """Feed a job all rows of its input table, in at least ``n_batches`` batches, and return the job's store.
 
-    The rows arrive in several deliveries in no particular order, and the job stops after each. It can then go
-    on with live files in the same folder. A replay that was interrupted continues with the next delivery.
+    A table of enough files is streamed where it lies. Any other is first cut into deliveries, and the job
+    stops and resumes between them. A replay that was interrupted continues where it stopped.
     """
-    spark = history.sparkSession
-    waiting, landing = f"{store_dir}/_replay", f"{store_dir}/landing"
+    location = table_path(data_dir, job.source)
+    stored = spark.read.parquet(location)
+    files_per_batch = min(len(stored.inputFiles()) // n_batches, FILES_PER_BATCH)
+    if n_batches > 1 and files_per_batch and SCHEMAS[job.source].items() <= set(stored.dtypes):
+        start(spark, job, location, store_dir, files_per_batch=files_per_batch).awaitTermination()
+    else:
+        for landing_dir in _deliveries(conform(stored, job.source), f"{store_dir}/_replay", n_batches):
+            start(spark, job, landing_dir, store_dir).awaitTermination()
+    return BatchStore(spark, store_dir)
+
+
+def _deliveries(table: DataFrame, folder: str, count: int) -> Iterator[str]:
+    """Copy a table in one pass, then move it into a landing folder part by part, yielding that folder each time."""
+    spark = table.sparkSession
+    waiting, landing = f"{folder}/waiting", f"{folder}/landing"
     if not filesystem.list_names(spark, waiting):
-        draft = f"{waiting}-{uuid.uuid4().hex}"
-        delivery = F.pmod(F.hash(history.columns[0]), F.lit(deliveries))
-        history.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(draft)
+        draft = f"{folder}/draft-{uuid.uuid4().hex}"
+        delivery = F.pmod(F.hash(table.columns[0]), F.lit(count))
+        table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(draft)
         filesystem.rename(spark, draft, waiting)
-
-    pending = [name for name in filesystem.list_names(spark, waiting) if name.startswith("delivery=")]
     filesystem.create_folder(spark, landing)
-    for name in pending:
-        filesystem.rename(spark, f"{waiting}/{name}", f"{landing}/{name.replace('=', '-')}")
-        start(spark, job, landing, store_dir).awaitTermination()
-    if not pending:
-        start(spark, job, landing, store_dir).awaitTermination()
-    return BatchStore(spark, store_dir)
+    for number in range(count):
+        for name in filesystem.list_names(spark, f"{waiting}/delivery={number}"):
+            filesystem.rename(spark, f"{waiting}/delivery={number}/{name}", f"{landing}/{number}-{name}")
+        yield landing
