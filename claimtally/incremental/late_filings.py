@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from claimtally.conventions import COMPANY_QUARTER
 from claimtally.functions.money import TOTAL
 from claimtally.incremental.layouts import COMPANY_QUARTER_DDL, SUMS_DDL
-from claimtally.operators import consolidation
+from claimtally.operators import claims, consolidation
 from claimtally.sinks.batches import BatchStore, Table
 
 TOTALS = Table(
@@ -17,7 +17,7 @@ TOTALS = Table(
 
 
 def _sums(ledger: DataFrame, companies: DataFrame) -> DataFrame:
-    return consolidation.quarterly_sums(consolidation.ledger_filings(ledger, companies))
+    return consolidation.quarterly_sums(claims.claims_filings(ledger), companies)
 
 
 def publish(store: BatchStore, ledger: DataFrame, companies: DataFrame) -> bool:

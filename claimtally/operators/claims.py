@@ -25,15 +25,14 @@ EXPENSE_COLUMNS = ("registry_row", "reg_ans", *COMPANY, "ValorDespesas", *PERIOD
 
 @dataclass(frozen=True)
 class ReadingOrder:
-    """The order in which lines count as read: ``newest`` descending, then ``source`` and ``line`` ascending."""
+    """The order in which lines count as read: the ``recency`` columns descending, then ``position`` ascending."""
 
-    newest: tuple[str, ...]
-    source: tuple[str, ...]
-    line: str
+    recency: tuple[str, ...]
+    position: tuple[str, ...]
 
 
-TABLE_ORDER = ReadingOrder(newest=ARCHIVE, source=(), line="line_id")
-DOWNLOAD_ORDER = ReadingOrder(newest=("archive_name",), source=("url", "member_name"), line="row_no")
+TABLE_ORDER = ReadingOrder(recency=ARCHIVE, position=("line_id",))
+DOWNLOAD_ORDER = ReadingOrder(recency=("archive_name",), position=("url", "member_name", "row_no"))
 
 
 def of_account(ledger: DataFrame, account: str = CLAIMS_ACCOUNT) -> DataFrame:
@@ -81,20 +80,25 @@ def expense_lines(claims: DataFrame, companies: DataFrame, line_id: Sequence[str
 
 
 def filings(lines: DataFrame, order: ReadingOrder = TABLE_ORDER, by: Sequence[str] = ()) -> DataFrame:
-    """Sum lines per registration and archive, and per the columns ``by``.
+    """Sum lines per registration and archive name, and per the columns ``by``.
 
     Gives the period, ``n_lines``, ``n_amounts`` (lines with an amount) and ``total``. ``first_amount`` is that of
     the filing's first line, whose place in the reading order is ``recency`` descending, then ``position``.
     """
-    summed = lines.groupBy("reg_ans", *ARCHIVE, *order.source, *by).agg(
+    position = F.expr(f"({', '.join(order.position)})")
+    summed = lines.groupBy("reg_ans", *ARCHIVE, *by).agg(
         F.count("*").alias("n_lines"),
         F.count("ValorDespesas").alias("n_amounts"),
         money_sum("ValorDespesas").alias("total"),
-        F.min(order.line).alias(order.line),
-        F.min_by("ValorDespesas", order.line).alias("first_amount"),
+        F.min(position).alias("position"),
+        F.min_by("ValorDespesas", position).alias("first_amount"),
     )
-    placed = {"recency": F.struct(*order.newest), "position": F.struct(*order.source, order.line)}
-    return with_period(summed).withColumns(placed)
+    return with_period(summed).withColumn("recency", F.struct(*order.recency))
+
+
+def claims_filings(ledger: DataFrame, account: str = CLAIMS_ACCOUNT, order: ReadingOrder = TABLE_ORDER) -> DataFrame:
+    """The filings of one account, straight from raw ledger rows."""
+    return filings(undated_claims(ledger, account), order)
 
 
 def company_filings(summed: DataFrame, companies: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
@@ -105,10 +109,10 @@ def company_filings(summed: DataFrame, companies: DataFrame, split_by: Sequence[
     return balanced_join(summed, companies, "reg_ans", split_left=split_by, split_right=["registry_row"])
 
 
-def filing_companies(ledger: DataFrame, companies: DataFrame, account: str = CLAIMS_ACCOUNT) -> DataFrame:
-    """The registry rows that have at least one claims line. No balance is read."""
-    filers = with_registration_key(of_account(ledger, account)).select("reg_ans").distinct()
-    return company_filings(filers, companies)
+def filing_companies(keyed_rows: DataFrame, companies: DataFrame) -> DataFrame:
+    """The registry rows whose registration occurs among some lines or filings."""
+    filers = keyed_rows.select("reg_ans").distinct()
+    return balanced_join(companies, filers, "reg_ans", "left_semi", split_left=["registry_row"])
 
 
 def first_expense_lines(ledger: DataFrame, companies: DataFrame, count: int = 10) -> DataFrame:
@@ -117,7 +121,8 @@ def first_expense_lines(ledger: DataFrame, companies: DataFrame, count: int = 10
     Only that many matched lines per archive can make it, so only they are parsed and multiplied.
     """
     keyed = with_registration_key(of_account(ledger))
-    matched = balanced_join(keyed, companies.select("reg_ans").distinct(), "reg_ans", split_left=["line_id"])
+    registered = companies.select("reg_ans").distinct()
+    matched = balanced_join(keyed, registered, "reg_ans", "left_semi", split_left=["line_id"])
     leading = top_k(matched, ARCHIVE, ["line_id"], count, split_by=["line_id"]).drop("place")
     paired = with_period(with_amounts(leading)).join(companies, "reg_ans")
     ranked = top_k(paired, ARCHIVE, ["line_id", "registry_row"], count, split_by=["registry_row"])

@@ -1,11 +1,11 @@
-"""From company filings to the consolidated table, its volatility and its enrichment."""
+"""From filings to the consolidated table, its volatility and its enrichment."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimtally.conventions import CLAIMS_ACCOUNT, COMPANY, COMPANY_QUARTER, UNMATCHED_TEXT
+from claimtally.conventions import COMPANY, COMPANY_QUARTER, UNMATCHED_TEXT
 from claimtally.errors import RowCountError
 from claimtally.functions.money import divide_to_cents, money_sum
 from claimtally.operators import claims, registry
@@ -24,10 +24,11 @@ def add_up(parts: DataFrame, keys: Sequence[str] = COMPANY_QUARTER) -> DataFrame
     )
 
 
-def quarterly_sums(company_filings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Sums per company and quarter of the filings that have a valid tax ID, a name and a quarter."""
-    usable = company_filings.where("is_valid AND RazaoSocial IS NOT NULL AND Trimestre IS NOT NULL")
-    return add_up(usable, [*by, *COMPANY_QUARTER])
+def quarterly_sums(filings: DataFrame, companies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Sums per company and quarter, and per the columns ``by``, of filings with a valid tax ID, name and quarter."""
+    usable = companies.where("is_valid AND RazaoSocial IS NOT NULL").selectExpr("registry_row", "reg_ans", *COMPANY)
+    matched = claims.company_filings(filings.where("Trimestre IS NOT NULL"), usable, split_by=by)
+    return add_up(matched, [*by, *COMPANY_QUARTER])
 
 
 def with_mean(sums: DataFrame) -> DataFrame:
@@ -35,26 +36,15 @@ def with_mean(sums: DataFrame) -> DataFrame:
     return sums.withColumns({"ValorDespesas": F.col("total"), "MediaTrimestral": divide_to_cents("total", "n_amounts")})
 
 
-def quarterly_totals(company_filings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def quarterly_totals(filings: DataFrame, companies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The consolidated table: total and mean expense per tax key, name and quarter."""
-    return with_mean(quarterly_sums(company_filings, by)).select(*by, *CONSOLIDATED_COLUMNS)
-
-
-def ledger_filings(ledger: DataFrame, companies: DataFrame, account: str = CLAIMS_ACCOUNT) -> DataFrame:
-    """The company filings of a table of raw ledger lines."""
-    return claims.company_filings(claims.filings(claims.undated_claims(ledger, account)), companies)
-
-
-def consolidate(ledger: DataFrame, companies: DataFrame, account: str = CLAIMS_ACCOUNT) -> DataFrame:
-    """The consolidated table of one account, straight from raw ledger lines."""
-    return quarterly_totals(ledger_filings(ledger, companies, account))
+    return with_mean(quarterly_sums(filings, companies, by)).selectExpr(*by, *CONSOLIDATED_COLUMNS)
 
 
 def consolidate_by_account(ledger: DataFrame, companies: DataFrame) -> DataFrame:
     """The consolidated table of every account description at once."""
     lines = claims.with_amounts(claims.with_registration_key(ledger.where(F.col("descricao").isNotNull())))
-    filings = claims.filings(lines, by=["descricao"])
-    return quarterly_totals(claims.company_filings(filings, companies, split_by=["descricao"]), by=["descricao"])
+    return quarterly_totals(claims.filings(lines, by=["descricao"]), companies, by=["descricao"])
 
 
 def volatility(totals: DataFrame) -> DataFrame:
@@ -68,16 +58,14 @@ def volatility(totals: DataFrame) -> DataFrame:
     return swings.groupBy(*COMPANY).agg(F.bround(F.stddev_samp("swing"), 2).alias("DesvioPadrao"))
 
 
-def rejected_companies(rows: DataFrame, *more: str) -> DataFrame:
-    """The rows without a valid tax ID, identified as the registry spells the ID, so that it can be looked up."""
-    return rows.where(~F.col("is_valid")).select(
-        F.col("tax_id_text").alias("CNPJ"), F.col("reg_ans").alias("REG_ANS"), "RazaoSocial", *more
-    )
+def rejected_companies(companies: DataFrame) -> DataFrame:
+    """The registry rows without a valid tax ID, with the ID as it is written there, so that it can be looked up."""
+    return companies.where("NOT is_valid").selectExpr("tax_id_text AS CNPJ", "reg_ans AS REG_ANS", "RazaoSocial")
 
 
-def invalid_ids(company_filings: DataFrame) -> DataFrame:
+def invalid_ids(filings: DataFrame, companies: DataFrame) -> DataFrame:
     """The companies whose filings are kept out of the totals by an invalid tax ID, once each."""
-    return rejected_companies(company_filings).distinct()
+    return rejected_companies(claims.filing_companies(filings, companies)).distinct()
 
 
 def enrich(rows: DataFrame, companies: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:

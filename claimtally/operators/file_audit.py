@@ -11,6 +11,8 @@ from claimtally.sources.blocks import chosen_alias
 from claimtally.sources.ledgers import DELIMITED_SUFFIXES, open_files, with_suffix
 from claimtally.workspace import materialize
 
+_REGISTRATION_HEADER = chosen_alias(LEDGER_HEADERS["reg_ans"])
+
 
 def header_layouts(files: DataFrame) -> DataFrame:
     """One row per format and exact header, with the registration alias it resolves to and when it was in use."""
@@ -18,7 +20,7 @@ def header_layouts(files: DataFrame) -> DataFrame:
     layouts = outcomes.where(F.col("header").isNotNull()).groupBy(
         "file_format",
         F.array_join("header", "|").alias("header_names"),
-        chosen_alias(LEDGER_HEADERS["reg_ans"]).alias("reg_column"),
+        F.expr(_REGISTRATION_HEADER).alias("reg_column"),
         (F.col("status") == "ok").alias("usable"),
     )
     return layouts.agg(
@@ -28,7 +30,7 @@ def header_layouts(files: DataFrame) -> DataFrame:
 
 def registration_candidates(files: DataFrame, companies: DataFrame) -> DataFrame:
     """For the columns of files with no known registration header, how many of their values are registered."""
-    unkeyed = F.col("header").isNotNull() & chosen_alias(LEDGER_HEADERS["reg_ans"]).isNull()
+    unkeyed = f"header IS NOT NULL AND {_REGISTRATION_HEADER} IS NULL"
     blocks = materialize(open_files(files).blocks.where(unkeyed).select("header", "block_no", "records"))
     names = F.explode(F.array_remove(F.array_distinct("header"), "")).alias("column_name")
     headers = blocks.where(F.col("block_no") == 0).select(names, F.lit(1).alias("n_files"))

@@ -30,14 +30,15 @@ def balanced_join(
     key are copied to every piece. Name columns that tell a key's rows apart, for each side that may be
     skewed. The hash is deterministic, so a retried task sends each row where the first attempt did.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"unsupported join type: {how}")
+    if how not in ("inner", "left") and (how != "left_semi" or split_right):
+        raise ValueError(f"a {how} join can't be balanced this way")
     if fits_broadcast(right):
         return left.join(F.broadcast(right), key, how)
 
     # Null keys match nothing. A left join must still carry them, and there they are a key like any other.
     has_key = F.col(key).isNotNull()
-    left, right = left.where(has_key) if how == "inner" else left, right.where(has_key)
+    left = left if how == "left" else left.where(has_key)
+    right = right.where(has_key)
     hot_left = _hot_keys(left, key) if split_left else {}
     hot_right = _hot_keys(right, key) if split_right else {}
     if not (hot_left or hot_right):
@@ -60,9 +61,10 @@ def balanced_join(
         F.lit(True).alias("_matched"),
     )
     joined = left_tiles.join(right_tiles, [key, "_left_piece", "_right_piece"], how)
-    # A copied row has a partner in some piece; its copies in empty pieces aren't unmatched rows.
-    real = joined.where(F.col("_matched") | ~F.col("_copied"))
-    return real.drop("_left_piece", "_right_piece", "_copied", "_matched")
+    if how == "left":
+        # A copied row has a partner in some piece; its copies in empty pieces aren't unmatched rows.
+        joined = joined.where("_matched OR NOT _copied")
+    return joined.drop("_left_piece", "_right_piece", "_copied", "_matched")
 
 
 def _own_piece(split_by: Sequence[str], pieces: Column) -> Column:

@@ -15,35 +15,41 @@ from claimtally.workspace import materialize
 
 def _under_several_names(rows: DataFrame) -> DataFrame:
     """The rows whose tax key has more than one distinct non-null name among them."""
-    keyed = rows.where(F.col("CNPJ").isNotNull())
-    names = keyed.groupBy("CNPJ").agg((F.min("RazaoSocial") != F.max("RazaoSocial")).alias("differ"))
-    return balanced_join(keyed, names.where("differ").select("CNPJ"), "CNPJ", split_left=["registry_row"])
+    shared = rows.select(*COMPANY).dropna().distinct().groupBy("CNPJ").count().where("count > 1")
+    return balanced_join(rows, shared.select("CNPJ"), "CNPJ", "left_semi", split_left=["registry_row"])
+
+
+def _suspects(companies: DataFrame) -> DataFrame:
+    """The few registry rows that can be in a conflict at all, whatever the ledger holds."""
+    return _under_several_names(companies.select("registry_row", "reg_ans", *COMPANY))
 
 
 def conflict_lines(ledger: DataFrame, companies: DataFrame) -> DataFrame:
     """All expense lines of tax keys that file under several names.
 
-    Conflicts are settled among the registry rows that have a claims line, before any line is joined.
+    Conflicts are settled among the registry rows that have a claims line, and only their lines are parsed.
     """
-    filers = materialize(claims.filing_companies(ledger, companies.select("registry_row", "reg_ans", *COMPANY)))
-    return claims.expense_lines(claims.claims_lines(ledger), materialize(_under_several_names(filers)))
+    keyed = claims.with_registration_key(claims.of_account(ledger))
+    conflicting = _under_several_names(materialize(claims.filing_companies(keyed, _suspects(companies))))
+    lines = claims.with_period(claims.with_amounts(claims.match_companies(keyed, conflicting)))
+    return lines.select("line_id", *claims.EXPENSE_COLUMNS)
 
 
-def conflict_pairs(company_filings: DataFrame) -> DataFrame:
+def conflict_pairs(filings: DataFrame, companies: DataFrame) -> DataFrame:
     """Every pair of names under one tax key, valid or not, with the amount of each name's first line.
 
     The name that was read first comes first and gives the period. A null name can't cause a conflict, but
     takes part in one. Pairs are formed after reducing to one row per name, so each is a row of the report.
     """
-    filings = company_filings.where(F.col("CNPJ").isNotNull()).select(
+    named = claims.company_filings(filings, _suspects(companies)).selectExpr(
         *COMPANY, "recency", "position", "registry_row", *PERIOD, "first_amount"
     )
-    first_in_archive = first_per_key(filings, [*COMPANY, "recency"], F.struct("position", "registry_row"))
+    first_in_archive = first_per_key(named, [*COMPANY, "recency"], F.struct("position", "registry_row"))
     first_lines = materialize(last_per_key(first_in_archive, COMPANY, "recency"))
     read_earlier = F.expr("""
         a.recency > b.recency
         OR a.recency = b.recency AND (a.position, a.registry_row) < (b.position, b.registry_row)""")
-    return pair_up(materialize(_under_several_names(first_lines)), "CNPJ", ["RazaoSocial"], read_earlier).selectExpr(
+    return pair_up(_under_several_names(first_lines), "CNPJ", ["RazaoSocial"], read_earlier).selectExpr(
         "CNPJ",
         "a.RazaoSocial AS RazaoSocial1",
         "b.RazaoSocial AS RazaoSocial2",

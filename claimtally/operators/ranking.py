@@ -1,6 +1,6 @@
 """Choosing and numbering rows within groups, however large one group is."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,9 +10,9 @@ from claimtally.workspace import materialize
 _TOP_K_HEATS = 256
 
 
-def _pick_per_key(df: DataFrame, keys: Sequence[str], pick, order: Column | str) -> DataFrame:
-    row = F.struct(*(name for name in df.columns if name not in keys))
-    return df.groupBy(*keys).agg(pick(row, order).alias("_row")).select(*keys, "_row.*")
+def _pick_per_key(df: DataFrame, keys: Sequence[str], pick: Callable[..., Column], order: Column | str) -> DataFrame:
+    row = F.expr(f"struct(* EXCEPT ({', '.join(keys)}))")
+    return df.groupBy(*keys).agg(pick(row, order).alias("_row")).selectExpr(*keys, "_row.*")
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:

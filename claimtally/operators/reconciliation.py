@@ -23,7 +23,7 @@ def stage_counts(ledger: DataFrame, companies: DataFrame, account: str = CLAIMS_
         F.expr("count_if(is_valid) AS valid_rows"),
         F.expr("count_if(is_valid AND RazaoSocial IS NOT NULL) AS named_rows"),
     )
-    filings = balanced_join(claims.filings(claims.undated_claims(ledger, account)), matches, "reg_ans", "left")
+    filings = balanced_join(claims.claims_filings(ledger, account), matches, "reg_ans", "left")
     filings = filings.withColumn("usable_rows", F.expr("if(Trimestre IS NULL, 0, named_rows)"))
     read = ledger.groupBy(*ARCHIVE).agg(F.count("*").alias("n_rows"))
     return (
@@ -71,11 +71,12 @@ def orphans(claims_lines: DataFrame, companies: DataFrame, editions: DataFrame)
     return unmatched.join(listed, "reg_ans", "left")
 
 
-def leading_zero_impact(company_filings: DataFrame) -> DataFrame:
+def leading_zero_impact(filings: DataFrame, companies: DataFrame) -> DataFrame:
     """Per quarter, the valid companies and money that a numeric or an unpadded reading of tax IDs would lose."""
+    valid = companies.where("is_valid").select("registry_row", "reg_ans", "CNPJ", "valid_unpadded")
     was_padded = ~F.col("valid_unpadded")
     per_tax_key = (
-        company_filings.where("is_valid")
+        claims.company_filings(filings, valid)
         .groupBy("Ano", "Trimestre", "CNPJ")
         .agg(F.sum("total").alias("amount"), F.sum(F.when(was_padded, F.col("total"))).alias("padded"))
         .withColumn("zero_led", F.when(F.col("CNPJ").startswith("0"), F.col("amount")))

@@ -49,7 +49,7 @@ def repeated_rows(company_rows: DataFrame) -> DataFrame:
     records = _records(company_rows)
     attributes = ["RegistroANS", "RazaoSocial", "Modalidade", "UF"]
     repeated_keys = records.groupBy("CNPJ").count().where("count > 1").select("CNPJ")
-    repeated = balanced_join(records, repeated_keys, "CNPJ", split_left=["registry_row"])
+    repeated = balanced_join(records, repeated_keys, "CNPJ", "left_semi", split_left=["registry_row"])
     numbered = number_within(repeated, ["CNPJ"], ["registry_row"], "record_no", "n_records")
     originals = repeated.groupBy("CNPJ", *attributes).agg(F.min("registry_row").alias("original_row"))
     marked = numbered.join(originals.select("original_row"), F.col("registry_row") == F.col("original_row"), "left")

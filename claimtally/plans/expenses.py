@@ -44,4 +44,4 @@ def expense_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 def invalid_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The companies whose claims are kept out of the totals because their tax ID is invalid."""
     inputs = Inputs(spark, data_dir)
-    return consolidation.invalid_ids(claims.filing_companies(inputs.ledger, inputs.companies))
+    return consolidation.invalid_ids(claims.with_registration_key(claims.of_account(inputs.ledger)), inputs.companies)

@@ -4,7 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimtally.operators import consolidation, listings, registry
+from claimtally.operators import claims, consolidation, listings, registry
 from claimtally.sources.tables import read_table
 
 
@@ -40,11 +40,11 @@ class Inputs:
         return listings.current_pages(self.table("listing_pages"))
 
     @cached_property
-    def company_filings(self) -> DataFrame:
-        """Claims summed per registration and archive, paired with the current registry."""
-        return consolidation.ledger_filings(self.ledger, self.companies)
+    def filings(self) -> DataFrame:
+        """The claims summed per registration and archive."""
+        return claims.claims_filings(self.ledger)
 
     @cached_property
     def totals(self) -> DataFrame:
         """The consolidated table over all periods."""
-        return consolidation.quarterly_totals(self.company_filings)
+        return consolidation.quarterly_totals(self.filings, self.companies)

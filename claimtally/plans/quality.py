@@ -42,12 +42,14 @@ def orphan_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leading_zero_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per quarter, the valid companies and claims that are lost if tax IDs are read as numbers or left unpadded."""
-    return reconciliation.leading_zero_impact(Inputs(spark, data_dir).company_filings)
+    inputs = Inputs(spark, data_dir)
+    return reconciliation.leading_zero_impact(inputs.filings, inputs.companies)
 
 
 def name_conflict_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of different legal names that file claims under one tax ID."""
-    return names.conflict_pairs(Inputs(spark, data_dir).company_filings)
+    inputs = Inputs(spark, data_dir)
+    return names.conflict_pairs(inputs.filings, inputs.companies)
 
 
 def name_conflict_triage(spark: SparkSession, data_dir: str) -> DataFrame:

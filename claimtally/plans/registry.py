@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimtally.operators import claims, history, names, registry
+from claimtally.operators import history, names, registry
 from claimtally.plans.inputs import Inputs
 from claimtally.workspace import new_folder
 
@@ -56,7 +56,7 @@ def registry_history(spark: SparkSession, data_dir: str, output_dir: str | None
 def expenses_as_of_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quarter's claims under the company as it was registered then, so closed and renamed ones keep their past."""
     inputs = Inputs(spark, data_dir)
-    return history.totals_as_registered(claims.filings(claims.undated_claims(inputs.ledger)), inputs.editions)
+    return history.totals_as_registered(inputs.filings, inputs.editions)
 
 
 def company_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimtally import conventions
 from claimtally.conventions import ARCHIVES_PER_RUN, CLAIMS_ACCOUNT, COMPANY_QUARTER, REPORT_BASE_NAME
 from claimtally.functions.identifiers import tax_key
-from claimtally.operators import consolidation, downloads, listings, periods, registry
+from claimtally.operators import claims, consolidation, downloads, listings, periods, registry
 from claimtally.operators.ranking import number_all
 from claimtally.plans.inputs import Inputs
 from claimtally.quarterly_run import report_on_archives
@@ -61,8 +61,7 @@ def quarterly_report_from_lines(
     """
     inputs = Inputs(spark, data_dir)
     ledger, companies = inputs.ledger, inputs.companies
-    filings = consolidation.ledger_filings(periods.in_latest_archives(ledger, n_archives), companies, account)
-    reports = all_reports(filings, companies)
+    reports = all_reports(claims.claims_filings(periods.in_latest_archives(ledger, n_archives), account), companies)
     reports.publish(output_dir or new_folder(spark, "reports"))
     return reports.main
 
@@ -75,7 +74,7 @@ def consolidate_expenses(
     Writes them as a report, along with those on volatility, invalid tax IDs and conflicting names.
     """
     inputs = Inputs(spark, data_dir)
-    reports = consolidation_reports(consolidation.ledger_filings(inputs.ledger, inputs.companies, account))
+    reports = consolidation_reports(claims.claims_filings(inputs.ledger, account), inputs.companies)
     reports.publish(output_dir or new_folder(spark, "reports"))
     return reports.main
 
@@ -114,7 +113,7 @@ def report_set_publish(
     Returns each report's header and number of records, read back from the folder.
     """
     inputs = Inputs(spark, data_dir)
-    reports = all_reports(inputs.company_filings, inputs.companies)
+    reports = all_reports(inputs.filings, inputs.companies)
     files = published_files(spark, *reports.publish(output_dir or new_folder(spark, "reports"), base_name))
     return files.groupBy("report", "header_line").agg(F.sum(F.size("records")).alias("n_rows"))
 

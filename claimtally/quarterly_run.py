@@ -26,8 +26,7 @@ def report_on_archives(
     if broken := opened.outcomes().where("status = 'bad_archive'").select("url", "problem").first():
         raise BrokenArchiveError(f"{broken.url} is no readable ZIP file: {broken.problem}")
 
-    filings = claims.filings(claims.undated_claims(opened.rows(), account), claims.DOWNLOAD_ORDER)
-    reports = all_reports(claims.company_filings(filings, companies, split_by=["url", "member_name"]), companies)
+    reports = all_reports(claims.claims_filings(opened.rows(), account, claims.DOWNLOAD_ORDER), companies)
     side_by_side(
         archives.sparkSession,
         lambda: reports.publish(output_dir),

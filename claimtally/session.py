@@ -4,6 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_STARTUP_SETTINGS = {
+    # Recording the Python call site of every column expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run generates several hundred classes, and its steps share many of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 # Applied only where neither spark-submit nor the cluster's defaults say otherwise.
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -16,7 +23,7 @@ _SQL_DEFAULTS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The jobs give the same results on any other session."""
-    builder = SparkSession.builder.appName("claimtally").config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName("claimtally").config(map={**_STARTUP_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
     spark = builder.getOrCreate()

@@ -9,7 +9,7 @@ from claimtally.conventions import COMPANY, COMPANY_QUARTER, REPORT_BASE_NAME
 from claimtally.operators import consolidation, names
 from claimtally.sinks.conflict_report import conflict_report
 from claimtally.sinks.reports import Report, WideReport, publish
-from claimtally.workspace import materialize, side_by_side
+from claimtally.workspace import materialize, materialize_all, side_by_side
 
 
 @dataclass(frozen=True)
@@ -25,35 +25,48 @@ class ReportSet:
         return publish(self.main.sparkSession, output_dir, named)
 
 
-def consolidation_reports(company_filings: DataFrame) -> ReportSet:
-    """The consolidated table, with the reports on volatility, invalid tax IDs and conflicting names."""
-    filings = materialize(company_filings)
-    totals, name_pairs = side_by_side(
-        filings.sparkSession,
-        lambda: materialize(consolidation.quarterly_totals(filings)),
-        lambda: names.conflict_pairs(filings),
-    )
+def _consolidated(filings: DataFrame, companies: DataFrame) -> ReportSet:
+    totals = materialize(consolidation.quarterly_totals(filings, companies))
     reports = {
         conventions.CONSOLIDATED_REPORT: Report(totals, COMPANY_QUARTER),
         conventions.VOLATILITY_REPORT: Report(consolidation.volatility(totals), COMPANY),
-        conventions.INVALID_IDS_REPORT: Report(consolidation.invalid_ids(filings)),
-        conventions.NAME_PAIRS_REPORT: Report(name_pairs, ("CNPJ", "RazaoSocial1", "RazaoSocial2")),
     }
     return ReportSet(totals, reports)
 
 
-def all_reports(company_filings: DataFrame, companies: DataFrame) -> ReportSet:
+def _enriched(filings: DataFrame, companies: DataFrame) -> ReportSet:
+    consolidated = _consolidated(filings, companies)
+    enriched = consolidation.keeping_row_count(consolidated.main, consolidation.enrich(consolidated.main, companies))
+    return ReportSet(enriched, consolidated.reports | {conventions.ENRICHED_REPORT: Report(enriched, COMPANY_QUARTER)})
+
+
+def _findings(filings: DataFrame, companies: DataFrame) -> dict[str, Report]:
+    name_pairs = names.conflict_pairs(filings, companies)
+    return {
+        conventions.INVALID_IDS_REPORT: Report(consolidation.invalid_ids(filings, companies)),
+        conventions.NAME_PAIRS_REPORT: Report(name_pairs, ("CNPJ", "RazaoSocial1", "RazaoSocial2")),
+    }
+
+
+def consolidation_reports(filings: DataFrame, companies: DataFrame) -> ReportSet:
+    """The consolidated table, with the reports on volatility, invalid tax IDs and conflicting names."""
+    filings, companies = materialize_all(filings, companies)
+    consolidated, findings = side_by_side(
+        filings.sparkSession, lambda: _consolidated(filings, companies), lambda: _findings(filings, companies)
+    )
+    return ReportSet(consolidated.main, consolidated.reports | findings)
+
+
+def all_reports(filings: DataFrame, companies: DataFrame) -> ReportSet:
     """The enriched table, with the four consolidation reports and the audit of the whole registry.
 
     Raises :class:`RowCountError` if the enrichment changes the number of rows.
     """
-    consolidated, conflicts = side_by_side(
-        companies.sparkSession, lambda: consolidation_reports(company_filings), lambda: conflict_report(companies)
+    filings, companies = materialize_all(filings, companies)
+    enriched, findings, audit = side_by_side(
+        filings.sparkSession,
+        lambda: _enriched(filings, companies),
+        lambda: _findings(filings, companies),
+        lambda: {conventions.REGISTRY_CONFLICTS_REPORT: conflict_report(companies)},
     )
-    enriched = consolidation.keeping_row_count(consolidated.main, consolidation.enrich(consolidated.main, companies))
-    reports = {
-        **consolidated.reports,
-        conventions.REGISTRY_CONFLICTS_REPORT: conflicts,
-        conventions.ENRICHED_REPORT: Report(enriched, COMPANY_QUARTER),
-    }
-    return ReportSet(enriched, reports)
+    return ReportSet(enriched.main, enriched.reports | findings | audit)

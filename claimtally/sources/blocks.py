@@ -34,25 +34,23 @@ def is_readable_zip(content: Column | str) -> Column:
     return F.arrow_udf(decoding.opens_as_zip, "boolean")(content)
 
 
-def chosen_alias(aliases: Sequence[str]) -> Column:
-    """The first of the aliases that the block's header has; null if it has none."""
-    return F.get(F.array_intersect(F.lit(list(aliases)), "header"), 0)
+def chosen_alias(aliases: Sequence[str]) -> str:
+    """SQL for the first of the aliases that a block's header has; null if it has none."""
+    return f"get(array_intersect(array({', '.join(map(repr, aliases))}), header), 0)"
 
 
 def missing_columns(headers: Headers) -> Column:
-    """The wanted columns that the block's header lacks, spelled as published and joined by commas; else null."""
+    """The wanted columns that a block's header lacks, spelled as published and joined by commas; else null."""
     published = {alias.lower(): alias for aliases in headers.values() for alias in aliases}
-    absent = (F.when(chosen_alias(headers[name]).isNull(), published.get(name, name)) for name in headers)
-    return F.when(F.col("header").isNotNull(), F.nullif(F.concat_ws(", ", *absent), F.lit("")))
+    absent = (f"if({chosen_alias(headers[name])} IS NULL, {published.get(name, name)!r}, NULL)" for name in headers)
+    return F.expr(f"if(header IS NULL, NULL, nullif(concat_ws(', ', {', '.join(absent)}), ''))")
 
 
 def block_rows(blocks: DataFrame, lineage: Sequence[str], headers: Headers) -> DataFrame:
     """One row per record: lineage, ``row_no`` and the wanted columns as raw text, empty fields as null."""
-    places = [(F.array_position("header", chosen_alias(headers[name])) - 1).alias(f"_{name}") for name in headers]
-    located = blocks.select(*lineage, *places, "records")
-    records = located.select(*located.columns[:-1], F.inline("records"))
-    values = [F.expr(f"nullif(get(fields, int(_{name})), '')").alias(name) for name in headers]
-    return records.select(*lineage, "row_no", *values)
+    places = (f"int(array_position(header, {chosen_alias(headers[name])})) - 1 AS _{name}" for name in headers)
+    records = blocks.selectExpr(*lineage, *places, "records").selectExpr("* EXCEPT (records)", "inline(records)")
+    return records.selectExpr(*lineage, "row_no", *(f"nullif(get(fields, _{name}), '') AS {name}" for name in headers))
 
 
 def read_utf8_csv(files: DataFrame, headers: Headers, required: Collection[str]) -> DataFrame:

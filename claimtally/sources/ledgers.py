@@ -43,11 +43,9 @@ class OpenedLedgers:
         ``status`` is ``bad_archive``, ``unsupported``, ``unreadable``, ``missing_columns`` or ``ok``;
         ``problem`` and ``missing`` give the details.
         """
-        n_rows = F.when(F.col("status") == "ok", F.col("n_records")).otherwise(0).alias("n_rows")
-        first_blocks = self.blocks.where(F.col("block_no") == 0)
-        return first_blocks.select(
-            *self.lineage, "file_format", "status", "problem", "missing", "header", "n_bytes", n_rows
-        )
+        details = ("file_format", "status", "problem", "missing", "header", "n_bytes")
+        first_blocks = self.blocks.where("block_no = 0")
+        return first_blocks.selectExpr(*self.lineage, *details, "if(status = 'ok', n_records, 0) AS n_rows")
 
     def failures(self) -> DataFrame:
         """The ledgers that were dropped and the archives that didn't open, with the reason."""

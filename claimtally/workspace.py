@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -44,6 +45,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """Materialize independent tables at the same time."""
+    return side_by_side(tables[0].sparkSession, *(partial(materialize, table) for table in tables))
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time, so that the tail of one doesn't idle the cluster.
 
