@@ -3,8 +3,12 @@
 from pyspark.sql import SparkSession
 
 
+def _hadoop(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.{class_name}")
+
+
 def _resolve(spark: SparkSession, location: str):
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    path = _hadoop(spark, "fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -13,7 +17,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, path = _resolve(spark, folder)
     if not system.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(path))
+    # Joining the paths on the Java side fetches a long listing in one call instead of three per entry.
+    paths = _hadoop(spark, "fs.FileUtil").stat2Paths(system.listStatus(path))
+    listing = _hadoop(spark, "util.StringUtils").join("\0", getattr(spark._jvm, "java.util.Arrays").asList(paths))
+    return sorted(entry.rpartition("/")[2] for entry in listing.split("\0") if entry)
 
 
 def create_marker(spark: SparkSession, location: str) -> None:

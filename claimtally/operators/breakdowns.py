@@ -40,7 +40,7 @@ def top_spenders(totals: DataFrame, companies: DataFrame, count: int = 5) -> Dat
     """The companies with the highest claims in each state and quarter, with their share of all its claims."""
     market = ["Ano", "Trimestre", "UF"]
     spenders = materialize(_tax_key_totals(totals, companies).select(*market, "CNPJ", "total"))
-    leaders = top_k(spenders, market, [F.desc("total"), "CNPJ"], count, split_by=["CNPJ"])
+    leaders = top_k(spenders, market, [F.desc("total"), "CNPJ"], count)
     markets = spenders.groupBy(*market).agg(money_sum("total").alias("state_total"))
     share = ratio(F.col("total"), F.col("state_total")).alias("share")
     return leaders.join(markets, market).select(*market, "place", "CNPJ", "total", "state_total", share)

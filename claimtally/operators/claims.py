@@ -123,7 +123,7 @@ def first_expense_lines(ledger: DataFrame, companies: DataFrame, count: int = 10
     keyed = with_registration_key(of_account(ledger))
     registered = companies.select("reg_ans").distinct()
     matched = balanced_join(keyed, registered, "reg_ans", "left_semi", split_left=["line_id"])
-    leading = top_k(matched, ARCHIVE, ["line_id"], count, split_by=["line_id"]).drop("place")
+    leading = top_k(matched, ARCHIVE, ["line_id"], count).drop("place")
     paired = with_period(with_amounts(leading)).join(companies, "reg_ans")
-    ranked = top_k(paired, ARCHIVE, ["line_id", "registry_row"], count, split_by=["registry_row"])
+    ranked = top_k(paired, ARCHIVE, ["line_id", "registry_row"], count)
     return ranked.select(*ARCHIVE, "place", "line_id", *EXPENSE_COLUMNS)

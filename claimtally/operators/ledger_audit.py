@@ -99,14 +99,11 @@ def continuity_breaks(ledger: DataFrame) -> DataFrame:
 
 def missing_quarters(ledger: DataFrame, companies: DataFrame, account: str = CLAIMS_ACCOUNT) -> DataFrame:
     """Runs of quarters without claims, from a registered company's first filing to the latest quarter on file."""
-    filed = claims.with_registration_key(claims.of_account(ledger, account))
-
-    def quarters(*keys: str) -> DataFrame:
-        dated = claims.with_period(filed.select(*keys, *ARCHIVE).distinct()).where(is_calendar_quarter())
-        return dated.select(*keys, quarter_index().alias("quarter"))
-
-    horizon = quarters().agg(F.max("quarter")).scalar()
-    registered = quarters("reg_ans").join(companies.select("reg_ans").distinct(), "reg_ans", "left_semi")
+    filings = claims.with_registration_key(claims.of_account(ledger, account)).select("reg_ans", *ARCHIVE).distinct()
+    dated = claims.with_period(filings).where(is_calendar_quarter())
+    filed = materialize(dated.select("reg_ans", quarter_index().alias("quarter")))
+    horizon = filed.agg(F.max("quarter")).scalar()
+    registered = filed.join(companies.select("reg_ans").distinct(), "reg_ans", "left_semi")
     steps = registered.withColumn("next", F.lead("quarter").over(Window.partitionBy("reg_ans").orderBy("quarter")))
     start = period_from_index(F.col("quarter") + 1)
     gaps = steps.select(

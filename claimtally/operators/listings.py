@@ -16,7 +16,7 @@ from claimtally.operators.ranking import last_per_key
 def current_pages(fetches: DataFrame) -> DataFrame:
     """``url`` and ``hrefs`` of each url's latest fetch. If that failed there are none: older fetches are stale."""
     hrefs = F.when(F.col("http_status") == 200, anchor_targets("html"))
-    pages = fetches.select("url", "fetched_at", "page_id", hrefs.alias("hrefs"))
+    pages = fetches.where("url IS NOT NULL").select("url", "fetched_at", "page_id", hrefs.alias("hrefs"))
     return last_per_key(pages, ["url"], F.struct("fetched_at", "page_id")).select("url", "hrefs")
 
 

@@ -21,7 +21,7 @@ def _under_several_names(rows: DataFrame) -> DataFrame:
 
 def _suspects(companies: DataFrame) -> DataFrame:
     """The few registry rows that can be in a conflict at all, whatever the ledger holds."""
-    return _under_several_names(companies.select("registry_row", "reg_ans", *COMPANY))
+    return materialize(_under_several_names(companies.select("registry_row", "reg_ans", *COMPANY)))
 
 
 def conflict_lines(ledger: DataFrame, companies: DataFrame) -> DataFrame:

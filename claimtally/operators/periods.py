@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from claimtally.conventions import ARCHIVE, ARCHIVES_PER_RUN, PERIOD
 from claimtally.operators.claims import with_period
+from claimtally.workspace import materialize
 
 
 def _latest_archives(rows: DataFrame, count: int) -> Column:
@@ -27,5 +28,5 @@ def in_latest_archives(rows: DataFrame, count: int = ARCHIVES_PER_RUN) -> DataFr
 
 def archive_overview(ledger: DataFrame, count: int = ARCHIVES_PER_RUN) -> DataFrame:
     """Per archive its period, its number of lines and whether a quarterly run would cover it."""
-    archives = with_period(ledger.groupBy(*ARCHIVE).agg(F.count("*").alias("n_lines")))
-    return archives.select(*ARCHIVE, *PERIOD, "n_lines", _latest_archives(ledger, count).alias("latest"))
+    archives = materialize(ledger.groupBy(*ARCHIVE).agg(F.count("*").alias("n_lines")))
+    return with_period(archives).select(*ARCHIVE, *PERIOD, "n_lines", _latest_archives(archives, count).alias("latest"))

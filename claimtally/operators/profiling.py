@@ -96,7 +96,7 @@ def audit_sample(ledger: DataFrame, size: int = 100, salt: str = "audit:") -> Da
 
     ticket = F.sha2(F.concat(F.lit(salt), F.col("line_id").cast("string")), 256)
     tickets = claims.with_period(lines).select("*", stratum, ticket.alias("ticket"))
-    drawn = top_k(tickets, ["stratum"], ["ticket", "line_id"], size, split_by=["line_id"]).join(strata, "stratum")
+    drawn = top_k(tickets, ["stratum"], ["ticket", "line_id"], size).join(strata, "stratum")
     weight = F.col("n_lines") / F.least("n_lines", F.lit(size))
     return claims.with_amounts(claims.with_registration_key(drawn)).select(
         "line_id", "Ano", "Trimestre", "place", "reg_ans", "ValorDespesas", weight.alias("weight")

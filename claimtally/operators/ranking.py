@@ -25,21 +25,19 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Column | str) -> Dat
     return _pick_per_key(df, keys, F.max_by, order)
 
 
-def top_k(
-    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, split_by: Sequence[str]
-) -> DataFrame:
+def top_k(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in ``place``.
 
-    A group is first ranked in heats, drawn by a hash of ``split_by``, and only the heats' winners meet.
-    The final ranking thus sees a fixed number of rows per group however many tasks read the input.
+    A task forwards only its own first ``k`` rows of a group. Those are ranked in a fixed number of heats, and
+    only the heats' winners meet, so the final ranking stays small however many tasks read the input.
     """
 
-    def winners(rows: DataFrame, *group: Column | str) -> DataFrame:
+    def winners(rows: DataFrame, *group: str) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         return rows.withColumn("place", place).where(F.col("place") <= k)
 
-    heat = F.pmod(F.hash(*split_by), F.lit(_TOP_K_HEATS))
-    return winners(winners(df, *keys, heat).drop("place"), *keys)
+    heats = df.withColumn("_heat", F.spark_partition_id() % _TOP_K_HEATS)
+    return winners(winners(heats, *keys, "_heat").drop("place", "_heat"), *keys)
 
 
 def _sorted_slices(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:

@@ -15,7 +15,7 @@ import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, islice
+from itertools import chain, count, islice
 from typing import BinaryIO
 from xml.etree import ElementTree
 
@@ -34,6 +34,7 @@ BLOCK_FIELDS = pa.schema(
     ]
 )
 
+_BLOCKS_HELD = 5
 _SEPARATORS = {"csv": ";", "txt": "\t"}
 _DAMAGE = (
     csv.Error,
@@ -169,7 +170,7 @@ class Decoder:
     """A ``mapInArrow`` function from rows of (..., name, content) to blocks of records.
 
     Every file gives at least one block, which tells its outcome. A damaged file gives no records at all:
-    one that is longer than a block is checked to its end first and then read again, so memory stays bounded.
+    records are held back until its end. Beyond a few blocks they are read again instead, so memory stays bounded.
     """
 
     encoding: str = "iso-8859-1"
@@ -217,24 +218,27 @@ class Decoder:
             return _workbook_records(opener())
         return _delimited_records(opener(), _SEPARATORS[file_format], self.encoding)
 
+    def _wanted(self, records: Iterator[list[str]], row_numbers: Iterator[int]) -> Iterator[tuple[int, list[str]]]:
+        for record, row_no in zip(records, row_numbers):
+            if self.with_records and (self.mentioning is None or self.mentioning in record):
+                yield row_no, record
+
     def _blocks(self, opener: Opener, file_format: str) -> Iterator[dict]:
+        row_numbers = count(1)
         try:
             records = self._records(opener, file_format)
             header = next(records, None)
             if header is None:
                 raise ValueError("there is no header")
-            head = list(islice(records, self.block_records))
-            n_records = len(head) + sum(1 for _ in records)
+            wanted = self._wanted(records, row_numbers)
+            held = list(islice(wanted, self.block_records * _BLOCKS_HELD))
+            n_beyond = sum(1 for _ in wanted)
         except _DAMAGE as damage:
             yield {"problem": f"{type(damage).__name__}: {damage}"}
             return
 
-        wanted = iter(())
-        if self.with_records:
-            complete = head if n_records == len(head) else islice(self._records(opener, file_format), 1, None)
-            wanted = enumerate(complete, 1)
-        if self.mentioning is not None:
-            wanted = (record for record in wanted if self.mentioning in record[1])
-        further_blocks = iter(lambda: list(islice(wanted, self.block_records)), [])
-        for block_no, block in enumerate(chain([next(further_blocks, [])], further_blocks)):
+        n_records = next(row_numbers) - 1
+        wanted = self._wanted(islice(self._records(opener, file_format), 1, None), count(1)) if n_beyond else iter(held)
+        blocks = iter(lambda: list(islice(wanted, self.block_records)), [])
+        for block_no, block in enumerate(chain([next(blocks, [])], blocks)):
             yield {"header": header, "n_records": n_records, "block_no": block_no, "records": block}

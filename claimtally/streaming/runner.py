@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from claimtally import filesystem
 from claimtally.sinks.batches import BatchStore, Table
 from claimtally.sources.tables import SCHEMAS, conform, schema_of, table_path
+from claimtally.workspace import is_local
 
 FILES_PER_BATCH = 10_000
 
@@ -45,9 +46,13 @@ def into(table: Table) -> Callable[[DataFrame, BatchStore], Mapping[Table, DataF
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they needn't outlast that moment."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    defaults = dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        # State has one store per shuffle partition, and Spark's 200 are too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

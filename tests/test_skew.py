@@ -59,7 +59,7 @@ def test_numbering_spans_partitions(spark, many_partitions):
     expected = [(*row, number, len(group)) for group in groups for number, row in enumerate(group, 1)]
     assert_rows(ranking.number_within(df, ["key"], ["n"], "number", "size"), expected)
     assert_rows(ranking.number_all(df, [F.desc("n")], "number"), [(key, n, 900 - n) for key, n in rows])
-    assert_rows(ranking.top_k(df, ["key"], ["n"], 2, split_by=["n"]), [row[:3] for row in expected if row[2] <= 2])
+    assert_rows(ranking.top_k(df, ["key"], ["n"], 2), [row[:3] for row in expected if row[2] <= 2])
 
 
 def test_the_first_row_is_taken_whole(spark):
