@@ -12,15 +12,13 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names of a folder's entries; empty if the folder doesn't exist."""
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """Sorted names of a folder's entries that match a glob pattern; empty if the folder doesn't exist."""
     system, path = _resolve(spark, folder)
     if not system.exists(path):
         return []
-    # Joining the paths on the Java side fetches a long listing in one call instead of three per entry.
-    paths = _hadoop(spark, "fs.FileUtil").stat2Paths(system.listStatus(path))
-    listing = _hadoop(spark, "util.StringUtils").join("\0", getattr(spark._jvm, "java.util.Arrays").asList(paths))
-    return sorted(entry.rpartition("/")[2] for entry in listing.split("\0") if entry)
+    entries = system.listStatus(path, _hadoop(spark, "fs.GlobFilter")(pattern))
+    return sorted(entry.getPath().getName() for entry in entries)
 
 
 def create_marker(spark: SparkSession, location: str) -> None:

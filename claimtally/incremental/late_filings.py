@@ -15,6 +15,8 @@ TOTALS = Table(
     key=COMPANY_QUARTER,
 )
 
+_FILED_UNTIL = "filed until "
+
 
 def _sums(ledger: DataFrame, companies: DataFrame) -> DataFrame:
     return consolidation.quarterly_sums(claims.claims_filings(ledger), companies)
@@ -43,6 +45,14 @@ def merge(store: BatchStore, label: str, late_ledger: DataFrame, companies: Data
     return store.commit(label, {TOTALS: changed})
 
 
+def merge_unseen(store: BatchStore, late_ledger: DataFrame, companies: DataFrame) -> bool:
+    """Merge the lines that were filed after everything this function has merged before; tell if there were any."""
+    marks = [label.removeprefix(_FILED_UNTIL) for label in store.labels() if label.startswith(_FILED_UNTIL)]
+    unseen = late_ledger.where(F.col("filed_at") > F.lit(marks[-1]).cast("timestamp_ntz")) if marks else late_ledger
+    newest = unseen.agg(F.max("filed_at").cast("string")).first()[0]
+    return newest is not None and merge(store, _FILED_UNTIL + newest, unseen, companies)
+
+
 def merged_totals(store: BatchStore) -> DataFrame:
     """The current totals, each beside its published total and what has happened to it since."""
     totals = consolidation.with_mean(store.read(TOTALS))

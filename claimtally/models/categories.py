@@ -40,7 +40,7 @@ def propose(records: DataFrame, claims_lines: DataFrame, held_out: Column) -> Da
     training, asked = rows.where("subset = 'train'"), rows.where("subset != 'train'")
     n_training = training.count()
     if not n_training:
-        return asked.selectExpr("CNPJ", "subset", "Modalidade", "string(NULL) AS predicted", "double(NULL) AS confidence")
+        return asked.selectExpr("* EXCEPT (clues)", "string(NULL) AS predicted", "double(NULL) AS confidence")
 
     labels = StringIndexer(inputCol="Modalidade", outputCol="label").fit(training)
     bags = CountVectorizer(inputCol="clues", outputCol="features", minDF=min(2, n_training), vocabSize=_VOCABULARY_SIZE)

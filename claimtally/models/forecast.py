@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimtally.conventions import COMPANY
-from claimtally.models.series import clip, deseasonalize, log_series, median_over, timeline, with_yearly_change
+from claimtally.models.series import clip, deseasonalize, log_series, median_over, timeline
 from claimtally.workspace import materialize
 
 MIN_HISTORY = 4
@@ -25,8 +25,9 @@ def _with_features(levels: DataFrame) -> DataFrame:
     """Every feature of a row looks at earlier rows only."""
     past = timeline().rowsBetween(Window.unboundedPreceding, -1)
     last_year, year_before = timeline().rowsBetween(-4, -1), timeline().rowsBetween(-8, -5)
-    anchored = with_yearly_change(levels).withColumns(
+    anchored = levels.withColumns(
         {
+            "year_ago": F.max("level").over(timeline().rangeBetween(-4, -4)),
             "anchor": median_over("level", last_year),
             "n_earlier": F.count("*").over(past),
             "baseline": F.lag("ValorDespesas").over(timeline()),
@@ -37,9 +38,9 @@ def _with_features(levels: DataFrame) -> DataFrame:
     steps = (
         F.lag("level").over(timeline()) - anchor,
         F.lag("level", 2).over(timeline()) - anchor,
-        F.max("level").over(timeline().rangeBetween(-4, -4)) - anchor,
+        F.col("year_ago") - anchor,
         anchor - median_over("level", year_before),
-        median_over("yearly_change", past),
+        median_over(F.expr("level - year_ago"), past),
         median_over("level", past) - anchor,
     )
     features = {name: clip(step, _LARGEST_STEP) for name, step in zip(_FEATURES, steps)}
@@ -48,7 +49,7 @@ def _with_features(levels: DataFrame) -> DataFrame:
 
 def _learn_step(examples: DataFrame) -> Column:
     """The fitted step from the anchor as a column expression; no step if there is nothing to learn from."""
-    labelled = examples.withColumn("label", clip(F.col("level") - F.col("anchor"), _LARGEST_STEP)).dropna(subset="label")
+    labelled = examples.withColumn("label", clip(F.expr("level - anchor"), _LARGEST_STEP)).dropna(subset="label")
     if labelled.select("label").distinct().limit(2).count() < 2:
         return F.lit(0.0)
     vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(labelled)

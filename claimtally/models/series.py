@@ -50,8 +50,3 @@ def deseasonalize(series: DataFrame, learn_from: DataFrame) -> DataFrame:
     )
     joined = balanced_join(series.select("*", slot), materialize(seasons), "slot", "left", split_left=COMPANY)
     return joined.drop("slot").fillna({"season": 0.0}).withColumn("level", F.expr("log_total - season"))
-
-
-def with_yearly_change(levels: DataFrame) -> DataFrame:
-    """Add ``yearly_change``: the level minus that of the same quarter a year before."""
-    return levels.withColumn("yearly_change", F.col("level") - F.max("level").over(timeline().rangeBetween(-4, -4)))

@@ -32,6 +32,7 @@ class ReadingOrder:
 
 
 TABLE_ORDER = ReadingOrder(recency=ARCHIVE, position=("line_id",))
+FILE_ORDER = ReadingOrder(recency=ARCHIVE, position=("row_no",))
 DOWNLOAD_ORDER = ReadingOrder(recency=("archive_name",), position=("url", "member_name", "row_no"))
 
 

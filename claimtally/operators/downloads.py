@@ -32,6 +32,11 @@ def with_bytes(catalog: DataFrame, downloads: DataFrame) -> DataFrame:
     return downloads.select("archive_id", "zip_bytes").join(materialize(catalog), "archive_id")
 
 
+def current_downloads(downloads: DataFrame) -> DataFrame:
+    """Each url's current download with its bytes. Older ones never count, even if this one is unreadable."""
+    return with_bytes(current_catalog(downloads), downloads)
+
+
 def catalog_gaps(listed: DataFrame, downloads: DataFrame) -> DataFrame:
     """Reconcile the ``url`` of listed archives with the downloads."""
     probed = downloads.select("url", *_DOWNLOAD_ORDER, is_readable_zip("zip_bytes").alias("readable"))

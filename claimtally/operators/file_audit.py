@@ -15,16 +15,19 @@ _REGISTRATION_HEADER = chosen_alias(LEDGER_HEADERS["reg_ans"])
 
 
 def header_layouts(files: DataFrame) -> DataFrame:
-    """One row per format and exact header, with the registration alias it resolves to and when it was in use."""
+    """One row per format and header, with the registration alias it resolves to and when it was in use.
+
+    Names are joined by ``|``. A file that wrongly separates its fields by that character thus shares the row of
+    the layout it was meant to have, and the row tells of that layout's usable files.
+    """
     outcomes = open_files(files, ["folder_year"], with_records=False).outcomes()
-    layouts = outcomes.where(F.col("header").isNotNull()).groupBy(
-        "file_format",
-        F.array_join("header", "|").alias("header_names"),
-        F.expr(_REGISTRATION_HEADER).alias("reg_column"),
-        (F.col("status") == "ok").alias("usable"),
-    )
-    return layouts.agg(
-        F.count("*").alias("n_files"), F.min("folder_year").alias("first_year"), F.max("folder_year").alias("last_year")
+    headed = outcomes.where(F.col("header").isNotNull())
+    return headed.groupBy("file_format", F.array_join("header", "|").alias("header_names")).agg(
+        F.max(F.expr(_REGISTRATION_HEADER)).alias("reg_column"),
+        F.bool_or(F.col("status") == "ok").alias("usable"),
+        F.count("*").alias("n_files"),
+        F.min("folder_year").alias("first_year"),
+        F.max("folder_year").alias("last_year"),
     )
 
 

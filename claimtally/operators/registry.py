@@ -8,6 +8,7 @@ from claimtally.functions.identifiers import TAX_ID_LENGTH, digits_of, registrat
 from claimtally.operators.columns import pin, require_columns
 from claimtally.operators.joins import balanced_join
 from claimtally.operators.ranking import first_per_key, number_within
+from claimtally.workspace import materialize
 
 # The attributes on which a tax ID's records must agree: their names in the audit, and their columns.
 AUDITED_ATTRIBUTES = {"REGISTRO_OPERADORA": "reg_ans", "Modalidade": "Modalidade", "UF": "UF"}
@@ -49,7 +50,7 @@ def repeated_rows(company_rows: DataFrame) -> DataFrame:
     records = _records(company_rows)
     attributes = ["RegistroANS", "RazaoSocial", "Modalidade", "UF"]
     repeated_keys = records.groupBy("CNPJ").count().where("count > 1").select("CNPJ")
-    repeated = balanced_join(records, repeated_keys, "CNPJ", "left_semi", split_left=["registry_row"])
+    repeated = materialize(balanced_join(records, repeated_keys, "CNPJ", "left_semi", split_left=["registry_row"]))
     numbered = number_within(repeated, ["CNPJ"], ["registry_row"], "record_no", "n_records")
     originals = repeated.groupBy("CNPJ", *attributes).agg(F.min("registry_row").alias("original_row"))
     marked = numbered.join(originals.select("original_row"), F.col("registry_row") == F.col("original_row"), "left")

@@ -46,7 +46,7 @@ def trend_and_residual(totals: DataFrame) -> DataFrame:
     """Per company with three quarters or more: the least-squares slope, and the deviation around that line.
 
     The slope is kept as the fraction ``rise / run`` and the residuals are scaled by ``n * run``. Both are then
-    exact decimals, so totals on a straight line leave no residual however large they are.
+    whole numbers of cents, so totals on a straight line leave no residual however large they are.
     """
     company = Window.partitionBy(*COMPANY)
     n = F.count("*").over(company).cast("decimal(5,0)")
@@ -54,8 +54,6 @@ def trend_and_residual(totals: DataFrame) -> DataFrame:
     def centred(value: Column) -> Column:
         return value * n - F.sum(value).over(company)
 
-    # A product keeps its two places exactly; a sum or difference is cast back to leave room for the next.
-    wide = "decimal(38,2)"
     points = quarterly_series(totals).select(
         *COMPANY,
         n.alias("n"),
@@ -72,10 +70,8 @@ def trend_and_residual(totals: DataFrame) -> DataFrame:
         F.sum(F.col("time") * F.col("quarter")).over(company).cast("bigint").alias("run"),
     )
     residual = F.expr("double(level * run - rise * time) / double(n) / run / 100")
-    companies = fitted.groupBy(*COMPANY, "n", "run", (F.col("rise") * F.expr("0.01")).cast(wide).alias("rise")).agg(
-        F.sum(residual * residual).alias("squares")
-    )
-    return companies.select(
+    companies = fitted.groupBy(*COMPANY, "n", "rise", "run").agg(F.sum(residual * residual).alias("squares"))
+    return companies.withColumn("rise", F.expr("rise * 0.01")).select(
         *COMPANY,
         F.col("n").cast("bigint").alias("n_quarters"),
         divide_to_cents("rise", "run", TOTAL).alias("slope"),

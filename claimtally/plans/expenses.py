@@ -1,10 +1,14 @@
 """Jobs that turn ledger lines into expense lines and totals."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from claimtally.conventions import ARCHIVES_PER_RUN, CLAIMS_ACCOUNT, PERIOD
-from claimtally.operators import claims, consolidation, periods
+from claimtally.conventions import ARCHIVE, ARCHIVES_PER_RUN, CLAIMS_ACCOUNT, PERIOD
+from claimtally.operators import claims, consolidation, downloads, periods
 from claimtally.plans.inputs import Inputs
+from claimtally.sources.ledgers import dated_by_name, open_archives, open_files
+from claimtally.workspace import materialize
 
 
 def claims_lines(spark: SparkSession, data_dir: str, account: str = CLAIMS_ACCOUNT) -> DataFrame:
@@ -36,6 +40,31 @@ def consolidate_every_account(spark: SparkSession, data_dir: str) -> DataFrame:
     return consolidation.consolidate_by_account(inputs.ledger, inputs.companies)
 
 
+def consolidate_all_deliveries(spark: SparkSession, data_dir: str, account: str = CLAIMS_ACCOUNT) -> DataFrame:
+    """Total and mean per company and quarter over all three ways that ledgers arrive.
+
+    Those are the table of ledger lines, loose files of any format and the current download of every archive.
+    Each is summed per registration on its own before the three are united.
+    """
+    inputs = Inputs(spark, data_dir)
+    ledgers = (
+        open_files(dated_by_name(inputs.table("ledger_files")), ARCHIVE, mentioning=account),
+        open_archives(downloads.current_downloads(inputs.table("quarter_archives")), ARCHIVE, mentioning=account),
+    )
+    delivered = [claims.claims_filings(opened.rows(), account, claims.FILE_ORDER) for opened in ledgers]
+    return consolidation.quarterly_totals(reduce(DataFrame.unionByName, delivered, inputs.filings), inputs.companies)
+
+
+def enriched_expense_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main report over all periods as a table: totals and means with registration, category and state.
+
+    Fails if the enrichment changes the number of rows.
+    """
+    inputs = Inputs(spark, data_dir)
+    totals = materialize(inputs.totals)
+    return consolidation.keeping_row_count(totals, consolidation.enrich(totals, inputs.companies))
+
+
 def expense_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard deviation of each company's quarterly claims totals."""
     return consolidation.volatility(Inputs(spark, data_dir).totals)

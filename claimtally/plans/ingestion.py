@@ -1,13 +1,19 @@
 """Jobs that read delivered files and archives, and tell what couldn't be read."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimtally.conventions import ARCHIVE, CLAIMS_ACCOUNT
 from claimtally.operators import claims, downloads, file_audit
 from claimtally.plans.inputs import Inputs
-from claimtally.sinks.failures import report_failures
-from claimtally.sources.ledgers import DELIMITED_SUFFIXES, WORKBOOK_SUFFIXES, open_archives, open_files, with_suffix
+from claimtally.sinks.audit import report_failures
+from claimtally.sources.ledgers import (
+    DELIMITED_SUFFIXES,
+    WORKBOOK_SUFFIXES,
+    dated_by_name,
+    open_archives,
+    open_files,
+    with_suffix,
+)
 from claimtally.sources.registry import registry_records
 from claimtally.sources.reports import summary_rows
 from claimtally.sources.tables import read_table
@@ -59,10 +65,10 @@ def expense_lines_from_files(
 ) -> DataFrame:
     """Company expense lines from loose CSV, TXT and XLSX ledgers, with the period from each file's name.
 
-    A bad file is dropped whole and listed in the report ``failed_ledgers``.
+    A bad file is dropped whole and listed in ``_audit/failed_ledgers``.
     """
     inputs = Inputs(spark, data_dir)
-    files, companies = inputs.table("ledger_files").withColumn("archive_name", F.col("file_name")), inputs.companies
+    files, companies = dated_by_name(inputs.table("ledger_files")), inputs.companies
     opened = open_files(files, ["file_id", *ARCHIVE], mentioning=account).materialized()
     report_failures(opened, output_dir or new_folder(spark, "ingestion"))
     return claims.expense_lines(claims.claims_lines(opened.rows(), account), companies, ["file_id", "row_no"])
@@ -73,11 +79,11 @@ def expense_lines_from_archives(
 ) -> DataFrame:
     """Company expense lines from the current download of every archive.
 
-    Bad members and unreadable archives are listed in the report ``failed_ledgers``.
+    Bad members and unreadable archives are listed in ``_audit/failed_ledgers``.
     """
     inputs = Inputs(spark, data_dir)
     fetched, companies = inputs.table("quarter_archives"), inputs.companies
-    current = downloads.with_bytes(downloads.current_catalog(fetched), fetched)
+    current = downloads.current_downloads(fetched)
     opened = open_archives(current, ["archive_id", *ARCHIVE], mentioning=account).materialized()
     report_failures(opened, output_dir or new_folder(spark, "ingestion"))
     lines = claims.claims_lines(opened.rows(), account)

@@ -35,7 +35,7 @@ def late_filing_merge(
     inputs, store = Inputs(spark, data_dir), _open_store(spark, output_dir)
     is_late = F.col("filed_at") >= F.lit(cutoff).cast("timestamp_ntz")
     late_filings.publish(store, inputs.ledger.where(F.col("filed_at").isNull() | ~is_late), inputs.companies)
-    late_filings.merge(store, f"filed since {cutoff}", inputs.ledger.where(is_late), inputs.companies)
+    late_filings.merge_unseen(store, inputs.ledger.where(is_late), inputs.companies)
     return late_filings.merged_totals(store)
 
 

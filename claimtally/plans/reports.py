@@ -1,25 +1,22 @@
 """Jobs that publish CSV reports, from the whole quarterly run down to a single report."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtally import conventions
 from claimtally.conventions import ARCHIVES_PER_RUN, CLAIMS_ACCOUNT, COMPANY_QUARTER, REPORT_BASE_NAME
 from claimtally.functions.identifiers import tax_key
-from claimtally.operators import claims, consolidation, downloads, listings, periods, registry
+from claimtally.operators import claims, downloads, listings, periods
 from claimtally.operators.ranking import number_all
 from claimtally.plans.inputs import Inputs
 from claimtally.quarterly_run import report_on_archives
+from claimtally.sinks.audit import report_conflict_counts
 from claimtally.sinks.conflict_report import conflict_report
-from claimtally.sinks.report_set import all_reports, consolidation_reports
+from claimtally.sinks.report_set import all_reports, consolidation_reports, enrichment_reports
 from claimtally.sinks.reports import Report, publish
 from claimtally.sources.registry import registry_table
 from claimtally.sources.reports import fields_of, published_files, summary_rows
-from claimtally.workspace import materialize, new_folder, side_by_side
-
-_log = logging.getLogger(__name__)
+from claimtally.workspace import materialize_all, new_folder, side_by_side
 
 _CONFLICTS_NAME = conventions.REGISTRY_CONFLICTS_REPORT.format(base=REPORT_BASE_NAME)
 
@@ -82,27 +79,15 @@ def consolidate_expenses(
 def audit_and_enrich(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add registration, category and state to every row of handed-over summaries, after auditing the registry.
 
-    Logs how many tax IDs repeat and conflict, and writes the conflict report and the enriched report. Nothing
-    is written if the enrichment changes the number of rows.
+    Writes the enriched report, the conflict report and, under ``_audit``, how many tax IDs repeat and conflict.
+    Nothing is written if the enrichment changes the number of rows.
     """
-    inputs = Inputs(spark, data_dir)
-    companies = inputs.companies
+    inputs, folder = Inputs(spark, data_dir), output_dir or new_folder(spark, "reports")
     keyed = summary_rows(inputs.table("report_files")).withColumn("CNPJ", tax_key("CNPJ"))
-    summaries, conflicts, counts = side_by_side(
-        spark,
-        lambda: materialize(keyed),
-        lambda: conflict_report(companies),
-        registry.conflict_summary(companies).first,
-    )
-    level = logging.WARNING if counts.total_com_inconsistencia else logging.INFO
-    _log.log(level, "%d tax IDs repeat in the registry, %d of them with conflicting records", *counts)
-
-    row_id = ("file_id", "row_no")
-    enriched = consolidation.keeping_row_count(summaries, consolidation.enrich(summaries, companies, split_by=row_id))
-    report = Report(enriched, row_id, hidden=row_id)
-    folder = output_dir or new_folder(spark, "reports")
-    publish(spark, folder, {_CONFLICTS_NAME: conflicts, conventions.ENRICHED_REPORT: report})
-    return enriched
+    summaries, companies = materialize_all(keyed, inputs.companies)
+    reports = enrichment_reports(summaries, companies, row_id=("file_id", "row_no"))
+    side_by_side(spark, lambda: reports.publish(folder), lambda: report_conflict_counts(companies, folder))
+    return reports.main
 
 
 def report_set_publish(

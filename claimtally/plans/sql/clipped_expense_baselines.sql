@@ -1,5 +1,5 @@
 WITH RECURSIVE passes AS (
-    SELECT Modalidade, Ano, ValorDespesas AS total, 0 AS pass FROM enriched_totals WHERE ValorDespesas > 0
+    SELECT Modalidade, Ano, ValorDespesas AS total, 0 AS pass FROM enriched_expense_history WHERE ValorDespesas > 0
     UNION ALL
     SELECT Modalidade, Ano, total, pass + 1
     FROM (

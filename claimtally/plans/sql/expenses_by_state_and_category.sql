@@ -1,7 +1,7 @@
 WITH cells AS (
     SELECT Ano, Trimestre, ['state_category', 'state', 'category', 'all'][grouping(UF, Modalidade) + 1] AS breakdown,
            UF, Modalidade, count(DISTINCT CNPJ) AS n_companies, sum(ValorDespesas)::DECIMAL(28, 2) AS total
-    FROM enriched_totals
+    FROM enriched_expense_history
     GROUP BY Ano, Trimestre, CUBE (UF, Modalidade)
 ), divided AS (
     SELECT *, (abs(total) * 100)::HUGEINT // n_companies AS cents, (abs(total) * 100)::HUGEINT % n_companies AS rest

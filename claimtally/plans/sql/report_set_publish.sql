@@ -15,5 +15,5 @@ SELECT * FROM (VALUES
      (SELECT count(*) FROM conflicting_attributes)),
     ('dados_processados_com_operadoras',
      'CNPJ;RazaoSocial;Trimestre;Ano;ValorDespesas;MediaTrimestral;RegistroANS;Modalidade;UF',
-     (SELECT count(*) FROM enriched_totals))
+     (SELECT count(*) FROM enriched_expense_history))
 ) reports(report, header_line, n_rows)

@@ -1,5 +1,7 @@
 WITH spenders AS (
-    SELECT Ano, Trimestre, UF, CNPJ, sum(ValorDespesas)::DECIMAL(28, 2) AS total FROM enriched_totals GROUP BY ALL
+    SELECT Ano, Trimestre, UF, CNPJ, sum(ValorDespesas)::DECIMAL(28, 2) AS total
+    FROM enriched_expense_history
+    GROUP BY ALL
 )
 SELECT Ano, Trimestre, UF, row_number() OVER (market ORDER BY total DESC, CNPJ)::INT AS place, CNPJ, total,
        (sum(total) OVER market)::DECIMAL(28, 2) AS state_total,

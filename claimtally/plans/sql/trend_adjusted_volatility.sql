@@ -12,5 +12,6 @@ WITH moments AS (
 )
 SELECT CNPJ, RazaoSocial, n_quarters,
        ((sign(sty) * (cents + (2 * rest + cents % 2 > stt)::INT))::DECIMAL(30, 0) * 0.01)::DECIMAL(28, 2) AS slope,
-       round(sqrt((syy * stt - sty * sty)::DOUBLE / stt::DOUBLE / n_quarters / (n_quarters - 2)) / 100, 2) AS residual_sd
+       round(sqrt((syy * stt - sty * sty)::DOUBLE / stt::DOUBLE / n_quarters / (n_quarters - 2)) / 100, 2)
+           AS residual_sd
 FROM divided

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimtally.conventions import ARCHIVE, ARCHIVES_PER_RUN, CLAIMS_ACCOUNT
 from claimtally.errors import BrokenArchiveError
 from claimtally.operators import claims, registry
-from claimtally.sinks.failures import report_failures
+from claimtally.sinks.audit import report_failures
 from claimtally.sinks.report_set import all_reports
 from claimtally.sources import folders
 from claimtally.sources.ledgers import open_archives
@@ -27,11 +27,8 @@ def report_on_archives(
         raise BrokenArchiveError(f"{broken.url} is no readable ZIP file: {broken.problem}")
 
     reports = all_reports(claims.claims_filings(opened.rows(), account, claims.DOWNLOAD_ORDER), companies)
-    side_by_side(
-        archives.sparkSession,
-        lambda: reports.publish(output_dir),
-        lambda: report_failures(opened, f"{output_dir}/_audit"),
-    )
+    spark = archives.sparkSession
+    side_by_side(spark, lambda: reports.publish(output_dir), lambda: report_failures(opened, output_dir))
     return reports.main
 
 

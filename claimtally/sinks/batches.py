@@ -43,9 +43,16 @@ class BatchStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._known: list[list[str]] = []
 
     def _markers(self) -> list[list[str]]:
-        return [name.split("+", 1) for name in filesystem.list_names(self.spark, f"{self.folder}/_committed")]
+        """ID and label of every committed batch. After the first call only newer markers are fetched."""
+        while True:
+            pattern = f"{len(self._known):010d}-*" if self._known else "[0-9]*"
+            found = filesystem.list_names(self.spark, f"{self.folder}/_committed", pattern)
+            if not found:
+                return self._known
+            self._known += [name.split("+", 1) for name in found]
 
     def labels(self) -> list[str]:
         """The labels of the committed batches, oldest first."""

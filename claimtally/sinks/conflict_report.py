@@ -35,4 +35,5 @@ def conflict_report(companies: DataFrame) -> WideReport:
     groups = stretches.groupBy(*conflicting.columns).agg(_joined_in_order("stretch"))
     padded = F.expr(f"cells || repeat(';', int({len(places)} - Total_Registros * {len(attributes)}))")
     record = F.concat_ws(";", "CNPJ", padded, "Colunas_Inconsistentes", "Total_Registros")
-    return WideReport(materialize(groups), "CNPJ", record, ["CNPJ", *places, "Colunas_Inconsistentes", "Total_Registros"])
+    header = ["CNPJ", *places, "Colunas_Inconsistentes", "Total_Registros"]
+    return WideReport(materialize(groups), "CNPJ", record, header)

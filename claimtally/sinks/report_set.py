@@ -1,5 +1,6 @@
 """The six reports of a run. The ledger is read once for all of them."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -57,6 +58,19 @@ def consolidation_reports(filings: DataFrame, companies: DataFrame) -> ReportSet
     return ReportSet(consolidated.main, consolidated.reports | findings)
 
 
+def enrichment_reports(summaries: DataFrame, companies: DataFrame, row_id: Sequence[str]) -> ReportSet:
+    """Rows of any consolidated table enriched, in the order of ``row_id``, with the audit of the registry.
+
+    Raises :class:`RowCountError` if the enrichment changes the number of rows.
+    """
+    enriched, audit = side_by_side(
+        summaries.sparkSession,
+        lambda: consolidation.keeping_row_count(summaries, consolidation.enrich(summaries, companies, split_by=row_id)),
+        lambda: {conventions.REGISTRY_CONFLICTS_REPORT: conflict_report(companies)},
+    )
+    return ReportSet(enriched, audit | {conventions.ENRICHED_REPORT: Report(enriched, row_id, hidden=row_id)})
+
+
 def all_reports(filings: DataFrame, companies: DataFrame) -> ReportSet:
     """The enriched table, with the four consolidation reports and the audit of the whole registry.
 

@@ -25,6 +25,11 @@ def with_suffix(files: DataFrame, suffixes: Sequence[str]) -> DataFrame:
     return files.where(F.regexp_extract("file_name", r"\.[^.]*\z", 0).isin(*suffixes))
 
 
+def dated_by_name(files: DataFrame) -> DataFrame:
+    """Let loose files carry their period the way archives do: in ``archive_name``."""
+    return files.withColumn("archive_name", F.col("file_name"))
+
+
 @dataclass(frozen=True)
 class OpenedLedgers:
     """Decoded ledgers, from which both their rows and their outcomes can be taken."""

@@ -35,7 +35,7 @@ def archive_ingest(account: str = CLAIMS_ACCOUNT) -> StreamJob:
         arrived = downloads.groupBy("url", digest).agg(F.min("archive_id").alias("archive_id"))
         new = materialize(arrived.join(store.read(VERSIONS), _VERSION, "left_anti"))
         # A download that was delivered twice has the same ID both times.
-        archives = downloads.join(new, ["archive_id", "url"]).dropDuplicates(_VERSION)
+        archives = downloads.drop("url").join(new, "archive_id").dropDuplicates(["archive_id"])
         opened = open_archives(archives, [*_VERSION, *ARCHIVE], mentioning=account).materialized()
         return {VERSIONS: new, CLAIMS_LINES: claims.claims_lines(opened.rows(), account), QUARANTINE: opened.failures()}
 

@@ -1,5 +1,6 @@
 """Starting a streaming job on a landing folder, and feeding it a table of history."""
 
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -23,6 +24,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -73,9 +75,9 @@ def start(
     With ``every``, such as ``"5 minutes"``, it keeps watching; without, it stops when it has caught up.
     Progress, state and tables all live in ``store_dir``. A batch that is replayed after a failure is stored once.
     """
+    store = BatchStore(spark, store_dir)
 
     def store_batch(changed: DataFrame, batch_id: int) -> None:
-        store = BatchStore(changed.sparkSession, store_dir)
         label = f"stream-{batch_id}"
         if label in store.labels():
             # The rows are stored, but the state only advances when the batch is evaluated.
@@ -88,7 +90,7 @@ def start(
     arrivals = reader.option("maxFileAge", "36500d").parquet(landing_dir)
     writer = job.changes(arrivals).writeStream.outputMode("update").foreachBatch(store_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_defaults(spark):
+    with _starting, _state_defaults(spark):
         return writer.option("checkpointLocation", f"{store_dir}/_checkpoint").start()
 
 

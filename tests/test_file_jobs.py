@@ -6,9 +6,9 @@ from itertools import pairwise
 
 import pytest
 
-from claimtally.plans import discovery, ingestion, maintenance, registry, reports, streams
+from claimtally.plans import discovery, expenses, ingestion, maintenance, registry, reports, sql, streams
 from tests import brute_force as slow
-from tests.compare import assert_rows, report_text
+from tests.compare import assert_rows, database, report_text
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +53,16 @@ def latest_archives(links, years):
     return chosen
 
 
+@pytest.fixture(scope="module")
+def file_expense_lines(ledgers, companies):
+    return [
+        (file.file_id, row_no, *match, expense, *slow.period(file.file_name, file.folder_year))
+        for file, ledger in ledgers
+        for row_no, key, expense in slow.claims(ledger)
+        for match in companies.matches(key)
+    ]
+
+
 @pytest.fixture(scope="module")
 def archive_expense_lines(downloads, companies):
     return [
@@ -79,7 +89,8 @@ def summaries(data_dir):
 
 
 @pytest.mark.parametrize(
-    ("job", "formats"), [(ingestion.read_delimited_ledgers, {"csv", "txt"}), (ingestion.read_workbook_ledgers, {"xlsx"})]
+    ("job", "formats"),
+    [(ingestion.read_delimited_ledgers, {"csv", "txt"}), (ingestion.read_workbook_ledgers, {"xlsx"})],
 )
 def test_read_ledgers(spark, data_dir, ledgers, job, formats):
     expected = [(file.file_id, *row) for file, ledger in ledgers if ledger.format in formats for row in ledger.rows]
@@ -91,25 +102,20 @@ def test_ledger_file_status(spark, data_dir, ledgers):
     assert_rows(ingestion.ledger_file_status(spark, data_dir), expected)
 
 
-def test_expense_lines_from_files(spark, data_dir, ledgers, companies, tmp_path):
-    expected = [
-        (file.file_id, row_no, *match, expense, *slow.period(file.file_name, file.folder_year))
-        for file, ledger in ledgers
-        for row_no, key, expense in slow.claims(ledger)
-        for match in companies.matches(key)
-    ]
-    assert_rows(ingestion.expense_lines_from_files(spark, data_dir, str(tmp_path)), expected)
-    listed = [int(record.split(";")[0]) for record in report_text(tmp_path / "failed_ledgers").splitlines()[1:]]
+def test_expense_lines_from_files(spark, data_dir, ledgers, file_expense_lines, tmp_path):
+    assert_rows(ingestion.expense_lines_from_files(spark, data_dir, str(tmp_path)), file_expense_lines)
+    listed = [int(record.split(";")[0]) for record in report_text(tmp_path / "_audit/failed_ledgers").splitlines()[1:]]
     assert sorted(listed) == [file.file_id for file, got in ledgers if got.status != "ok"]
 
 
 def test_header_drift_report(spark, data_dir, ledgers):
     with_header = [(file, ledger) for file, ledger in ledgers if ledger.records]
     expected = []
-    for (kind, header), group in slow.grouped(with_header, lambda p: (p[1].format, tuple(p[1].records[0]))).items():
-        alias = next((alias for alias in slow.LEDGER_COLUMNS["REG_ANS"] if alias in header), None)
-        used = [file.folder_year for file, _ in group]
-        expected.append((kind, "|".join(header), alias, group[0][1].status == "ok", len(group), min(used), max(used)))
+    for layout, group in slow.grouped(with_header, lambda p: (p[1].format, "|".join(p[1].records[0]))).items():
+        names = {name for _, ledger in group for name in ledger.records[0]}
+        alias = next((alias for alias in slow.LEDGER_COLUMNS["REG_ANS"] if alias in names), None)
+        usable, used = any(ledger.status == "ok" for _, ledger in group), [file.folder_year for file, _ in group]
+        expected.append((*layout, alias, usable, len(group), min(used), max(used)))
     assert_rows(ingestion.header_drift_report(spark, data_dir), expected)
 
 
@@ -149,6 +155,12 @@ def test_expense_lines_from_archives(spark, data_dir, archive_expense_lines):
     assert_rows(ingestion.expense_lines_from_archives(spark, data_dir), archive_expense_lines)
 
 
+def test_consolidate_all_deliveries(spark, data_dir, file_expense_lines, archive_expense_lines):
+    table_lines = database(data_dir).execute(sql.statements()["expense_lines"]).fetchall()
+    expected = slow.consolidate(table_lines + file_expense_lines + archive_expense_lines)
+    assert_rows(expenses.consolidate_all_deliveries(spark, data_dir), expected)
+
+
 def test_republished_archive_upsert(spark, data_dir, archive_expense_lines):
     assert_rows(maintenance.republished_archive_upsert(spark, data_dir), slow.consolidate(archive_expense_lines))
 
@@ -218,8 +230,11 @@ def test_audit_and_enrich(spark, data_dir, summaries, companies, tmp_path, caplo
     header, *records = slow.text_records(report_text(tmp_path / "dados_processados_com_operadoras"), ";")
     assert header[:2] == ["CNPJ", "RazaoSocial"]
     assert [record[0] or None for record in records] == [row[2] for row in sorted(keyed, key=lambda row: row[:2])]
-    assert report_text(tmp_path / "despesas_operadoras_inconsistencias").startswith("CNPJ;REGISTRO_OPERADORA_Registro1;")
-    assert "tax IDs repeat in the registry" in caplog.text
+    conflicts = report_text(tmp_path / "despesas_operadoras_inconsistencias")
+    assert conflicts.startswith("CNPJ;REGISTRO_OPERADORA_Registro1;")
+    [counts] = registry.registry_conflict_summary(spark, data_dir).collect()
+    assert report_text(tmp_path / "_audit/registry_conflict_counts").endswith("\n{};{}\n".format(*counts))
+    assert "{} tax IDs repeat in the registry, {} of them".format(*counts) in caplog.text
 
 
 def test_listing_links(spark, data_dir, links):

@@ -49,7 +49,8 @@ def test_amounts(spark, either_ansi_mode):
         "0e999": "0.00",
         "1e-999999999": "0.00",
     }
-    others = ["1.234,56", "(3,00)", "n/d", "NaN", "Infinity", "1d", "", " ", ",", "-", "1e", "1,00\n", "\t1", "١٢", None]
+    others = ["1.234,56", "(3,00)", "n/d", "NaN", "Infinity", "1d", "", " ", ",", "-", "1e", None]
+    others += ["1,00\n", "\t1", "\N{ARABIC-INDIC DIGIT ONE}"]
     too_large = ["9999999999999999,995", "1e16", "1e999999999", "1e2147483647", "1e99999999999"]
     expected = {written: Decimal(value) for written, value in numbers.items()} | dict.fromkeys(others + too_large)
     assert_maps(spark, money.parse_amount("value"), expected)
@@ -61,8 +62,8 @@ def test_random_amounts_match_exact_arithmetic(spark):
     def digits(most):
         return "".join(rng.choices("0005591234", k=rng.randint(0, most)))
 
-    exponents = ["", "", "", "e2", "E-3", "e+11"]
-    texts = [f"{rng.choice('+- ')}{digits(28)}{rng.choice(',.')}{digits(5)}{rng.choice(exponents)}" for _ in range(3000)]
+    powers = ["", "", "", "e2", "E-3", "e+11"]
+    texts = [f"{rng.choice('+- ')}{digits(28)}{rng.choice(',.')}{digits(5)}{rng.choice(powers)}" for _ in range(3000)]
     assert_maps(spark, money.parse_amount("value"), {value: slow.amount(value) for value in texts})
     assert_maps(spark, money.parse_amount("value", money.TOTAL), {value: slow.amount(value, 26) for value in texts})
 

@@ -98,6 +98,13 @@ def test_late_lines_are_merged_once(spark, store, companies):
     )
 
 
+def test_a_grown_ledger_is_merged_from_where_the_last_merge_ended(spark, store, companies):
+    lines = numbered(line("1", str(day), filed_at=datetime(2026, 3, day, 0, 0, 0, 500)) for day in (1, 2))
+    merged = [late_filings.merge_unseen(store, table(spark, "ledger_lines", lines[:n]), companies) for n in (1, 2, 2)]
+    assert merged == [True, True, False]
+    assert late_filings.merged_totals(store).first().ValorDespesas == 3
+
+
 def test_republished_archives_replace_their_earlier_downloads(spark, store, companies):
     def apply(*downloads):
         rows = [(no, url, 2025, "1T2025.zip", datetime(2025, 1, day), content) for no, url, day, content in downloads]
@@ -124,7 +131,8 @@ def test_companies_change_retire_and_return(spark, store):
         registry_refresh.merge(store, store.next_label(), edition(spark, *rows), "registry_row")
         return registry_refresh.merged_companies(store).select("reg_ans", "UF", "merge_action")
 
-    steady, mover, leaver = ("1", "11.222/0001", "A", None, "SP"), ("2", "2", "B", "m", "MG"), ("3", "3", "C", "m", "RJ")
+    steady = ("1", "11.222/0001", "A", None, "SP")
+    mover, leaver = ("2", "2", "B", "m", "MG"), ("3", "3", "C", "m", "RJ")
     merge(steady, mover, leaver, (None, "4", "no key", "m", "SP"))
     newest = [("01", "112220001", "A", None, "SP"), (*mover[:4], None), mover, ("4", None, None, None, None)]
     actions = [("1", "SP", "unchanged"), ("2", None, "updated"), ("3", "RJ", "retired"), ("4", None, "inserted")]

@@ -90,7 +90,9 @@ NOON = datetime(2026, 1, 1, 12)
 REGISTRY_FILE = delimited([("REGISTRO_OPERADORA", "CNPJ", "Razao_Social", "Modalidade", "UF"), *REGISTRY], ";", "utf-8")
 ARCHIVES = {
     "2025/1T2025.zip": archive(
-        ("a.csv", delimited([LEDGER_HEADER, *LEDGERS["1T2025.zip"]])), ("opinion.pdf", "%PDF"), ("b.csv", "REG_ANS\n1\n")
+        ("a.csv", delimited([LEDGER_HEADER, *LEDGERS["1T2025.zip"]])),
+        ("opinion.pdf", "%PDF"),
+        ("b.csv", "REG_ANS\n1\n"),
     ),
     "2025/2T2025.zip": archive(
         ("deep/a.txt", delimited([["CD_REGISTRO_ANS", *LEDGER_HEADER[1:]], *LEDGERS["2T2025.zip"]], "\t"))

@@ -89,7 +89,8 @@ def test_long_files_are_read_in_blocks_and_still_dropped_whole(spark):
 
 
 def test_workbook_cells(spark):
-    shared = '<si><r><t xml:space="preserve"> A &amp; </t></r><r><t>B_x000D_</t></r><rPh><t>no</t></rPh></si><si><t/></si>'
+    shared = '<si><r><t xml:space="preserve"> A &amp; </t></r><r><t>B_x000D_</t></r><rPh><t>no</t></rPh></si>'
+    shared += "<si><t/></si>"
     rows = """
         <row r="3"><c r="A3"><v>701</v></c><c r="B3" t="s"><v>0</v></c><c r="D3"><f>1+1</f><v>1234.5</v></c></row>
         <row r="4"><c r="A4"/><c r="B4" t="s"><v>1</v></c></row>

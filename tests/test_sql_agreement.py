@@ -1,77 +1,44 @@
 """Every job that has a SQL statement returns exactly what the statement does."""
 
-import random
-from datetime import date, datetime, timedelta
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from claimtally.conventions import CLAIMS_ACCOUNT
 from claimtally.plans import sql
 from claimtally.plans.catalog import JOBS
-from tests.builders import numbered, tax_id, write_tables
 from tests.compare import assert_rows, database
 
 STATEMENTS = sql.statements()
 
+# The awkward rows are joined without broadcasts, the way large tables are.
+_BROADCAST_LIMITS = {"data_dir": "10MB", "awkward_dir": "-1"}
+
 # A deviation that lies on a half cent may be rounded either way.
 _ROUNDED_DEVIATIONS = {"expense_volatility", "trend_adjusted_volatility"}
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    """Made-up tables of nulls, empty texts, repeats and odd spellings, where one key holds a third of the rows."""
-    rng = random.Random(7)
-
-    def registration():
-        return rng.choices(["701", f"{rng.randrange(702, 730)}", "000702", " 703 ", "000", "", "N/D", None],
-                           [12, 20, 1, 1, 1, 1, 1, 1])[0]
-
-    def company():
-        odd_ids = [None, "", "abc", "0" * 14, tax_id(5)[:-1] + "x", tax_id(6) + "1", tax_id(7).lstrip("0")]
-        usual_id = tax_id(rng.randrange(11111110, 11111122), rng.randrange(1, 3))
-        cnpj = rng.choices([tax_id(7), usual_id, rng.choice(odd_ids)], [3, 5, 2])[0]
-        names = ["ALFA SAÚDE", "Alfa Saude ", "ALFA SAUDI", 'BETA; "B"\nLTDA', "#GAMA\r", "", "\U0001f3e5", "Ａ", None]
-        registered = rng.choice([registration(), str(rng.randrange(702, 725))])
-        return registered, cnpj, rng.choice(names), rng.choice(["Coop", 'A;"B"', "", None]), rng.choice(["SP", "sp", None])
+@pytest.fixture(scope="module", params=_BROADCAST_LIMITS)
+def runs(request, spark):
+    """A data folder and the finished runs of the selected jobs on it. One job alone would leave the cores idle."""
+    folder = request.getfixturevalue(request.param)
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
 
-    def balance():
-        odd = [None, "", "n/d", "1.234,56", "1.234", "2,675", "2,665", "1e3", " 12,5 ", "-3,00", "9" * 20, "0,00"]
-        return rng.choice(odd) if rng.random() < 0.3 else f"{rng.lognormvariate(5, 2):.2f}".replace(".", ",")
+    def run(name):
+        result = JOBS[name](spark, folder)
+        return result.columns, result.collect()
 
-    def ledger_line():
-        year = rng.choice([2024, 2025])
-        odd_names = ["0T2025.zip", "5T2024.zip", "3t2025.zip", "x_4T2023.zip", "1T2025_b.zip", ""]
-        name = rng.choice(odd_names) if rng.random() < 0.15 else f"{rng.randint(1, 4)}T{year}.zip"
-        description = rng.choices([CLAIMS_ACCOUNT, CLAIMS_ACCOUNT.lower(), CLAIMS_ACCOUNT[1:], "", None], [16, 1, 1, 1, 1])
-        filed_at = None if rng.random() < 0.1 else datetime(2026, 2, 15) + timedelta(days=rng.randint(-60, 20))
-        code = rng.choice(["41", "42", "", None])
-        return year, name, "a.csv", registration(), code, description[0], balance(), balance(), filed_at
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", _BROADCAST_LIMITS[request.param])
+    with ThreadPoolExecutor(6) as pool:
+        started = {name: pool.submit(run, name) for name in sorted(selected)}
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    return folder, started
 
-    ledger = [ledger_line() for _ in range(700)]
-    registry = [company() for _ in range(45)]
-    days = [date(2024, 3, 31), date(2024, 4, 1), date(2024, 12, 5), date(2025, 7, 1)]
-    editions = numbered((day, *(row if rng.random() < 0.8 else company())) for day in days for row in registry[:30])
-    return write_tables(
-        tmp_path_factory.mktemp("awkward"),
-        ledger_lines=rng.sample(numbered(ledger + ledger[:60] + ledger[:10], start=-5), 770),
-        company_registry=rng.sample(numbered(registry + registry[:5], start=-3), 50),
-        registry_snapshots=editions + editions[:10],
-    )
 
-
-def _check(spark, name, folder):
-    result = JOBS[name](spark, folder)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_agrees_with_its_statement(runs, name):
+    folder, finished = runs
+    columns, rows = finished[name].result()
     connection = database(folder)
     expected = connection.sql(STATEMENTS[name])
-    assert result.columns == expected.columns
-    assert_rows(result, expected.fetchall(), tolerance=0.0101 if name in _ROUNDED_DEVIATIONS else 1e-12)
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_data(spark, data_dir, name):
-    _check(spark, name, data_dir)
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_rows_without_broadcasts(spark, awkward_dir, no_broadcast, name):
-    _check(spark, name, awkward_dir)
+    assert columns == expected.columns
+    assert_rows(rows, expected.fetchall(), tolerance=0.0101 if name in _ROUNDED_DEVIATIONS else 1e-12)

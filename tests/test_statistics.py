@@ -15,10 +15,11 @@ from claimtally.models import anomalies, categories, forecast, peer_groups
 from claimtally.operators import claims, clipping, consolidation, profiling, registry, trends
 from claimtally.plans import analysis
 from claimtally.plans.inputs import Inputs
+from claimtally.plans.sql import statements
 from claimtally.workspace import materialize
 from tests import brute_force as slow
 from tests.builders import line, numbered, table, tax_id
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, database, rows_of
 
 
 def totals_table(spark, series: dict[str, list]):
@@ -83,6 +84,33 @@ def test_frequent_descriptions_stand_out_of_a_long_tail(long_ledger):
         assert abs(estimate - exact[year, text]) <= 0.001 * n_year
 
 
+@pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
+def test_sketches_of_few_values_are_exact(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    sql = database(folder)
+    frequent = """SELECT folder_year, descricao, count(*) AS n, sum(n) OVER (PARTITION BY folder_year) AS n_year
+                  FROM ledger_lines WHERE descricao IS NOT NULL GROUP BY 1, 2 QUALIFY n >= 0.0075 * n_year"""
+    assert_rows(analysis.frequent_descriptions(spark, folder), sql.execute(frequent).fetchall())
+    places = ", ".join(f"list_sort(list(ValorDespesas))[ceil(count(*) * {rank})::INT]" for rank in (0.5, 0.9, 0.99))
+    quantiles = f"""SELECT Ano, Trimestre, count(*), {places} FROM ({statements()["claims_lines"]})
+                    WHERE ValorDespesas IS NOT NULL GROUP BY 1, 2"""
+    assert_rows(analysis.approx_expense_quantiles(spark, folder), sql.execute(quantiles).fetchall())
+
+
+@pytest.mark.parametrize(
+    ("job", "figure"),
+    [
+        (analysis.forecast_quarterly_expenses, "predicted"),
+        (analysis.infer_missing_category, "confidence"),
+        (analysis.company_peer_groups, "peer_group"),
+        (analysis.filing_anomaly_scores, "score"),
+    ],
+)
+def test_models_give_finite_figures_on_awkward_rows(spark, awkward_dir, job, figure):
+    values = [row[figure] for row in job(spark, awkward_dir).collect()]
+    assert values and all(map(math.isfinite, values))
+
+
 def test_small_swings_of_huge_totals_stay_exact(spark):
     huge = 10**24
     totals = totals_table(
@@ -137,7 +165,8 @@ def test_the_forecast_beats_the_last_value_and_never_sees_its_target(spark, data
     history = slow.grouped(totals.where("Trimestre <= 4").orderBy("Ano", "Trimestre").collect(), lambda row: row[:2])
     target = max((series[-1].Ano, series[-1].Trimestre) for series in history.values())
     due = {key: s for key, s in history.items() if len(s) > 4 and (s[-1].Ano, s[-1].Trimestre) == target}
-    assert_rows([r[:-1] for r in rows], [(*k, *target, s[-1].ValorDespesas, s[-2].ValorDespesas) for k, s in due.items()])
+    expected = [(*key, *target, series[-1].ValorDespesas, series[-2].ValorDespesas) for key, series in due.items()]
+    assert_rows([row[:-1] for row in rows], expected)
 
     def median_error(column):
         return statistics.median(abs(float(row[column]) - float(row.actual)) for row in rows)

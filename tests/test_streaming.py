@@ -45,7 +45,8 @@ def registered(spark, *rows):
 
 
 def test_totals_survive_a_replayed_batch(spark, feed):
-    job = ledger.quarterly_totals(registered(spark, ("1", tax_id(1), "A"), ("2", tax_id(1), "A"), ("3", tax_id(3), "C")))
+    listed = registered(spark, ("1", tax_id(1), "A"), ("2", tax_id(1), "A"), ("3", tax_id(3), "C"))
+    job = ledger.quarterly_totals(listed)
     feed.deliver(job, numbered([line("1", "10"), line("3", "n/d")]))
     feed.lose_last_commit()
     feed.deliver(job, numbered([line("1", "10", filed_at=None), line("2", "40")]), modified=1_000_000)
@@ -84,7 +85,7 @@ def test_each_version_of_an_archive_lands_once(feed):
     job = archives.archive_ingest()
     first = archive(("a.csv", ledger_csv(("1", "10"), ("2", "n/d"))), ("cut.csv", '"'))
     corrected = archive(("a.csv", ledger_csv(("1", "12"))))
-    feed.deliver(job, [download(1, "x", first), download(1, "x", first), download(2, "x", first), download(3, "y", b"")])
+    feed.deliver(job, [download(1, "x", first)] * 2 + [download(2, "x", first), download(3, "y", b"")])
     feed.lose_last_commit()
     feed.deliver(job, [download(4, "x", first), download(5, "x", corrected), download(6, "z", archive())])
     landed = archives.landed_versions(feed.store).drop("sha256")
@@ -101,5 +102,6 @@ def test_a_table_of_many_files_is_replayed_in_place_and_only_once(spark, tmp_pat
         store = runner.replay(spark, ledger.daily_intake(), str(tmp_path), str(tmp_path / "store"))
     assert len(store.labels()) == 3
     assert not (tmp_path / "store" / "_replay").exists()
-    assert_rows(store.read(ledger.DAILY_INTAKE), [(date(2025, 6, 29), 1, 0, 1, 0, 1), (date(2025, 6, 30), 2, 2, 2, 0, 2)])
+    on_time, late = (date(2025, 6, 29), 1, 0, 1, 0, 1), (date(2025, 6, 30), 2, 2, 2, 0, 2)
+    assert_rows(store.read(ledger.DAILY_INTAKE), [on_time, late])
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
