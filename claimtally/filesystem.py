@@ -48,3 +48,10 @@ def create_scratch_folder(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(folder)
     system.mkdirs(path)
     system.deleteOnExit(path)
+
+
+def remove_scratch_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder ahead of time, provided that this application created it as a scratch folder."""
+    system, path = _resolve(spark, folder)
+    if system.cancelDeleteOnExit(path):
+        system.delete(path, True)

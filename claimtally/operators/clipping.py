@@ -25,7 +25,7 @@ def _describe(values: DataFrame, deviations: float) -> DataFrame:
 def clipped_ranges(totals: DataFrame, keys: Sequence[str], deviations: float = 3.0) -> DataFrame:
     """Sigma-clip the logarithms of each group's positive totals until nothing more is removed.
 
-    Values are never gathered or rewritten. What remains of a group is always a range of totals, so each
+    A group's values are never gathered. What remains of a group is always a range of totals, so each
     pass is one aggregation over the groups that still clip, and only their ranges are stored between passes.
     """
     positive = totals.where(F.col("ValorDespesas") > 0)

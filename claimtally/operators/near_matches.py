@@ -39,23 +39,30 @@ def _signatures() -> Column:
 
 
 def _deletion_keys(texts: DataFrame) -> DataFrame:
-    """A hash of every remainder of a text after deleting up to two characters."""
+    """Per ``text_id``, a hash of every distinct remainder after deleting up to two characters."""
 
     def without(text: str, place: str) -> str:
         return f"concat(left({text}, {place} - 1), substr({text}, {place} + 1))"
 
     # Deleting the place after the end leaves the text as it is.
-    once = spread(texts.selectExpr("text", "explode(sequence(1, length(text) + 1)) AS i"))
-    once = once.selectExpr("text", "i", f"{without('text', 'i')} AS rest")
-    twice = once.selectExpr("text", "rest", "explode(sequence(least(i, length(rest) + 1), length(rest) + 1)) AS j")
-    return twice.selectExpr("text", f"xxhash64({without('rest', 'j')}) AS key")
+    once = spread(texts.selectExpr("*", "explode(sequence(1, length(text) + 1)) AS i"))
+    rests = once.selectExpr("text_id", "i", f"{without('text', 'i')} AS rest")
+    twice = rests.selectExpr("*", "explode(sequence(least(i, length(rest) + 1), length(rest) + 1)) AS j")
+    return twice.selectExpr("text_id", f"xxhash64({without('rest', 'j')}) AS key").distinct()
 
 
-def _verified_pairs(keyed: DataFrame) -> DataFrame:
-    firsts = keyed.select("key", F.col("text").alias("text1"))
-    seconds = keyed.select("key", F.col("text").alias("text2"))
-    distance = F.when(F.col("text1") < F.col("text2"), F.levenshtein("text1", "text2", MAX_EDITS))
-    return firsts.join(seconds, "key").select("text1", "text2", distance.alias("distance")).where("distance > 0")
+def _sharing_a_key(keyed: DataFrame, column: str) -> DataFrame:
+    """The values of a column that share a ``key``, as ``<column>1`` below ``<column>2``."""
+    firsts, seconds = (keyed.selectExpr("key", f"{column} AS {column}{side}") for side in (1, 2))
+    return firsts.join(seconds, "key").where(f"{column}1 < {column}2").drop("key")
+
+
+def _crowd_candidates(texts: DataFrame) -> DataFrame:
+    """A text has many remainders, so they carry its number rather than the text itself."""
+    numbered = materialize(texts.withColumn("text_id", F.monotonically_increasing_id()))
+    pairs = _sharing_a_key(_deletion_keys(numbered), "text_id").distinct()
+    named = pairs.join(numbered.toDF("a", "text_id1"), "text_id1").join(numbered.toDF("b", "text_id2"), "text_id2")
+    return named.selectExpr("least(a, b) AS text1", "greatest(a, b) AS text2")
 
 
 def near_matches(texts: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame:
@@ -66,6 +73,9 @@ def near_matches(texts: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame:
     signed = spread(texts.select("text").distinct()).select("text", F.explode(_signatures()).alias("key"))
     shared = signed.groupBy("key").agg(F.count("*").alias("n_texts")).where("n_texts > 1")
     colliding = materialize(signed.join(shared, "key"))
-    in_crowd = F.col("n_texts") > crowd_size
-    crowded = colliding.where(in_crowd).select("text").distinct()
-    return _verified_pairs(colliding.where(~in_crowd)).union(_verified_pairs(_deletion_keys(crowded))).distinct()
+    candidates = _sharing_a_key(colliding.where(F.col("n_texts") <= crowd_size), "text")
+    crowded = colliding.where(F.col("n_texts") > crowd_size)
+    if not crowded.isEmpty():
+        candidates = candidates.union(_crowd_candidates(crowded.select("text").distinct()))
+    measured = candidates.withColumn("distance", F.levenshtein("text1", "text2", MAX_EDITS))
+    return measured.where("distance > 0").distinct()

@@ -10,7 +10,7 @@ from claimtally.operators import registry
 from claimtally.plans.inputs import Inputs
 from claimtally.sinks.batches import BatchStore
 from claimtally.sources.registry import registry_records
-from claimtally.workspace import new_folder
+from claimtally.workspace import new_folder, short_lived_tables
 
 
 def _open_store(spark: SparkSession, output_dir: str | None) -> BatchStore:
@@ -48,7 +48,8 @@ def republished_archive_upsert(
     first, last = fetched.agg(F.min("archive_id"), F.max("archive_id")).fillna(0).first()
     borders = [first + (last + 1 - first) * step // n_batches for step in range(n_batches + 1)]
     for start, end in pairwise(borders):
-        republications.apply(store, fetched.where(F.col("archive_id").between(start, end - 1)), inputs.companies)
+        with short_lived_tables(spark):
+            republications.apply(store, fetched.where(F.col("archive_id").between(start, end - 1)), inputs.companies)
     return republications.current_totals(store)
 
 

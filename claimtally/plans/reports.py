@@ -7,7 +7,6 @@ from claimtally import conventions
 from claimtally.conventions import ARCHIVES_PER_RUN, CLAIMS_ACCOUNT, COMPANY_QUARTER, REPORT_BASE_NAME
 from claimtally.functions.identifiers import tax_key
 from claimtally.operators import claims, downloads, listings, periods
-from claimtally.operators.ranking import number_all
 from claimtally.plans.inputs import Inputs
 from claimtally.quarterly_run import report_on_archives
 from claimtally.sinks.audit import report_conflict_counts
@@ -15,7 +14,7 @@ from claimtally.sinks.conflict_report import conflict_report
 from claimtally.sinks.report_set import all_reports, consolidation_reports, enrichment_reports
 from claimtally.sinks.reports import Report, publish
 from claimtally.sources.registry import registry_table
-from claimtally.sources.reports import fields_of, published_files, summary_rows
+from claimtally.sources.reports import published_cells, published_files, published_records, summary_rows
 from claimtally.workspace import materialize_all, new_folder, side_by_side
 
 _CONFLICTS_NAME = conventions.REGISTRY_CONFLICTS_REPORT.format(base=REPORT_BASE_NAME)
@@ -107,8 +106,7 @@ def report_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None
     """Write the consolidated table as a sorted CSV report, and return its records as they stand in the files."""
     report = Report(Inputs(spark, data_dir).totals, COMPANY_QUARTER)
     folders = publish(spark, output_dir or new_folder(spark, "reports"), {REPORT_BASE_NAME: report})
-    records = published_files(spark, *folders).select("file_name", F.posexplode("records").alias("at", "record_text"))
-    return number_all(records, ["file_name", "at"], "record_no").select("record_no", "record_text")
+    return published_records(published_files(spark, *folders))
 
 
 def registry_conflict_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -118,9 +116,4 @@ def registry_conflict_report(spark: SparkSession, data_dir: str, output_dir: str
     """
     report = conflict_report(Inputs(spark, data_dir).companies)
     folders = publish(spark, output_dir or new_folder(spark, "reports"), {_CONFLICTS_NAME: report})
-    files = published_files(spark, *folders).select(F.split("header_line", ";").alias("header"), "records")
-    records = files.select("header", F.explode(F.transform("records", fields_of)).alias("fields"))
-    cells = records.select(
-        F.get("fields", 0).alias("CNPJ"), "header", F.posexplode("fields").alias("index", "cell")
-    ).where("index > 0 AND cell != ''")
-    return cells.selectExpr("CNPJ", "header[index] AS column_name", "index + 1 AS column_no", "cell")
+    return published_cells(published_files(spark, *folders), "CNPJ", n_closing=2)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimtally.conventions import ARCHIVE, ARCHIVES_PER_RUN, CLAIMS_ACCOUNT
-from claimtally.errors import BrokenArchiveError
+from claimtally.errors import BrokenArchiveError, ConfigurationError
 from claimtally.operators import claims, registry
 from claimtally.sinks.audit import report_failures
 from claimtally.sinks.report_set import all_reports
@@ -41,6 +41,11 @@ def report_on_downloads(
     n_archives: int = ARCHIVES_PER_RUN,
 ) -> DataFrame:
     """Publish the six reports on the latest ZIP files in a folder and a registry file, with no tables in between."""
-    registry_rows = registry_table(folders.files_in(spark, registry_path))
     archives = folders.latest_archives_in(spark, archive_dir, n_archives)
-    return report_on_archives(archives, registry_rows, output_dir, account)
+    registry_files = folders.files_in(spark, registry_path)
+    # A mistyped path must not replace good reports with empty ones.
+    if archives.isEmpty():
+        raise ConfigurationError(f"there is no ZIP file below {archive_dir}")
+    if registry_files.isEmpty():
+        raise ConfigurationError(f"there is no registry file at {registry_path}")
+    return report_on_archives(archives, registry_table(registry_files), output_dir, account)

@@ -23,6 +23,7 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # Spreadsheets stop at 1,048,576 rows.
 _RECORDS_PER_FILE = 1_000_000
+_FIELDS_PER_WIDE_FILE = 9_000_000
 
 _CSV_OPTIONS = {
     "header": True,
@@ -74,13 +75,16 @@ class WideReport:
         # A row of nulls sorts first and gives even an empty report its header.
         opener = spark.range(1, numPartitions=1).select()
         ordered = self.rows.unionByName(opener, allowMissingColumns=True).orderBy(self.sort_key)
-        first_id = F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
-        header = F.when(F.monotonically_increasing_id() == first_id, _BYTE_ORDER_MARK + ";".join(self.header))
+        # The text writer knows no header, so the first row of each file brings it. A row's number within its
+        # partition is in the low 33 bits of its ID.
+        records_per_file = max(1, _FIELDS_PER_WIDE_FILE // len(self.header))
+        opens_file = F.monotonically_increasing_id() % (1 << 33) % records_per_file == 0
+        header = F.when(opens_file, _BYTE_ORDER_MARK + ";".join(self.header))
         record = F.when(F.col(self.sort_key).isNotNull(), self.record)
-        ordered.select(F.concat_ws("\n", header, record)).write.mode("overwrite").text(folder)
-        for name in filesystem.list_names(spark, folder):
-            if name.endswith(".txt"):
-                filesystem.rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.csv")
+        writer = ordered.select(F.concat_ws("\n", header, record)).write.option("maxRecordsPerFile", records_per_file)
+        writer.mode("overwrite").text(folder)
+        for name in filesystem.list_names(spark, folder, "part-*.txt"):
+            filesystem.rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.csv")
 
 
 def as_field(text: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from claimtally.conventions import COMPANY, COMPANY_QUARTER, PERIOD
 from claimtally.functions.money import AMOUNT, TOTAL, parse_amount
 from claimtally.functions.text import decode_path
+from claimtally.operators.ranking import number_all
 from claimtally.sources.blocks import read_utf8_csv
 
 _SUMMARY_HEADERS = {name: (name,) for name in (*COMPANY_QUARTER, "ValorDespesas", "MediaTrimestral")}
@@ -48,11 +49,34 @@ def published_files(spark: SparkSession, *folders: str) -> DataFrame:
     )
 
 
-def fields_of(record: Column) -> Column:
-    """The unquoted fields of a published record, as an array."""
+def published_records(files: DataFrame) -> DataFrame:
+    """``record_no``, counted across the files of one report, and the raw ``record_text``."""
+    records = files.selectExpr("file_name", "posexplode(records) AS (place, record_text)")
+    return number_all(records, ["file_name", "place"], "record_no").select("record_no", "record_text")
 
-    def unquote(field: Column) -> Column:
-        inner = F.substring(field, 2, F.length(field) - 2)
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
-    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(";")), F.lit(_FIELD)), unquote)
+def published_cells(files: DataFrame, key_column: str, n_closing: int) -> DataFrame:
+    """``column_name``, ``column_no`` and text of every non-empty ``cell``, beside its record's first field.
+
+    A wide report pads each record before its ``n_closing`` last fields, which are never quoted. That padding is
+    cut out before the record is split, so it never becomes rows.
+    """
+    records = files.selectExpr("split(header_line, ';') AS header", "records").selectExpr(
+        "header", "explode(records) AS record"
+    )
+    closing = F.substring_index("record", ";", -n_closing)
+    opening = F.rtrim(F.left("record", F.length("record") - F.length(closing)), F.lit(";"))
+    fields = F.regexp_extract_all(F.concat_ws(";", opening, closing, F.lit("")), F.lit(_FIELD))
+    cells = records.select("header", fields.alias("fields")).selectExpr("*", "posexplode(fields) AS (place, field)")
+    index = F.expr(f"if(place < size(fields) - {n_closing}, place, place + size(header) - size(fields))")
+    return cells.where("place > 0 AND field != ''").select(
+        _unquoted(F.get("fields", 0)).alias(key_column),
+        F.get("header", index).alias("column_name"),
+        (index + 1).alias("column_no"),
+        _unquoted(F.col("field")).alias("cell"),
+    )
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

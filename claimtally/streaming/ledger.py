@@ -39,7 +39,8 @@ def quarterly_totals(companies: DataFrame, account: str = CLAIMS_ACCOUNT) -> Str
     """Keep each company's quarter totals current.
 
     Lines are summed per registration before they meet the registry, so a batch joins only the sums it changed.
-    They are stored per registration too, which spares reading the table to update it.
+    They are stored per registration too, which spares reading the table to update it. ``companies`` must stay
+    the same for the life of a store; replay into a new one to apply another edition of the registry.
     """
     usable = companies.where("is_valid AND RazaoSocial IS NOT NULL")
     matches = usable.groupBy("reg_ans", *COMPANY).agg(F.count("*").alias("copies"))

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from claimtally import filesystem
 from claimtally.sinks.batches import BatchStore, Table
 from claimtally.sources.tables import SCHEMAS, conform, schema_of, table_path
-from claimtally.workspace import is_local
+from claimtally.workspace import is_local, short_lived_tables
 
 FILES_PER_BATCH = 10_000
 
@@ -83,7 +83,8 @@ def start(
             # The rows are stored, but the state only advances when the batch is evaluated.
             changed.write.format("noop").mode("append").save()
         else:
-            store.commit(label, job.to_tables(changed, store))
+            with short_lived_tables(spark):
+                store.commit(label, job.to_tables(changed, store))
 
     reader = spark.readStream.schema(schema_of(job.source)).option("maxFilesPerTrigger", files_per_batch)
     # By default Spark passes over files that are a week older than the newest one it has seen.

@@ -3,8 +3,10 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import Any
 
@@ -14,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from claimtally import filesystem
 from claimtally.errors import ConfigurationError
 
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived_folders")
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process."""
@@ -46,10 +50,24 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     folder = new_folder(spark, "scratch")
     filesystem.create_scratch_folder(spark, folder)
+    _short_lived.get([]).append(folder)
     df.write.mode("append").parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove what is materialized within the block at its end, so that a long-running job doesn't pile it up."""
+    folders: list[str] = []
+    outer = _short_lived.set(folders)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for folder in folders:
+            filesystem.remove_scratch_folder(spark, folder)
+
+
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """Materialize independent tables at the same time."""
     return side_by_side(tables[0].sparkSession, *(partial(materialize, table) for table in tables))
@@ -61,5 +79,5 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     Waits for all of them, then returns their results in order or raises the first failure.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

@@ -4,7 +4,6 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from claimtally import cli
 from claimtally.conventions import CLAIMS_ACCOUNT as CLAIMS
@@ -13,7 +12,7 @@ from claimtally.operators import registry
 from claimtally.plans import reports
 from claimtally.sinks.conflict_report import conflict_report
 from claimtally.sinks.reports import Report, publish
-from claimtally.sources.reports import fields_of, published_files
+from claimtally.sources.reports import published_cells, published_files, published_records
 from tests.builders import LEDGER_HEADER, archive, delimited, line, numbered, table, tax_id, workbook, write_tables
 from tests.compare import assert_rows, report_text
 
@@ -144,6 +143,13 @@ def test_whole_run_on_raw_downloads(spark, tmp_path):
     assert published(tmp_path / "out") == EXPECTED
 
 
+def test_a_folder_without_archives_publishes_nothing(spark, tmp_path, capsys):
+    inputs = ["--input", str(tmp_path), "--registry", str(tmp_path)]
+    assert cli.main(["report_on_downloads", *inputs, "--output", f"{tmp_path}/out"]) == 1
+    assert "there is no ZIP file" in capsys.readouterr().err
+    assert not (tmp_path / "out").exists()
+
+
 def test_a_later_run_replaces_every_report_even_with_an_empty_one(spark, tmp_path, many_partitions):
     out = tmp_path / "out"
     reports.quarterly_report_from_lines(spark, example_tables(tmp_path), str(out))
@@ -209,21 +215,27 @@ def test_fields_are_quoted_only_where_they_must_be_and_survive_a_round_trip(spar
     money = ["-100000000000000000000,00", "10000000,50"]
     records = "".join(";".join([field, *money]) + "\n" for field in written.values())
     assert report_text(tmp_path / "my report") == "name;total;deviation\n" + records
-    read_back = published_files(spark, *folders).select("report", F.explode(F.transform("records", fields_of)))
-    assert_rows(read_back, [("my report", [name or "", *money]) for name in written])
+    files = published_files(spark, *folders)
+    assert_rows(files.select("report", "header_line").distinct(), [("my report", "name;total;deviation")])
+    assert_rows(published_records(files), numbered([";".join([field, *money])] for field in written.values()))
+    totals = published_cells(files, "name", n_closing=1).where("column_no = 2").select("name", "cell")
+    assert_rows(totals, [(name or "", money[0]) for name in written])
 
 
-def test_the_conflict_report_holds_every_record_of_a_huge_group(spark, tmp_path, many_partitions):
+def test_the_conflict_report_holds_every_record_of_a_huge_group(spark, tmp_path, many_partitions, monkeypatch):
+    monkeypatch.setattr("claimtally.sinks.reports._FIELDS_PER_WIDE_FILE", 60_000)
     rows = [(str(n), tax_id(1), "A", "m", "SP") for n in range(1, 9001)]
     rows += [(str(n), tax_id(2 + n // 2), "B", "m", None) for n in range(2, 42)]
     report = conflict_report(registry.companies(table(spark, "company_registry", numbered(rows)[::-1])))
-    publish(spark, str(tmp_path), {"wide": report})
+    folders = publish(spark, str(tmp_path), {"wide": report})
 
     header, *records = (record.split(";") for record in report_text(tmp_path / "wide").splitlines())
-    assert len(list((tmp_path / "wide").glob("*.csv"))) > 1
+    assert len(list((tmp_path / "wide").glob("*.csv"))) > 8
     assert [record[0] for record in records] == sorted({row[1] for row in rows})
     assert {len(record) for record in records} == {len(header)} == {27_003}
     assert records[0][1:-2:3] == [f"{n} [INCONSISTENTE]" for n in range(1, 9001)]
+    cells = [(r[0], header[index], index + 1, cell) for r in records for index, cell in enumerate(r) if index and cell]
+    assert_rows(published_cells(published_files(spark, *folders), "CNPJ", n_closing=2), cells)
 
 
 @pytest.mark.parametrize("name", ["notes", "..", ""])

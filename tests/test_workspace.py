@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from claimtally import workspace
+from claimtally import filesystem, workspace
 from claimtally.errors import ConfigurationError
 
 
@@ -12,6 +12,17 @@ def test_intermediate_tables_live_in_the_sessions_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_only_short_lived_tables_are_removed_early(spark, tmp_path):
+    lasting = workspace.materialize(spark.range(3))
+    with workspace.short_lived_tables(spark):
+        [passing] = workspace.materialize_all(spark.range(3))
+        folder = passing.inputFiles()[0].rpartition("/")[0]
+    filesystem.remove_scratch_folder(spark, str(tmp_path))
+    assert filesystem.list_names(spark, folder) == []
+    assert lasting.count() == 3
+    assert tmp_path.exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
