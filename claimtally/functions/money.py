@@ -61,20 +61,19 @@ def times(total: Column | str, count: Column | str) -> Column:
 def divide_to_cents(total: str, divisor: str, money_type: str = AMOUNT) -> Column:
     """The named money column over the named positive whole number, half-even; null for a zero divisor.
 
-    Decimal division rounds its quotient, and rounding that again goes wrong for groups of billions of
-    lines. So the part that divides into an even number of cents is taken out first, and the exact
-    remainder decides whether zero, one or two cents are added.
+    Decimal division is slow and rounds its quotient, and rounding that again goes wrong for groups of billions
+    of lines. Below 2**51 cents a floating-point quotient is too precise to cross a half cent. Above, the part
+    that divides into an even number of cents is taken out, and the remainder adds zero, one or two cents.
     """
-    rest = f"(`{total}` % (nullif(`{divisor}`, 0) * 0.02))"
+    money, count = f"`{total}`", f"`{divisor}`"
+    rest = f"({money} % ({count} * 0.02))"
+    extra = f"CASE WHEN abs({rest}) <= {count} * 0.005 THEN 0 WHEN abs({rest}) < {count} * 0.015 THEN 1 ELSE 2 END"
     return F.expr(f"""
-        cast(
-          try_divide(`{total}` - {rest}, `{divisor}`) + int(sign(`{total}`)) *
-            CASE
-              WHEN abs({rest}) <= `{divisor}` * 0.005 THEN 0.00
-              WHEN abs({rest}) < `{divisor}` * 0.015 THEN 0.01
-              ELSE 0.02
-            END
-          AS {money_type})""")
+        CASE
+          WHEN {count} = 0 THEN NULL
+          WHEN abs({money}) < 1e13BD THEN cast(bigint(rint(bigint({money} * 100) / {count})) * 0.01 AS {money_type})
+          ELSE cast(({money} - {rest}) / {count} + int(sign({money})) * {extra} * 0.01 AS {money_type})
+        END""")
 
 
 def ratio(part: Column, whole: Column) -> Column:

@@ -78,6 +78,7 @@ def test_division_rounds_once_and_half_even(spark, either_ansi_mode):
     cases = [(rng.randint(-300, 300), rng.randint(1, 8)) for _ in range(500)]
     lines = 2 * 10**12
     cases += [(sign * (2001 * lines // 2 + nudge), lines) for nudge in (-1, 0, 1) for sign in (1, -1)]
+    cases += [(10**15 + step, count) for step in range(-12, 12) for count in (2, 4, 6, 4 * 10**14 - 2)]
     cases += [(10**28 - 1, 2), (10**28 - 3, 2)]
     rows = [(Decimal(f"{cents}e-2"), count) for cents, count in cases] + [(Decimal("0.00"), 0)]
     sums = spark.createDataFrame(rows, "total decimal(28,2), n bigint")
