@@ -53,6 +53,7 @@ def build_parser() -> argparse.ArgumentParser:
     """One command per job, with a flag for each of its parameters."""
     parser = argparse.ArgumentParser(prog="claimtally", description="Consolidate and audit claims ledgers on Spark.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or all local cores")
+    parser.add_argument("--memory", default="4g", help="JVM heap, unless spark-submit sets it (default: 4g)")
     parser.add_argument("--show", type=int, default=20, metavar="N", help="rows of the result to print (default: 20)")
     commands = parser.add_subparsers(required=True, metavar="JOB")
 
@@ -80,11 +81,11 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and return the exit status."""
     arguments = vars(build_parser().parse_args(argv))
-    job, master, n_shown = (arguments.pop(name) for name in ("job", "master", "show"))
+    job, master, memory, n_shown = (arguments.pop(name) for name in ("job", "master", "memory", "show"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("claimtally").setLevel(logging.INFO)
     try:
-        result = job(build_session(master), **arguments)
+        result = job(build_session(master, {"spark.driver.memory": memory}), **arguments)
     except ClaimtallyError as error:
         print(f"claimtally: {error}", file=sys.stderr)
         return 1

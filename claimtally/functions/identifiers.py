@@ -10,9 +10,9 @@ FIRST_CHECK_WEIGHTS = (5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2)
 SECOND_CHECK_WEIGHTS = (6, 5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2)
 
 
-def registration_key(registration: Column | str) -> Column:
-    """A registration number without surrounding spaces and leading zeros; null if nothing remains."""
-    return F.nullif(F.ltrim(F.trim(registration), F.lit("0")), F.lit(""))
+def registration_key(column: str) -> Column:
+    """The named column's registration number without surrounding spaces and leading zeros; null if nothing remains."""
+    return F.expr(f"nullif(trim(LEADING '0' FROM trim(`{column}`)), '')")
 
 
 def digits_of(text: Column | str) -> Column:

@@ -34,16 +34,16 @@ def header_layouts(files: DataFrame) -> DataFrame:
 def registration_candidates(files: DataFrame, companies: DataFrame) -> DataFrame:
     """For the columns of files with no known registration header, how many of their values are registered."""
     unkeyed = f"header IS NOT NULL AND {_REGISTRATION_HEADER} IS NULL"
-    blocks = materialize(open_files(files).blocks.where(unkeyed).select("header", "block_no", "records"))
+    blocks = materialize(open_files(files).blocks.where(unkeyed).select("header", "block_no", "records"), bulky_rows=True)
     names = F.explode(F.array_remove(F.array_distinct("header"), "")).alias("column_name")
     headers = blocks.where(F.col("block_no") == 0).select(names, F.lit(1).alias("n_files"))
 
     # Of equally named columns the leftmost counts, as it does when ledgers are read.
     cells = blocks.select("header", F.inline("records")).select("header", "fields", names)
-    value = F.expr("get(fields, int(array_position(header, column_name)) - 1)")
     values = (
-        cells.where(value != "")
-        .groupBy("column_name", registration_key(value).alias("reg_ans"))
+        cells.withColumn("value", F.expr("get(fields, int(array_position(header, column_name)) - 1)"))
+        .where("value != ''")
+        .groupBy("column_name", registration_key("value").alias("reg_ans"))
         .agg(F.count("*").alias("n_values"))
     )
     registered = companies.select("reg_ans").distinct().withColumn("registered", F.lit(True))

@@ -4,8 +4,10 @@ An opened file is a few *blocks*: rows that hold the file's lineage, its outcome
 run of records. Header names are resolved once per block, so files with any layout share one scan.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import replace
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from pyspark.sql.types import StructType
 from claimtally.operators.sizing import spread
 from claimtally.sources import decoding
 from claimtally.sources.decoding import Decoder
+from claimtally.workspace import materialize
 
 cloudpickle.register_pickle_by_value(decoding)
 
@@ -22,11 +25,57 @@ Headers = Mapping[str, Sequence[str]]
 
 
 def open_blocks(files: DataFrame, lineage: Sequence[str], decoder: Decoder) -> DataFrame:
-    """Decode ``file_name`` and ``file_bytes``, or ``zip_bytes``, into blocks that carry the ``lineage`` columns."""
+    """Decode ``file_name`` and ``file_bytes``, or ``zip_bytes``, into blocks that carry the ``lineage`` columns.
+
+    A file is normally decoded by one task. One that is more than a core's share of the large files would hold
+    the job up, so it is cut into pieces for many tasks.
+    """
     name, content = ("''", "zip_bytes") if decoder.zipped else ("file_name", "file_bytes")
     narrow = files.selectExpr(*lineage, f"{name} AS _name", f"{content} AS _content")
-    schema = StructType(narrow.schema.fields[:-2] + from_arrow_schema(decoding.BLOCK_FIELDS).fields)
-    return spread(narrow).mapInArrow(decoder, schema)
+    size = F.length("_content")
+    total, largest = narrow.where(size > decoder.piece_bytes).agg(F.sum(size), F.max(size)).first()
+    share = max(decoder.piece_bytes, (total or 0) // files.sparkSession.sparkContext.defaultParallelism)
+    if (largest or 0) <= share:
+        return _decode(narrow, decoder)
+    return _decode(narrow.where(size <= share), decoder).union(_decode_in_pieces(narrow.where(size > share), decoder))
+
+
+def _map_files(files: DataFrame, function: Callable, fields: pa.Schema) -> DataFrame:
+    return files.mapInArrow(function, StructType(files.schema.fields[:-2] + from_arrow_schema(fields).fields))
+
+
+def _decode(files: DataFrame, decoder: Decoder) -> DataFrame:
+    return _map_files(spread(files), decoder.decode, decoding.BLOCK_FIELDS)
+
+
+def _decode_in_pieces(files: DataFrame, decoder: Decoder) -> DataFrame:
+    """The same blocks as :func:`_decode` gives: row numbers run on across pieces, and a bad piece fails its file."""
+    numbered = spread(files).select(F.monotonically_increasing_id().alias("_file"), "*")
+    pieces = materialize(_map_files(numbered, decoder.cut, decoding.PIECE_FIELDS), bulky_rows=True)
+    blocks = materialize(_decode(pieces, replace(decoder, zipped=False)), bulky_rows=True)
+
+    member = "PARTITION BY _file, _member"
+    summaries = blocks.where("block_no = 0").selectExpr(
+        "_file",
+        "_piece",
+        f"_piece - min(_piece) OVER ({member}) AS pieces_before",
+        f"sum(n_records) OVER ({member} ORDER BY _piece) - n_records AS records_before",
+        f"sum(n_records) OVER ({member}) AS all_records",
+        f"coalesce(max(_damage) OVER ({member}), max(problem) OVER ({member})) AS fault",
+    )
+    joined = blocks.join(summaries, ["_file", "_piece"]).where("fault IS NULL OR pieces_before + block_no = 0")
+    return joined.selectExpr(
+        *files.columns[:-2],
+        "_member AS member_name",
+        "_size AS n_bytes",
+        "file_format",
+        "fault AS problem",
+        "if(fault IS NULL, header, NULL) AS header",
+        "if(fault IS NULL, all_records, NULL) AS n_records",
+        "pieces_before + block_no AS block_no",
+        """if(fault IS NULL, transform(records, r -> struct(r.row_no + records_before AS row_no, r.fields)), NULL)
+           AS records""",
+    )
 
 
 def is_readable_zip(content: Column | str) -> Column:

@@ -12,7 +12,7 @@ import re
 import struct
 import zipfile
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, count, islice
@@ -33,8 +33,19 @@ BLOCK_FIELDS = pa.schema(
         ("records", pa.list_(pa.struct([("row_no", pa.int64()), ("fields", pa.list_(pa.string()))]))),
     ]
 )
+PIECE_FIELDS = pa.schema(
+    [
+        ("_member", pa.string()),
+        ("_size", pa.int64()),
+        ("_damage", pa.string()),
+        ("_piece", pa.int32()),
+        ("_name", pa.string()),
+        ("_content", pa.binary()),
+    ]
+)
 
 _BLOCKS_HELD = 5
+_LONGEST_RECORD = 1 << 30
 _SEPARATORS = {"csv": ";", "txt": "\t"}
 _DAMAGE = (
     csv.Error,
@@ -82,6 +93,22 @@ def _delimited_records(stream: BinaryIO, separator: str, encoding: str) -> Itera
     raise ValueError("a quote is never closed")
 
 
+def _cut_between_records(stream: BinaryIO, separator: str, size: int, mark: bytes) -> Iterator[bytes]:
+    """Pieces of a text file that can be read on their own: the header, then about ``size`` bytes of records."""
+    # A quote opens a quoted stretch only at the start of a field.
+    record = rf'(?:[^"\n]++|(?<![^{separator}\n])(?:"[^"]*+")++(?!")|(?<=[^{separator}\n])")*+\n'.encode()
+    header, pending = b"", stream.read(len(mark)).removeprefix(mark)
+    while more := stream.read(max(size, len(pending) // 2)):
+        pending += more
+        if first := re.match(rb"(?:\r?\n)*+" + record, header or pending):
+            end = re.match(b"(?:" + record + b")*+", pending).end()
+            yield header + pending[:end]
+            header, pending = first[0], pending[end:]
+        if len(pending) > _LONGEST_RECORD:
+            raise ValueError("a record never ends")
+    yield header + pending
+
+
 def _related_parts(book: zipfile.ZipFile, part: str) -> dict[str, str]:
     """Paths of the parts that a workbook part points to, by relationship ID and by kind."""
     folder, name = posixpath.split(part)
@@ -165,12 +192,21 @@ def opens_as_zip(contents: pa.Array) -> pa.Array:
     return pa.array([opens(content.as_py()) for content in contents], pa.bool_())
 
 
+def _describe(damage: Exception) -> str:
+    return f"{type(damage).__name__}: {damage}"
+
+
+def _with_lineage(batch: pa.RecordBatch, origins: list[int], rows: list[dict], fields: pa.Schema) -> pa.RecordBatch:
+    lineage = batch.select(range(batch.num_columns - 2)).take(origins)
+    own = pa.RecordBatch.from_pylist(rows, fields)
+    return pa.record_batch(lineage.columns + own.columns, names=lineage.schema.names + fields.names)
+
+
 @dataclass(frozen=True)
 class Decoder:
-    """A ``mapInArrow`` function from rows of (..., name, content) to blocks of records.
+    """How files are read. Its two public methods are ``mapInArrow`` functions on rows of (..., name, content).
 
-    Every file gives at least one block, which tells its outcome. A damaged file gives no records at all:
-    records are held back until its end. Beyond a few blocks they are read again instead, so memory stays bounded.
+    ``encoding`` must agree with ASCII on separators, quotes and line ends.
     """
 
     encoding: str = "iso-8859-1"
@@ -179,8 +215,14 @@ class Decoder:
     with_records: bool = True
     mentioning: str | None = None
     block_records: int = 20_000
+    piece_bytes: int = 1 << 20
+
+    def decode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Blocks of records. Every file gives at least one, which tells its outcome.
 
-    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        A damaged file gives no records at all, so they are held back until its end. Beyond a few blocks they
+        are read a second time instead, which keeps memory bounded.
+        """
         for batch in batches:
             origins, blocks, pending = [], [], 0
             for origin, (name, content) in enumerate(zip(*batch.columns[-2:])):
@@ -189,30 +231,58 @@ class Decoder:
                     blocks.append(block)
                     pending += 1 + len(block.get("records", ()))
                     if pending >= self.block_records:
-                        yield self._to_arrow(batch, origins, blocks)
+                        yield _with_lineage(batch, origins, blocks, BLOCK_FIELDS)
                         origins, blocks, pending = [], [], 0
             if blocks:
-                yield self._to_arrow(batch, origins, blocks)
+                yield _with_lineage(batch, origins, blocks, BLOCK_FIELDS)
 
-    @staticmethod
-    def _to_arrow(batch: pa.RecordBatch, origins: list[int], blocks: list[dict]) -> pa.RecordBatch:
-        lineage = batch.select(range(batch.num_columns - 2)).take(origins)
-        decoded = pa.RecordBatch.from_pylist(blocks, BLOCK_FIELDS)
-        return pa.record_batch(lineage.columns + decoded.columns, names=lineage.schema.names + BLOCK_FIELDS.names)
+    def cut(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Small files that different tasks can decode: an archive's members, and long texts in pieces."""
+        for batch in batches:
+            for origin, (name, content) in enumerate(zip(*batch.columns[-2:])):
+                for number, piece in enumerate(self._pieces(name.as_py(), content.as_py())):
+                    row = {"_piece": number, "_name": piece.get("_member", ""), "_content": b""} | piece
+                    yield _with_lineage(batch, [origin], [row], PIECE_FIELDS)
+
+    def _files(self, name: str, content: bytes) -> list[tuple[str, int, Opener]]:
+        return _members(content) if self.zipped else [(name, len(content), partial(io.BytesIO, content))]
+
+    def _format(self, file_name: str) -> str | None:
+        suffix = re.search(r"\.(csv|txt|xlsx)\Z", file_name)
+        return self.file_format or (suffix and suffix[1])
 
     def _unpack(self, name: str, content: bytes) -> Iterator[dict]:
         try:
-            files = _members(content) if self.zipped else [(name, len(content), partial(io.BytesIO, content))]
+            files = self._files(name, content)
         except _DAMAGE as damage:
-            yield {"problem": repr(damage), "block_no": 0}
+            yield {"problem": _describe(damage), "block_no": 0}
             return
         for file_name, n_bytes, opener in files:
-            suffix = re.search(r"\.(csv|txt|xlsx)\Z", file_name)
-            file_format = self.file_format or (suffix and suffix[1])
+            file_format = self._format(file_name)
             about = {"member_name": file_name, "n_bytes": n_bytes, "file_format": file_format, "block_no": 0}
             for block in self._blocks(opener, file_format) if file_format else [{}]:
                 yield about | block
 
+    def _pieces(self, name: str, content: bytes) -> Iterator[dict]:
+        try:
+            files = self._files(name, content)
+        except _DAMAGE as damage:
+            yield {"_damage": _describe(damage)}
+            return
+        for file_name, n_bytes, opener in files:
+            about = {"_member": file_name, "_size": n_bytes}
+            try:
+                for piece in self._contents(opener, self._format(file_name)):
+                    yield about | {"_content": piece}
+            except _DAMAGE as damage:
+                yield about | {"_damage": _describe(damage)}
+
+    def _contents(self, opener: Opener, file_format: str | None) -> Iterable[bytes]:
+        if file_format in _SEPARATORS:
+            byte_order_mark = "".encode(self.encoding)
+            return _cut_between_records(opener(), _SEPARATORS[file_format], self.piece_bytes, byte_order_mark)
+        return [opener().read() if file_format else b""]
+
     def _records(self, opener: Opener, file_format: str) -> Iterator[list[str]]:
         if file_format == "xlsx":
             return _workbook_records(opener())
@@ -234,7 +304,7 @@ class Decoder:
             held = list(islice(wanted, self.block_records * _BLOCKS_HELD))
             n_beyond = sum(1 for _ in wanted)
         except _DAMAGE as damage:
-            yield {"problem": f"{type(damage).__name__}: {damage}"}
+            yield {"problem": _describe(damage)}
             return
 
         n_records = next(row_numbers) - 1

@@ -59,7 +59,7 @@ class OpenedLedgers:
 
     def materialized(self) -> "OpenedLedgers":
         """Decode now and only once, for jobs that need rows as well as outcomes."""
-        return replace(self, blocks=materialize(self.blocks))
+        return replace(self, blocks=materialize(self.blocks, bulky_rows=True))
 
 
 def _judged(blocks: DataFrame) -> DataFrame:

@@ -64,9 +64,9 @@ def published_cells(files: DataFrame, key_column: str, n_closing: int) -> DataFr
     records = files.selectExpr("split(header_line, ';') AS header", "records").selectExpr(
         "header", "explode(records) AS record"
     )
-    closing = F.substring_index("record", ";", -n_closing)
-    opening = F.rtrim(F.left("record", F.length("record") - F.length(closing)), F.lit(";"))
-    fields = F.regexp_extract_all(F.concat_ws(";", opening, closing, F.lit("")), F.lit(_FIELD))
+    closing = f"substring_index(record, ';', -{n_closing})"
+    opening = f"trim(TRAILING ';' FROM left(record, length(record) - length({closing})))"
+    fields = F.regexp_extract_all(F.expr(f"{opening} || ';' || {closing} || ';'"), F.lit(_FIELD))
     cells = records.select("header", fields.alias("fields")).selectExpr("*", "posexplode(fields) AS (place, field)")
     index = F.expr(f"if(place < size(fields) - {n_closing}, place, place + size(header) - size(fields))")
     return cells.where("place > 0 AND field != ''").select(

@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from claimtally import filesystem
 from claimtally.errors import ConfigurationError
 
+# Spark reads thousands of a row group's rows at once, however large each is.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 4 << 20, "parquet.page.size.row.check.min": 1}
+
 _short_lived: ContextVar[list[str]] = ContextVar("short_lived_folders")
 
 
@@ -41,17 +44,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/claimtally/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, bulky_rows: bool = False) -> DataFrame:
     """Compute a table once and keep it as Parquet until the application ends.
 
     Besides cutting the lineage, this tells the optimizer the table's true size and lets later steps
-    read only the columns they need.
+    read only the columns they need. Pass ``bulky_rows`` if a row can hold megabytes.
     """
     spark = df.sparkSession
     folder = new_folder(spark, "scratch")
     filesystem.create_scratch_folder(spark, folder)
     _short_lived.get([]).append(folder)
-    df.write.mode("append").parquet(folder)
+    df.write.options(**_SMALL_ROW_GROUPS if bulky_rows else {}).mode("append").parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 

@@ -1,29 +1,38 @@
 """Reading files with every kind of quirk and damage. All of them are made up for the tests."""
 
+import random
 from datetime import datetime
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 
 from claimtally.errors import MissingColumnsError
 from claimtally.sources import folders
+from claimtally.sources.decoding import Decoder
 from claimtally.sources.ledgers import open_archives, open_files
 from claimtally.sources.registry import registry_records, registry_table
 from claimtally.sources.reports import summary_rows
 from claimtally.sources.tables import conform
+from tests import brute_force as slow
 from tests.builders import LEDGER_HEADER, archive, delimited, numbered, table, text_row, workbook, workbook_from_xml
 from tests.compare import assert_rows
 
 HEADER = delimited([LEDGER_HEADER])
 
 
+@pytest.fixture(params=[1 << 20, 9], ids=["whole", "in pieces"])
+def piece_bytes(request):
+    return request.param
+
+
 def opened(spark, files: dict[str, bytes], **options):
     rows = numbered((2025, name, content) for name, content in files.items())
     return open_files(table(spark, "ledger_files", rows), ["file_name"], **options)
 
 
-def test_quoting_line_ends_and_nulls(spark):
+def test_quoting_line_ends_and_nulls(spark, piece_bytes):
     body = b'\r\n1;"a;\r\n""b""";NA; 2 \r\n\n2;;""\n3;x\ry;5" wide;"a"b\n""\n \n4;\xe9\x85\x00;;last'
     expected = [
         ("1", 'a;\r\n"b"', "NA", " 2 "),
@@ -33,7 +42,8 @@ def test_quoting_line_ends_and_nulls(spark):
         (" ", None, None, None),
         ("4", "é\x85\x00", None, "last"),
     ]
-    assert_rows(opened(spark, {"a.csv": b"\n" + HEADER + body}).rows().drop("file_name"), numbered(expected))
+    ledgers = opened(spark, {"a.csv": b"\n" + HEADER + body}, piece_bytes=piece_bytes)
+    assert_rows(ledgers.rows().drop("file_name"), numbered(expected))
 
 
 def test_format_alias_and_column_order_do_not_matter(spark):
@@ -77,17 +87,45 @@ def test_a_bad_file_costs_only_itself(spark):
     assert ledgers.failures().count() == len(cases) - 2
 
 
-def test_long_files_are_read_in_blocks_and_still_dropped_whole(spark):
+@pytest.mark.parametrize("piece_bytes", [1 << 20, 300])
+def test_long_files_are_read_in_blocks_and_still_dropped_whole(spark, piece_bytes):
     records = [[str(number), "kept" if number % 3 else "other", "0", "1"] for number in range(1, 101)]
     content = delimited([LEDGER_HEADER, *records])
     files = {"a.csv": content, "b.xlsx": workbook([LEDGER_HEADER, *records]), "cut.csv": content + b'"'}
-    ledgers = opened(spark, files, block_records=7, mentioning="kept").materialized()
+    ledgers = opened(spark, files, block_records=7, mentioning="kept", piece_bytes=piece_bytes).materialized()
     expected = [(name, int(row[0]), *row) for name in ("a.csv", "b.xlsx") for row in records if row[1] == "kept"]
     assert_rows(ledgers.rows(), expected)
     assert_rows(ledgers.outcomes().select("file_name", "n_rows"), [("a.csv", 100), ("b.xlsx", 100), ("cut.csv", 0)])
     assert ledgers.blocks.selectExpr("max(size(records))").first()[0] == 7
 
 
+@pytest.mark.parametrize("encoding", ["iso-8859-1", "utf-8-sig"])
+def test_cutting_a_text_never_changes_its_records(encoding):
+    rng = random.Random(8)
+    tokens = ["a", "é", ";", "\n", "\n", "\r\n", "\r", '"', '""', '"x\n;y"']
+    starts = ["a;b;c;d\n", '"a\n";b;c\n', "\n\r\n", ""]
+    texts = sorted({rng.choice(starts) + "".join(rng.choices(tokens, k=rng.randrange(25))) for _ in range(1500)})
+    files = pa.record_batch([texts, ["a.csv"] * len(texts), [text.encode(encoding) for text in texts]], list("tnc"))
+
+    def records_by_text(batches):
+        blocks = slow.grouped((block for batch in batches for block in batch.to_pylist()), lambda block: block["t"])
+        readable = {text: found for text, found in blocks.items() if not any(block["problem"] for block in found)}
+        return {t: [(b["header"], r["fields"]) for b in found for r in b["records"]] for t, found in readable.items()}
+
+    decoder = Decoder(encoding, piece_bytes=4)
+    whole = records_by_text(decoder.decode([files]))
+    assert 300 < len(whole) < len(texts) - 300
+    assert records_by_text(decoder.decode(decoder.cut([files]))) == whole
+
+
+def test_one_large_member_is_decoded_by_many_tasks(spark):
+    content = archive(("a.csv", delimited([LEDGER_HEADER, *([str(n), "x", "0", str(n**3)] for n in range(1, 3001))])))
+    downloads = table(spark, "quarter_archives", [(1, "url", 2025, "1T2025.zip", datetime(2025, 1, 1), content)])
+    rows = open_archives(downloads, piece_bytes=1000).rows()
+    assert_rows(rows.select("row_no", "reg_ans"), [(n, str(n)) for n in range(1, 3001)])
+    assert len(rows.inputFiles()) > 1
+
+
 def test_workbook_cells(spark):
     shared = '<si><r><t xml:space="preserve"> A &amp; </t></r><r><t>B_x000D_</t></r><rPh><t>no</t></rPh></si>'
     shared += "<si><t/></si>"
@@ -99,7 +137,7 @@ def test_workbook_cells(spark):
     assert_rows(ledgers.rows().drop("file_name"), [(1, "701", " A & B\r", None, "1234.5"), (2, None, None, None, None)])
 
 
-def test_archive_members(spark):
+def test_archive_members(spark, piece_bytes):
     first, second = HEADER + b"1;a;2;3\n", HEADER + b"9;z;8;7\n"
     mixed = archive(
         ("dados/", ""),
@@ -112,7 +150,7 @@ def test_archive_members(spark):
     damaged[45] ^= 0xFF
     contents = [mixed, bytes(damaged), mixed[:-30], b"<html>", archive()]
     downloads = numbered(("url", 2025, "1T2025.zip", datetime(2025, 1, 1), content) for content in contents)
-    ledgers = open_archives(table(spark, "quarter_archives", downloads)).materialized()
+    ledgers = open_archives(table(spark, "quarter_archives", downloads), piece_bytes=piece_bytes).materialized()
     assert_rows(
         ledgers.outcomes().select("archive_id", "member_name", "status"),
         [
