@@ -41,6 +41,31 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def replace_file(spark: SparkSession, source: str, target: str) -> None:
+    """Make a finished file the new content of ``target``, in one step where the file system allows it."""
+    system, source_path = _resolve(spark, source)
+    _, target_path = _resolve(spark, target)
+    option = _hadoop(spark, "fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(option, 1)
+    options[0] = option.OVERWRITE
+    context = _hadoop(spark, "fs.FileContext").getFileContext(system.getUri(), system.getConf())
+    context.rename(system.makeQualified(source_path), system.makeQualified(target_path), options)
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Make a short text the whole content of a file, in UTF-8."""
+    system, path = _resolve(spark, location)
+    stream = system.create(path, True)
+    stream.write(text.encode())
+    stream.close()
+
+
+def file_size(spark: SparkSession, location: str) -> int:
+    """A file's length in bytes."""
+    system, path = _resolve(spark, location)
+    return system.getFileStatus(path).getLen()
+
+
 def create_scratch_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder that must not exist yet, and have it removed when the application ends."""
     system, path = _resolve(spark, folder)

@@ -125,6 +125,6 @@ def first_expense_lines(ledger: DataFrame, companies: DataFrame, count: int = 10
     registered = companies.select("reg_ans").distinct()
     matched = balanced_join(keyed, registered, "reg_ans", "left_semi", split_left=["line_id"])
     leading = top_k(matched, ARCHIVE, ["line_id"], count).drop("place")
-    paired = with_period(with_amounts(leading)).join(companies, "reg_ans")
+    paired = company_filings(with_period(with_amounts(leading)), companies)
     ranked = top_k(paired, ARCHIVE, ["line_id", "registry_row"], count)
     return ranked.select(*ARCHIVE, "place", "line_id", *EXPENSE_COLUMNS)

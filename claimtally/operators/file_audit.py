@@ -34,7 +34,7 @@ def header_layouts(files: DataFrame) -> DataFrame:
 def registration_candidates(files: DataFrame, companies: DataFrame) -> DataFrame:
     """For the columns of files with no known registration header, how many of their values are registered."""
     unkeyed = f"header IS NOT NULL AND {_REGISTRATION_HEADER} IS NULL"
-    blocks = materialize(open_files(files).blocks.where(unkeyed).select("header", "block_no", "records"), bulky_rows=True)
+    blocks = materialize(open_files(files).blocks.where(unkeyed), bulky_rows=True)
     names = F.explode(F.array_remove(F.array_distinct("header"), "")).alias("column_name")
     headers = blocks.where(F.col("block_no") == 0).select(names, F.lit(1).alias("n_files"))
 

@@ -1,6 +1,6 @@
 """A company's totals over time. It has one row per quarter, so the calendar bounds every window here."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from claimtally.conventions import COMPANY, COMPANY_QUARTER
@@ -16,7 +16,7 @@ def quarterly_series(totals: DataFrame) -> DataFrame:
 def growth(totals: DataFrame) -> DataFrame:
     """Each total beside those of the quarter and the year before, and the trailing year. Gaps stay gaps."""
 
-    def quarters_back(first: int, last: int):
+    def quarters_back(first: int, last: int) -> WindowSpec:
         return Window.partitionBy(*COMPANY).orderBy("quarter").rangeBetween(-first, -last)
 
     def change_from(earlier: str) -> Column:

@@ -13,9 +13,8 @@ from claimtally.sinks.audit import report_conflict_counts
 from claimtally.sinks.conflict_report import conflict_report
 from claimtally.sinks.report_set import all_reports, consolidation_reports, enrichment_reports
 from claimtally.sinks.reports import Report, publish
-from claimtally.sources.registry import registry_table
 from claimtally.sources.reports import published_cells, published_files, published_records, summary_rows
-from claimtally.workspace import materialize_all, new_folder, side_by_side
+from claimtally.workspace import materialize, materialize_all, new_folder, side_by_side
 
 _CONFLICTS_NAME = conventions.REGISTRY_CONFLICTS_REPORT.format(base=REPORT_BASE_NAME)
 
@@ -38,10 +37,8 @@ def quarterly_report_run(
         "archive_url AS url", "href AS archive_name", "Ano AS folder_year"
     )
     chosen = links.join(downloads.current_catalog(fetched).select("url", "archive_id"), "url")
-    archives, registry_rows = side_by_side(
-        spark, lambda: downloads.with_bytes(chosen, fetched), lambda: registry_table(registry_files)
-    )
-    return report_on_archives(archives, registry_rows, output_dir or new_folder(spark, "reports"), account)
+    archives = downloads.with_bytes(chosen, fetched)
+    return report_on_archives(archives, registry_files, output_dir or new_folder(spark, "reports"), account)
 
 
 def quarterly_report_from_lines(
@@ -104,7 +101,7 @@ def report_set_publish(
 
 def report_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the consolidated table as a sorted CSV report, and return its records as they stand in the files."""
-    report = Report(Inputs(spark, data_dir).totals, COMPANY_QUARTER)
+    report = Report(materialize(Inputs(spark, data_dir).totals), COMPANY_QUARTER)
     folders = publish(spark, output_dir or new_folder(spark, "reports"), {REPORT_BASE_NAME: report})
     return published_records(published_files(spark, *folders))
 

@@ -14,20 +14,23 @@ from claimtally.workspace import side_by_side
 
 
 def report_on_archives(
-    archives: DataFrame, registry_rows: DataFrame, output_dir: str, account: str = CLAIMS_ACCOUNT
+    archives: DataFrame, registry_files: DataFrame, output_dir: str, account: str = CLAIMS_ACCOUNT
 ) -> DataFrame:
     """Publish the six reports on a table of ``url``, ``folder_year``, ``archive_name`` and ``zip_bytes``.
 
     A bad member costs only its own rows and is listed under ``_audit``. A broken archive would leave a whole
     quarter out, so it stops the run before anything is published. Returns the enriched report.
     """
-    companies = registry.companies(registry_rows)
-    opened = open_archives(archives, ["url", *ARCHIVE], mentioning=account).materialized()
+    spark = archives.sparkSession
+    companies, opened = side_by_side(
+        spark,
+        lambda: registry.companies(registry_table(registry_files)),
+        lambda: open_archives(archives, ["url", *ARCHIVE], mentioning=account).materialized(),
+    )
     if broken := opened.outcomes().where("status = 'bad_archive'").select("url", "problem").first():
         raise BrokenArchiveError(f"{broken.url} is no readable ZIP file: {broken.problem}")
 
     reports = all_reports(claims.claims_filings(opened.rows(), account, claims.DOWNLOAD_ORDER), companies)
-    spark = archives.sparkSession
     side_by_side(spark, lambda: reports.publish(output_dir), lambda: report_failures(opened, output_dir))
     return reports.main
 
@@ -48,4 +51,4 @@ def report_on_downloads(
         raise ConfigurationError(f"there is no ZIP file below {archive_dir}")
     if registry_files.isEmpty():
         raise ConfigurationError(f"there is no registry file at {registry_path}")
-    return report_on_archives(archives, registry_table(registry_files), output_dir, account)
+    return report_on_archives(archives, registry_files, output_dir, account)

@@ -6,6 +6,7 @@ places. Fields are quoted only where they must be. An empty report is one file w
 """
 
 import re
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -38,8 +39,8 @@ _CSV_OPTIONS = {
     "maxRecordsPerFile": _RECORDS_PER_FILE,
 }
 
-# What a finished or interrupted Spark write leaves in a report's folder.
-_REPORT_FILE = re.compile(r"\.?(part-[0-9]+-.*\.(csv|txt)|_SUCCESS|_temporary)(\.crc)?")
+_PART_NAME = "part-{:06d}.csv"
+_PART = re.compile(r"part-[0-9]+\.csv")
 
 
 @dataclass(frozen=True)
@@ -50,17 +51,21 @@ class Report:
     order: Sequence[str] = ()
     hidden: Sequence[str] = ()
 
-    def write(self, folder: str) -> None:
+    @property
+    def header(self) -> list[str]:
+        return [name for name in self.rows.columns if name not in self.hidden]
+
+    def write(self, new_folder: str) -> None:
         rows = (self.rows.orderBy(*self.order) if self.order else self.rows).drop(*self.hidden)
         money = [field.name for field in rows.schema if isinstance(field.dataType, FractionalType)]
-        first, *others = rows.columns
+        first, *others = self.header
         text = rows.withColumns({name: with_decimal_comma(F.col(name)) for name in money})
-        text.toDF(_BYTE_ORDER_MARK + first, *others).write.options(**_CSV_OPTIONS).csv(folder, mode="overwrite")
+        text.toDF(_BYTE_ORDER_MARK + first, *others).write.options(**_CSV_OPTIONS).csv(new_folder)
 
 
 @dataclass(frozen=True)
 class WideReport:
-    """A report whose width depends on the data: rows with a non-null ``sort_key``, and their ``record`` as text.
+    """A report whose width depends on the data: rows with a ``sort_key``, and their ``record`` as text.
 
     Thousands of columns would take Spark longer to plan than to write, so the fields never become columns.
     """
@@ -70,21 +75,18 @@ class WideReport:
     record: Column
     header: Sequence[str]
 
-    def write(self, folder: str) -> None:
-        spark = self.rows.sparkSession
-        # A row of nulls sorts first and gives even an empty report its header.
-        opener = spark.range(1, numPartitions=1).select()
-        ordered = self.rows.unionByName(opener, allowMissingColumns=True).orderBy(self.sort_key)
+    def write(self, new_folder: str) -> None:
+        ordered = self.rows.orderBy(self.sort_key)
         # The text writer knows no header, so the first row of each file brings it. A row's number within its
         # partition is in the low 33 bits of its ID.
         records_per_file = max(1, _FIELDS_PER_WIDE_FILE // len(self.header))
         opens_file = F.monotonically_increasing_id() % (1 << 33) % records_per_file == 0
-        header = F.when(opens_file, _BYTE_ORDER_MARK + ";".join(self.header))
-        record = F.when(F.col(self.sort_key).isNotNull(), self.record)
-        writer = ordered.select(F.concat_ws("\n", header, record)).write.option("maxRecordsPerFile", records_per_file)
-        writer.mode("overwrite").text(folder)
-        for name in filesystem.list_names(spark, folder, "part-*.txt"):
-            filesystem.rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.csv")
+        lines = ordered.select(F.concat(F.when(opens_file, _first_line(self.header)).otherwise(""), self.record))
+        lines.write.option("maxRecordsPerFile", records_per_file).text(new_folder)
+
+
+def _first_line(header: Sequence[str]) -> str:
+    return _BYTE_ORDER_MARK + ";".join(header) + "\n"
 
 
 def as_field(text: Column) -> Column:
@@ -94,17 +96,41 @@ def as_field(text: Column) -> Column:
 
 
 def publish(spark: SparkSession, output_dir: str, reports: dict[str, Report | WideReport]) -> list[str]:
-    """Write each report to ``output_dir/<name>`` in place of its earlier edition, and return those folders.
+    """Put each report in ``output_dir/<name>`` in place of its earlier edition, and return those folders.
 
-    Nothing is written if one of the folders holds anything but an earlier edition. Every report is
-    attempted and any failure is raised, so an old edition can't stay behind unnoticed.
+    All reports are written as drafts first. If one fails, the error is raised and the earlier set stays whole.
+    Nothing is written if one of the folders holds anything but an earlier edition.
     """
     folders = [f"{output_dir}/{name}" for name in reports]
     for name, folder in zip(reports, folders):
         if not re.fullmatch(r"[^./_][^/]*", name):
             raise ConfigurationError(f"{name!r} can't be the name of a report")
-        foreign = [entry for entry in filesystem.list_names(spark, folder) if not _REPORT_FILE.fullmatch(entry)]
-        if foreign:
+        if foreign := [entry for entry in filesystem.list_names(spark, folder, "[^.]*") if not _PART.fullmatch(entry)]:
             raise ConfigurationError(f"{folder} holds {foreign[0]}, which is no part of a report")
-    side_by_side(spark, *(partial(report.write, folder) for report, folder in zip(reports.values(), folders)))
+
+    drafts = f"{output_dir}/_drafts-{uuid.uuid4().hex}"
+    filesystem.create_scratch_folder(spark, drafts)
+    try:
+        side_by_side(spark, *(partial(report.write, f"{drafts}/{name}") for name, report in reports.items()))
+        for (name, report), folder in zip(reports.items(), folders):
+            _move_into_place(spark, f"{drafts}/{name}", folder, report.header)
+    finally:
+        filesystem.remove_scratch_folder(spark, drafts)
     return folders
+
+
+def _move_into_place(spark: SparkSession, draft: str, folder: str, header: Sequence[str]) -> None:
+    """Replace a report file by file. Files that only the earlier edition needed are left with the header alone."""
+
+    def partition_and_count(name: str) -> tuple[int, ...]:
+        return tuple(map(int, re.fullmatch(r"part-([0-9]+)-.*c([0-9]+)\.\w+", name).groups()))
+
+    drafted = filesystem.list_names(spark, draft, "part-*")
+    written = [name for name in drafted if filesystem.file_size(spark, f"{draft}/{name}")]
+    parts = {_PART_NAME.format(number): name for number, name in enumerate(sorted(written, key=partition_and_count))}
+    filesystem.create_folder(spark, folder)
+    for part in sorted({_PART_NAME.format(0), *parts, *filesystem.list_names(spark, folder, "part-*")}):
+        if part in parts:
+            filesystem.replace_file(spark, f"{draft}/{parts[part]}", f"{folder}/{part}")
+        else:
+            filesystem.write_text(spark, f"{folder}/{part}", _first_line(header))

@@ -4,6 +4,7 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 
 from claimtally import cli
 from claimtally.conventions import CLAIMS_ACCOUNT as CLAIMS
@@ -159,6 +160,7 @@ def test_a_later_run_replaces_every_report_even_with_an_empty_one(spark, tmp_pat
     headers = {name: text.partition("\n")[0] + "\n" for name, text in EXPECTED.items()}
     headers["despesas_operadoras_inconsistencias"] = "CNPJ;Colunas_Inconsistentes;Total_Registros\n"
     assert published(out) == headers
+    assert published_records(published_files(spark, *(str(out / name) for name in EXPECTED))).isEmpty()
 
 
 def test_account_and_number_of_archives_are_parameters(spark, tmp_path):
@@ -238,6 +240,14 @@ def test_the_conflict_report_holds_every_record_of_a_huge_group(spark, tmp_path,
     assert_rows(published_cells(published_files(spark, *folders), "CNPJ", n_closing=2), cells)
 
 
+def test_a_failing_report_leaves_the_earlier_set_whole(spark, tmp_path):
+    publish(spark, str(tmp_path), {"a": Report(spark.range(1)), "b": Report(spark.range(1))})
+    failing = spark.range(1).selectExpr("string(raise_error('on purpose')) AS id")
+    with pytest.raises(PySparkException, match="on purpose"):
+        publish(spark, str(tmp_path), {"a": Report(spark.range(5, 6)), "b": Report(failing)})
+    assert {entry.name: report_text(entry) for entry in tmp_path.iterdir()} == {"a": "id\n0\n", "b": "id\n0\n"}
+
+
 @pytest.mark.parametrize("name", ["notes", "..", ""])
 def test_only_an_earlier_report_is_ever_replaced(spark, tmp_path, name):
     (tmp_path / "notes").mkdir()
