@@ -1,3 +1 @@
 """Consolidate and audit the quarterly claims ledgers of health-plan companies on Apache Spark."""
-
-__version__ = "0.1.0"

@@ -40,5 +40,8 @@ COMPANY = ("CNPJ", "RazaoSocial")
 PERIOD = ("Trimestre", "Ano")
 COMPANY_QUARTER = (*COMPANY, *PERIOD)
 
+# A ledger line's opening and closing balance.
+BALANCES = ("vl_saldo_inicial", "vl_saldo_final")
+
 # What the registry says about a registration.
 COMPANY_RECORD = (*COMPANY, "Modalidade", "UF")

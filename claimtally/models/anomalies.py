@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from claimtally.conventions import ARCHIVE, COMPANY, COMPANY_QUARTER, PERIOD
 from claimtally.functions.money import money_sum, times
+from claimtally.functions.periods import is_calendar_quarter
 from claimtally.models.series import clip, deseasonalize, log_series, median_over, timeline
 from claimtally.operators import claims
+from claimtally.operators.consolidation import usable_companies
 from claimtally.operators.joins import balanced_join
+from claimtally.operators.ledger_audit import distinct_claims
 from claimtally.operators.ranking import number_all
 from claimtally.workspace import materialize
 
@@ -30,18 +33,17 @@ _COLLAPSE = -4.6
 
 def _quarters_with_faults(ledger: DataFrame, companies: DataFrame) -> DataFrame:
     """The consolidated totals with the number of their lines that are unreadable, negative or extra copies."""
-    same_line = (*ARCHIVE, "reg_ans", "cd_conta", "vl_saldo_inicial", "vl_saldo_final")
-    lines = claims.with_amounts(claims.with_registration_key(claims.of_account(ledger).groupBy(*same_line).count()))
-    filings = lines.groupBy("reg_ans", *ARCHIVE).agg(
+    filings = distinct_claims(ledger).groupBy("reg_ans", *ARCHIVE)
+    summed = filings.agg(
         money_sum(times("ValorDespesas", "count")).alias("total"),
         F.expr("sum(count) AS n_lines"),
         F.expr("sum(if(ValorDespesas IS NULL, count, 0)) AS n_unreadable"),
         F.expr("sum(if(ValorDespesas < 0, count, 0)) AS n_negative"),
         F.expr("sum(count - 1) AS n_resent"),
     )
-    matched = claims.company_filings(claims.with_period(filings), companies).where("is_valid")
+    dated = claims.with_period(summed).where(is_calendar_quarter())
+    quarters = claims.company_filings(dated, usable_companies(companies)).groupBy(*COMPANY_QUARTER)
     counts = (F.sum(name).alias(name) for name in ("n_lines", *_FAULTS))
-    quarters = matched.dropna(subset=COMPANY_QUARTER).groupBy(*COMPANY_QUARTER)
     return quarters.agg(money_sum("total").alias("ValorDespesas"), *counts)
 
 

@@ -24,10 +24,14 @@ def add_up(parts: DataFrame, keys: Sequence[str] = COMPANY_QUARTER) -> DataFrame
     )
 
 
+def usable_companies(companies: DataFrame) -> DataFrame:
+    """The registry rows whose claims reach the totals: those with a valid tax ID and a name."""
+    return companies.where("is_valid AND RazaoSocial IS NOT NULL").selectExpr("registry_row", "reg_ans", *COMPANY)
+
+
 def quarterly_sums(filings: DataFrame, companies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Sums per company and quarter, and per the columns ``by``, of filings with a valid tax ID, name and quarter."""
-    usable = companies.where("is_valid AND RazaoSocial IS NOT NULL").selectExpr("registry_row", "reg_ans", *COMPANY)
-    matched = claims.company_filings(filings.where("Trimestre IS NOT NULL"), usable, split_by=by)
+    matched = claims.company_filings(filings.where("Trimestre IS NOT NULL"), usable_companies(companies), split_by=by)
     return add_up(matched, [*by, *COMPANY_QUARTER])
 
 

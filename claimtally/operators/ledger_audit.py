@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimtally.conventions import ARCHIVE, CLAIMS_ACCOUNT, PERIOD
+from claimtally.conventions import ARCHIVE, BALANCES, CLAIMS_ACCOUNT, PERIOD
 from claimtally.functions.money import TOTAL, money_sum, parse_amount, times
 from claimtally.functions.periods import is_calendar_quarter, period_from_index, quarter_index
 from claimtally.functions.text import fold
@@ -13,8 +13,6 @@ from claimtally.operators.joins import balanced_join
 from claimtally.operators.ranking import number_within
 from claimtally.workspace import materialize
 
-_BALANCES = ("vl_saldo_inicial", "vl_saldo_final")
-
 
 def account_near_misses(ledger: DataFrame, account: str = CLAIMS_ACCOUNT, max_edits: int = 2) -> DataFrame:
     """Descriptions within a few edits of the account's, once folded, and the money booked under them.
@@ -36,8 +34,8 @@ def account_near_misses(ledger: DataFrame, account: str = CLAIMS_ACCOUNT, max_ed
 
 def unparsed_amounts(ledger: DataFrame, account: str = CLAIMS_ACCOUNT) -> DataFrame:
     """Balance texts that give no amount, grouped by shape: every run of digits is written as one 9."""
-    lines = ledger.select("line_id", (F.col("descricao") == account).alias("is_claim"), *_BALANCES)
-    texts = lines.unpivot(["line_id", "is_claim"], list(_BALANCES), "column_name", "text")
+    lines = ledger.select("line_id", (F.col("descricao") == account).alias("is_claim"), *BALANCES)
+    texts = lines.unpivot(["line_id", "is_claim"], list(BALANCES), "column_name", "text")
     failed = texts.where(parse_amount("text").isNull())
     return failed.groupBy("column_name", F.regexp_replace("text", "[0-9]+", "9").alias("shape")).agg(
         F.count("*").alias("n_lines"), F.count_if("is_claim").alias("n_claims"), F.min("line_id").alias("first_line_id")
@@ -46,7 +44,8 @@ def unparsed_amounts(ledger: DataFrame, account: str = CLAIMS_ACCOUNT) -> DataFr
 
 def exact_quartiles(amounts: DataFrame) -> DataFrame:
     """``n``, ``q1`` and ``q3`` of each registration: its amounts at the places ceil(n/4) and ceil(3n/4)."""
-    ranked = number_within(amounts.select("reg_ans", "ValorDespesas"), ["reg_ans"], ["ValorDespesas"], "place", "n")
+    # The line ID lets the sort split even a flood of equal amounts.
+    ranked = number_within(amounts, ["reg_ans"], ["ValorDespesas", "line_id"], "place", "n")
     return ranked.groupBy("reg_ans", "n").agg(
         F.expr("max(ValorDespesas) FILTER (WHERE place = (n + 3) div 4) AS q1"),
         F.expr("max(ValorDespesas) FILTER (WHERE place = (3 * n + 3) div 4) AS q3"),
@@ -62,10 +61,15 @@ def implausible_lines(claims_lines: DataFrame, fence: int = 3, min_lines: int =
     return judged.select("line_id", "reg_ans", amount, q1, q3, reason.alias("reason")).where("reason IS NOT NULL")
 
 
+def distinct_claims(ledger: DataFrame, account: str = CLAIMS_ACCOUNT) -> DataFrame:
+    """One undated claims line for each set of copies, with their ``count``. Copies agree as raw text."""
+    copies = claims.of_account(ledger, account).groupBy(*ARCHIVE, "reg_ans", "cd_conta", *BALANCES).count()
+    return claims.with_amounts(claims.with_registration_key(copies))
+
+
 def resent_overstatement(ledger: DataFrame, account: str = CLAIMS_ACCOUNT) -> DataFrame:
     """Company quarters with lines that were sent more than once, and by how much the extra copies raise them."""
-    copies = claims.of_account(ledger, account).groupBy(*ARCHIVE, "reg_ans", "cd_conta", *_BALANCES).count()
-    lines = claims.with_period(claims.with_amounts(claims.with_registration_key(copies)))
+    lines = claims.with_period(distinct_claims(ledger, account))
     extra = F.col("count") - 1
     quarters = lines.groupBy("reg_ans", *PERIOD).agg(
         F.sum(extra).alias("n_extra"),

@@ -81,11 +81,9 @@ def similar_names(named: DataFrame) -> DataFrame:
     bearers = materialize(pin(named, text=fold(F.col("RazaoSocial"))).where("text != ''").select("CNPJ", "text"))
     namesakes = pair_up(bearers, "text", ["CNPJ"], F.expr("a.CNPJ < b.CNPJ"))
     near = materialize(near_matches(bearers))
-    for side, other in (("1", "2"), ("2", "1")):
-        lookup = bearers.toDF(f"CNPJ{side}", f"text{side}")
-        identity = [name for name in near.columns if name.endswith(other)]
-        near = balanced_join(near, lookup, f"text{side}", split_left=identity, split_right=[f"CNPJ{side}"])
-    ordered = near.selectExpr("least(CNPJ1, CNPJ2) AS CNPJ1", "greatest(CNPJ1, CNPJ2) AS CNPJ2", "distance")
+    half = balanced_join(near, bearers.toDF("one", "text1"), "text1", split_left=["text2"], split_right=["one"])
+    both = balanced_join(half, bearers.toDF("other", "text2"), "text2", split_left=["one"], split_right=["other"])
+    ordered = both.selectExpr("least(one, other) AS CNPJ1", "greatest(one, other) AS CNPJ2", "distance")
     return ordered.union(namesakes.selectExpr("a.CNPJ", "b.CNPJ", "0"))
 
 

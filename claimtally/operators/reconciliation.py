@@ -104,5 +104,5 @@ def judge_lines(claims_lines: DataFrame, companies: DataFrame) -> DataFrame:
           WHEN ValorDespesas IS NULL THEN 'no_amount'
         END""")
     return claims.match_companies(claims_lines, lookup, how="left").select(
-        "line_id", "registry_row", "reg_ans", "CNPJ", *PERIOD, "ValorDespesas", reason.alias("reason")
+        "line_id", "registry_row", "reg_ans", *COMPANY, *PERIOD, "ValorDespesas", reason.alias("reason")
     )

@@ -25,7 +25,8 @@ def quarantine_rejected_lines(spark: SparkSession, data_dir: str, output_dir: st
     routed = judged.withColumn("table", F.when(F.col("reason").isNull(), "accepted").otherwise("quarantine"))
     folder = f"{output_dir or new_folder(spark, 'tables')}/lines"
     routed.write.partitionBy("table").parquet(folder)
-    return spark.read.schema(routed.schema).parquet(folder).where(F.col("table") == "quarantine").drop("table")
+    stored = spark.read.schema(routed.schema).parquet(folder)
+    return stored.where(F.col("table") == "quarantine").drop("table", "RazaoSocial")
 
 
 def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimtally.conventions import ARCHIVE, CLAIMS_ACCOUNT, COMPANY, COMPANY_QUARTER, PERIOD
+from claimtally.conventions import ARCHIVE, BALANCES, CLAIMS_ACCOUNT, COMPANY, COMPANY_QUARTER, PERIOD
 from claimtally.functions.money import money_sum, times
 from claimtally.functions.periods import quarter_end
 from claimtally.incremental.layouts import COMPANY_QUARTER_DDL, SUMS_DDL
 from claimtally.operators import claims, consolidation
+from claimtally.operators.joins import balanced_join
 from claimtally.sinks.batches import BatchStore, Table
 from claimtally.streaming.runner import StreamJob, into
+from claimtally.workspace import materialize
 
 QUARTER_TOTALS = Table(
     "quarter_totals", f"{COMPANY_QUARTER_DDL}, reg_ans string, {SUMS_DDL}", key=(*COMPANY_QUARTER, "reg_ans")
@@ -32,8 +34,6 @@ DISTINCT_LINES = Table(
        vl_saldo_inicial string, vl_saldo_final string""",
 )
 
-_BALANCES = ("vl_saldo_inicial", "vl_saldo_final")
-
 
 def quarterly_totals(companies: DataFrame, account: str = CLAIMS_ACCOUNT) -> StreamJob:
     """Keep each company's quarter totals current.
@@ -42,8 +42,8 @@ def quarterly_totals(companies: DataFrame, account: str = CLAIMS_ACCOUNT) -> Str
     They are stored per registration too, which spares reading the table to update it. ``companies`` must stay
     the same for the life of a store; replay into a new one to apply another edition of the registry.
     """
-    usable = companies.where("is_valid AND RazaoSocial IS NOT NULL")
-    matches = usable.groupBy("reg_ans", *COMPANY).agg(F.count("*").alias("copies"))
+    usable = consolidation.usable_companies(companies)
+    matches = materialize(usable.groupBy("reg_ans", *COMPANY).agg(F.count("*").alias("copies")))
 
     def changes(ledger: DataFrame) -> DataFrame:
         dated = claims.claims_lines(ledger, account).where(F.col("Trimestre").isNotNull())
@@ -53,7 +53,8 @@ def quarterly_totals(companies: DataFrame, account: str = CLAIMS_ACCOUNT) -> Str
             F.count("*").alias("n_lines"),
         )
         counts = {name: F.col(name) * F.col("copies") for name in ("n_amounts", "n_lines")}
-        return sums.join(matches, "reg_ans").withColumns({"total": times("total", "copies"), **counts})
+        joined = balanced_join(sums, matches, "reg_ans", split_right=COMPANY)
+        return joined.withColumns({"total": times("total", "copies"), **counts})
 
     return StreamJob("ledger_lines", changes, into(QUARTER_TOTALS))
 
@@ -66,7 +67,8 @@ def read_quarterly_totals(store: BatchStore) -> DataFrame:
 
 def invalid_id_alerts(companies: DataFrame, account: str = CLAIMS_ACCOUNT) -> StreamJob:
     """Keep a list of the companies that file claims under an invalid tax ID, with the money held back."""
-    rejected = consolidation.rejected_companies(companies).groupBy(*ALERTS.key).agg(F.count("*").alias("copies"))
+    rejected = consolidation.rejected_companies(companies)
+    matches = materialize(rejected.groupBy(*ALERTS.key).agg(F.count("*").alias("copies")))
 
     def changes(ledger: DataFrame) -> DataFrame:
         sums = (
@@ -80,7 +82,7 @@ def invalid_id_alerts(companies: DataFrame, account: str = CLAIMS_ACCOUNT) -> St
             )
         )
         multiplied = {"n_lines": F.col("n_lines") * F.col("copies"), "held_total": times("total", "copies")}
-        return sums.join(rejected, "REG_ANS").withColumns(multiplied)
+        return balanced_join(sums, matches, "REG_ANS", split_right=COMPANY).withColumns(multiplied)
 
     return StreamJob("ledger_lines", changes, into(ALERTS))
 
@@ -91,7 +93,7 @@ def daily_intake(account: str = CLAIMS_ACCOUNT, days_allowed: int = 90) -> Strea
     def changes(ledger: DataFrame) -> DataFrame:
         is_claim = F.col("descricao") == account
         filed = ledger.where(F.col("filed_at").isNotNull()).withColumns(
-            {"filing_day": F.col("filed_at").cast("date"), **{b: F.when(is_claim, F.col(b)) for b in _BALANCES}}
+            {"filing_day": F.col("filed_at").cast("date"), **{b: F.when(is_claim, F.col(b)) for b in BALANCES}}
         )
         return (
             claims.with_period(claims.with_amounts(filed))
@@ -120,7 +122,7 @@ def drop_resent_lines() -> StreamJob:
         return ~digests.duplicated()
 
     def changes(ledger: DataFrame) -> DataFrame:
-        lines = ledger.select(*ARCHIVE, "reg_ans", "cd_conta", "descricao", *_BALANCES)
+        lines = ledger.select(*ARCHIVE, "reg_ans", "cd_conta", "descricao", *BALANCES)
         # JSON keeps the fields apart, and null apart from empty text.
         digested = lines.withColumn("digest", F.expr("substr(unhex(sha2(to_json(struct(*)), 256)), 1, 16)"))
         return digested.where(first_in_batch.asNondeterministic()("digest")).dropDuplicates(["digest"])
