@@ -24,8 +24,9 @@ def resumable_history_backfill(spark: SparkSession, data_dir: str, output_dir: s
     """
     inputs, store = Inputs(spark, data_dir), _open_store(spark, output_dir)
     backfill.load(store, inputs.ledger, inputs.companies, lines_per_batch=1, max_batches=1)
-    backfill.load(store, inputs.ledger, inputs.companies)
-    return backfill.summary(store)
+    reopened = BatchStore(spark, store.folder)
+    backfill.load(reopened, inputs.ledger, inputs.companies)
+    return backfill.summary(reopened)
 
 
 def late_filing_merge(

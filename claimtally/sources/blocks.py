@@ -15,11 +15,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from claimtally.operators.sizing import spread
-from claimtally.sources import decoding
+from claimtally.sources import decoding, formats
 from claimtally.sources.decoding import Decoder
 from claimtally.workspace import materialize
 
 cloudpickle.register_pickle_by_value(decoding)
+cloudpickle.register_pickle_by_value(formats)
 
 Headers = Mapping[str, Sequence[str]]
 

@@ -1,26 +1,21 @@
-"""Turns bytes into records inside a task, for what Spark has no reader for: ZIP, XLSX and CSV in a cell.
+"""Opens files inside a task and hands their records to Spark in Arrow batches of bounded size.
 
-Only the container formats are handled here. Headers are matched, and values typed and judged, by Spark.
-The module is shipped to the executors by value, so it must not import the rest of the package.
+This module and ``formats`` are shipped to the executors by value, so they must import nothing else of the package.
 """
 
-import csv
+import codecs
 import io
-import lzma
-import posixpath
 import re
-import struct
-import zipfile
-import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, count, islice
-from typing import BinaryIO
-from xml.etree import ElementTree
 
 import pyarrow as pa
 
+from claimtally.sources import formats
+from claimtally.sources.formats import Opener
+
 BLOCK_FIELDS = pa.schema(
     [
         ("member_name", pa.string()),
@@ -45,138 +40,6 @@ PIECE_FIELDS = pa.schema(
 )
 
 _BLOCKS_HELD = 5
-_LONGEST_RECORD = 1 << 30
-_SEPARATORS = {"csv": ";", "txt": "\t"}
-_DAMAGE = (
-    csv.Error,
-    ElementTree.ParseError,
-    EOFError,
-    LookupError,
-    lzma.LZMAError,
-    OSError,
-    OverflowError,
-    RuntimeError,
-    struct.error,
-    ValueError,
-    zipfile.BadZipFile,
-    zlib.error,
-)
-
-# Lone surrogates never come out of a decoder, so they are free to stand for something else.
-_BARE_CR, _END_OF_FILE = "\ud800", "\ud801"
-
-Opener = Callable[[], BinaryIO]
-
-
-def _delimited_records(stream: BinaryIO, separator: str, encoding: str) -> Iterator[list[str]]:
-    """The non-empty records of a text file. The end marker survives as a record only if all quotes closed."""
-    csv.field_size_limit(2**31 - 1)
-    text = io.TextIOWrapper(stream, encoding, newline="\n")
-    n_bare_crs = 0
-
-    def chunks() -> Iterator[Iterator[str]]:
-        nonlocal n_bare_crs
-        while chunk := text.read(1 << 20) + text.readline():
-            chunk, found = re.subn("\r(?!\n)", _BARE_CR, chunk)
-            n_bare_crs += found
-            yield io.StringIO(chunk, newline="\n")
-        yield iter(["\n", _END_OF_FILE])
-
-    width = 0
-    for record in filter(None, csv.reader(chain.from_iterable(chunks()), delimiter=separator)):
-        if record[0] == _END_OF_FILE:
-            return
-        width = width or len(record)
-        if len(record) > width:
-            raise ValueError("a record is longer than the header")
-        yield [field.replace(_BARE_CR, "\r") for field in record] if n_bare_crs else record
-    raise ValueError("a quote is never closed")
-
-
-def _cut_between_records(stream: BinaryIO, separator: str, size: int, mark: bytes) -> Iterator[bytes]:
-    """Pieces of a text file that can be read on their own: the header, then about ``size`` bytes of records."""
-    # A quote opens a quoted stretch only at the start of a field.
-    record = rf'(?:[^"\n]++|(?<![^{separator}\n])(?:"[^"]*+")++(?!")|(?<=[^{separator}\n])")*+\n'.encode()
-    header, pending = b"", stream.read(len(mark)).removeprefix(mark)
-    while more := stream.read(max(size, len(pending) // 2)):
-        pending += more
-        if first := re.match(rb"(?:\r?\n)*+" + record, header or pending):
-            end = re.match(b"(?:" + record + b")*+", pending).end()
-            yield header + pending[:end]
-            header, pending = first[0], pending[end:]
-        if len(pending) > _LONGEST_RECORD:
-            raise ValueError("a record never ends")
-    yield header + pending
-
-
-def _related_parts(book: zipfile.ZipFile, part: str) -> dict[str, str]:
-    """Paths of the parts that a workbook part points to, by relationship ID and by kind."""
-    folder, name = posixpath.split(part)
-    paths = {}
-    for link in ElementTree.fromstring(book.read(posixpath.join(folder, "_rels", f"{name}.rels"))):
-        path = posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
-        paths[link.attrib["Id"]] = paths[posixpath.basename(link.attrib["Type"])] = path
-    return paths
-
-
-def _elements(book: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
-    for _, element in ElementTree.iterparse(book.open(part)):
-        if element.tag.endswith(tag):
-            yield element
-            element.clear()
-
-
-def _rich_text(holder: ElementTree.Element, namespace: str) -> str:
-    runs = [holder, *holder.findall(f"{namespace}r")]
-    text = "".join(run.findtext(f"{namespace}t", "") for run in runs)
-    return re.sub("_x(00[0-9A-Fa-f]{2})_", lambda escape: chr(int(escape[1], 16)), text) if "_x" in text else text
-
-
-def _workbook_records(stream: BinaryIO) -> Iterator[list[str]]:
-    """The non-empty rows of the first tab. Cells are placed by address, since empty ones are left out."""
-    book = zipfile.ZipFile(io.BytesIO(stream.read()))
-    main = _related_parts(book, "")["officeDocument"]
-    parts = _related_parts(book, main)
-    first_tab = ElementTree.fromstring(book.read(main)).findall("{*}sheets/{*}sheet")[0]
-    namespace = first_tab.tag.removesuffix("sheet")
-    [sheet] = [parts[value] for name, value in first_tab.items() if name.endswith("}id")]
-    shared = []
-    if "sharedStrings" in parts:
-        shared = [_rich_text(item, namespace) for item in _elements(book, parts["sharedStrings"], f"{namespace}si")]
-
-    for position, row in enumerate(_elements(book, sheet, f"{namespace}row")):
-        record, column = [], 0
-        for cell in row.findall(f"{namespace}c"):
-            column = _column_number(cell.get("r", "")) or column + 1
-            value, kind = cell.findtext(f"{namespace}v"), cell.get("t")
-            if kind == "s" and value:
-                value = shared[int(value)]
-            elif kind == "inlineStr":
-                value = "".join(_rich_text(holder, namespace) for holder in cell.findall(f"{namespace}is"))
-            if value:
-                record.extend([""] * (column - len(record)))
-                record[column - 1] = value
-        if position == 0 and not (record and row.get("r", "1") == "1"):
-            return
-        if record:
-            yield record
-
-
-def _column_number(address: str) -> int:
-    letters = address.rstrip("0123456789")
-    if len(letters) > 3:
-        raise ValueError(f"no such cell: {address}")
-    number = 0
-    for letter in letters:
-        number = number * 26 + ord(letter) - ord("A") + 1
-    return number
-
-
-def _members(content: bytes) -> list[tuple[str, int, Opener]]:
-    """Name, size and opener of a ZIP's files; of equally named ones, the last."""
-    archive = zipfile.ZipFile(io.BytesIO(content))
-    entries = {entry.filename: entry for entry in archive.infolist() if not entry.is_dir()}
-    return [(name, entry.file_size, partial(archive.open, entry)) for name, entry in entries.items()]
 
 
 def opens_as_zip(contents: pa.Array) -> pa.Array:
@@ -184,8 +47,8 @@ def opens_as_zip(contents: pa.Array) -> pa.Array:
 
     def opens(content: bytes) -> bool:
         try:
-            _members(content)
-        except _DAMAGE:
+            formats.zip_members(content)
+        except formats.DAMAGE:
             return False
         return True
 
@@ -217,6 +80,10 @@ class Decoder:
     block_records: int = 20_000
     piece_bytes: int = 1 << 20
 
+    def __post_init__(self):
+        # Inside a task, an unknown encoding would look like damage to every file.
+        codecs.lookup(self.encoding)
+
     def decode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Blocks of records. Every file gives at least one, which tells its outcome.
 
@@ -245,7 +112,7 @@ class Decoder:
                     yield _with_lineage(batch, [origin], [row], PIECE_FIELDS)
 
     def _files(self, name: str, content: bytes) -> list[tuple[str, int, Opener]]:
-        return _members(content) if self.zipped else [(name, len(content), partial(io.BytesIO, content))]
+        return formats.zip_members(content) if self.zipped else [(name, len(content), partial(io.BytesIO, content))]
 
     def _format(self, file_name: str) -> str | None:
         suffix = re.search(r"\.(csv|txt|xlsx)\Z", file_name)
@@ -254,7 +121,7 @@ class Decoder:
     def _unpack(self, name: str, content: bytes) -> Iterator[dict]:
         try:
             files = self._files(name, content)
-        except _DAMAGE as damage:
+        except formats.DAMAGE as damage:
             yield {"problem": _describe(damage), "block_no": 0}
             return
         for file_name, n_bytes, opener in files:
@@ -266,7 +133,7 @@ class Decoder:
     def _pieces(self, name: str, content: bytes) -> Iterator[dict]:
         try:
             files = self._files(name, content)
-        except _DAMAGE as damage:
+        except formats.DAMAGE as damage:
             yield {"_damage": _describe(damage)}
             return
         for file_name, n_bytes, opener in files:
@@ -274,19 +141,19 @@ class Decoder:
             try:
                 for piece in self._contents(opener, self._format(file_name)):
                     yield about | {"_content": piece}
-            except _DAMAGE as damage:
+            except formats.DAMAGE as damage:
                 yield about | {"_damage": _describe(damage)}
 
     def _contents(self, opener: Opener, file_format: str | None) -> Iterable[bytes]:
-        if file_format in _SEPARATORS:
-            byte_order_mark = "".encode(self.encoding)
-            return _cut_between_records(opener(), _SEPARATORS[file_format], self.piece_bytes, byte_order_mark)
+        if file_format in formats.SEPARATORS:
+            separator, byte_order_mark = formats.SEPARATORS[file_format], "".encode(self.encoding)
+            return formats.cut_between_records(opener(), separator, self.piece_bytes, byte_order_mark)
         return [opener().read() if file_format else b""]
 
     def _records(self, opener: Opener, file_format: str) -> Iterator[list[str]]:
         if file_format == "xlsx":
-            return _workbook_records(opener())
-        return _delimited_records(opener(), _SEPARATORS[file_format], self.encoding)
+            return formats.workbook_records(opener())
+        return formats.delimited_records(opener(), formats.SEPARATORS[file_format], self.encoding)
 
     def _wanted(self, records: Iterator[list[str]], row_numbers: Iterator[int]) -> Iterator[tuple[int, list[str]]]:
         for record, row_no in zip(records, row_numbers):
@@ -303,7 +170,7 @@ class Decoder:
             wanted = self._wanted(records, row_numbers)
             held = list(islice(wanted, self.block_records * _BLOCKS_HELD))
             n_beyond = sum(1 for _ in wanted)
-        except _DAMAGE as damage:
+        except formats.DAMAGE as damage:
             yield {"problem": _describe(damage)}
             return
 

@@ -1,11 +1,14 @@
 """Reading files with every kind of quirk and damage. All of them are made up for the tests."""
 
 import random
+import subprocess
+import sys
 from datetime import datetime
 from decimal import Decimal
 
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from pyspark.errors import PySparkException
 
 from claimtally.errors import MissingColumnsError
@@ -126,6 +129,18 @@ def test_one_large_member_is_decoded_by_many_tasks(spark):
     assert len(rows.inputFiles()) > 1
 
 
+def test_executors_can_decode_without_the_package(tmp_path):
+    script = """
+import pickle, sys, pyarrow
+sys.modules["claimtally"] = None
+decode, content = pickle.load(sys.stdin.buffer)
+print(next(decode([pyarrow.record_batch([[1], [""], [content]], list("inc"))]))["n_records"].to_pylist())"""
+    content = archive(("a.csv", HEADER * 2), ("b.xlsx", workbook([LEDGER_HEADER] * 3)))
+    shipped = cloudpickle.dumps((Decoder(zipped=True).decode, content))
+    done = subprocess.run([sys.executable, "-c", script], input=shipped, capture_output=True, cwd=tmp_path, check=True)
+    assert done.stdout.strip() == b"[1, 2]"
+
+
 def test_workbook_cells(spark):
     shared = '<si><r><t xml:space="preserve"> A &amp; </t></r><r><t>B_x000D_</t></r><rPh><t>no</t></rPh></si>'
     shared += "<si><t/></si>"
