@@ -13,11 +13,14 @@ remains after deleting up to two characters, which only texts that are nearly eq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimtally.operators.joins import balanced_join
 from claimtally.operators.sizing import spread
 from claimtally.workspace import materialize
 
 MAX_EDITS = 2
-CROWD_SIZE = 64
+
+# Up to this many texts with one signature, comparing them is cheaper than shuffling their remainders.
+CROWD_SIZE = 512
 
 # Roughly by frequency in Portuguese, so that common letters get independent codes.
 _ALPHABET = "AEOSRIDNCMTULPGBVFHQZJXKWY0123456789"
@@ -54,7 +57,8 @@ def _deletion_keys(texts: DataFrame) -> DataFrame:
 def _sharing_a_key(keyed: DataFrame, column: str) -> DataFrame:
     """The values of a column that share a ``key``, as ``<column>1`` below ``<column>2``."""
     firsts, seconds = (keyed.selectExpr("key", f"{column} AS {column}{side}") for side in (1, 2))
-    return firsts.join(seconds, "key").where(f"{column}1 < {column}2").drop("key")
+    # Spark's size estimate ignores what explode multiplies, and would broadcast all remainders.
+    return firsts.join(seconds.hint("merge"), "key").where(f"{column}1 < {column}2").drop("key")
 
 
 def _crowd_candidates(texts: DataFrame) -> DataFrame:
@@ -70,9 +74,10 @@ def near_matches(texts: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame:
 
     Values must consist of upper-case ASCII letters and digits. No pair is missed.
     """
-    signed = spread(texts.select("text").distinct()).select("text", F.explode(_signatures()).alias("key"))
-    shared = signed.groupBy("key").agg(F.count("*").alias("n_texts")).where("n_texts > 1")
-    colliding = materialize(signed.join(shared, "key"))
+    distinct = spread(texts.select("text").distinct())
+    signed = materialize(distinct.select("text", F.explode(_signatures()).alias("key")))
+    shared = materialize(signed.groupBy("key").agg(F.count("*").alias("n_texts")).where("n_texts > 1"))
+    colliding = materialize(balanced_join(signed, shared, "key", split_left=["text"]))
     candidates = _sharing_a_key(colliding.where(F.col("n_texts") <= crowd_size), "text")
     crowded = colliding.where(F.col("n_texts") > crowd_size)
     if not crowded.isEmpty():

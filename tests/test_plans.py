@@ -5,6 +5,7 @@ import re
 import pytest
 
 from claimtally.operators import periods
+from claimtally.operators.near_matches import near_matches
 from claimtally.plans.catalog import JOBS
 from claimtally.sources import folders
 from claimtally.sources.tables import read_table
@@ -82,5 +83,12 @@ def test_nothing_that_grows_is_broadcast_beyond_the_limit(spark, data_dir, expla
     assert "Broadcast" not in explain(JOBS["expenses_by_state_and_category"](spark, data_dir))
 
 
+def test_the_remainders_of_crowded_names_are_never_broadcast(spark, explain):
+    names = spark.range(100).selectExpr("concat('PLANO', id) AS text")
+    plan = explain(near_matches(names, crowd_size=2))
+    joins = [step for step in plan.split("\n\n") if "Left keys [1]: [key#" in step]
+    assert joins and all("SortMergeJoin" in step for step in joins)
+
+
 def test_rankings_are_cut_before_the_shuffle(spark, data_dir, explain):
     assert len(re.findall(r"row_number\(\), 100, Partial", explain(JOBS["audit_sample"](spark, data_dir)))) == 2
