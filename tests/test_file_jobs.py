@@ -105,7 +105,7 @@ def test_ledger_file_status(spark, data_dir, ledgers):
 def test_expense_lines_from_files(spark, data_dir, ledgers, file_expense_lines, tmp_path):
     assert_rows(ingestion.expense_lines_from_files(spark, data_dir, str(tmp_path)), file_expense_lines)
     listed = [int(record.split(";")[0]) for record in report_text(tmp_path / "_audit/failed_ledgers").splitlines()[1:]]
-    assert sorted(listed) == [file.file_id for file, got in ledgers if got.status != "ok"]
+    assert sorted(listed) == sorted(file.file_id for file, got in ledgers if got.status != "ok")
 
 
 def test_header_drift_report(spark, data_dir, ledgers):
