@@ -6,12 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimtally.operators.sizing import estimated_bytes, fits_broadcast, shuffle_partitions, spread
+from claimtally.operators.sizing import fits_broadcast, shuffle_partitions, spread
 
 _PIECES_PER_PARTITION = 4
-_SAMPLED_ROWS_PER_PIECE = 100
-_SAMPLE_BYTES = 8 << 20
-_LEAST_SAMPLE_FRACTION = 0.001
 
 
 def balanced_join(
@@ -39,8 +36,8 @@ def balanced_join(
     has_key = F.col(key).isNotNull()
     left = left if how == "left" else left.where(has_key)
     right = right.where(has_key)
-    hot_left = _hot_keys(left, key) if split_left else {}
-    hot_right = _hot_keys(right, key) if split_right else {}
+    hot_left = hot_keys(left, key) if split_left else {}
+    hot_right = hot_keys(right, key) if split_right else {}
     if not (hot_left or hot_right):
         return left.join(right, key, how)
 
@@ -75,25 +72,18 @@ def _every_piece(pieces: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), pieces - 1))
 
 
-def _hot_keys(df: DataFrame, key: str) -> dict[int, int]:
-    """The hashes of the keys that hold more than one piece's share of the rows, and how many pieces each needs.
+def hot_keys(df: DataFrame, key: str) -> dict[int, int]:
+    """The ``xxhash64`` of each key that holds more than one piece's share of the rows, and the pieces it needs.
 
     There can't be more such keys than pieces, a few per shuffle partition, which bounds what is collected
-    and broadcast. They are found on a sample: a wrong guess costs balance, never rows.
+    and broadcast. They are counted in one pass that reads nothing but the key.
     """
     n_pieces = shuffle_partitions(df) * _PIECES_PER_PARTITION
-    enough = n_pieces * _SAMPLED_ROWS_PER_PIECE
-    codes = df.select(F.xxhash64(key).alias("code"))
-    fraction = max(_LEAST_SAMPLE_FRACTION, _SAMPLE_BYTES / max(estimated_bytes(codes), 1))
-    while True:
-        counts = codes.sample(min(fraction, 1.0), seed=0).rollup("code").count()
-        largest = dict(counts.orderBy(F.desc("count"), "code").take(n_pieces + 1))
-        n_sampled = largest.pop(None, 0)
-        if fraction >= 1 or n_sampled >= enough:
-            pieces = {code: math.ceil(count * n_pieces / n_sampled) for code, count in largest.items()}
-            return {code: count for code, count in pieces.items() if count > 1}
-        # The size estimate was too high, as it is after joins and selective filters.
-        fraction *= 2 * enough / max(n_sampled, 1)
+    counts = df.select(F.xxhash64(key).alias("code")).rollup("code").count().where("count > 1")
+    largest = dict(counts.orderBy(F.desc("count"), "code").take(n_pieces + 1))
+    n_rows = largest.pop(None, 0)
+    pieces = {code: math.ceil(count * n_pieces / n_rows) for code, count in largest.items()}
+    return {code: count for code, count in pieces.items() if count > 1}
 
 
 def pair_up(df: DataFrame, key: str, identity: Sequence[str], comes_first: Column) -> DataFrame:
