@@ -9,10 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtally.errors import ConfigurationError
-from claimtally.llm import bpe, mixing, pii
+from claimtally.llm import bpe, lm_scoring, mixing, pii, toxicity, toxicity_training
 from claimtally.llm.exact_dedup import mark_exact_copies
+from claimtally.llm.licenses import scan_licenses
+from claimtally.llm.near_dedup import mark_near_copies
 from claimtally.llm.tables import read_corpus_table
 from claimtally.llm.url_filter import judge_urls, rule_table
+from claimtally.llm.vector_search import quantize, top_inner_products
 from claimtally.operators.sizing import spread
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -49,6 +52,51 @@ def production_mix(docs: DataFrame) -> mixing.Mix:
     return mixing.plan_mix(sizes, mixing.repeating_weights(sizes, SOURCE_WEIGHTS), BUDGET_SHARE, MAX_EPOCHS)
 
 
+def held_out() -> Column:
+    """Whether a document belongs to the third whose labels are kept for measuring the toxicity model."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
+def production_toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel | None:
+    """The toxicity model, trained on the labels that aren't held out."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out())
+    return toxicity_training.train(read_corpus_table(spark, data_dir, "documents"), labels)
+
+
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+  SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+  FROM embeddings
+  WHERE len([x FOR x IN embedding IF x IS NULL OR NOT isfinite(x)]) = 0
+), pairs AS (
+  SELECT q.vec_id AS query_id, d.vec_id, list_inner_product(q.vector, d.vector)::BIGINT AS score
+  FROM vectors q JOIN vectors d ON q.vec_id % 50 = 0 AND q.vec_id <> d.vec_id
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM pairs
+QUALIFY rank <= 5
+"""
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product, at a resolution of 1/256."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantize("embedding", 256).alias("vector"))
+    return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the licenses whose notices it holds, how fully, and at which words they start."""
+    scanned = scan_licenses(_documents(spark, data_dir))
+    return scanned.select(
+        "doc_id",
+        F.size("matches").cast("long").alias("n_licenses"),
+        F.array_join("matches.license", ",").alias("licenses"),
+        F.array_min("matches.containment").alias("least_containment"),
+        F.array_join(F.col("matches.first_word").cast("array<string>"), ",").alias("first_words"),
+    )
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and give its number of tokens and the digests of the IDs and the bytes."""
 
@@ -82,6 +130,22 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return mark_exact_copies(digests).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+URL_RULES_SQL = r"""
+WITH rules(verdict, host, path) AS (
+  VALUES ('block', 'net', '/'), ('allow', 'example.net', '/en/'), ('block', 'example.com', '/de/'),
+         ('allow', 'org', '/fr/')
+), urls AS (
+  SELECT page_id, regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+         translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                   'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host
+  FROM pages
+)
+SELECT page_id, u.host, u.path, r.host || r.path AS rule, r.verdict AS rule_verdict
+FROM urls u LEFT JOIN rules r ON ends_with('.' || u.host, '.' || r.host) AND starts_with(u.path, r.path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
+
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its URL: by the longest rule that fits, or else by the words in it."""
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
@@ -89,6 +153,12 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.withColumn("terms", F.array_join("terms", ",")).drop("url")
 
 
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its class of near copies, named after the document that stays, and the size of that class."""
+    marked = mark_near_copies(_documents(spark, data_dir).select("doc_id", "text"))
+    return marked.select("doc_id", F.col("keep_id").alias("class_id"), F.col("group_size").alias("class_size"), "kept")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, its source's target and how many of its words the mix takes."""
     return mixing.usage(production_mix(read_corpus_table(spark, data_dir, "documents")))
@@ -112,3 +182,17 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(_listed(base), 256).alias("base_sha256"),
         _listed(F.col("found")).alias("spans"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how likely it is toxic, and whether that is enough to reject it."""
+    model = production_toxicity_model(spark, data_dir)
+    docs = _documents(spark, data_dir)
+    scored = docs.select("doc_id", held_out().alias("held_out"), toxicity.score("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def pseudo_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how well a model of the whole corpus predicts each of its words from their neighbours."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return lm_scoring.score(spread(docs), lm_scoring.train(docs))
