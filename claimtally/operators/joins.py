@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimtally.operators.sizing import fits_broadcast, shuffle_partitions, spread
+from claimtally.operators.sizing import fits_broadcast, is_plain_scan, shuffle_partitions, spread
+from claimtally.workspace import materialize
 
 _PIECES_PER_PARTITION = 4
 
@@ -19,6 +20,7 @@ def balanced_join(
     *,
     split_left: Sequence[str] = (),
     split_right: Sequence[str] = (),
+    left_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Join like ``left.join(right, key, how)`` without sending a hot key to one task.
 
@@ -26,17 +28,39 @@ def balanced_join(
     pieces by a hash of the ``split_left`` or ``split_right`` columns, and the other side's rows of that
     key are copied to every piece. Name columns that tell a key's rows apart, for each side that may be
     skewed. The hash is deterministic, so a retried task sends each row where the first attempt did.
+
+    Hot keys are counted beforehand, but no side is computed twice: its keys are read straight from its files, or
+    from ``left_keys`` if the caller has a cheaper table with the same ones. Failing both, the side is stored first.
     """
     if how not in ("inner", "left") and (how != "left_semi" or split_right):
         raise ValueError(f"a {how} join can't be balanced this way")
     if fits_broadcast(right):
         return left.join(F.broadcast(right), key, how)
+    return tiled_join(left, right, key, how, split_left=split_left, split_right=split_right, left_keys=left_keys)
+
 
+def tiled_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    split_left: Sequence[str] = (),
+    split_right: Sequence[str] = (),
+    left_keys: DataFrame | None = None,
+) -> DataFrame:
+    """The shuffled form of :func:`balanced_join`, whatever the size of the right side."""
     # Null keys match nothing. A left join must still carry them, and there they are a key like any other.
     has_key = F.col(key).isNotNull()
     left = left if how == "left" else left.where(has_key)
     right = right.where(has_key)
-    hot_left = hot_keys(left, key) if split_left else {}
+    if left_keys is not None and how != "left":
+        left_keys = left_keys.where(has_key)
+    if split_left and left_keys is None and not is_plain_scan(left.select(key)):
+        left = materialize(left)
+    if split_right and not is_plain_scan(right.select(key)):
+        right = materialize(right)
+    hot_left = hot_keys(left if left_keys is None else left_keys, key) if split_left else {}
     hot_right = hot_keys(right, key) if split_right else {}
     if not (hot_left or hot_right):
         return left.join(right, key, how)

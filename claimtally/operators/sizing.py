@@ -7,9 +7,27 @@ def _settings(df: DataFrame):
     return df.sparkSession._jsparkSession.sessionState().conf()
 
 
+def _plan(df: DataFrame):
+    return df._jdf.queryExecution().optimizedPlan()
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate, which starts from file sizes and gives filters no credit."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return int(_plan(df).stats().sizeInBytes())
+
+
+def scanned_bytes(df: DataFrame) -> int:
+    """The size of all tables that the plan reads. Unlike the estimate, it doesn't multiply at a join."""
+    tables = _plan(df).collectLeaves()
+    return sum(int(tables.apply(index).stats().sizeInBytes()) for index in range(tables.size()))
+
+
+def is_plain_scan(df: DataFrame) -> bool:
+    """Whether the plan only reads, filters and projects one table, so that running it again repeats little work."""
+    step = _plan(df)
+    while step.nodeName() in ("Project", "Filter"):
+        step = step.child()
+    return step.children().isEmpty()
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -25,8 +43,8 @@ def shuffle_partitions(df: DataFrame) -> int:
 def spread(df: DataFrame) -> DataFrame:
     """Deal a small table out to all cores before a step that multiplies its work.
 
-    A table that fills a full input split for every core is left where it lies, so large inputs are
+    A table whose files fill an input split for every core is left where it lies, so large inputs are
     never shuffled for this.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if estimated_bytes(df) < cores * _settings(df).filesMaxPartitionBytes() else df
+    return df.repartition(cores) if scanned_bytes(df) < cores * _settings(df).filesMaxPartitionBytes() else df
