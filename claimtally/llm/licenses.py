@@ -90,7 +90,7 @@ def _catalogues(templates: Mapping[str, Sequence[str]]) -> Iterator[list[dict]]:
 
 
 def _matches(docs: DataFrame, catalogue: list[dict], settings: Settings) -> DataFrame:
-    """``doc_id``, ``license`` and a struct that ranks the ``match``, for every hit that is verified."""
+    """``doc_id``, ``license``, ``containment``, the template's ``length`` and its ``start``, for every hit that is verified."""
     listed = literal_table(docs.sparkSession, catalogue, "template int, license string, text string")
     templates = _with_shingles(listed, settings.shingle_words)
     if short := templates.where(F.size("shingles") < settings.fragment).first():
@@ -109,9 +109,8 @@ def _matches(docs: DataFrame, catalogue: list[dict], settings: Settings) -> Data
     slack = F.shiftright("length", 2) + settings.window
     passage = F.slice("shingles", F.greatest(start - slack, F.lit(0)) + 1, F.col("length") + 2 * slack)
     containment = F.size(F.array_intersect("wanted", passage)) / F.size("wanted")
-    match = F.struct(containment.alias("containment"), "length", (-start).alias("earliness"))
     verified = hits.join(F.broadcast(wanted), "template").where(containment >= settings.min_containment)
-    return verified.select("doc_id", "license", match.alias("match"))
+    return verified.select("doc_id", "license", containment.alias("containment"), "length", start.alias("start"))
 
 
 def scan_licenses(
@@ -123,7 +122,9 @@ def scan_licenses(
     holds, and the passage's ``first_word``, from 0, and ``n_words``.
     """
     found = reduce(DataFrame.union, (_matches(docs, lot, settings) for lot in _catalogues(templates)))
-    best = found.groupBy("doc_id", "license").agg(F.max("match").alias("match"))
+    # A phrase that a template repeats suggests several starts. The true one has the most hits.
+    merit = F.struct("containment", "length", "count", (-F.col("start")).alias("earliness"))
+    best = found.groupBy(*found.columns).count().groupBy("doc_id", "license").agg(F.max(merit).alias("match"))
     described = F.struct(
         "license",
         "match.containment",

@@ -35,7 +35,7 @@ _BATCH_TOKENS = 4096
 _RATE = 0.02
 # A first round on one document in this many gives the tasks a common direction before they train on the others.
 _WARM_UP_SHARE = 8
-# Each class holds back this count for words that the training corpus lacks.
+# Each shared class holds back this count for words that the training corpus lacks.
 _UNSEEN_COUNT = 0.5
 
 
@@ -122,7 +122,8 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def start_task() -> Callable[[pa.Array], pa.Array]:
         known, log_counts = pd.Index(common.value[0]), np.append(np.log(common.value[1]), 0)
-        log_class_counts = np.log(class_counts + _UNSEEN_COUNT)
+        own, shared = np.split(class_counts, [_OWN_CLASSES])
+        log_class_counts = np.log(np.append(np.maximum(own, 1), shared + _UNSEEN_COUNT))
 
         def partial_scores(texts: pa.Array) -> pa.Array:
             """Per text, the log-likelihood but for the counts of its rare words, and those words."""

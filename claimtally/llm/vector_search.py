@@ -57,16 +57,21 @@ def _trees(vectors: DataFrame, n_blocks: int, width: int) -> DataFrame:
     return dealt.repartition(n_blocks, "block").groupBy("block").applyInArrow(grow, "block bigint, tree binary")
 
 
+def _unpack(tree: bytes) -> CoverTree:
+    return CoverTree(**np.load(io.BytesIO(tree)))
+
+
 def _search_tiles(tiles: DataFrame, k: int, exclude_own: bool) -> DataFrame:
-    """Search each tile, whose rows follow each other and start with its query tree."""
+    """Search each tile, whose rows follow each other and start with its query tree, unless that block is empty."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
         for _, tile in groupby(rows, lambda row: (row["query_block"], row["shard"])):
-            trees = (CoverTree(**np.load(io.BytesIO(row["tree"]))) for row in tile)
-            best = Search(next(trees), k, exclude_own)
-            for tree in trees:
-                best.search(tree)
+            if (first := next(tile))["is_data"]:
+                continue
+            best = Search(_unpack(first["tree"]), k, exclude_own)
+            for row in tile:
+                best.search(_unpack(row["tree"]))
             found = np.nonzero(best.scores != NO_SCORE)
             yield pa.record_batch(
                 {"query_id": best.queries.ids[found[0]], "vec_id": best.ids[found], "score": best.scores[found]}
