@@ -3,12 +3,13 @@
 import argparse
 import inspect
 import logging
+import re
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from claimtally.conventions import ARCHIVES_PER_RUN, CLAIMS_ACCOUNT
 from claimtally.errors import ClaimtallyError
 from claimtally.plans.catalog import JOBS
 from claimtally.quarterly_run import report_on_downloads
@@ -28,12 +29,18 @@ _OPTIONS = {
     "base_name": ("--base-name", str, "name that the reports are named after"),
     "cutoff": ("--cutoff", str, "time of the publication"),
     "n_batches": ("--batches", _positive, "number of batches"),
+    "ledger_encoding": ("--ledger-encoding", str, "character set of the CSV and TXT ledgers"),
+    "registry_encoding": ("--registry-encoding", str, "character set of the registry files"),
+    "legacy_encoding": ("--encoding", str, "character set of all files, such as iso-8859-1; else told from each file"),
 }
 
 
-def _add_option(parser: argparse.ArgumentParser, parameter: str, default: object) -> None:
-    flag, kind, meaning = _OPTIONS[parameter]
-    parser.add_argument(flag, dest=parameter, type=kind, default=default, help=f"{meaning} (default: %(default)s)")
+def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
+    for name, parameter in inspect.signature(job).parameters.items():
+        if name in _OPTIONS:
+            flag, kind, meaning = _OPTIONS[name]
+            help_text = f"{meaning} (default: %(default)s)" if parameter.default else meaning
+            parser.add_argument(flag, dest=name, type=kind, default=parameter.default, help=help_text)
 
 
 def _saving(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -54,6 +61,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="claimtally", description="Consolidate and audit claims ledgers on Spark.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or all local cores")
     parser.add_argument("--memory", default="4g", help="JVM heap, unless spark-submit sets it (default: 4g)")
+    parser.add_argument("--spark-log", default="OFF", metavar="LEVEL", help="level of Spark's own log (default: OFF)")
     parser.add_argument("--show", type=int, default=20, metavar="N", help="rows of the result to print (default: 20)")
     commands = parser.add_subparsers(required=True, metavar="JOB")
 
@@ -61,8 +69,7 @@ def build_parser() -> argparse.ArgumentParser:
     raw.add_argument("--input", dest="archive_dir", required=True, help="folder with <year>/<quarter>T<year>.zip")
     raw.add_argument("--registry", dest="registry_path", required=True, help="registry CSV file, or a folder of them")
     raw.add_argument("--output", dest="output_dir", required=True, help="folder for the reports")
-    _add_option(raw, "account", CLAIMS_ACCOUNT)
-    _add_option(raw, "n_archives", ARCHIVES_PER_RUN)
+    _add_options(raw, report_on_downloads)
     raw.set_defaults(job=report_on_downloads)
 
     for name, job in JOBS.items():
@@ -72,8 +79,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--input", dest="data_dir", required=True, help="folder with the input tables")
         output_help = "folder that the job writes to" if writes else "new Parquet folder for the result"
         command.add_argument("--output", dest="output_dir", required=writes, help=output_help)
-        for parameter in filter(_OPTIONS.__contains__, parameters):
-            _add_option(command, parameter, parameters[parameter].default)
+        _add_options(command, job)
         command.set_defaults(job=job if writes else _saving(job))
     return parser
 
@@ -81,14 +87,22 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and return the exit status."""
     arguments = vars(build_parser().parse_args(argv))
-    job, master, memory, n_shown = (arguments.pop(name) for name in ("job", "master", "memory", "show"))
+    job, master, memory, log_level, n_shown = map(arguments.pop, ("job", "master", "memory", "spark_log", "show"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("claimtally").setLevel(logging.INFO)
     try:
-        result = job(build_session(master, {"spark.driver.memory": memory}), **arguments)
+        # Spark would log every failed task with its stack, also where a file is merely unreadable.
+        spark = build_session(master, {"spark.driver.memory": memory, "spark.log.level": log_level})
+        result = job(spark, **arguments)
+        if n_shown:
+            result.show(n_shown)
     except ClaimtallyError as error:
-        print(f"claimtally: {error}", file=sys.stderr)
-        return 1
-    if n_shown:
-        result.show(n_shown)
-    return 0
+        complaint = str(error)
+    except PySparkException as error:
+        if not (raised := re.search(r"\[USER_RAISED_EXCEPTION] (.*?) SQLSTATE", str(error), re.DOTALL)):
+            raise
+        complaint = raised[1]
+    else:
+        return 0
+    print("claimtally:", *complaint.split(), file=sys.stderr)
+    return 1

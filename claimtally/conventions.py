@@ -20,6 +20,17 @@ REGISTRY_HEADERS = {
     "modalidade": ("Modalidade",),
     "uf": ("UF",),
 }
+# Older registry editions have one more name for the registration number, and rank the names differently.
+LEGACY_REGISTRY_HEADERS = REGISTRY_HEADERS | {
+    "registro_operadora": ("REGISTRO_OPERADORA", "RegistroANS", "REG_ANS", "REGISTRO_ANS", "CD_REGISTRO_ANS"),
+}
+
+# The character sets in which the files are meant to be published.
+LEDGER_ENCODING = "iso-8859-1"
+REGISTRY_ENCODING = "utf-8"
+
+# When the totals of 2025 were published.
+PUBLICATION_CUTOFF = "2026-02-15 00:00:00"
 
 # Texts that appear inside the reports.
 UNMATCHED_TEXT = "Registro sem match no cadastro"
@@ -43,5 +54,9 @@ COMPANY_QUARTER = (*COMPANY, *PERIOD)
 # A ledger line's opening and closing balance.
 BALANCES = ("vl_saldo_inicial", "vl_saldo_final")
 
+# The ledger columns that give a line's account, company and amount, and with them those that give its period.
+CLAIM = ("reg_ans", "descricao", *BALANCES)
+DATED_CLAIM = (*ARCHIVE, *CLAIM)
+
 # What the registry says about a registration.
 COMPANY_RECORD = (*COMPANY, "Modalidade", "UF")

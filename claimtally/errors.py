@@ -19,3 +19,7 @@ class BrokenArchiveError(ClaimtallyError):
 
 class RowCountError(ClaimtallyError):
     """A step that must keep every row gained or lost some."""
+
+
+class UnfinishedReportError(ClaimtallyError):
+    """Reports that belong together are not all from one finished run."""

@@ -60,6 +60,41 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
     stream.close()
 
 
+def read_text(spark: SparkSession, location: str) -> str | None:
+    """The content of a short UTF-8 file; None if there is no such file."""
+    system, path = _resolve(spark, location)
+    if not system.exists(path):
+        return None
+    stream = system.open(path)
+    content = stream.readAllBytes()
+    stream.close()
+    return content.decode()
+
+
+def copy_file(spark: SparkSession, source: str, target: str, n_bytes: int | None = None) -> None:
+    """Stream a file, or its first ``n_bytes``, to a name that is still free."""
+    system, source_path = _resolve(spark, source)
+    count = file_size(spark, source) if n_bytes is None else n_bytes
+    reader, writer = system.open(source_path), system.create(_resolve(spark, target)[1], False)
+    spark._jvm.org.apache.commons.io.IOUtils.copyLarge(reader, writer, 0, count)
+    reader.close()
+    writer.close()
+
+
+def without_last_byte(spark: SparkSession, draft: str) -> str:
+    """Shorten a draft that this run has just written, and return where it then lies.
+
+    That happens in place where the file system can truncate, and else in a copy beside it.
+    """
+    system, path = _resolve(spark, draft)
+    n_bytes = file_size(spark, draft) - 1
+    if system.hasPathCapability(path, "fs.capability.paths.truncate") and system.getScheme() != "file":
+        system.truncate(path, n_bytes)
+        return draft
+    copy_file(spark, draft, f"{draft}.short", n_bytes)
+    return f"{draft}.short"
+
+
 def file_size(spark: SparkSession, location: str) -> int:
     """A file's length in bytes."""
     system, path = _resolve(spark, location)

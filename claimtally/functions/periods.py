@@ -1,8 +1,12 @@
 """Quarters: finding them in file names, and counting them across year ends."""
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from claimtally.errors import ConfigurationError
+
 # A period is written like 3T2025, and a link to a year's folder like 2025/.
 _PERIOD = "[0-9]T[0-9]{4}"
 _YEAR_FOLDER = r"^20[0-9]{2}/\z"
@@ -49,3 +53,11 @@ def period_from_index(index: Column) -> dict[str, Column]:
 def quarter_end() -> Column:
     """The last day of the row's quarter; null unless it is a calendar quarter."""
     return F.when(is_calendar_quarter(), F.expr("last_day(make_date(Ano, Trimestre * 3, 1))"))
+
+
+def parse_moment(text: str) -> str:
+    """A date, or a date and time, in the one spelling that can be compared as text."""
+    try:
+        return str(datetime.fromisoformat(str(text)))
+    except ValueError as error:
+        raise ConfigurationError(f"{text!r} is no date and time") from error

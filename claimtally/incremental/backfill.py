@@ -42,7 +42,7 @@ def load(
         if not archives:
             break
         chosen = _is_one_of(archives)
-        lines = claims.expense_lines(claims.claims_lines(ledger.where(chosen)), companies, [*ARCHIVE, "line_id"])
+        lines = claims.expense_lines(ledger.where(chosen), companies, line_id=[*ARCHIVE, "line_id"])
         store.commit(store.next_label(), {EXPENSE_LINES: lines, FINISHED: catalog.where(chosen)})
         n_batches += 1
         n_loaded += len(archives)

@@ -1,21 +1,26 @@
-"""Published quarterly totals, and the lines that are filed after their publication."""
+"""Published quarterly totals, and the lines that are filed after their publication.
+
+The IDs of the lines that a batch adds are committed together with its totals. What is new is thus known exactly,
+in whatever order lines are delivered and whatever their filing times say.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimtally.conventions import COMPANY_QUARTER
 from claimtally.functions.money import TOTAL
+from claimtally.functions.periods import parse_moment
 from claimtally.incremental.layouts import COMPANY_QUARTER_DDL, SUMS_DDL
 from claimtally.operators import claims, consolidation
 from claimtally.sinks.batches import BatchStore, Table
+from claimtally.workspace import materialize
 
 TOTALS = Table(
     "totals",
     f"{COMPANY_QUARTER_DDL}, {SUMS_DDL}, published_total decimal(28,2), merge_action string",
     key=COMPANY_QUARTER,
 )
-
-_FILED_UNTIL = "filed until "
+ABSORBED = Table("absorbed_lines", "line_id bigint")
 
 
 def _sums(ledger: DataFrame, companies: DataFrame) -> DataFrame:
@@ -25,7 +30,7 @@ def _sums(ledger: DataFrame, companies: DataFrame) -> DataFrame:
 def publish(store: BatchStore, ledger: DataFrame, companies: DataFrame) -> bool:
     """Store the totals of the given lines as the published ones, unless that was done before."""
     rows = _sums(ledger, companies).withColumns({"published_total": F.col("total"), "merge_action": F.lit("kept")})
-    return store.commit("published", {TOTALS: rows})
+    return store.commit("published", {TOTALS: rows, ABSORBED: claims.of_account(ledger)})
 
 
 def merge(store: BatchStore, label: str, late_ledger: DataFrame, companies: DataFrame) -> bool:
@@ -42,15 +47,28 @@ def merge(store: BatchStore, label: str, late_ledger: DataFrame, companies: Data
         "published_total",
         "if(published_total IS NULL, 'inserted', 'updated') AS merge_action",
     )
-    return store.commit(label, {TOTALS: changed})
+    return store.commit(label, {TOTALS: changed, ABSORBED: claims.of_account(late_ledger)})
+
 
+def merge_unseen(store: BatchStore, ledger: DataFrame, companies: DataFrame) -> bool:
+    """Merge the claims lines whose ID the store hasn't absorbed, and tell if there were any."""
+    unseen = materialize(claims.of_account(ledger).join(store.read(ABSORBED), "line_id", "left_anti"))
+    return not unseen.isEmpty() and merge(store, store.next_label(), unseen, companies)
 
-def merge_unseen(store: BatchStore, late_ledger: DataFrame, companies: DataFrame) -> bool:
-    """Merge the lines that were filed after everything this function has merged before; tell if there were any."""
-    marks = [label.removeprefix(_FILED_UNTIL) for label in store.labels() if label.startswith(_FILED_UNTIL)]
-    unseen = late_ledger.where(F.col("filed_at") > F.lit(marks[-1]).cast("timestamp_ntz")) if marks else late_ledger
-    newest = unseen.agg(F.max("filed_at").cast("string")).first()[0]
-    return newest is not None and merge(store, _FILED_UNTIL + newest, unseen, companies)
+
+def publish_and_merge(store: BatchStore, ledger: DataFrame, companies: DataFrame, cutoff: str) -> None:
+    """Publish the lines filed before the cut-off or at no known time, if that is still to do, and merge all others.
+
+    A line delivered after the publication is merged, even if it was filed before. A store keeps its first cut-off
+    and refuses another.
+    """
+    moment = parse_moment(cutoff)
+    store.require_setting("cutoff", moment)
+    is_late = F.col("filed_at") >= F.lit(moment).cast("timestamp_ntz")
+    if publish(store, ledger.where(F.col("filed_at").isNull() | ~is_late), companies):
+        merge(store, store.next_label(), ledger.where(is_late), companies)
+    else:
+        merge_unseen(store, ledger, companies)
 
 
 def merged_totals(store: BatchStore) -> DataFrame:

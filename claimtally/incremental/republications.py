@@ -35,7 +35,7 @@ def apply(store: BatchStore, downloads: DataFrame, companies: DataFrame, account
 
     archives = downloads.select("archive_id", "zip_bytes").join(newer, "archive_id")
     opened = open_archives(archives, ["archive_id", "url", *ARCHIVE], mentioning=account).materialized()
-    filings = claims.filings(claims.undated_claims(opened.rows(), account), claims.DOWNLOAD_ORDER, by=["archive_id"])
+    filings = claims.filings(claims.undated_claims(opened.rows(), account), by=["archive_id"])
     added = materialize(consolidation.quarterly_sums(filings, companies, by=["archive_id"]))
 
     replaced = store.read(CONTRIBUTIONS).join(newer.select("replaced.archive_id"), "archive_id", "left_semi")

@@ -1,22 +1,21 @@
 """Proposing a plan category from a company's name, state and the size of its claims.
 
-Each company becomes a bag of clues: the words of its name, its state and coarse size classes. A naive Bayes
-model learns how often each clue occurs in each category, which takes one pass however many companies there are.
+Each company becomes a bag of clues: the words of its name, its state and coarse size classes. The model is naive
+Bayes: a table of how often each clue occurs in each category, which is applied by a join. It keeps every clue,
+however many there are.
 """
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimtally.functions.text import fold, undo_double_encoding
 from claimtally.operators.joins import balanced_join
 from claimtally.workspace import materialize
 
-# The model is sent to every task; this bounds its size. Rarer clues are proper names, which tell nothing.
-_VOCABULARY_SIZE = 1 << 16
+# Added to every count, so that one clue unseen in a category doesn't rule that category out.
+_SMOOTHING = 0.2
+# Every bag holds this clue. Its counts are the categories' sizes, and it lets each company meet each category.
+_EVERY_COMPANY = "company"
 
 
 def _with_clues(records: DataFrame, claims_lines: DataFrame) -> DataFrame:
@@ -24,27 +23,43 @@ def _with_clues(records: DataFrame, claims_lines: DataFrame) -> DataFrame:
     sized = balanced_join(records, sizes, "RegistroANS", "left", split_left=["CNPJ"])
     name = undo_double_encoding(F.coalesce("RazaoSocial", F.lit("")))["text"]
     words = F.array_remove(F.transform(F.split(name, r"\s+"), fold), "")
-    # Overlapping size classes keep neighbours on both sides of a border close. Every bag holds "company".
-    traits = F.expr("""array_compact(array(
-        'company', 'state:' || upper(trim(UF)), 'size:' || floor(size), 'size~' || floor(size + 0.5)))""")
+    # Overlapping size classes keep neighbours on both sides of a border close.
+    traits = F.expr(f"""array_compact(array(
+        '{_EVERY_COMPANY}', 'state:' || upper(trim(UF)), 'size:' || floor(size), 'size~' || floor(size + 0.5)))""")
     return sized.select(*records.columns, F.array_union(words, traits).alias("clues"))
 
 
+def _predictions(asked: DataFrame, counts: DataFrame) -> DataFrame:
+    """``CNPJ``, the likeliest category and its probability. Clues that training never saw are ignored."""
+    n_clues = counts.select("clue").distinct().count()
+    categories = counts.groupBy("label").agg(
+        F.log(F.max("count")).alias("prior"), F.log(F.sum("count") / _SMOOTHING + n_clues).alias("cost_per_clue")
+    )
+    clues = asked.select("CNPJ", F.explode("clues").alias("clue"))
+    # Decimals add up to the same sum in any order, so ties don't depend on the partitioning.
+    support = F.log1p(F.col("count") / _SMOOTHING).cast("decimal(18,12)")
+    met = balanced_join(clues, counts, "clue", split_left=["CNPJ"])
+    known = met.withColumn("n_known", F.size(F.collect_set("clue").over(Window.partitionBy("CNPJ"))))
+    evidence = known.groupBy("CNPJ", "n_known", "label").agg(F.sum(support).alias("support"))
+    scored = balanced_join(evidence, materialize(categories), "label", split_left=["CNPJ"]).withColumn(
+        "score", F.expr("prior + support - n_known * cost_per_clue")
+    )
+    odds = F.exp(F.col("score") - F.max("score").over(Window.partitionBy("CNPJ")))
+    return (
+        scored.withColumn("odds", odds)
+        .groupBy("CNPJ")
+        .agg(F.expr("min_by(label, (-score, label)) AS predicted"), (1 / F.sum("odds")).alias("confidence"))
+    )
+
+
 def propose(records: DataFrame, claims_lines: DataFrame, held_out: Column) -> DataFrame:
     """Predict ``Modalidade`` for the companies that lack it and for labelled ones that are ``held_out`` as a test.
 
-    ``records`` has one row per tax key. No held-out label is ever seen in training.
+    ``records`` has one row per tax key. No held-out label is ever seen in training. Without any training row,
+    prediction and confidence are null.
     """
     subset = F.when(F.col("Modalidade").isNull(), "missing").when(held_out, "test").otherwise("train")
     rows = materialize(_with_clues(records, claims_lines).select("CNPJ", subset.alias("subset"), "Modalidade", "clues"))
     training, asked = rows.where("subset = 'train'"), rows.where("subset != 'train'")
-    n_training = training.count()
-    if not n_training:
-        return asked.selectExpr("* EXCEPT (clues)", "string(NULL) AS predicted", "double(NULL) AS confidence")
-
-    labels = StringIndexer(inputCol="Modalidade", outputCol="label").fit(training)
-    bags = CountVectorizer(inputCol="clues", outputCol="features", minDF=min(2, n_training), vocabSize=_VOCABULARY_SIZE)
-    names = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels)
-    model = Pipeline(stages=[bags, NaiveBayes(smoothing=0.2), names]).fit(labels.transform(training))
-    confidence = F.least(F.array_max(vector_to_array(F.col("probability"))), F.lit(1.0))
-    return model.transform(asked).select("CNPJ", "subset", "Modalidade", "predicted", confidence.alias("confidence"))
+    counts = training.selectExpr("explode(clues) AS clue", "Modalidade AS label").groupBy("clue", "label").count()
+    return asked.drop("clues").join(_predictions(asked, materialize(counts)), "CNPJ", "left")

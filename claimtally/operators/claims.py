@@ -9,7 +9,7 @@ the join than the smallest.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtally.conventions import ARCHIVE, CLAIMS_ACCOUNT, COMPANY, PERIOD
@@ -32,7 +32,6 @@ class ReadingOrder:
 
 
 TABLE_ORDER = ReadingOrder(recency=ARCHIVE, position=("line_id",))
-FILE_ORDER = ReadingOrder(recency=ARCHIVE, position=("row_no",))
 DOWNLOAD_ORDER = ReadingOrder(recency=("archive_name",), position=("url", "member_name", "row_no"))
 
 
@@ -46,9 +45,9 @@ def with_registration_key(ledger: DataFrame) -> DataFrame:
     return ledger.withColumn("reg_ans", registration_key("reg_ans"))
 
 
-def with_period(rows: DataFrame) -> DataFrame:
+def with_period(rows: DataFrame, fallback_year: Column | str = "folder_year") -> DataFrame:
     """Add ``Trimestre`` and ``Ano`` from the archive's name and folder."""
-    return pin(rows, **period_from_name("archive_name", "folder_year"))
+    return pin(rows, **period_from_name("archive_name", fallback_year))
 
 
 def with_amounts(ledger: DataFrame) -> DataFrame:
@@ -67,37 +66,57 @@ def claims_lines(ledger: DataFrame, account: str = CLAIMS_ACCOUNT) -> DataFrame:
     return with_period(undated_claims(ledger, account))
 
 
-def match_companies(
-    lines: DataFrame, companies: DataFrame, line_id: Sequence[str] = ("line_id",), how: str = "inner"
+def matched_claims(
+    ledger: DataFrame,
+    companies: DataFrame,
+    account: str = CLAIMS_ACCOUNT,
+    line_id: Sequence[str] = ("line_id",),
+    how: str = "inner",
 ) -> DataFrame:
-    """Pair each line with every registry row of its registration. Null keys never match."""
-    return balanced_join(lines, companies, "reg_ans", how, split_left=line_id, split_right=["registry_row"])
+    """Each claims line paired with every registry row of its registration. Null keys never match.
+
+    ``line_id`` names the columns that identify a line. Hot registrations are found without reading the balances.
+    """
+    keys = with_registration_key(of_account(ledger, account))
+    return balanced_join(
+        claims_lines(ledger, account),
+        companies,
+        "reg_ans",
+        how,
+        split_left=line_id,
+        split_right=["registry_row"],
+        left_keys=keys,
+    )
 
 
-def expense_lines(claims: DataFrame, companies: DataFrame, line_id: Sequence[str] = ("line_id",)) -> DataFrame:
-    """Claims lines with their company's tax key and name; ``line_id`` names the columns that identify a line."""
+def expense_lines(
+    ledger: DataFrame, companies: DataFrame, account: str = CLAIMS_ACCOUNT, line_id: Sequence[str] = ("line_id",)
+) -> DataFrame:
+    """The claims lines of raw ledger rows, with their company's tax key and name."""
     named = companies.select("registry_row", "reg_ans", *COMPANY)
-    return match_companies(claims, named, line_id).select(*line_id, *EXPENSE_COLUMNS)
+    return matched_claims(ledger, named, account, line_id).select(*line_id, *EXPENSE_COLUMNS)
 
 
-def filings(lines: DataFrame, order: ReadingOrder = TABLE_ORDER, by: Sequence[str] = ()) -> DataFrame:
+def filings(lines: DataFrame, order: ReadingOrder | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Sum lines per registration and archive name, and per the columns ``by``.
 
-    Gives the period, ``n_lines``, ``n_amounts`` (lines with an amount) and ``total``. ``first_amount`` is that of
-    the filing's first line, whose place in the reading order is ``recency`` descending, then ``position``.
+    Gives the period, ``n_lines``, ``n_amounts`` (lines with an amount) and ``total``. With an ``order``, also the
+    ``first_amount``, that of the filing's first line, whose place is ``recency`` descending, then ``position``.
     """
-    position = F.expr(f"({', '.join(order.position)})")
-    summed = lines.groupBy("reg_ans", *ARCHIVE, *by).agg(
+    groups = lines.groupBy("reg_ans", *ARCHIVE, *by)
+    sums = (
         F.count("*").alias("n_lines"),
         F.count("ValorDespesas").alias("n_amounts"),
         money_sum("ValorDespesas").alias("total"),
-        F.min(position).alias("position"),
-        F.min_by("ValorDespesas", position).alias("first_amount"),
     )
-    return with_period(summed).withColumn("recency", F.struct(*order.recency))
+    if not order:
+        return with_period(groups.agg(*sums))
+    position = F.expr(f"({', '.join(order.position)})")
+    firsts = F.min(position).alias("position"), F.min_by("ValorDespesas", position).alias("first_amount")
+    return with_period(groups.agg(*sums, *firsts)).withColumn("recency", F.struct(*order.recency))
 
 
-def claims_filings(ledger: DataFrame, account: str = CLAIMS_ACCOUNT, order: ReadingOrder = TABLE_ORDER) -> DataFrame:
+def claims_filings(ledger: DataFrame, account: str = CLAIMS_ACCOUNT, order: ReadingOrder | None = None) -> DataFrame:
     """The filings of one account, straight from raw ledger rows."""
     return filings(undated_claims(ledger, account), order)
 
@@ -107,7 +126,7 @@ def company_filings(summed: DataFrame, companies: DataFrame, split_by: Sequence[
 
     Where filings are finer than one per archive name, ``split_by`` names the columns that make them so.
     """
-    return balanced_join(summed, companies, "reg_ans", split_left=split_by, split_right=["registry_row"])
+    return balanced_join(summed, companies, "reg_ans", split_left=[*ARCHIVE, *split_by], split_right=["registry_row"])
 
 
 def filing_companies(keyed_rows: DataFrame, companies: DataFrame) -> DataFrame:

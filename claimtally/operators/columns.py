@@ -25,9 +25,9 @@ def resolve_aliases(df: DataFrame, headers: Mapping[str, Sequence[str]]) -> Data
     renames, outranked = {}, set()
     for name, aliases in headers.items():
         if found := [alias for alias in dict.fromkeys([name, *aliases]) if alias in df.columns]:
-            renames[found[0]] = name
+            renames |= {found[0]: name} if found[0] != name else {}
             outranked.update(found[1:])
-    return df.drop(*outranked).withColumnsRenamed(renames)
+    return df.drop(*outranked).withColumnsRenamed(renames) if renames or outranked else df
 
 
 def pin(df: DataFrame, **columns: Column) -> DataFrame:

@@ -72,15 +72,14 @@ def invalid_ids(filings: DataFrame, companies: DataFrame) -> DataFrame:
     return rejected_companies(claims.filing_companies(filings, companies)).distinct()
 
 
-def enrich(rows: DataFrame, companies: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
+def enrich(rows: DataFrame, companies: DataFrame) -> DataFrame:
     """Add registration, category and state from each tax key's first registry row.
 
-    Whatever is missing, for want of a match or within the matched row, becomes the no-match text. If one
-    tax key may own a large share of the rows, ``split_by`` names columns that tell them apart.
+    Whatever is missing, for want of a match or within the matched row, becomes the no-match text.
     """
     require_columns(rows, ["CNPJ"], "the table to enrich")
     attributes = registry.first_rows(companies).select("CNPJ", *ENRICHMENT_COLUMNS)
-    joined = balanced_join(rows, attributes, "CNPJ", "left", split_left=split_by)
+    joined = balanced_join(rows, attributes, "CNPJ", "left", split_left=rows.columns)
     return joined.select(*rows.columns, *(F.coalesce(c, F.lit(UNMATCHED_TEXT)).alias(c) for c in ENRICHMENT_COLUMNS))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimtally.conventions import CLAIMS_ACCOUNT
+from claimtally.conventions import ARCHIVE, CLAIMS_ACCOUNT
 from claimtally.functions.money import money_sum
 from claimtally.operators import claims
 from claimtally.operators.ranking import last_per_key, number_within
@@ -27,9 +27,17 @@ def current_catalog(downloads: DataFrame) -> DataFrame:
 def with_bytes(catalog: DataFrame, downloads: DataFrame) -> DataFrame:
     """Attach ``zip_bytes`` to catalog rows.
 
-    The catalog is stored first, so Spark knows its true size and, if that is small, leaves the bytes in place.
+    The catalog is stored first, so Spark knows its true size and, if that is small, leaves the bytes in place. If
+    it has the downloads' ``folder_year`` and ``archive_name``, the scan skips the other years and names. For that,
+    one row per year is collected.
     """
-    return downloads.select("archive_id", "zip_bytes").join(materialize(catalog), "archive_id")
+    catalog = materialize(catalog)
+    if set(ARCHIVE) <= set(catalog.columns):
+        ranges = catalog.groupBy("folder_year").agg(F.min("archive_name"), F.max("archive_name")).collect()
+        years, firsts, lasts = zip(*ranges) if ranges else ([], [""], [""])
+        downloads = downloads.where(F.col("folder_year").isin(*years))
+        downloads = downloads.where(F.col("archive_name").between(min(firsts), max(lasts)))
+    return downloads.select("archive_id", "zip_bytes").join(catalog, "archive_id")
 
 
 def current_downloads(downloads: DataFrame) -> DataFrame:

@@ -17,12 +17,13 @@ _REGISTRATION_HEADER = chosen_alias(LEDGER_HEADERS["reg_ans"])
 def header_layouts(files: DataFrame) -> DataFrame:
     """One row per format and header, with the registration alias it resolves to and when it was in use.
 
-    Names are joined by ``|``. A file that wrongly separates its fields by that character thus shares the row of
-    the layout it was meant to have, and the row tells of that layout's usable files.
+    Names are joined by ``|``. Inside a name, that character and the backslash get a backslash before them, so a
+    file that wrongly separates its fields by ``|`` never shares the row of the layout it was meant to have.
     """
     outcomes = open_files(files, ["folder_year"], with_records=False).outcomes()
     headed = outcomes.where(F.col("header").isNotNull())
-    return headed.groupBy("file_format", F.array_join("header", "|").alias("header_names")).agg(
+    escaped = F.transform("header", lambda name: F.regexp_replace(name, r"[|\\]", r"\\$0"))
+    return headed.groupBy("file_format", F.array_join(escaped, "|").alias("header_names")).agg(
         F.max(F.expr(_REGISTRATION_HEADER)).alias("reg_column"),
         F.bool_or(F.col("status") == "ok").alias("usable"),
         F.count("*").alias("n_files"),
@@ -34,7 +35,7 @@ def header_layouts(files: DataFrame) -> DataFrame:
 def registration_candidates(files: DataFrame, companies: DataFrame) -> DataFrame:
     """For the columns of files with no known registration header, how many of their values are registered."""
     unkeyed = f"header IS NOT NULL AND {_REGISTRATION_HEADER} IS NULL"
-    blocks = materialize(open_files(files).blocks.where(unkeyed), bulky_rows=True)
+    blocks = materialize(open_files(files, columns=None).blocks.where(unkeyed), bulky_rows=True)
     names = F.explode(F.array_remove(F.array_distinct("header"), "")).alias("column_name")
     headers = blocks.where(F.col("block_no") == 0).select(names, F.lit(1).alias("n_files"))
 

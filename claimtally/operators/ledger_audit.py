@@ -23,7 +23,7 @@ def account_near_misses(ledger: DataFrame, account: str = CLAIMS_ACCOUNT, max_ed
     long_enough = F.length("descricao") >= F.length(target) - max_edits
     others = ledger.select("descricao").where((F.col("descricao") != account) & long_enough).distinct()
     misses = pin(others, distance=F.levenshtein(fold(F.col("descricao")), target, max_edits)).where("distance >= 0")
-    lines = balanced_join(ledger, materialize(misses), "descricao", split_left=["line_id"])
+    lines = balanced_join(ledger, materialize(misses), "descricao", split_left=ledger.columns)
     near = claims.with_amounts(claims.with_registration_key(lines))
     return near.groupBy("descricao", "distance").agg(
         F.count("*").alias("n_lines"),

@@ -31,8 +31,8 @@ def conflict_lines(ledger: DataFrame, companies: DataFrame) -> DataFrame:
     """
     keyed = claims.with_registration_key(claims.of_account(ledger))
     conflicting = _under_several_names(materialize(claims.filing_companies(keyed, _suspects(companies))))
-    lines = claims.with_period(claims.with_amounts(claims.match_companies(keyed, conflicting)))
-    return lines.select("line_id", *claims.EXPENSE_COLUMNS)
+    matched = balanced_join(keyed, conflicting, "reg_ans", split_left=["line_id"], split_right=["registry_row"])
+    return claims.with_period(claims.with_amounts(matched)).select("line_id", *claims.EXPENSE_COLUMNS)
 
 
 def conflict_pairs(filings: DataFrame, companies: DataFrame) -> DataFrame:

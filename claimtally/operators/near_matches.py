@@ -13,7 +13,7 @@ remains after deleting up to two characters, which only texts that are nearly eq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimtally.operators.joins import balanced_join
+from claimtally.operators.joins import balanced_join, tiled_join
 from claimtally.operators.sizing import spread
 from claimtally.workspace import materialize
 
@@ -21,6 +21,8 @@ MAX_EDITS = 2
 
 # Up to this many texts with one signature, comparing them is cheaper than shuffling their remainders.
 CROWD_SIZE = 512
+# That holds for texts of this length. Remainders grow with the square of the length, and so does the limit.
+_USUAL_LENGTH = 32
 
 # Roughly by frequency in Portuguese, so that common letters get independent codes.
 _ALPHABET = "AEOSRIDNCMTULPGBVFHQZJXKWY0123456789"
@@ -57,14 +59,14 @@ def _deletion_keys(texts: DataFrame) -> DataFrame:
 def _sharing_a_key(keyed: DataFrame, column: str) -> DataFrame:
     """The values of a column that share a ``key``, as ``<column>1`` below ``<column>2``."""
     firsts, seconds = (keyed.selectExpr("key", f"{column} AS {column}{side}") for side in (1, 2))
-    # Spark's size estimate ignores what explode multiplies, and would broadcast all remainders.
-    return firsts.join(seconds.hint("merge"), "key").where(f"{column}1 < {column}2").drop("key")
+    pairs = tiled_join(firsts, seconds.hint("merge"), "key", split_left=[f"{column}1"], split_right=[f"{column}2"])
+    return pairs.where(f"{column}1 < {column}2").drop("key")
 
 
 def _crowd_candidates(texts: DataFrame) -> DataFrame:
     """A text has many remainders, so they carry its number rather than the text itself."""
     numbered = materialize(texts.withColumn("text_id", F.monotonically_increasing_id()))
-    pairs = _sharing_a_key(_deletion_keys(numbered), "text_id").distinct()
+    pairs = _sharing_a_key(materialize(_deletion_keys(numbered)), "text_id").distinct()
     named = pairs.join(numbered.toDF("a", "text_id1"), "text_id1").join(numbered.toDF("b", "text_id2"), "text_id2")
     return named.selectExpr("least(a, b) AS text1", "greatest(a, b) AS text2")
 
@@ -76,10 +78,12 @@ def near_matches(texts: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame:
     """
     distinct = spread(texts.select("text").distinct())
     signed = materialize(distinct.select("text", F.explode(_signatures()).alias("key")))
-    shared = materialize(signed.groupBy("key").agg(F.count("*").alias("n_texts")).where("n_texts > 1"))
+    limit = crowd_size * F.greatest(F.avg(F.pow(F.length("text") / _USUAL_LENGTH, 2)), F.lit(1))
+    groups = signed.groupBy("key").agg(F.count("*").alias("n_texts"), (F.count("*") > limit).alias("crowded"))
+    shared = materialize(groups.where("n_texts > 1"))
     colliding = materialize(balanced_join(signed, shared, "key", split_left=["text"]))
-    candidates = _sharing_a_key(colliding.where(F.col("n_texts") <= crowd_size), "text")
-    crowded = colliding.where(F.col("n_texts") > crowd_size)
+    candidates = _sharing_a_key(colliding.where("NOT crowded"), "text")
+    crowded = colliding.where("crowded")
     if not crowded.isEmpty():
         candidates = candidates.union(_crowd_candidates(crowded.select("text").distinct()))
     measured = candidates.withColumn("distance", F.levenshtein("text1", "text2", MAX_EDITS))

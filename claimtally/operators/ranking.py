@@ -40,7 +40,7 @@ def top_k(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k:
     return winners(winners(heats, *keys, "_heat").drop("place", "_heat"), *keys)
 
 
-def _sorted_slices(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def sorted_slices(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """The table sorted into slices of similar size; ``_seq`` counts up by one within each ``_slice``.
 
     It is stored because the slice borders come from a sample and would move on recomputation.
@@ -57,7 +57,7 @@ def number_within(
     A window would sort a whole group in one task. Here a large group spans many slices of a range
     sort, and only one count per group and slice goes through a window.
     """
-    rows = _sorted_slices(df, [*keys, *order])
+    rows = sorted_slices(df, [*keys, *order])
     runs = rows.groupBy(*keys, "_slice").agg(F.count("*").alias("_rows"), F.max("_seq").alias("_last"))
     group = Window.partitionBy(*keys)
     shifts = runs.select(
@@ -72,7 +72,7 @@ def number_within(
 
 def number_all(df: DataFrame, order: Sequence[Column | str], number: str) -> DataFrame:
     """Add each row's ``number`` in the whole table, from 1. Only one count per partition is collected."""
-    rows = _sorted_slices(df, order)
+    rows = sorted_slices(df, order)
     slices = sorted(rows.groupBy("_slice").agg(F.count("*"), F.max("_seq")).collect())
     shifts = [0] * (slices[-1][0] + 1 if slices else 1)
     rows_so_far = 0

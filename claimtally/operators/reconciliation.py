@@ -23,7 +23,7 @@ def stage_counts(ledger: DataFrame, companies: DataFrame, account: str = CLAIMS_
         F.expr("count_if(is_valid) AS valid_rows"),
         F.expr("count_if(is_valid AND RazaoSocial IS NOT NULL) AS named_rows"),
     )
-    filings = balanced_join(claims.claims_filings(ledger, account), matches, "reg_ans", "left")
+    filings = balanced_join(claims.claims_filings(ledger, account), matches, "reg_ans", "left", split_left=ARCHIVE)
     filings = filings.withColumn("usable_rows", F.expr("if(Trimestre IS NULL, 0, named_rows)"))
     read = ledger.groupBy(*ARCHIVE).agg(F.count("*").alias("n_rows"))
     return (
@@ -91,7 +91,7 @@ def leading_zero_impact(filings: DataFrame, companies: DataFrame) -> DataFrame:
     )
 
 
-def judge_lines(claims_lines: DataFrame, companies: DataFrame) -> DataFrame:
+def judge_lines(ledger: DataFrame, companies: DataFrame) -> DataFrame:
     """Every expense line and unmatched claims line, with the first ``reason`` to reject it; null if there is none."""
     lookup = companies.select("reg_ans", "registry_row", *COMPANY, "is_valid")
     reason = F.expr("""
@@ -103,6 +103,6 @@ def judge_lines(claims_lines: DataFrame, companies: DataFrame) -> DataFrame:
           WHEN Trimestre IS NULL THEN 'no_quarter'
           WHEN ValorDespesas IS NULL THEN 'no_amount'
         END""")
-    return claims.match_companies(claims_lines, lookup, how="left").select(
+    return claims.matched_claims(ledger, lookup, how="left").select(
         "line_id", "registry_row", "reg_ans", *COMPANY, *PERIOD, "ValorDespesas", reason.alias("reason")
     )

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimtally.models import anomalies, categories, forecast, peer_groups
+from claimtally.conventions import ARCHIVE, BALANCES, CLAIM, DATED_CLAIM, PUBLICATION_CUTOFF
+from claimtally.models import anomalies, categories, forecast, peer_groups, unfiled
 from claimtally.operators import breakdowns, claims, clipping, consolidation, profiling, registry, trends
 from claimtally.plans.inputs import Inputs
 
@@ -43,22 +44,22 @@ def clipped_expense_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_expense_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the median and upper quantiles of each quarter's claims line amounts."""
-    return profiling.expense_quantiles(claims.undated_claims(Inputs(spark, data_dir).ledger))
+    return profiling.expense_quantiles(claims.undated_claims(Inputs(spark, data_dir).ledger(*DATED_CLAIM)))
 
 
 def approx_distinct_filers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of how many companies and accounts report per archive, per year and overall."""
-    return profiling.distinct_filers(Inputs(spark, data_dir).ledger)
+    return profiling.distinct_filers(Inputs(spark, data_dir).ledger(*ARCHIVE, "reg_ans", "cd_conta"))
 
 
 def frequent_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account descriptions that hold at least one percent of a year's ledger lines."""
-    return profiling.frequent_descriptions(Inputs(spark, data_dir).ledger)
+    return profiling.frequent_descriptions(Inputs(spark, data_dir).ledger("folder_year", "descricao"))
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weighted sample of a hundred claims lines per quarter that an outside auditor can redraw exactly."""
-    return profiling.audit_sample(Inputs(spark, data_dir).ledger)
+    return profiling.audit_sample(Inputs(spark, data_dir).lines)
 
 
 def forecast_quarterly_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +71,8 @@ def forecast_quarterly_expenses(spark: SparkSession, data_dir: str) -> DataFrame
 def infer_missing_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed plan category for companies that lack one. Every fifth registry row is held out as a test."""
     inputs = Inputs(spark, data_dir)
-    records = registry.first_rows(inputs.companies)
-    return categories.propose(records, claims.undated_claims(inputs.ledger), held_out=F.col("registry_row") % 5 == 0)
+    records, lines = registry.first_rows(inputs.companies), claims.undated_claims(inputs.ledger(*CLAIM))
+    return categories.propose(records, lines, held_out=F.col("registry_row") % 5 == 0)
 
 
 def company_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,4 +83,10 @@ def company_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def filing_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company quarters ranked for review, with likely errors and unexplained spikes told from real growth."""
     inputs = Inputs(spark, data_dir)
-    return anomalies.score_filings(inputs.ledger, inputs.companies)
+    return anomalies.score_filings(inputs.ledger(*DATED_CLAIM, "cd_conta"), inputs.companies)
+
+
+def unfiled_claims_estimate(spark: SparkSession, data_dir: str, cutoff: str = PUBLICATION_CUTOFF) -> DataFrame:
+    """How much of each quarter's claims is still to be filed at a cut-off, judging by the delays of older quarters."""
+    ledger = Inputs(spark, data_dir).ledger("archive_name", "descricao", *BALANCES, "filed_at")
+    return unfiled.unfiled_claims(ledger, cutoff)

@@ -4,7 +4,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimtally.conventions import ARCHIVE, ARCHIVES_PER_RUN, CLAIMS_ACCOUNT, PERIOD
+from claimtally.conventions import ARCHIVE, ARCHIVES_PER_RUN, CLAIMS_ACCOUNT, DATED_CLAIM, PERIOD
 from claimtally.operators import claims, consolidation, downloads, periods
 from claimtally.plans.inputs import Inputs
 from claimtally.sources.ledgers import dated_by_name, open_archives, open_files
@@ -13,31 +13,31 @@ from claimtally.workspace import materialize
 
 def claims_lines(spark: SparkSession, data_dir: str, account: str = CLAIMS_ACCOUNT) -> DataFrame:
     """The lines of the claims account, with parsed balances and their expense: closing minus opening balance."""
-    lines = claims.claims_lines(Inputs(spark, data_dir).ledger, account)
+    lines = claims.claims_lines(Inputs(spark, data_dir).lines, account)
     return lines.select("line_id", "reg_ans", *PERIOD, "opening", "closing", "ValorDespesas")
 
 
 def expense_lines(spark: SparkSession, data_dir: str, account: str = CLAIMS_ACCOUNT) -> DataFrame:
     """Every claims line with the tax key and name of each registry row that has its registration."""
     inputs = Inputs(spark, data_dir)
-    return claims.expense_lines(claims.claims_lines(inputs.ledger, account), inputs.companies)
+    return claims.expense_lines(inputs.lines, inputs.companies, account)
 
 
 def archive_periods(spark: SparkSession, data_dir: str, n_archives: int = ARCHIVES_PER_RUN) -> DataFrame:
     """The quarter and year that each archive's name gives, and which archives a quarterly run would cover."""
-    return periods.archive_overview(Inputs(spark, data_dir).ledger, n_archives)
+    return periods.archive_overview(Inputs(spark, data_dir).ledger(*ARCHIVE), n_archives)
 
 
 def preview_per_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten expense lines of every archive, for a look at the data before it is validated."""
     inputs = Inputs(spark, data_dir)
-    return claims.first_expense_lines(inputs.ledger, inputs.companies)
+    return claims.first_expense_lines(inputs.lines, inputs.companies)
 
 
 def consolidate_every_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total and mean per company and quarter for every account description, not only for claims."""
     inputs = Inputs(spark, data_dir)
-    return consolidation.consolidate_by_account(inputs.ledger, inputs.companies)
+    return consolidation.consolidate_by_account(inputs.ledger(*DATED_CLAIM), inputs.companies)
 
 
 def consolidate_all_deliveries(spark: SparkSession, data_dir: str, account: str = CLAIMS_ACCOUNT) -> DataFrame:
@@ -51,7 +51,7 @@ def consolidate_all_deliveries(spark: SparkSession, data_dir: str, account: str
         open_files(dated_by_name(inputs.table("ledger_files")), ARCHIVE, mentioning=account),
         open_archives(downloads.current_downloads(inputs.table("quarter_archives")), ARCHIVE, mentioning=account),
     )
-    delivered = [claims.claims_filings(opened.rows(), account, claims.FILE_ORDER) for opened in ledgers]
+    delivered = [claims.claims_filings(opened.rows(), account) for opened in ledgers]
     return consolidation.quarterly_totals(reduce(DataFrame.unionByName, delivered, inputs.filings), inputs.companies)
 
 
@@ -73,4 +73,5 @@ def expense_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 def invalid_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The companies whose claims are kept out of the totals because their tax ID is invalid."""
     inputs = Inputs(spark, data_dir)
-    return consolidation.invalid_ids(claims.with_registration_key(claims.of_account(inputs.ledger)), inputs.companies)
+    filers = claims.with_registration_key(claims.of_account(inputs.ledger("reg_ans", "descricao")))
+    return consolidation.invalid_ids(filers, inputs.companies)

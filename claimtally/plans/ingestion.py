@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimtally.conventions import ARCHIVE, CLAIMS_ACCOUNT
+from claimtally.conventions import ARCHIVE, CLAIMS_ACCOUNT, LEDGER_ENCODING, REGISTRY_ENCODING
 from claimtally.operators import claims, downloads, file_audit
 from claimtally.plans.inputs import Inputs
 from claimtally.sinks.audit import report_failures
@@ -20,9 +20,10 @@ from claimtally.sources.tables import read_table
 from claimtally.workspace import new_folder
 
 
-def read_delimited_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_delimited_ledgers(spark: SparkSession, data_dir: str, ledger_encoding: str = LEDGER_ENCODING) -> DataFrame:
     """The records of all CSV and TXT ledgers as one table of raw text, whatever their headers."""
-    return open_files(with_suffix(read_table(spark, data_dir, "ledger_files"), DELIMITED_SUFFIXES)).rows()
+    files = with_suffix(read_table(spark, data_dir, "ledger_files"), DELIMITED_SUFFIXES)
+    return open_files(files, encoding=ledger_encoding).rows()
 
 
 def read_workbook_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,17 +31,17 @@ def read_workbook_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_files(with_suffix(read_table(spark, data_dir, "ledger_files"), WORKBOOK_SUFFIXES)).rows()
 
 
-def read_archive_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_archive_ledgers(spark: SparkSession, data_dir: str, ledger_encoding: str = LEDGER_ENCODING) -> DataFrame:
     """The records of every ledger in every downloaded archive, with the archive and member they came from."""
-    return open_archives(read_table(spark, data_dir, "quarter_archives")).rows()
+    return open_archives(read_table(spark, data_dir, "quarter_archives"), encoding=ledger_encoding).rows()
 
 
-def read_registry_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_registry_files(spark: SparkSession, data_dir: str, registry_encoding: str = REGISTRY_ENCODING) -> DataFrame:
     """The registry's CSV files as one table, with file order, accents and leading zeros kept.
 
     A file that is unreadable or lacks a column stops the job with an error that names it.
     """
-    return registry_records(read_table(spark, data_dir, "registry_files"))
+    return registry_records(read_table(spark, data_dir, "registry_files"), registry_encoding)
 
 
 def read_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +62,11 @@ def archive_member_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expense_lines_from_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, account: str = CLAIMS_ACCOUNT
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    account: str = CLAIMS_ACCOUNT,
+    ledger_encoding: str = LEDGER_ENCODING,
 ) -> DataFrame:
     """Company expense lines from loose CSV, TXT and XLSX ledgers, with the period from each file's name.
 
@@ -69,13 +74,17 @@ def expense_lines_from_files(
     """
     inputs = Inputs(spark, data_dir)
     files, companies = dated_by_name(inputs.table("ledger_files")), inputs.companies
-    opened = open_files(files, ["file_id", *ARCHIVE], mentioning=account).materialized()
+    opened = open_files(files, ["file_id", *ARCHIVE], mentioning=account, encoding=ledger_encoding).materialized()
     report_failures(opened, output_dir or new_folder(spark, "ingestion"))
-    return claims.expense_lines(claims.claims_lines(opened.rows(), account), companies, ["file_id", "row_no"])
+    return claims.expense_lines(opened.rows(), companies, account, ["file_id", "row_no"])
 
 
 def expense_lines_from_archives(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, account: str = CLAIMS_ACCOUNT
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    account: str = CLAIMS_ACCOUNT,
+    ledger_encoding: str = LEDGER_ENCODING,
 ) -> DataFrame:
     """Company expense lines from the current download of every archive.
 
@@ -84,10 +93,10 @@ def expense_lines_from_archives(
     inputs = Inputs(spark, data_dir)
     fetched, companies = inputs.table("quarter_archives"), inputs.companies
     current = downloads.current_downloads(fetched)
-    opened = open_archives(current, ["archive_id", *ARCHIVE], mentioning=account).materialized()
+    lineage = ["archive_id", *ARCHIVE]
+    opened = open_archives(current, lineage, mentioning=account, encoding=ledger_encoding).materialized()
     report_failures(opened, output_dir or new_folder(spark, "ingestion"))
-    lines = claims.claims_lines(opened.rows(), account)
-    return claims.expense_lines(lines, companies, ["archive_id", "member_name", "row_no"])
+    return claims.expense_lines(opened.rows(), companies, account, ["archive_id", "member_name", "row_no"])
 
 
 def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:

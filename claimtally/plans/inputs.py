@@ -4,6 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimtally.conventions import DATED_CLAIM
 from claimtally.operators import claims, consolidation, listings, registry
 from claimtally.sources.tables import read_table
 
@@ -19,10 +20,14 @@ class Inputs:
         """A table as it is stored, checked for its columns."""
         return read_table(self._spark, self._data_dir, name)
 
+    def ledger(self, *columns: str) -> DataFrame:
+        """These columns of the raw ledger lines. The table needs no others."""
+        return read_table(self._spark, self._data_dir, "ledger_lines", columns)
+
     @cached_property
-    def ledger(self) -> DataFrame:
-        """The raw ledger lines."""
-        return self.table("ledger_lines")
+    def lines(self) -> DataFrame:
+        """The raw ledger lines with their ID, archive, account description, registration and balances."""
+        return self.ledger("line_id", *DATED_CLAIM)
 
     @cached_property
     def companies(self) -> DataFrame:
@@ -41,8 +46,8 @@ class Inputs:
 
     @cached_property
     def filings(self) -> DataFrame:
-        """The claims summed per registration and archive."""
-        return claims.claims_filings(self.ledger)
+        """The claims summed per registration and archive, in no reading order."""
+        return claims.claims_filings(self.ledger(*DATED_CLAIM))
 
     @cached_property
     def totals(self) -> DataFrame:

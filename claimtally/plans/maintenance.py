@@ -5,9 +5,11 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimtally.incremental import backfill, late_filings, registry_refresh, republications
+from claimtally.conventions import DATED_CLAIM, PUBLICATION_CUTOFF, REGISTRY_ENCODING
+from claimtally.incremental import backfill, late_filings, legacy_registry, registry_refresh, republications
 from claimtally.operators import registry
 from claimtally.plans.inputs import Inputs
+from claimtally.sinks.audit import report_set_aside
 from claimtally.sinks.batches import BatchStore
 from claimtally.sources.registry import registry_records
 from claimtally.workspace import new_folder, short_lived_tables
@@ -23,20 +25,18 @@ def resumable_history_backfill(spark: SparkSession, data_dir: str, output_dir: s
     The load stops after a single archive, so that a wrong setup shows early, and then resumes with the rest.
     """
     inputs, store = Inputs(spark, data_dir), _open_store(spark, output_dir)
-    backfill.load(store, inputs.ledger, inputs.companies, lines_per_batch=1, max_batches=1)
+    backfill.load(store, inputs.lines, inputs.companies, lines_per_batch=1, max_batches=1)
     reopened = BatchStore(spark, store.folder)
-    backfill.load(reopened, inputs.ledger, inputs.companies)
+    backfill.load(reopened, inputs.lines, inputs.companies)
     return backfill.summary(reopened)
 
 
 def late_filing_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: str = "2026-02-15 00:00:00"
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: str = PUBLICATION_CUTOFF
 ) -> DataFrame:
     """Publish the totals as of a cut-off, merge the lines filed since into them, and show which rows changed."""
     inputs, store = Inputs(spark, data_dir), _open_store(spark, output_dir)
-    is_late = F.col("filed_at") >= F.lit(cutoff).cast("timestamp_ntz")
-    late_filings.publish(store, inputs.ledger.where(F.col("filed_at").isNull() | ~is_late), inputs.companies)
-    late_filings.merge_unseen(store, inputs.ledger.where(is_late), inputs.companies)
+    late_filings.publish_and_merge(store, inputs.ledger("line_id", *DATED_CLAIM, "filed_at"), inputs.companies, cutoff)
     return late_filings.merged_totals(store)
 
 
@@ -54,13 +54,29 @@ def republished_archive_upsert(
     return republications.current_totals(store)
 
 
-def registry_refresh_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def registry_refresh_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, registry_encoding: str = REGISTRY_ENCODING
+) -> DataFrame:
     """Upsert the newest registry files into the stored company table, keeping companies that left as retired.
 
     An empty store is first filled from the current registry table.
     """
     inputs, store = Inputs(spark, data_dir), _open_store(spark, output_dir)
-    incoming = registry.companies(registry_records(inputs.table("registry_files")))
+    incoming = registry.companies(registry_records(inputs.table("registry_files"), registry_encoding))
     registry_refresh.merge(store, "initial", inputs.companies, "registry_row")
     registry_refresh.merge(store, store.next_label(), incoming, F.struct("file_id", "row_no"))
     return registry_refresh.merged_companies(store)
+
+
+def import_legacy_registry(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, legacy_encoding: str | None = None
+) -> DataFrame:
+    """Load the registry's old editions, in UTF-8 or Latin-1, into a stored table with checked tax IDs.
+
+    Each file's encoding is detected, unless ``legacy_encoding`` names one for all. A bad file gives no rows and is
+    listed with the reason in ``_audit/set_aside``.
+    """
+    store = _open_store(spark, output_dir)
+    legacy_registry.import_files(store, Inputs(spark, data_dir).table("legacy_registry_files"), legacy_encoding)
+    report_set_aside(store.read(legacy_registry.SET_ASIDE), store.folder, "set_aside", "registry files")
+    return store.read(legacy_registry.EDITIONS)

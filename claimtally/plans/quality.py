@@ -3,42 +3,50 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimtally.operators import claims, ledger_audit, names, reconciliation
+from claimtally.conventions import ARCHIVE, BALANCES, CLAIM, DATED_CLAIM
+from claimtally.operators import claims, dating, ledger_audit, names, reconciliation
 from claimtally.plans.inputs import Inputs
+from claimtally.sinks.batches import BatchStore, Table
 from claimtally.workspace import new_folder
 
+JUDGED_LINES = Table(
+    "lines",
+    """line_id bigint, registry_row bigint, reg_ans string, CNPJ string, RazaoSocial string, Trimestre int, Ano int,
+       ValorDespesas decimal(18,2), reason string, table string""",
+    partition_by=("table",),
+    rebuilt=True,
+)
+
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per archive, how many rows enter, multiply and drop out at each stage of the consolidation."""
     inputs = Inputs(spark, data_dir)
-    return reconciliation.stage_counts(inputs.ledger, inputs.companies)
+    return reconciliation.stage_counts(inputs.ledger(*DATED_CLAIM), inputs.companies)
 
 
 def quarantine_rejected_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split claims lines into those that reach the totals and those that don't, and return the rejects.
 
-    One pass writes two new Parquet tables, ``lines/table=accepted`` and ``lines/table=quarantine``. Every
-    reject carries its reason.
+    One pass writes a new version of the stored table ``judged/lines``, in its two parts ``table=accepted`` and
+    ``table=quarantine``. Every reject carries its reason.
     """
-    inputs = Inputs(spark, data_dir)
-    judged = reconciliation.judge_lines(claims.claims_lines(inputs.ledger), inputs.companies)
+    inputs, store = Inputs(spark, data_dir), BatchStore(spark, f"{output_dir or new_folder(spark, 'tables')}/judged")
+    judged = reconciliation.judge_lines(inputs.lines, inputs.companies)
     routed = judged.withColumn("table", F.when(F.col("reason").isNull(), "accepted").otherwise("quarantine"))
-    folder = f"{output_dir or new_folder(spark, 'tables')}/lines"
-    routed.write.partitionBy("table").parquet(folder)
-    stored = spark.read.schema(routed.schema).parquet(folder)
-    return stored.where(F.col("table") == "quarantine").drop("table", "RazaoSocial")
+    store.commit(store.next_label(), {JUDGED_LINES: routed})
+    return store.read(JUDGED_LINES).where(F.col("table") == "quarantine").drop("table", "RazaoSocial")
 
 
 def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines and money that repeated registration numbers add in the join with the registry."""
     inputs = Inputs(spark, data_dir)
-    return reconciliation.join_fanout(claims.undated_claims(inputs.ledger), inputs.companies)
+    return reconciliation.join_fanout(claims.undated_claims(inputs.ledger(*CLAIM)), inputs.companies)
 
 
 def orphan_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registrations whose claims vanish because the current registry lacks them, and when they were last listed."""
     inputs = Inputs(spark, data_dir)
-    return reconciliation.orphans(claims.undated_claims(inputs.ledger), inputs.companies, inputs.editions)
+    return reconciliation.orphans(claims.undated_claims(inputs.ledger(*CLAIM)), inputs.companies, inputs.editions)
 
 
 def leading_zero_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +58,7 @@ def leading_zero_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def name_conflict_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of different legal names that file claims under one tax ID."""
     inputs = Inputs(spark, data_dir)
-    return names.conflict_pairs(inputs.filings, inputs.companies)
+    return names.conflict_pairs(claims.claims_filings(inputs.lines, order=claims.TABLE_ORDER), inputs.companies)
 
 
 def name_conflict_triage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,35 +69,41 @@ def name_conflict_triage(spark: SparkSession, data_dir: str) -> DataFrame:
 def name_conflict_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All expense lines of the tax IDs that appear under several names, for a manual review."""
     inputs = Inputs(spark, data_dir)
-    return names.conflict_lines(inputs.ledger, inputs.companies)
+    return names.conflict_lines(inputs.lines, inputs.companies)
 
 
 def account_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Misspellings of the claims description, and the money that the exact filter drops with them."""
-    return ledger_audit.account_near_misses(Inputs(spark, data_dir).ledger)
+    return ledger_audit.account_near_misses(Inputs(spark, data_dir).ledger(*CLAIM))
 
 
 def unparsed_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shapes of balance texts that give no amount, to show which number formats lose money."""
-    return ledger_audit.unparsed_amounts(Inputs(spark, data_dir).ledger)
+    return ledger_audit.unparsed_amounts(Inputs(spark, data_dir).ledger("line_id", "descricao", *BALANCES))
 
 
 def implausible_expense_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims lines that are negative or far above their company's usual amounts. They stay in the totals."""
-    return ledger_audit.implausible_lines(claims.undated_claims(Inputs(spark, data_dir).ledger))
+    return ledger_audit.implausible_lines(claims.undated_claims(Inputs(spark, data_dir).ledger("line_id", *CLAIM)))
 
 
 def resent_line_overstatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how much claims lines that were sent more than once overstate each company's quarter."""
-    return ledger_audit.resent_overstatement(Inputs(spark, data_dir).ledger)
+    return ledger_audit.resent_overstatement(Inputs(spark, data_dir).ledger(*DATED_CLAIM, "cd_conta"))
 
 
 def balance_continuity_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts whose opening balance differs from the previous closing balance, which distorts the expense."""
-    return ledger_audit.continuity_breaks(Inputs(spark, data_dir).ledger)
+    columns = ("line_id", *ARCHIVE, "reg_ans", "cd_conta", *BALANCES)
+    return ledger_audit.continuity_breaks(Inputs(spark, data_dir).ledger(*columns))
 
 
 def missing_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of quarters in which a registered company filed no claims, which make its volatility look wrong."""
     inputs = Inputs(spark, data_dir)
-    return ledger_audit.missing_quarters(inputs.ledger, inputs.companies)
+    return ledger_audit.missing_quarters(inputs.ledger(*ARCHIVE, "reg_ans", "descricao"), inputs.companies)
+
+
+def recover_undated_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A proposed quarter for filings whose archive's name gives no real one, with the claims at stake."""
+    return dating.undated_filings(Inputs(spark, data_dir).ledger(*DATED_CLAIM, "cd_conta"))

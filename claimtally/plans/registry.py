@@ -2,10 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimtally.operators import history, names, registry
+from claimtally.conventions import CLAIM, REGISTRY_ENCODING
+from claimtally.incremental.layouts import COMPANY_RECORD_DDL
+from claimtally.operators import corrections, history, names, registry
 from claimtally.plans.inputs import Inputs
+from claimtally.sinks.batches import BatchStore, Table
+from claimtally.sources.registry import legacy_records, ordered_registry, registry_records
 from claimtally.workspace import new_folder
 
+VERSIONS = Table(
+    "versions", f"reg_ans string, version_no int, valid_from date, valid_to date, {COMPANY_RECORD_DDL}", rebuilt=True
+)
+
 
 def validate_tax_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every registry row's tax ID as 14 digits, checked, with the reason for each rejection."""
@@ -45,12 +53,11 @@ def similar_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def registry_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every version of every company with the dates between which it held, from the registry's editions.
 
-    Writes them as the new Parquet table ``registry_history``.
+    Writes them as a new version of the stored table ``registry_history/versions``.
     """
-    versions = history.versions(Inputs(spark, data_dir).editions)
-    table = f"{output_dir or new_folder(spark, 'tables')}/registry_history"
-    versions.write.parquet(table)
-    return spark.read.schema(versions.schema).parquet(table)
+    store = BatchStore(spark, f"{output_dir or new_folder(spark, 'tables')}/registry_history")
+    store.commit(store.next_label(), {VERSIONS: history.versions(Inputs(spark, data_dir).editions)})
+    return store.read(VERSIONS)
 
 
 def expenses_as_of_registry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +70,28 @@ def company_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registrations that belong to one business, because tax IDs link them in any edition of the registry."""
     inputs = Inputs(spark, data_dir)
     return history.identity_clusters(inputs.companies.unionByName(inputs.editions, allowMissingColumns=True))
+
+
+def tax_id_corrections(spark: SparkSession, data_dir: str, registry_encoding: str = REGISTRY_ENCODING) -> DataFrame:
+    """The right tax ID of each rejected company, from its other rows and editions, and the money it would release.
+
+    The newest registry files are trusted most, then the current table, the earlier editions and the legacy files.
+    """
+    inputs = Inputs(spark, data_dir)
+    ledger = inputs.ledger("archive_name", *CLAIM)
+    newest = registry.companies(registry_records(inputs.table("registry_files"), registry_encoding))
+    legacy = registry.companies(legacy_records(inputs.table("legacy_registry_files"))[0])
+    sources = {
+        "newest": corrections.as_evidence(newest, "file_id", "row_no"),
+        "current": corrections.as_evidence(inputs.companies, "registry_row"),
+        "snapshot": corrections.as_evidence(inputs.editions, "snapshot_row", date="snapshot_date"),
+        "legacy": corrections.as_evidence(legacy, "file_id", "row_no", date="edition_date"),
+    }
+    return corrections.tax_id_corrections(ledger, inputs.companies, sources)
+
+
+def registry_change_impact(spark: SparkSession, data_dir: str, registry_encoding: str = REGISTRY_ENCODING) -> DataFrame:
+    """The rows of the main report that appear, vanish or change when the newest registry replaces the current one."""
+    inputs = Inputs(spark, data_dir)
+    newest = registry.companies(ordered_registry(inputs.table("registry_files"), registry_encoding))
+    return corrections.report_changes(inputs.filings, inputs.companies, newest)

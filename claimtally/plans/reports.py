@@ -1,10 +1,16 @@
 """Jobs that publish CSV reports, from the whole quarterly run down to a single report."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimtally import conventions
-from claimtally.conventions import ARCHIVES_PER_RUN, CLAIMS_ACCOUNT, COMPANY_QUARTER, REPORT_BASE_NAME
+from claimtally.conventions import (
+    ARCHIVES_PER_RUN,
+    CLAIMS_ACCOUNT,
+    COMPANY_QUARTER,
+    LEDGER_ENCODING,
+    REGISTRY_ENCODING,
+    REPORT_BASE_NAME,
+)
 from claimtally.functions.identifiers import tax_key
 from claimtally.operators import claims, downloads, listings, periods
 from claimtally.plans.inputs import Inputs
@@ -13,7 +19,7 @@ from claimtally.sinks.audit import report_conflict_counts
 from claimtally.sinks.conflict_report import conflict_report
 from claimtally.sinks.report_set import all_reports, consolidation_reports, enrichment_reports
 from claimtally.sinks.reports import Report, publish
-from claimtally.sources.reports import published_cells, published_files, published_records, summary_rows
+from claimtally.sources.reports import published_cells, published_records, published_sizes, summary_rows
 from claimtally.workspace import materialize, materialize_all, new_folder, side_by_side
 
 _CONFLICTS_NAME = conventions.REGISTRY_CONFLICTS_REPORT.format(base=REPORT_BASE_NAME)
@@ -25,6 +31,8 @@ def quarterly_report_run(
     output_dir: str | None = None,
     account: str = CLAIMS_ACCOUNT,
     n_archives: int = ARCHIVES_PER_RUN,
+    ledger_encoding: str = LEDGER_ENCODING,
+    registry_encoding: str = REGISTRY_ENCODING,
 ) -> DataFrame:
     """The whole run: from directory pages, ZIP archives and registry files to the six reports.
 
@@ -33,12 +41,11 @@ def quarterly_report_run(
     """
     inputs = Inputs(spark, data_dir)
     fetched, registry_files = inputs.table("quarter_archives"), inputs.table("registry_files")
-    links = listings.latest_archives(inputs.pages, n_archives).selectExpr(
-        "archive_url AS url", "href AS archive_name", "Ano AS folder_year"
-    )
-    chosen = links.join(downloads.current_catalog(fetched).select("url", "archive_id"), "url")
-    archives = downloads.with_bytes(chosen, fetched)
-    return report_on_archives(archives, registry_files, output_dir or new_folder(spark, "reports"), account)
+    links = listings.latest_archives(inputs.pages, n_archives).selectExpr("archive_url AS url", "href", "Ano")
+    chosen = downloads.with_bytes(links.join(downloads.current_catalog(fetched), "url"), fetched)
+    archives = chosen.selectExpr("url", "href AS archive_name", "Ano AS folder_year", "zip_bytes")
+    folder = output_dir or new_folder(spark, "reports")
+    return report_on_archives(archives, registry_files, folder, account, ledger_encoding, registry_encoding)
 
 
 def quarterly_report_from_lines(
@@ -53,8 +60,9 @@ def quarterly_report_from_lines(
     Returns the enriched report.
     """
     inputs = Inputs(spark, data_dir)
-    ledger, companies = inputs.ledger, inputs.companies
-    reports = all_reports(claims.claims_filings(periods.in_latest_archives(ledger, n_archives), account), companies)
+    ledger, companies = inputs.lines, inputs.companies
+    filings = claims.claims_filings(periods.in_latest_archives(ledger, n_archives), account, claims.TABLE_ORDER)
+    reports = all_reports(filings, companies)
     reports.publish(output_dir or new_folder(spark, "reports"))
     return reports.main
 
@@ -67,7 +75,7 @@ def consolidate_expenses(
     Writes them as a report, along with those on volatility, invalid tax IDs and conflicting names.
     """
     inputs = Inputs(spark, data_dir)
-    reports = consolidation_reports(claims.claims_filings(inputs.ledger, account), inputs.companies)
+    reports = consolidation_reports(claims.claims_filings(inputs.lines, account, claims.TABLE_ORDER), inputs.companies)
     reports.publish(output_dir or new_folder(spark, "reports"))
     return reports.main
 
@@ -94,16 +102,15 @@ def report_set_publish(
     Returns each report's header and number of records, read back from the folder.
     """
     inputs = Inputs(spark, data_dir)
-    reports = all_reports(inputs.filings, inputs.companies)
-    files = published_files(spark, *reports.publish(output_dir or new_folder(spark, "reports"), base_name))
-    return files.groupBy("report", "header_line").agg(F.sum(F.size("records")).alias("n_rows"))
+    reports = all_reports(claims.claims_filings(inputs.lines, order=claims.TABLE_ORDER), inputs.companies)
+    return published_sizes(spark, *reports.publish(output_dir or new_folder(spark, "reports"), base_name))
 
 
 def report_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the consolidated table as a sorted CSV report, and return its records as they stand in the files."""
     report = Report(materialize(Inputs(spark, data_dir).totals), COMPANY_QUARTER)
-    folders = publish(spark, output_dir or new_folder(spark, "reports"), {REPORT_BASE_NAME: report})
-    return published_records(published_files(spark, *folders))
+    [folder] = publish(spark, output_dir or new_folder(spark, "reports"), {REPORT_BASE_NAME: report})
+    return published_records(spark, folder)
 
 
 def registry_conflict_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -112,5 +119,5 @@ def registry_conflict_report(spark: SparkSession, data_dir: str, output_dir: str
     The width depends on the data, so the written report is returned as one row per non-empty cell.
     """
     report = conflict_report(Inputs(spark, data_dir).companies)
-    folders = publish(spark, output_dir or new_folder(spark, "reports"), {_CONFLICTS_NAME: report})
-    return published_cells(published_files(spark, *folders), "CNPJ", n_closing=2)
+    [folder] = publish(spark, output_dir or new_folder(spark, "reports"), {_CONFLICTS_NAME: report})
+    return published_cells(spark, folder, "CNPJ")

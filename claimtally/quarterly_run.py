@@ -2,19 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimtally.conventions import ARCHIVE, ARCHIVES_PER_RUN, CLAIMS_ACCOUNT
+from claimtally.conventions import ARCHIVE, ARCHIVES_PER_RUN, CLAIMS_ACCOUNT, LEDGER_ENCODING, REGISTRY_ENCODING
 from claimtally.errors import BrokenArchiveError, ConfigurationError
 from claimtally.operators import claims, registry
 from claimtally.sinks.audit import report_failures
 from claimtally.sinks.report_set import all_reports
 from claimtally.sources import folders
 from claimtally.sources.ledgers import open_archives
-from claimtally.sources.registry import registry_table
-from claimtally.workspace import side_by_side
+from claimtally.sources.registry import ordered_registry
+from claimtally.workspace import materialize, side_by_side
 
 
 def report_on_archives(
-    archives: DataFrame, registry_files: DataFrame, output_dir: str, account: str = CLAIMS_ACCOUNT
+    archives: DataFrame,
+    registry_files: DataFrame,
+    output_dir: str,
+    account: str = CLAIMS_ACCOUNT,
+    ledger_encoding: str = LEDGER_ENCODING,
+    registry_encoding: str = REGISTRY_ENCODING,
 ) -> DataFrame:
     """Publish the six reports on a table of ``url``, ``folder_year``, ``archive_name`` and ``zip_bytes``.
 
@@ -24,8 +29,8 @@ def report_on_archives(
     spark = archives.sparkSession
     companies, opened = side_by_side(
         spark,
-        lambda: registry.companies(registry_table(registry_files)),
-        lambda: open_archives(archives, ["url", *ARCHIVE], mentioning=account).materialized(),
+        lambda: materialize(registry.companies(ordered_registry(registry_files, registry_encoding))),
+        lambda: open_archives(archives, ["url", *ARCHIVE], mentioning=account, encoding=ledger_encoding).materialized(),
     )
     if broken := opened.outcomes().where("status = 'bad_archive'").select("url", "problem").first():
         raise BrokenArchiveError(f"{broken.url} is no readable ZIP file: {broken.problem}")
@@ -42,6 +47,8 @@ def report_on_downloads(
     output_dir: str,
     account: str = CLAIMS_ACCOUNT,
     n_archives: int = ARCHIVES_PER_RUN,
+    ledger_encoding: str = LEDGER_ENCODING,
+    registry_encoding: str = REGISTRY_ENCODING,
 ) -> DataFrame:
     """Publish the six reports on the latest ZIP files in a folder and a registry file, with no tables in between."""
     archives = folders.latest_archives_in(spark, archive_dir, n_archives)
@@ -51,4 +58,4 @@ def report_on_downloads(
         raise ConfigurationError(f"there is no ZIP file below {archive_dir}")
     if registry_files.isEmpty():
         raise ConfigurationError(f"there is no registry file at {registry_path}")
-    return report_on_archives(archives, registry_files, output_dir, account)
+    return report_on_archives(archives, registry_files, output_dir, account, ledger_encoding, registry_encoding)

@@ -16,14 +16,18 @@ def _write(rows: DataFrame, output_dir: str, name: str) -> str:
     return publish(rows.sparkSession, f"{output_dir}/_audit", {name: Report(rows)})[0]
 
 
-def report_failures(opened: OpenedLedgers, output_dir: str) -> None:
-    """List every dropped file and unreadable archive with its reason, and log a warning if there are any."""
-    failures = opened.failures()
+def report_set_aside(failures: DataFrame, output_dir: str, name: str, what: str) -> None:
+    """List the inputs that couldn't be used under this name, and log a warning if there are any."""
     folder, n_failures = side_by_side(
-        failures.sparkSession, lambda: _write(failures.hint("rebalance"), output_dir, "failed_ledgers"), failures.count
+        failures.sparkSession, lambda: _write(failures.hint("rebalance"), output_dir, name), failures.count
     )
     if n_failures:
-        _log.warning("%d ledgers or archives could not be used; they are listed in %s", n_failures, folder)
+        _log.warning("%d %s could not be used; they are listed in %s", n_failures, what, folder)
+
+
+def report_failures(opened: OpenedLedgers, output_dir: str) -> None:
+    """List every dropped ledger and unreadable archive with its reason."""
+    report_set_aside(opened.failures(), output_dir, "failed_ledgers", "ledgers or archives")
 
 
 def report_conflict_counts(companies: DataFrame, output_dir: str) -> None:

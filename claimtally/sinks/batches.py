@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimtally import filesystem
+from claimtally.errors import ConfigurationError
 from claimtally.operators.ranking import last_per_key
 from claimtally.workspace import side_by_side
 
@@ -27,7 +28,8 @@ FULL_COPY_EVERY = 16
 class Table:
     """A stored table. Batches append to it or, if it has a ``key``, replace the rows of the keys they bring.
 
-    A row that meets the SQL condition ``deleted_when`` removes its key.
+    A row that meets the SQL condition ``deleted_when`` removes its key. If the table is ``rebuilt``, every batch
+    brings all of it, and only the latest counts.
     """
 
     name: str
@@ -35,6 +37,7 @@ class Table:
     key: tuple[str, ...] = ()
     deleted_when: str = "false"
     partition_by: tuple[str, ...] = ()
+    rebuilt: bool = False
 
 
 class BatchStore:
@@ -62,6 +65,15 @@ class BatchStore:
         """An unused label, for jobs that tell from the stored rows what is already done."""
         return f"batch-{len(self._markers())}"
 
+    def require_setting(self, name: str, value: str) -> None:
+        """Record a setting that the stored rows depend on, or refuse a value other than the recorded one."""
+        folder, marker = f"{self.folder}/_settings", f"{name}={quote(value, safe='')}"
+        recorded = filesystem.list_names(self.spark, folder, f"{name}=*")
+        if not recorded:
+            filesystem.create_marker(self.spark, f"{folder}/{marker}")
+        elif recorded != [marker]:
+            raise ConfigurationError(f"{self.folder} was built with {unquote(recorded[0])}, not {value}")
+
     def commit(self, label: str, changes: Mapping[Table, DataFrame]) -> bool:
         """Store a batch and return true, unless one with this label is already there."""
         labels = self.labels()
@@ -87,7 +99,9 @@ class BatchStore:
         batches = [batch for batch, _ in self._markers()]
         if not batches:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
-        if table.key:
+        if table.rebuilt:
+            batches = batches[-1:]
+        elif table.key:
             batches = batches[(len(batches) - 1) // FULL_COPY_EVERY * FULL_COPY_EVERY :]
         base = f"{self.folder}/{table.name}"
         reader = self.spark.read.schema(f"{table.schema}, batch string").option("basePath", base)

@@ -1,39 +1,90 @@
-"""The wide audit report, which shows each conflicting tax ID's registry records side by side."""
+"""The wide audit report, which shows each conflicting tax ID's registry records side by side.
 
-from pyspark.sql import Column, DataFrame
+The format puts all records of a tax ID on one line and pads every line to the largest group, so neither a line nor
+the header has a bound. They are never put together anywhere: each is a sequence of short *fragments*, whole fields,
+which Spark sorts and writes one after the other with a separator after each.
+"""
+
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimtally import filesystem
 from claimtally.operators import registry
-from claimtally.sinks.reports import WideReport, as_field
-from claimtally.workspace import materialize
+from claimtally.operators.ranking import sorted_slices
+from claimtally.operators.registry import AUDITED_ATTRIBUTES
+from claimtally.sinks.reports import BYTE_ORDER_MARK, as_field
+
+_FIELDS_PER_FILE = 9_000_000
+_EMPTY_FIELDS_PER_FRAGMENT = 1 << 16
+
+
+def _fragments(rows: DataFrame, section: int, place: Column, text: Column) -> DataFrame:
+    """Fragments that sort by ``file``, then by record, then by their ``section`` of it and their place in that."""
+    return rows.select("file", "CNPJ", F.lit(section).alias("section"), place, text.alias("text"))
+
+
+@dataclass(frozen=True)
+class ConflictReport:
+    """``conflicting`` has one row per record, with the number of the ``file`` it goes to."""
+
+    companies: DataFrame
+    conflicting: DataFrame
+    width: int
+
+    def _headers(self) -> DataFrame:
+        """Every file's header but its last name. File 0 has one even if there is no record."""
+        spark = self.companies.sparkSession
+        files = self.conflicting.where("opens_file AND file > 0").select("file").union(spark.range(1, numPartitions=1))
+        steps = files.selectExpr("file", "'' AS CNPJ", f"explode(sequence(0L, {self.width}, 1024)) AS first")
+        places = steps.selectExpr("*", f"explode(sequence(first, least(first + 1023, {self.width}))) AS place")
+        names = F.concat_ws(";", *(F.format_string(f"{name}_Registro%d", "place") for name in AUDITED_ATTRIBUTES))
+        opening = F.when(F.col("place") == 0, f"{BYTE_ORDER_MARK}CNPJ").otherwise(names)
+        closing = F.when(F.col("place") == self.width, "Colunas_Inconsistentes")
+        return _fragments(places, 0, F.col("place"), F.concat_ws(";", opening, closing))
 
-_ROWS_PER_STRETCH = 4096
+    def _records(self) -> DataFrame:
+        """Every record but its first and last field."""
+        records = registry.tagged_records(self.companies, self.conflicting)
+        cells = F.concat_ws(";", *(as_field(F.col(name)) for name in AUDITED_ATTRIBUTES))
+        n_empty, step = f"({self.width} - Total_Registros) * {len(AUDITED_ATTRIBUTES)}", _EMPTY_FIELDS_PER_FRAGMENT
+        gaps = self.conflicting.selectExpr("*", f"explode(sequence(0L, {n_empty}, {step})) AS place")
+        padding = F.expr(f"""if({n_empty} - place >= {step}, repeat(';', {step - 1}),
+                                repeat(';', int({n_empty} - place)) || Colunas_Inconsistentes)""")
+        filled = _fragments(records, 2, F.col("registry_row"), cells)
+        return filled.unionByName(_fragments(gaps, 3, F.col("place"), padding), allowMissingColumns=True)
 
+    def _line_breaks(self) -> DataFrame:
+        """No separator stands at a line break, so it is one fragment with the fields on both sides of it."""
+        in_file = Window.partitionBy("file").orderBy("CNPJ")
+        ends = self._headers().where("place = 0").selectExpr("file", "CNPJ", "'Total_Registros' AS last")
+        ends = ends.union(self.conflicting.selectExpr("file", "CNPJ", "string(Total_Registros)"))
+        text = F.concat_ws("\n", "last", F.lead("CNPJ", default="").over(in_file))
+        return _fragments(ends, 4, F.lit(0).alias("place"), text)
 
-def _joined_in_order(order: str) -> Column:
-    return F.expr(f"array_join(sort_array(collect_list(struct({order}, cells))).cells, ';') AS cells")
+    def write(self, new_folder: str) -> list[str]:
+        """Write the report and return its files in order."""
+        spark = self.companies.sparkSession
+        fragments = self._records().unionByName(self._headers().union(self._line_breaks()), allowMissingColumns=True)
+        ordered = fragments.repartition("file").sortWithinPartitions("file", "CNPJ", "section", "place", "registry_row")
+        ordered.select("file", "text").write.partitionBy("file").text(new_folder, lineSep=";")
+        folders = sorted(filesystem.list_names(spark, new_folder, "file=*"), key=lambda name: (len(name), name))
+        parts = (f"{new_folder}/{folder}" for folder in folders)
+        files = [f"{part}/{name}" for part in parts for name in filesystem.list_names(spark, part, "part-*")]
+        return [filesystem.without_last_byte(spark, file) for file in files]
 
+    def emptied(self) -> "ConflictReport":
+        """The report with the same header and no records."""
+        return replace(self, conflicting=self.conflicting.limit(0))
 
-def conflict_report(companies: DataFrame) -> WideReport:
-    """One record per conflicting tax key, as wide as the largest group needs. No registry row is cut off.
 
-    The format puts a whole group on one line. That line is put together from stretches of the registry, each
-    of bounded size and built by any task, so one task only ever concatenates finished text.
-    """
-    conflicting = materialize(registry.conflicts(companies))
+def conflict_report(companies: DataFrame) -> ConflictReport:
+    """One record per conflicting tax key, as wide as the largest group needs. No registry row is cut off."""
+    conflicting = sorted_slices(registry.conflicts(companies), ["CNPJ"])
     width = conflicting.agg(F.max("Total_Registros")).first()[0] or 0
-    attributes = list(registry.AUDITED_ATTRIBUTES)
-    places = [f"{name}_Registro{number}" for number in range(1, width + 1) for name in attributes]
-
-    records = registry.tagged_records(companies, conflicting).withColumns(
-        {
-            "cells": F.concat_ws(";", *(as_field(F.col(name)) for name in attributes)),
-            "stretch": F.expr(f"registry_row div {_ROWS_PER_STRETCH}"),
-        }
-    )
-    stretches = records.groupBy(*conflicting.columns, "stretch").agg(_joined_in_order("registry_row"))
-    groups = stretches.groupBy(*conflicting.columns).agg(_joined_in_order("stretch"))
-    padded = F.expr(f"cells || repeat(';', int({len(places)} - Total_Registros * {len(attributes)}))")
-    record = F.concat_ws(";", "CNPJ", padded, "Colunas_Inconsistentes", "Total_Registros")
-    header = ["CNPJ", *places, "Colunas_Inconsistentes", "Total_Registros"]
-    return WideReport(materialize(groups), "CNPJ", record, header)
+    records_per_file = max(1, _FIELDS_PER_FILE // (len(AUDITED_ATTRIBUTES) * (width + 1)))
+    # A row's number within its slice is in the low 33 bits of its sequence number.
+    place_in_file = F.col("_seq") % (1 << 33) % records_per_file
+    filed = conflicting.withColumns({"file": F.col("_seq") - place_in_file, "opens_file": place_in_file == 0})
+    return ConflictReport(companies, filed.drop("_slice", "_seq"), width)

@@ -9,7 +9,7 @@ from claimtally import conventions
 from claimtally.conventions import COMPANY, COMPANY_QUARTER, REPORT_BASE_NAME
 from claimtally.operators import consolidation, names
 from claimtally.sinks.conflict_report import conflict_report
-from claimtally.sinks.reports import Report, WideReport, publish
+from claimtally.sinks.reports import Publishable, Report, publish
 from claimtally.workspace import materialize, materialize_all, side_by_side
 
 
@@ -18,7 +18,7 @@ class ReportSet:
     """Reports that are computed and checked but not yet written, and the table of the main one."""
 
     main: DataFrame
-    reports: dict[str, Report | WideReport]
+    reports: dict[str, Publishable]
 
     def publish(self, output_dir: str, base_name: str = REPORT_BASE_NAME) -> list[str]:
         """Write all reports in place of their earlier editions, and return their folders."""
@@ -42,7 +42,8 @@ def _enriched(filings: DataFrame, companies: DataFrame) -> ReportSet:
 
 
 def _findings(filings: DataFrame, companies: DataFrame) -> dict[str, Report]:
-    name_pairs = names.conflict_pairs(filings, companies)
+    # Sorting samples its input first, which would form the pairs twice.
+    name_pairs = materialize(names.conflict_pairs(filings, companies))
     return {
         conventions.INVALID_IDS_REPORT: Report(consolidation.invalid_ids(filings, companies)),
         conventions.NAME_PAIRS_REPORT: Report(name_pairs, ("CNPJ", "RazaoSocial1", "RazaoSocial2")),
@@ -65,7 +66,7 @@ def enrichment_reports(summaries: DataFrame, companies: DataFrame, row_id: Seque
     """
     enriched, audit = side_by_side(
         summaries.sparkSession,
-        lambda: consolidation.keeping_row_count(summaries, consolidation.enrich(summaries, companies, split_by=row_id)),
+        lambda: consolidation.keeping_row_count(summaries, consolidation.enrich(summaries, companies)),
         lambda: {conventions.REGISTRY_CONFLICTS_REPORT: conflict_report(companies)},
     )
     return ReportSet(enriched, audit | {conventions.ENRICHED_REPORT: Report(enriched, row_id, hidden=row_id)})

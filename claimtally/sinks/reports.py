@@ -3,28 +3,29 @@
 A report is a folder of files whose name order keeps the sorting. Each file is UTF-8 with a byte order mark
 and a header, has ``;`` between fields and LF after records, and writes money with a decimal comma and two
 places. Fields are quoted only where they must be. An empty report is one file with the header alone.
+A small file ``_STATUS`` beside them tells which run wrote them and whether it finished.
 """
 
 import re
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
 from claimtally import filesystem
-from claimtally.errors import ConfigurationError
+from claimtally.errors import ConfigurationError, UnfinishedReportError
 from claimtally.functions.money import with_decimal_comma
 from claimtally.workspace import side_by_side
 
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # Spreadsheets stop at 1,048,576 rows.
 _RECORDS_PER_FILE = 1_000_000
-_FIELDS_PER_WIDE_FILE = 9_000_000
 
 _CSV_OPTIONS = {
     "header": True,
@@ -40,7 +41,18 @@ _CSV_OPTIONS = {
 }
 
 _PART_NAME = "part-{:06d}.csv"
-_PART = re.compile(r"part-[0-9]+\.csv")
+_STATUS = "_STATUS"
+_OWN_FILE = re.compile(rf"part-[0-9]+\.csv|{_STATUS}")
+
+
+class Publishable(Protocol):
+    """What :func:`publish` needs of a report."""
+
+    def write(self, new_folder: str) -> list[str]:
+        """Write the report and return its files in order, at least one."""
+
+    def emptied(self) -> "Publishable":
+        """The report with the same header and no records."""
 
 
 @dataclass(frozen=True)
@@ -51,42 +63,22 @@ class Report:
     order: Sequence[str] = ()
     hidden: Sequence[str] = ()
 
-    @property
-    def header(self) -> list[str]:
-        return [name for name in self.rows.columns if name not in self.hidden]
-
-    def write(self, new_folder: str) -> None:
+    def write(self, new_folder: str) -> list[str]:
+        spark = self.rows.sparkSession
         rows = (self.rows.orderBy(*self.order) if self.order else self.rows).drop(*self.hidden)
         money = [field.name for field in rows.schema if isinstance(field.dataType, FractionalType)]
-        first, *others = self.header
+        first, *others = rows.columns
         text = rows.withColumns({name: with_decimal_comma(F.col(name)) for name in money})
-        text.toDF(_BYTE_ORDER_MARK + first, *others).write.options(**_CSV_OPTIONS).csv(new_folder)
-
-
-@dataclass(frozen=True)
-class WideReport:
-    """A report whose width depends on the data: rows with a ``sort_key``, and their ``record`` as text.
-
-    Thousands of columns would take Spark longer to plan than to write, so the fields never become columns.
-    """
-
-    rows: DataFrame
-    sort_key: str
-    record: Column
-    header: Sequence[str]
+        text.toDF(BYTE_ORDER_MARK + first, *others).write.options(**_CSV_OPTIONS).csv(new_folder)
+        names = sorted(filesystem.list_names(spark, new_folder, "part-*"), key=_partition_and_count)
+        return [f"{new_folder}/{name}" for name in names]
 
-    def write(self, new_folder: str) -> None:
-        ordered = self.rows.orderBy(self.sort_key)
-        # The text writer knows no header, so the first row of each file brings it. A row's number within its
-        # partition is in the low 33 bits of its ID.
-        records_per_file = max(1, _FIELDS_PER_WIDE_FILE // len(self.header))
-        opens_file = F.monotonically_increasing_id() % (1 << 33) % records_per_file == 0
-        lines = ordered.select(F.concat(F.when(opens_file, _first_line(self.header)).otherwise(""), self.record))
-        lines.write.option("maxRecordsPerFile", records_per_file).text(new_folder)
+    def emptied(self) -> "Report":
+        return replace(self, rows=self.rows.limit(0))
 
 
-def _first_line(header: Sequence[str]) -> str:
-    return _BYTE_ORDER_MARK + ";".join(header) + "\n"
+def _partition_and_count(file_name: str) -> tuple[int, ...]:
+    return tuple(map(int, re.fullmatch(r"part-([0-9]+)-.*c([0-9]+)\.\w+", file_name).groups()))
 
 
 def as_field(text: Column) -> Column:
@@ -95,42 +87,52 @@ def as_field(text: Column) -> Column:
     return F.when(text.rlike('[;"\r\n]'), quoted).otherwise(F.coalesce(text, F.lit("")))
 
 
-def publish(spark: SparkSession, output_dir: str, reports: dict[str, Report | WideReport]) -> list[str]:
+def publish(spark: SparkSession, output_dir: str, reports: dict[str, Publishable]) -> list[str]:
     """Put each report in ``output_dir/<name>`` in place of its earlier edition, and return those folders.
 
     All reports are written as drafts first. If one fails, the error is raised and the earlier set stays whole.
+    While the files are then exchanged, every report is marked as unfinished, so a stop at that point shows.
     Nothing is written if one of the folders holds anything but an earlier edition.
     """
     folders = [f"{output_dir}/{name}" for name in reports]
-    for name, folder in zip(reports, folders):
+    earlier = [filesystem.list_names(spark, folder, "[^.]*") for folder in folders]
+    for name, folder, entries in zip(reports, folders, earlier):
         if not re.fullmatch(r"[^./_][^/]*", name):
             raise ConfigurationError(f"{name!r} can't be the name of a report")
-        if foreign := [entry for entry in filesystem.list_names(spark, folder, "[^.]*") if not _PART.fullmatch(entry)]:
+        if foreign := [entry for entry in entries if not _OWN_FILE.fullmatch(entry)]:
             raise ConfigurationError(f"{folder} holds {foreign[0]}, which is no part of a report")
 
-    drafts = f"{output_dir}/_drafts-{uuid.uuid4().hex}"
+    run = uuid.uuid4().hex
+    drafts = f"{output_dir}/_drafts-{run}"
     filesystem.create_scratch_folder(spark, drafts)
     try:
-        side_by_side(spark, *(partial(report.write, f"{drafts}/{name}") for name, report in reports.items()))
-        for (name, report), folder in zip(reports.items(), folders):
-            _move_into_place(spark, f"{drafts}/{name}", folder, report.header)
+        steps = (partial(_draft, spark, reports[name], f"{drafts}/{name}", old) for name, old in zip(reports, earlier))
+        drafted = side_by_side(spark, *steps)
+        for folder in folders:
+            filesystem.write_text(spark, f"{folder}/{_STATUS}", f"unfinished {run}\n")
+        for folder, parts in zip(folders, drafted):
+            for part, draft in parts.items():
+                filesystem.replace_file(spark, draft, f"{folder}/{part}")
+        for folder in folders:
+            filesystem.write_text(spark, f"{folder}/{_STATUS}", f"finished {run}\n")
     finally:
         filesystem.remove_scratch_folder(spark, drafts)
     return folders
 
 
-def _move_into_place(spark: SparkSession, draft: str, folder: str, header: Sequence[str]) -> None:
-    """Replace a report file by file. Files that only the earlier edition needed are left with the header alone."""
+def _draft(spark: SparkSession, report: Publishable, folder: str, earlier: Sequence[str]) -> dict[str, str]:
+    """The draft of each file of a report. Files that only the earlier edition needed get the header alone."""
+    parts = {_PART_NAME.format(number): draft for number, draft in enumerate(report.write(f"{folder}/full"))}
+    if spare := set(earlier) - {_STATUS, *parts}:
+        [header] = report.emptied().write(f"{folder}/empty")
+        for part in spare:
+            parts[part] = f"{folder}/{part}"
+            filesystem.copy_file(spark, header, parts[part])
+    return parts
 
-    def partition_and_count(name: str) -> tuple[int, ...]:
-        return tuple(map(int, re.fullmatch(r"part-([0-9]+)-.*c([0-9]+)\.\w+", name).groups()))
 
-    drafted = filesystem.list_names(spark, draft, "part-*")
-    written = [name for name in drafted if filesystem.file_size(spark, f"{draft}/{name}")]
-    parts = {_PART_NAME.format(number): name for number, name in enumerate(sorted(written, key=partition_and_count))}
-    filesystem.create_folder(spark, folder)
-    for part in sorted({_PART_NAME.format(0), *parts, *filesystem.list_names(spark, folder, "part-*")}):
-        if part in parts:
-            filesystem.replace_file(spark, f"{draft}/{parts[part]}", f"{folder}/{part}")
-        else:
-            filesystem.write_text(spark, f"{folder}/{part}", _first_line(header))
+def require_finished(spark: SparkSession, *folders: str) -> None:
+    """Raise :class:`UnfinishedReportError` unless one run published all these reports and came to its end."""
+    states = {filesystem.read_text(spark, f"{folder}/{_STATUS}") or "" for folder in folders}
+    if len(states) > 1 or not all(state.startswith("finished ") for state in states):
+        raise UnfinishedReportError(f"publishing did not finish in one run for {', '.join(folders)}; publish again")

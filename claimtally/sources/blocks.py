@@ -1,72 +1,79 @@
 """Tables of files, opened on the executors and matched against the headers that a job expects.
 
 An opened file is a few *blocks*: rows that hold the file's lineage, its outcome, its header and a bounded
-run of records. Header names are resolved once per block, so files with any layout share one scan.
+run of records. Header names are resolved once per file, so files with any layout share one scan.
 """
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+import codecs
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
 
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from claimtally.errors import ConfigurationError
 from claimtally.operators.sizing import spread
-from claimtally.sources import decoding, formats
+from claimtally.sources import decoding, delimited, formats
 from claimtally.sources.decoding import Decoder
 from claimtally.workspace import materialize
 
-cloudpickle.register_pickle_by_value(decoding)
-cloudpickle.register_pickle_by_value(formats)
+for _module in (decoding, delimited, formats):
+    cloudpickle.register_pickle_by_value(_module)
 
 Headers = Mapping[str, Sequence[str]]
 
+PIECE_BYTES = 16 << 20
+
 
 def open_blocks(files: DataFrame, lineage: Sequence[str], decoder: Decoder) -> DataFrame:
     """Decode ``file_name`` and ``file_bytes``, or ``zip_bytes``, into blocks that carry the ``lineage`` columns.
 
-    A file is normally decoded by one task. One that is more than a core's share of the large files would hold
-    the job up, so it is cut into pieces for many tasks.
+    The bytes are read once. Normally nothing runs yet, and each file is decoded by the task that reads it. If the
+    decoder has ``piece_bytes``, the blocks are stored now, and longer texts are handed on in pieces to many tasks.
     """
+    try:
+        codecs.lookup(decoder.encoding)
+    except LookupError as unknown:
+        raise ConfigurationError(str(unknown)) from unknown
     name, content = ("''", "zip_bytes") if decoder.zipped else ("file_name", "file_bytes")
-    narrow = files.selectExpr(*lineage, f"{name} AS _name", f"{content} AS _content")
-    size = F.length("_content")
-    total, largest = narrow.where(size > decoder.piece_bytes).agg(F.sum(size), F.max(size)).first()
-    share = max(decoder.piece_bytes, (total or 0) // files.sparkSession.sparkContext.defaultParallelism)
-    if (largest or 0) <= share:
-        return _decode(narrow, decoder)
-    return _decode(narrow.where(size <= share), decoder).union(_decode_in_pieces(narrow.where(size > share), decoder))
-
+    narrow = spread(files.selectExpr(*lineage, f"{name} AS _name", f"{content} AS _content"))
+    if not decoder.piece_bytes:
+        return _decode(narrow, decoder).drop("piece_no", "piece")
 
-def _map_files(files: DataFrame, function: Callable, fields: pa.Schema) -> DataFrame:
-    return files.mapInArrow(function, StructType(files.schema.fields[:-2] + from_arrow_schema(fields).fields))
+    numbered = narrow.select(F.monotonically_increasing_id().alias("_file"), "*")
+    stored = materialize(_decode(numbered, decoder), bulky_rows=True)
+    whole = stored.where("piece_no IS NULL").drop("_file", "piece_no", "piece")
+    pieces = stored.where("piece_no IS NOT NULL")
+    return whole if pieces.isEmpty() else whole.unionByName(_decode_pieces(pieces, lineage, decoder))
 
 
 def _decode(files: DataFrame, decoder: Decoder) -> DataFrame:
-    return _map_files(spread(files), decoder.decode, decoding.BLOCK_FIELDS)
+    fields = files.schema.fields[:-2] + from_arrow_schema(decoding.BLOCK_FIELDS).fields
+    return files.mapInArrow(decoder.decode, StructType(fields))
 
 
-def _decode_in_pieces(files: DataFrame, decoder: Decoder) -> DataFrame:
-    """The same blocks as :func:`_decode` gives: row numbers run on across pieces, and a bad piece fails its file."""
-    numbered = spread(files).select(F.monotonically_increasing_id().alias("_file"), "*")
-    pieces = materialize(_map_files(numbered, decoder.cut, decoding.PIECE_FIELDS), bulky_rows=True)
-    blocks = materialize(_decode(pieces, replace(decoder, zipped=False)), bulky_rows=True)
+def _decode_pieces(pieces: DataFrame, lineage: Sequence[str], decoder: Decoder) -> DataFrame:
+    """The blocks that whole files would give: row numbers run on across pieces, and a bad piece fails its file."""
+    about = ("member_name AS _member", "n_bytes AS _size", "problem AS _damage", "piece_no AS _piece")
+    files = spread(pieces.selectExpr("_file", *lineage, *about, "member_name", "piece"))
+    blocks = materialize(_decode(files, replace(decoder, zipped=False, piece_bytes=None)), bulky_rows=True)
 
     member = "PARTITION BY _file, _member"
     summaries = blocks.where("block_no = 0").selectExpr(
         "_file",
+        "_member",
         "_piece",
         f"_piece - min(_piece) OVER ({member}) AS pieces_before",
         f"sum(n_records) OVER ({member} ORDER BY _piece) - n_records AS records_before",
         f"sum(n_records) OVER ({member}) AS all_records",
         f"coalesce(max(_damage) OVER ({member}), max(problem) OVER ({member})) AS fault",
     )
-    joined = blocks.join(summaries, ["_file", "_piece"]).where("fault IS NULL OR pieces_before + block_no = 0")
-    return joined.selectExpr(
-        *files.columns[:-2],
+    joined = blocks.join(summaries, ["_file", "_member", "_piece"])
+    return joined.where("fault IS NULL OR pieces_before + block_no = 0").selectExpr(
+        *lineage,
         "_member AS member_name",
         "_size AS n_bytes",
         "file_format",
@@ -97,23 +104,32 @@ def missing_columns(headers: Headers) -> Column:
 
 
 def block_rows(blocks: DataFrame, lineage: Sequence[str], headers: Headers) -> DataFrame:
-    """One row per record: lineage, ``row_no`` and the wanted columns as raw text, empty fields as null."""
-    places = (f"int(array_position(header, {chosen_alias(headers[name])})) - 1 AS _{name}" for name in headers)
-    records = blocks.selectExpr(*lineage, *places, "records").selectExpr("* EXCEPT (records)", "inline(records)")
-    return records.selectExpr(*lineage, "row_no", *(f"nullif(get(fields, _{name}), '') AS {name}" for name in headers))
+    """One row per record: lineage, ``row_no`` and the columns it was decoded for as raw text, empty fields as null."""
+    fields = (f"nullif(fields[{place}], '') AS {name}" for place, name in enumerate(headers))
+    return blocks.selectExpr(*lineage, "inline(records)").selectExpr(*lineage, "row_no", *fields)
 
 
-def read_utf8_csv(files: DataFrame, headers: Headers, required: Collection[str]) -> DataFrame:
-    """Rows of semicolon-separated UTF-8 files that a job can't do without.
+def csv_blocks(
+    files: DataFrame, lineage: Sequence[str], headers: Headers, required: Collection[str], encoding: str
+) -> DataFrame:
+    """The blocks of semicolon-separated files, with the ``required`` columns that each file is ``missing``.
+
+    In UTF-8, a leading byte order mark is dropped.
+    """
+    codec = "utf-8-sig" if encoding.lower() in ("utf-8", "utf8") else encoding
+    blocks = open_blocks(files, lineage, Decoder(codec, file_format="csv", columns=tuple(headers.values())))
+    return blocks.withColumn("missing", missing_columns({name: headers[name] for name in required}))
+
+
+def read_required_csv(
+    files: DataFrame, headers: Headers, required: Collection[str], encoding: str = "utf-8"
+) -> DataFrame:
+    """Rows of semicolon-separated files that a job can't do without.
 
     A file that is unreadable or lacks a required column stops the job with an error that names it.
     """
-    decoder = Decoder(encoding="utf-8-sig", file_format="csv")
-    blocks = open_blocks(files, ["file_id"], decoder)
-    complaint = F.coalesce(
-        F.concat(F.lit("is unreadable: "), "problem"),
-        F.concat(F.lit("lacks the columns "), missing_columns({name: headers[name] for name in required})),
-    )
+    blocks = csv_blocks(files, ["file_id"], headers, required, encoding)
+    complaint = F.expr("coalesce('is unreadable: ' || problem, 'lacks the columns ' || missing)")
     stop = F.raise_error(F.format_string("file %s (file_id %s) %s", "member_name", "file_id", complaint))
     checked = blocks.withColumn("records", F.when(complaint.isNull(), F.col("records")).otherwise(stop))
     return block_rows(checked, ["file_id"], headers)

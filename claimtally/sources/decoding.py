@@ -1,21 +1,25 @@
 """Opens files inside a task and hands their records to Spark in Arrow batches of bounded size.
 
-This module and ``formats`` are shipped to the executors by value, so they must import nothing else of the package.
+This module, ``delimited`` and ``formats`` are shipped to the executors by value, so they must import nothing else
+of the package.
 """
 
 import codecs
-import io
 import re
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import chain, count, islice
+from itertools import chain, islice
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from claimtally.sources import formats
-from claimtally.sources.formats import Opener
+from claimtally.sources import delimited, formats
+from claimtally.sources.formats import DamagedFile, Reader
 
+_RECORD = pa.struct([("row_no", pa.int64()), ("fields", pa.list_(pa.string()))])
+_NO_RECORDS = pa.array([], _RECORD)
 BLOCK_FIELDS = pa.schema(
     [
         ("member_name", pa.string()),
@@ -25,21 +29,14 @@ BLOCK_FIELDS = pa.schema(
         ("header", pa.list_(pa.string())),
         ("n_records", pa.int64()),
         ("block_no", pa.int32()),
-        ("records", pa.list_(pa.struct([("row_no", pa.int64()), ("fields", pa.list_(pa.string()))]))),
-    ]
-)
-PIECE_FIELDS = pa.schema(
-    [
-        ("_member", pa.string()),
-        ("_size", pa.int64()),
-        ("_damage", pa.string()),
-        ("_piece", pa.int32()),
-        ("_name", pa.string()),
-        ("_content", pa.binary()),
+        ("piece_no", pa.int32()),
+        ("piece", pa.binary()),
+        ("records", pa.list_(_RECORD)),
     ]
 )
 
-_BLOCKS_HELD = 5
+_CHUNK_BYTES = 1 << 19
+_PARTS_HELD_PLAIN = 64
 
 
 def opens_as_zip(contents: pa.Array) -> pa.Array:
@@ -48,134 +45,179 @@ def opens_as_zip(contents: pa.Array) -> pa.Array:
     def opens(content: bytes) -> bool:
         try:
             formats.zip_members(content)
-        except formats.DAMAGE:
+        except DamagedFile:
             return False
         return True
 
     return pa.array([opens(content.as_py()) for content in contents], pa.bool_())
 
 
-def _describe(damage: Exception) -> str:
-    return f"{type(damage).__name__}: {damage}"
+def _with_lineage(batch: pa.RecordBatch, blocks: list[dict]) -> pa.RecordBatch:
+    records = [block.get("records", _NO_RECORDS) for block in blocks]
+    lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, records)], dtype=np.int32), pa.concat_arrays(records))
+    lineage = batch.select(range(batch.num_columns - 2)).take([block["origin"] for block in blocks])
+    own = pa.RecordBatch.from_pylist(blocks, BLOCK_FIELDS.remove(len(BLOCK_FIELDS) - 1))
+    return pa.record_batch([*lineage.columns, *own.columns, lists], names=lineage.schema.names + BLOCK_FIELDS.names)
+
+
+def _place(header: list[str], names: Sequence[str]) -> int:
+    return next((header.index(name) for name in names if name in header), -1)
 
 
-def _with_lineage(batch: pa.RecordBatch, origins: list[int], rows: list[dict], fields: pa.Schema) -> pa.RecordBatch:
-    lineage = batch.select(range(batch.num_columns - 2)).take(origins)
-    own = pa.RecordBatch.from_pylist(rows, fields)
-    return pa.record_batch(lineage.columns + own.columns, names=lineage.schema.names + fields.names)
+def _packed(records: pa.StructArray) -> pa.Buffer:
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, pa.schema(_RECORD), options=options) as writer:
+        writer.write(pa.RecordBatch.from_struct_array(records))
+    return sink.getvalue()
+
+
+def _unpacked(held: pa.StructArray | pa.Buffer) -> pa.StructArray:
+    return pa.ipc.open_stream(held).read_next_batch().to_struct_array() if isinstance(held, pa.Buffer) else held
 
 
 @dataclass(frozen=True)
 class Decoder:
-    """How files are read. Its two public methods are ``mapInArrow`` functions on rows of (..., name, content).
+    """How files are read. ``decode`` is a ``mapInArrow`` function on rows of (..., name, content).
 
-    ``encoding`` must agree with ASCII on separators, quotes and line ends.
+    ``columns`` has the header names of each wanted column, best first; a record's fields are then just those.
+    With ``piece_bytes``, a longer text isn't decoded but cut into pieces that other tasks can decode, which needs
+    an ``encoding`` that agrees with ASCII on separators, quotes and line ends.
     """
 
     encoding: str = "iso-8859-1"
     zipped: bool = False
     file_format: str | None = None
+    columns: Sequence[Sequence[str]] | None = None
     with_records: bool = True
     mentioning: str | None = None
     block_records: int = 20_000
-    piece_bytes: int = 1 << 20
-
-    def __post_init__(self):
-        # Inside a task, an unknown encoding would look like damage to every file.
-        codecs.lookup(self.encoding)
+    piece_bytes: int | None = None
 
     def decode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Blocks of records. Every file gives at least one, which tells its outcome.
-
-        A damaged file gives no records at all, so they are held back until its end. Beyond a few blocks they
-        are read a second time instead, which keeps memory bounded.
-        """
+        """Blocks of records. Every file gives at least one, which tells its outcome."""
         for batch in batches:
-            origins, blocks, pending = [], [], 0
-            for origin, (name, content) in enumerate(zip(*batch.columns[-2:])):
-                for block in self._unpack(name.as_py(), content.as_py()):
-                    origins.append(origin)
-                    blocks.append(block)
-                    pending += 1 + len(block.get("records", ()))
-                    if pending >= self.block_records:
-                        yield _with_lineage(batch, origins, blocks, BLOCK_FIELDS)
-                        origins, blocks, pending = [], [], 0
+            blocks, pending = [], 0
+            for block in self._blocks(self._files(*batch.columns[-2:])):
+                blocks.append(block)
+                pending += 1 + len(block.get("records", ()))
+                if pending >= self.block_records or "piece" in block:
+                    yield _with_lineage(batch, blocks)
+                    blocks, pending = [], 0
             if blocks:
-                yield _with_lineage(batch, origins, blocks, BLOCK_FIELDS)
+                yield _with_lineage(batch, blocks)
 
-    def cut(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Small files that different tasks can decode: an archive's members, and long texts in pieces."""
-        for batch in batches:
-            for origin, (name, content) in enumerate(zip(*batch.columns[-2:])):
-                for number, piece in enumerate(self._pieces(name.as_py(), content.as_py())):
-                    row = {"_piece": number, "_name": piece.get("_member", ""), "_content": b""} | piece
-                    yield _with_lineage(batch, [origin], [row], PIECE_FIELDS)
-
-    def _files(self, name: str, content: bytes) -> list[tuple[str, int, Opener]]:
-        return formats.zip_members(content) if self.zipped else [(name, len(content), partial(io.BytesIO, content))]
-
-    def _format(self, file_name: str) -> str | None:
-        suffix = re.search(r"\.(csv|txt|xlsx)\Z", file_name)
-        return self.file_format or (suffix and suffix[1])
-
-    def _unpack(self, name: str, content: bytes) -> Iterator[dict]:
-        try:
-            files = self._files(name, content)
-        except formats.DAMAGE as damage:
-            yield {"problem": _describe(damage), "block_no": 0}
-            return
-        for file_name, n_bytes, opener in files:
-            file_format = self._format(file_name)
-            about = {"member_name": file_name, "n_bytes": n_bytes, "file_format": file_format, "block_no": 0}
-            for block in self._blocks(opener, file_format) if file_format else [{}]:
-                yield about | block
-
-    def _pieces(self, name: str, content: bytes) -> Iterator[dict]:
-        try:
-            files = self._files(name, content)
-        except formats.DAMAGE as damage:
-            yield {"_damage": _describe(damage)}
-            return
-        for file_name, n_bytes, opener in files:
-            about = {"_member": file_name, "_size": n_bytes}
+    def _files(self, names: pa.Array, contents: pa.Array) -> Iterator[tuple[dict, Reader | None]]:
+        """What is known of each file before it is read, and how to read it, unless it can't or needn't be."""
+        for origin, (name, cell) in enumerate(zip(names.to_pylist(), contents)):
+            about, content = {"origin": origin, "block_no": 0}, cell.as_py()
             try:
-                for piece in self._contents(opener, self._format(file_name)):
-                    yield about | {"_content": piece}
-            except formats.DAMAGE as damage:
-                yield about | {"_damage": _describe(damage)}
-
-    def _contents(self, opener: Opener, file_format: str | None) -> Iterable[bytes]:
-        if file_format in formats.SEPARATORS:
-            separator, byte_order_mark = formats.SEPARATORS[file_format], "".encode(self.encoding)
-            return formats.cut_between_records(opener(), separator, self.piece_bytes, byte_order_mark)
-        return [opener().read() if file_format else b""]
-
-    def _records(self, opener: Opener, file_format: str) -> Iterator[list[str]]:
-        if file_format == "xlsx":
-            return formats.workbook_records(opener())
-        return formats.delimited_records(opener(), formats.SEPARATORS[file_format], self.encoding)
-
-    def _wanted(self, records: Iterator[list[str]], row_numbers: Iterator[int]) -> Iterator[tuple[int, list[str]]]:
-        for record, row_no in zip(records, row_numbers):
-            if self.with_records and (self.mentioning is None or self.mentioning in record):
-                yield row_no, record
-
-    def _blocks(self, opener: Opener, file_format: str) -> Iterator[dict]:
-        row_numbers = count(1)
-        try:
-            records = self._records(opener, file_format)
-            header = next(records, None)
-            if header is None:
-                raise ValueError("there is no header")
-            wanted = self._wanted(records, row_numbers)
-            held = list(islice(wanted, self.block_records * _BLOCKS_HELD))
-            n_beyond = sum(1 for _ in wanted)
-        except formats.DAMAGE as damage:
-            yield {"problem": _describe(damage)}
-            return
-
-        n_records = next(row_numbers) - 1
-        wanted = self._wanted(islice(self._records(opener, file_format), 1, None), count(1)) if n_beyond else iter(held)
-        blocks = iter(lambda: list(islice(wanted, self.block_records)), [])
-        for block_no, block in enumerate(chain([next(blocks, [])], blocks)):
-            yield {"header": header, "n_records": n_records, "block_no": block_no, "records": block}
+                files = formats.zip_members(content) if self.zipped else {name: formats.loose_file(content)}
+            except DamagedFile as damage:
+                yield about | {"problem": str(damage)}, None
+                continue
+            for file_name, (n_bytes, read) in files.items():
+                suffix = re.search(r"\.(csv|txt|xlsx)\Z", file_name)
+                kind = self.file_format or (suffix and suffix[1])
+                yield about | {"member_name": file_name, "n_bytes": n_bytes, "file_format": kind}, kind and read
+
+    def _blocks(self, files: Iterable[tuple[dict, Reader | None]]) -> Iterator[dict]:
+        """Short texts wait until they fill a chunk and are then parsed together, so that each costs next to nothing."""
+        waiting, n_waiting = defaultdict(list), 0
+        for about, read in files:
+            separator = delimited.SEPARATORS.get(about.get("file_format"))
+            try:
+                if not read:
+                    yield about
+                elif separator and self.piece_bytes and about["n_bytes"] > self.piece_bytes:
+                    about |= {"piece_no": -1, "piece": b""}
+                    yield from (about | piece for piece in self._pieces(read, separator))
+                elif separator and about["n_bytes"] <= _CHUNK_BYTES:
+                    text = b"".join(self._as_utf8(read))
+                    waiting[separator].append((about, text))
+                    n_waiting += len(text)
+                else:
+                    parts = self._text_parts(read, separator) if separator else self._workbook_parts(read)
+                    yield from self._from_parts(about, parts)
+            except DamagedFile as damage:
+                yield about | {"problem": str(damage)}
+            if n_waiting >= _CHUNK_BYTES:
+                yield from self._from_short_texts(waiting)
+                waiting, n_waiting = defaultdict(list), 0
+        yield from self._from_short_texts(waiting)
+
+    def _pieces(self, read: Reader, separator: str) -> Iterator[dict]:
+        chunks, byte_order_mark = iter(read(self.piece_bytes)), "".encode(self.encoding)
+        unmarked = chain([next(chunks, b"").removeprefix(byte_order_mark)], chunks)
+        for piece_no, piece in enumerate(delimited.pieces(unmarked, separator)):
+            yield {"piece_no": piece_no, "piece": byte_order_mark + piece}
+
+    def _as_utf8(self, read: Reader) -> Iterator[bytes]:
+        decoder = codecs.getincrementaldecoder(self.encoding)()
+        for chunk in chain(read(_CHUNK_BYTES), [b""]):
+            with formats.damage_from(UnicodeError):
+                text = decoder.decode(chunk, final=not chunk)
+            yield text.encode()
+
+    def _text_parts(self, read: Reader, separator: str) -> Iterator[pa.LargeListArray]:
+        for piece in delimited.pieces(self._as_utf8(read), separator):
+            records, _, [fault] = delimited.parse([piece], separator)
+            if fault:
+                raise DamagedFile(fault)
+            yield records
+
+    def _workbook_parts(self, read: Reader) -> Iterator[pa.LargeListArray]:
+        rows = formats.workbook_records(b"".join(read(_CHUNK_BYTES)))
+        if not (header := next(rows, None)):
+            raise DamagedFile("there is no header")
+        runs = iter(lambda: list(islice(rows, self.block_records)), [])
+        for run in chain([next(runs, [])], runs):
+            yield pa.array([header, *run], pa.large_list(pa.large_string()))
+
+    def _from_short_texts(self, waiting: Mapping[str, list[tuple[dict, bytes]]]) -> Iterator[dict]:
+        for separator, files in waiting.items():
+            records, sizes, faults = delimited.parse([text for _, text in files], separator)
+            selected = self._select(records, sizes[sizes > 0])
+            for (about, _), size, fault in zip(files, sizes.tolist(), faults):
+                if fault:
+                    yield about | {"problem": fault}
+                else:
+                    header, wanted = next(selected)
+                    yield from self._in_blocks(about | {"header": header, "n_records": size - 1}, [wanted])
+
+    def _from_parts(self, about: dict, parts: Iterable[pa.LargeListArray]) -> Iterator[dict]:
+        """A damaged file gives no records at all, so they are held back until its end, compressed if they are many."""
+        held, n_records = [], 0
+        for records in parts:
+            [(header, wanted)] = self._select(records, np.array([len(records)]), n_records)
+            held.append(_packed(wanted) if len(held) >= _PARTS_HELD_PLAIN else wanted)
+            n_records += len(records) - 1
+        return self._in_blocks(about | {"header": header, "n_records": n_records}, map(_unpacked, held))
+
+    def _in_blocks(self, about: dict, runs: Iterable[pa.StructArray]) -> Iterator[dict]:
+        blocks = (run.slice(at, self.block_records) for run in runs for at in range(0, len(run), self.block_records))
+        for block_no, block in enumerate(chain([next(blocks, _NO_RECORDS)], blocks)):
+            yield about | {"block_no": block_no, "records": block}
+
+    def _select(
+        self, records: pa.LargeListArray, sizes: np.ndarray, n_before: int = 0
+    ) -> Iterator[tuple[list[str], pa.StructArray]]:
+        """For each run of ``sizes`` records: its header, and its wanted records, numbered, with the wanted fields."""
+        firsts = np.cumsum(sizes) - sizes
+        headers, owner = records.take(firsts).to_pylist(), np.repeat(np.arange(len(sizes)), sizes)
+        row_no, bounds = np.arange(len(records)) - firsts[owner], records.offsets.to_numpy()
+        wanted = (row_no > 0) & self.with_records
+        if self.mentioning is not None:
+            equal = pc.equal(records.values[: bounds[-1]], pa.scalar(self.mentioning, pa.large_string()))
+            wanted &= np.logical_or.reduceat(np.asarray(equal), bounds[:-1])
+        if self.columns is None:
+            fields = records.filter(wanted).cast(_RECORD["fields"].type)
+        else:
+            places = np.array([[_place(header, names) for names in self.columns] for header in headers])[owner[wanted]]
+            picks = bounds[:-1][wanted, None] + places
+            absent = (places < 0) | (picks >= bounds[1:][wanted, None])
+            texts = records.values.take(pa.array(picks.ravel(), mask=absent.ravel())).cast(pa.string())
+            fields = pa.ListArray.from_arrays(np.arange(len(picks) + 1, dtype=np.int32) * len(self.columns), texts)
+        numbered = pa.StructArray.from_arrays([row_no[wanted] + n_before, fields], fields=list(_RECORD))
+        counts = np.bincount(owner[wanted], minlength=len(sizes))
+        yield from zip(headers, map(numbered.slice, (np.cumsum(counts) - counts).tolist(), counts.tolist()))

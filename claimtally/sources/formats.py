@@ -1,9 +1,8 @@
-"""The containers that Spark has no reader for: ZIP archives, XLSX workbooks and delimited text in a cell.
+"""The containers that Spark has no reader for: ZIP archives and XLSX workbooks.
 
-Only the way from bytes to lists of text is here. Headers are matched, and values typed and judged, by Spark.
+Only the way from bytes to lists of text is here. Values are typed and judged by Spark.
 """
 
-import csv
 import io
 import lzma
 import posixpath
@@ -11,110 +10,102 @@ import re
 import struct
 import zipfile
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 from itertools import chain
-from typing import BinaryIO
 from xml.etree import ElementTree
 
-SEPARATORS = {"csv": ";", "txt": "\t"}
-
-# What reading bytes that are cut off, corrupted or of another format can raise.
-DAMAGE = (
-    csv.Error,
-    ElementTree.ParseError,
-    EOFError,
-    LookupError,
-    lzma.LZMAError,
-    OSError,
-    OverflowError,
-    RuntimeError,
-    struct.error,
-    ValueError,
-    zipfile.BadZipFile,
-    zlib.error,
-)
-
-_LONGEST_RECORD = 1 << 30
-
-# Lone surrogates never come out of a decoder, so they are free to stand for something else.
-_BARE_CR, _END_OF_FILE = "\ud800", "\ud801"
-
-Opener = Callable[[], BinaryIO]
-
-
-def delimited_records(stream: BinaryIO, separator: str, encoding: str) -> Iterator[list[str]]:
-    """The non-empty records of a text file. The end marker survives as a record only if all quotes closed."""
-    csv.field_size_limit(2**31 - 1)
-    text = io.TextIOWrapper(stream, encoding, newline="\n")
-    n_bare_crs = 0
-
-    def chunks() -> Iterator[Iterator[str]]:
-        nonlocal n_bare_crs
-        while chunk := text.read(1 << 20) + text.readline():
-            chunk, found = re.subn("\r(?!\n)", _BARE_CR, chunk)
-            n_bare_crs += found
-            yield io.StringIO(chunk, newline="\n")
-        yield iter(["\n", _END_OF_FILE])
-
-    width = 0
-    for record in filter(None, csv.reader(chain.from_iterable(chunks()), delimiter=separator)):
-        if record[0] == _END_OF_FILE:
-            return
-        width = width or len(record)
-        if len(record) > width:
-            raise ValueError("a record is longer than the header")
-        yield [field.replace(_BARE_CR, "\r") for field in record] if n_bare_crs else record
-    raise ValueError("a quote is never closed")
-
-
-def cut_between_records(stream: BinaryIO, separator: str, size: int, mark: bytes) -> Iterator[bytes]:
-    """Pieces of a text file that can be read on their own: the header, then about ``size`` bytes of records."""
-    # A quote opens a quoted stretch only at the start of a field.
-    record = rf'(?:[^"\n]++|(?<![^{separator}\n])(?:"[^"]*+")++(?!")|(?<=[^{separator}\n])")*+\n'.encode()
-    header, pending = b"", stream.read(len(mark)).removeprefix(mark)
-    while more := stream.read(max(size, len(pending) // 2)):
-        pending += more
-        if first := re.match(rb"(?:\r?\n)*+" + record, header or pending):
-            end = re.match(b"(?:" + record + b")*+", pending).end()
-            yield header + pending[:end]
-            header, pending = first[0], pending[end:]
-        if len(pending) > _LONGEST_RECORD:
-            raise ValueError("a record never ends")
-    yield header + pending
-
-
-def _related_parts(book: zipfile.ZipFile, part: str) -> dict[str, str]:
+# What the standard library's ZIP and XML readers raise on bytes that are cut off, corrupted or of another format.
+_ZIP_FAULTS = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error)
+_ZIP_FAULTS += (EOFError, OSError, OverflowError, RuntimeError, ValueError)
+_XML_FAULTS = (ElementTree.ParseError, LookupError, ValueError)
+
+_XML_CHUNK_BYTES = 1 << 16
+
+Reader = Callable[[int], Iterable[bytes]]
+"""Gives a file's bytes in chunks of the size asked for."""
+
+
+class DamagedFile(Exception):
+    """A file's own bytes make it unreadable. Any other error is a fault of the job, and fails it."""
+
+
+@contextmanager
+def damage_from(*faults: type[Exception]) -> Iterator[None]:
+    """Put these errors down to the file. Wrap nothing but a call of the parser that raises them."""
+    try:
+        yield
+    except faults as fault:
+        raise DamagedFile(f"{type(fault).__name__}: {fault}") from fault
+
+
+def loose_file(content: bytes) -> tuple[int, Reader]:
+    """Size and reader of a file that is in no archive."""
+    return len(content), lambda size: (content[start : start + size] for start in range(0, len(content), size))
+
+
+def _inflate(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, size: int) -> Iterator[bytes]:
+    with damage_from(*_ZIP_FAULTS), archive.open(entry) as member:
+        yield from iter(partial(member.read, size), b"")
+
+
+def zip_members(content: bytes) -> dict[str, tuple[int, Reader]]:
+    """Size and reader of a ZIP's files by name; of equally named ones, the last."""
+    with damage_from(*_ZIP_FAULTS):
+        archive = zipfile.ZipFile(io.BytesIO(content))
+    files = (entry for entry in archive.infolist() if not entry.filename.endswith("/"))
+    return {entry.filename: (entry.file_size, partial(_inflate, archive, entry)) for entry in files}
+
+
+def _required(entries: Mapping, name: str | None):
+    if name not in entries:
+        raise DamagedFile(f"the workbook lacks {name or 'a sheet'}")
+    return entries[name]
+
+
+def _elements(book: Mapping, part: str, tag: str) -> Iterator[ElementTree.Element]:
+    """The elements of an XML part whose name ends in ``tag``, parsed as the part is inflated."""
+    parser = ElementTree.XMLPullParser()
+    _, read = _required(book, part)
+    for chunk in chain(read(_XML_CHUNK_BYTES), [b""]):
+        with damage_from(*_XML_FAULTS):
+            if chunk:
+                parser.feed(chunk)
+            else:
+                parser.close()
+            events = list(parser.read_events())
+        for _, element in events:
+            if element.tag.endswith(tag):
+                yield element
+                element.clear()
+
+
+def _related_parts(book: Mapping, part: str) -> dict[str, str]:
     """Paths of the parts that a workbook part points to, by relationship ID and by kind."""
     folder, name = posixpath.split(part)
     paths = {}
-    for link in ElementTree.fromstring(book.read(posixpath.join(folder, "_rels", f"{name}.rels"))):
-        path = posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
-        paths[link.attrib["Id"]] = paths[posixpath.basename(link.attrib["Type"])] = path
+    for link in _elements(book, posixpath.join(folder, "_rels", f"{name}.rels"), "Relationship"):
+        path = posixpath.normpath(posixpath.join(folder, link.get("Target", ""))).lstrip("/")
+        paths[link.get("Id", "")] = paths[posixpath.basename(link.get("Type", ""))] = path
     return paths
 
 
-def _elements(book: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
-    for _, element in ElementTree.iterparse(book.open(part)):
-        if element.tag.endswith(tag):
-            yield element
-            element.clear()
-
-
 def _rich_text(holder: ElementTree.Element, namespace: str) -> str:
     runs = [holder, *holder.findall(f"{namespace}r")]
     text = "".join(run.findtext(f"{namespace}t", "") for run in runs)
     return re.sub("_x(00[0-9A-Fa-f]{2})_", lambda escape: chr(int(escape[1], 16)), text) if "_x" in text else text
 
 
-def workbook_records(stream: BinaryIO) -> Iterator[list[str]]:
+def workbook_records(content: bytes) -> Iterator[list[str]]:
     """The non-empty rows of the first tab. Cells are placed by address, since empty ones are left out."""
-    book = zipfile.ZipFile(io.BytesIO(stream.read()))
-    main = _related_parts(book, "")["officeDocument"]
+    book = zip_members(content)
+    main = _required(_related_parts(book, ""), "officeDocument")
     parts = _related_parts(book, main)
-    first_tab = ElementTree.fromstring(book.read(main)).findall("{*}sheets/{*}sheet")[0]
-    namespace = first_tab.tag.removesuffix("sheet")
-    [sheet] = [parts[value] for name, value in first_tab.items() if name.endswith("}id")]
+    tabs = [(tab.tag, tab.items()) for tab in _elements(book, main, "sheet")]
+    tag, attributes = tabs[0] if tabs else ("", ())
+    namespace = tag.removesuffix("sheet")
+    sheet = _required(parts, next((value for name, value in attributes if name.endswith("}id")), None))
     shared = []
     if "sharedStrings" in parts:
         shared = [_rich_text(item, namespace) for item in _elements(book, parts["sharedStrings"], f"{namespace}si")]
@@ -125,7 +116,7 @@ def workbook_records(stream: BinaryIO) -> Iterator[list[str]]:
             column = _column_number(cell.get("r", "")) or column + 1
             value, kind = cell.findtext(f"{namespace}v"), cell.get("t")
             if kind == "s" and value:
-                value = shared[int(value)]
+                value = _shared_text(shared, value.strip())
             elif kind == "inlineStr":
                 value = "".join(_rich_text(holder, namespace) for holder in cell.findall(f"{namespace}is"))
             if value:
@@ -137,18 +128,16 @@ def workbook_records(stream: BinaryIO) -> Iterator[list[str]]:
             yield record
 
 
+def _shared_text(shared: list[str], number: str) -> str:
+    if not (number.isdecimal() and len(number) < 20 and int(number) < len(shared)):
+        raise DamagedFile(f"no such shared text: {number}")
+    return shared[int(number)]
+
+
 def _column_number(address: str) -> int:
-    letters = address.rstrip("0123456789")
-    if len(letters) > 3:
-        raise ValueError(f"no such cell: {address}")
     number = 0
-    for letter in letters:
+    for letter in address.rstrip("0123456789"):
+        if not "A" <= letter <= "Z" or number > 26 * 27:
+            raise DamagedFile(f"no such cell: {address}")
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
-
-
-def zip_members(content: bytes) -> list[tuple[str, int, Opener]]:
-    """Name, size and opener of a ZIP's files; of equally named ones, the last."""
-    archive = zipfile.ZipFile(io.BytesIO(content))
-    entries = {entry.filename: entry for entry in archive.infolist() if not entry.is_dir()}
-    return [(name, entry.file_size, partial(archive.open, entry)) for name, entry in entries.items()]

@@ -6,19 +6,20 @@ that says why, and never affects another.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimtally.conventions import LEDGER_HEADERS
-from claimtally.sources.blocks import block_rows, missing_columns, open_blocks
+from claimtally.conventions import LEDGER_ENCODING, LEDGER_HEADERS
+from claimtally.sources.blocks import PIECE_BYTES, block_rows, missing_columns, open_blocks
 from claimtally.sources.decoding import Decoder
-from claimtally.workspace import materialize
 
 DELIMITED_SUFFIXES = (".csv", ".txt")
 WORKBOOK_SUFFIXES = (".xlsx",)
 
+_LEDGER_DECODER = Decoder(LEDGER_ENCODING, columns=tuple(LEDGER_HEADERS.values()))
+
 
 def with_suffix(files: DataFrame, suffixes: Sequence[str]) -> DataFrame:
     """The files whose name ends in one of the suffixes; case counts."""
@@ -30,13 +31,13 @@ def dated_by_name(files: DataFrame) -> DataFrame:
     return files.withColumn("archive_name", F.col("file_name"))
 
 
-@dataclass(frozen=True)
 class OpenedLedgers:
     """Decoded ledgers, from which both their rows and their outcomes can be taken."""
 
-    blocks: DataFrame
-    lineage: tuple[str, ...]
-    harmless: tuple[str, ...] = ("ok",)
+    def __init__(self, files: DataFrame, file_columns: Sequence[str], decoder: Decoder):
+        self._source, self._decoder = (files, file_columns), decoder
+        self.lineage = (*file_columns, "member_name") if decoder.zipped else tuple(file_columns)
+        self.blocks = _judged(open_blocks(files, file_columns, decoder))
 
     def rows(self) -> DataFrame:
         """Lineage, ``row_no`` and the four ledger columns as raw text, for every record of a usable ledger."""
@@ -54,12 +55,15 @@ class OpenedLedgers:
 
     def failures(self) -> DataFrame:
         """The ledgers that were dropped and the archives that didn't open, with the reason."""
-        failed = self.outcomes().where(~F.col("status").isin(*self.harmless))
+        harmless = ["ok", "unsupported"] if self._decoder.zipped else ["ok"]
+        failed = self.outcomes().where(~F.col("status").isin(harmless))
         return failed.select(*self.lineage, "status", F.coalesce("problem", "missing").alias("detail"))
 
     def materialized(self) -> "OpenedLedgers":
-        """Decode now and only once, for jobs that need rows as well as outcomes."""
-        return replace(self, blocks=materialize(self.blocks, bulky_rows=True))
+        """Decode now and only once, for jobs that need rows as well as outcomes. Many tasks share a long text."""
+        if self._decoder.piece_bytes:
+            return self
+        return OpenedLedgers(*self._source, replace(self._decoder, piece_bytes=PIECE_BYTES))
 
 
 def _judged(blocks: DataFrame) -> DataFrame:
@@ -79,9 +83,9 @@ def open_files(files: DataFrame, lineage: Sequence[str] = ("file_id",), **option
 
     Spark can't push filters into the decoding, so the options do it: ``mentioning=text`` keeps only records
     with a field equal to that text, and ``with_records=False`` keeps none. ``encoding`` names the character set.
+    Only the four ledger columns leave the decoder, unless ``columns=None`` asks for blocks with all fields.
     """
-    blocks = open_blocks(files, lineage, Decoder(**options))
-    return OpenedLedgers(_judged(blocks), tuple(lineage))
+    return OpenedLedgers(files, lineage, replace(_LEDGER_DECODER, **options))
 
 
 def open_archives(archives: DataFrame, lineage: Sequence[str] = ("archive_id",), **options) -> OpenedLedgers:
@@ -90,5 +94,4 @@ def open_archives(archives: DataFrame, lineage: Sequence[str] = ("archive_id",),
     Members are streamed from memory and never unpacked to disk. Those that are no ledgers, such as PDFs and
     nested archives, stay closed and are no failure. The options are those of :func:`open_files`.
     """
-    blocks = open_blocks(archives, lineage, Decoder(zipped=True, **options))
-    return OpenedLedgers(_judged(blocks), (*lineage, "member_name"), harmless=("ok", "unsupported"))
+    return OpenedLedgers(archives, lineage, replace(_LEDGER_DECODER, zipped=True, **options))

@@ -1,22 +1,49 @@
-"""The company registry as it is published: semicolon-separated UTF-8 files with varying headers."""
+"""The company registry as it is published: semicolon-separated files with varying headers."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from claimtally.conventions import REGISTRY_HEADERS
+from claimtally.conventions import LEGACY_REGISTRY_HEADERS, REGISTRY_ENCODING, REGISTRY_HEADERS
 from claimtally.operators.ranking import number_all
-from claimtally.sources.blocks import read_utf8_csv
+from claimtally.sources.blocks import block_rows, csv_blocks, read_required_csv
 from claimtally.workspace import materialize
 
 
-def registry_records(files: DataFrame) -> DataFrame:
+def registry_records(files: DataFrame, encoding: str = REGISTRY_ENCODING) -> DataFrame:
     """``file_id``, ``row_no`` and the five registry columns, as text so that leading zeros survive.
 
     A partial registry would silently drop companies from the totals, so a bad file stops the job.
     """
-    return read_utf8_csv(files, REGISTRY_HEADERS, required=REGISTRY_HEADERS)
+    return read_required_csv(files, REGISTRY_HEADERS, REGISTRY_HEADERS, encoding)
 
 
-def registry_table(files: DataFrame) -> DataFrame:
-    """The files as one registry table, whose ``registry_row`` runs through them in order."""
-    records = materialize(registry_records(files))
-    return number_all(records, ["file_id", "row_no"], "registry_row").select("registry_row", *REGISTRY_HEADERS)
+def ordered_registry(files: DataFrame, encoding: str = REGISTRY_ENCODING) -> DataFrame:
+    """The files as one registry for a job to use. ``registry_row`` is file and row, which sorts without counting."""
+    position = F.struct("file_id", "row_no").alias("registry_row")
+    return registry_records(files, encoding).select(position, *REGISTRY_HEADERS)
+
+
+def registry_table(files: DataFrame, encoding: str = REGISTRY_ENCODING) -> DataFrame:
+    """The files as a ``company_registry`` table to store, whose ``registry_row`` counts through them in order."""
+    numbered = number_all(materialize(ordered_registry(files, encoding)), ["registry_row"], "number")
+    return numbered.selectExpr("number AS registry_row", *REGISTRY_HEADERS)
+
+
+def legacy_records(files: DataFrame, encoding: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The records of old editions with their ``edition_date``, and the files that had to be set aside, with the reason.
+
+    Without an ``encoding`` for all, a file is UTF-8 if it is well-formed as a whole, and else ISO-8859-1.
+    """
+    if not encoding:
+        as_utf8 = "coalesce(try_validate_utf8(string(file_bytes)), decode(file_bytes, 'ISO-8859-1'))"
+        files = files.withColumn("file_bytes", F.expr(as_utf8).cast("binary"))
+    lineage, headers = ["file_id", "edition_date"], LEGACY_REGISTRY_HEADERS
+    blocks = materialize(csv_blocks(files, lineage, headers, headers, encoding or "utf-8"), bulky_rows=True)
+    usable = F.col("problem").isNull() & F.col("missing").isNull()
+    set_aside = blocks.where(~usable & (F.col("block_no") == 0)).selectExpr(
+        *lineage,
+        "member_name AS file_name",
+        "if(problem IS NULL, 'missing_columns', 'unreadable') AS status",
+        "coalesce(problem, missing) AS detail",
+    )
+    return block_rows(blocks.where(usable), lineage, headers), set_aside

@@ -1,18 +1,19 @@
 """Reading CSV reports back: handed-over summaries as typed rows, published folders as raw records."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimtally.conventions import COMPANY, COMPANY_QUARTER, PERIOD
 from claimtally.functions.money import AMOUNT, TOTAL, parse_amount
 from claimtally.functions.text import decode_path
 from claimtally.operators.ranking import number_all
-from claimtally.sources.blocks import read_utf8_csv
+from claimtally.sinks.reports import require_finished
+from claimtally.sources.blocks import read_required_csv
+from claimtally.workspace import materialize
 
 _SUMMARY_HEADERS = {name: (name,) for name in (*COMPANY_QUARTER, "ValorDespesas", "MediaTrimestral")}
 
-_RECORD = r'((?:"[^"]*+"|[^"\n]++)*+)\n'
-_FIELD = r'((?:"[^"]*+"|[^";]++)*+);'
+_UP_TO_A_LINE_END = r'((?:"[^"]*+"|[^"\n]++)*+)\n'
 
 
 def _whole_number(name: str) -> Column:
@@ -21,7 +22,7 @@ def _whole_number(name: str) -> Column:
 
 def summary_rows(files: DataFrame) -> DataFrame:
     """Typed rows of consolidated reports. Only ``CNPJ`` must be present; a bad field is null on its own."""
-    rows = read_utf8_csv(files, _SUMMARY_HEADERS, required=["CNPJ"])
+    rows = read_required_csv(files, _SUMMARY_HEADERS, required=["CNPJ"])
     return rows.select(
         "file_id",
         "row_no",
@@ -32,49 +33,74 @@ def summary_rows(files: DataFrame) -> DataFrame:
     )
 
 
-def published_files(spark: SparkSession, *folders: str) -> DataFrame:
-    """One row per file of published reports: ``report``, ``file_name``, ``header_line`` and raw ``records``.
+def _stretches(spark: SparkSession, folders: tuple[str, ...], separator: str) -> DataFrame:
+    """The non-empty stretches of ``text`` between a report file's separators, and their ``place`` among all, from 0.
 
-    A quoted line break belongs to its record, so files are read whole; the writer keeps them small.
+    Spark splits the files at every separator, so none is ever held whole. A running count of quotes then tells
+    which separators were inside a field, and the pieces around those are joined again.
     """
-    files = spark.read.text(list(folders), wholetext=True)
-    folder_name = F.element_at(F.split("_metadata.file_path", "/"), -2)
-    lines = F.regexp_extract_all(F.substr("value", F.lit(2)), F.lit(_RECORD))
-    split = files.select(decode_path(folder_name).alias("report"), "_metadata.file_name", lines.alias("lines"))
-    return split.select(
-        "report",
-        "file_name",
-        F.get("lines", 0).alias("header_line"),
-        F.slice("lines", 2, F.size("lines")).alias("records"),
+    require_finished(spark, *folders)
+    pieces = spark.read.text(list(folders), lineSep=separator).select(
+        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("id"), "value"
+    )
+    # A split's empty pieces are only counted, in one row.
+    splits = pieces.groupBy("file_path", "file_block_start", "value", F.expr("if(value = '', 0, id)")).agg(
+        F.count("*").alias("n"), F.min("id").alias("id")
+    )
+    file = "PARTITION BY file_path"
+    earlier_splits = f"{file} ORDER BY file_block_start RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    placed = splits.selectExpr(
+        "file_path",
+        "value",
+        "length(value) - length(replace(value, '\"')) AS n_quotes",
+        f"coalesce(sum(n) OVER ({earlier_splits}), 0) + id - min(id) OVER ({file}, file_block_start) AS at",
+    ).where("value != ''")
+    running = f"OVER ({file} ORDER BY at)"
+    n_quoted_separators = f"if((sum(n_quotes) {running} - n_quotes) % 2 = 1, at - lag(at) {running}, 0)"
+    restored = F.concat(F.repeat(F.lit(separator), "gap"), "value").alias("text")
+    joined = (
+        placed.withColumn("gap", F.expr(n_quoted_separators))
+        .selectExpr("file_path", f"at - sum(gap) {running} AS place", "at", "gap", "value")
+        .groupBy("file_path", "place")
+        .agg(F.collect_list(F.struct("at", restored)).alias("all"))
+    )
+    names = F.split(decode_path(F.col("file_path")), "/")
+    return joined.select(
+        F.element_at(names, -2).alias("report"),
+        F.element_at(names, -1).alias("file_name"),
+        "place",
+        F.array_join(F.sort_array("all")["text"], "").alias("text"),
     )
 
 
-def published_records(files: DataFrame) -> DataFrame:
+def published_sizes(spark: SparkSession, *folders: str) -> DataFrame:
+    """``report``, ``header_line`` and ``n_rows`` of reports that were published together."""
+    header = F.expr("max(text) FILTER (WHERE place = 0) AS header_line")
+    return _stretches(spark, folders, "\n").groupBy("report").agg(header, F.expr("count_if(place > 0) AS n_rows"))
+
+
+def published_records(spark: SparkSession, folder: str) -> DataFrame:
     """``record_no``, counted across the files of one report, and the raw ``record_text``."""
-    records = files.selectExpr("file_name", "posexplode(records) AS (place, record_text)")
-    return number_all(records, ["file_name", "place"], "record_no").select("record_no", "record_text")
+    records = materialize(_stretches(spark, (folder,), "\n").where("place > 0"))
+    return number_all(records, ["file_name", "place"], "record_no").selectExpr("record_no", "text AS record_text")
 
 
-def published_cells(files: DataFrame, key_column: str, n_closing: int) -> DataFrame:
+def published_cells(spark: SparkSession, folder: str, key_column: str) -> DataFrame:
     """``column_name``, ``column_no`` and text of every non-empty ``cell``, beside its record's first field.
 
-    A wide report pads each record before its ``n_closing`` last fields, which are never quoted. That padding is
-    cut out before the record is split, so it never becomes rows.
+    The report is read field by field, so a record can have any width, and its padding is never shuffled.
     """
-    records = files.selectExpr("split(header_line, ';') AS header", "records").selectExpr(
-        "header", "explode(records) AS record"
-    )
-    closing = f"substring_index(record, ';', -{n_closing})"
-    opening = f"trim(TRAILING ';' FROM left(record, length(record) - length({closing})))"
-    fields = F.regexp_extract_all(F.expr(f"{opening} || ';' || {closing} || ';'"), F.lit(_FIELD))
-    cells = records.select("header", fields.alias("fields")).selectExpr("*", "posexplode(fields) AS (place, field)")
-    index = F.expr(f"if(place < size(fields) - {n_closing}, place, place + size(header) - size(fields))")
-    return cells.where("place > 0 AND field != ''").select(
-        _unquoted(F.get("fields", 0)).alias(key_column),
-        F.get("header", index).alias("column_name"),
-        (index + 1).alias("column_no"),
-        _unquoted(F.col("field")).alias("cell"),
+    on_each_line = F.regexp_extract_all(F.concat("text", F.lit("\n")), F.lit(_UP_TO_A_LINE_END))
+    fields = _stretches(spark, (folder,), ";").select("*", F.posexplode(on_each_line).alias("line", "field"))
+    opens_record = F.when((F.col("place") == 0) | (F.col("line") > 0), F.struct("place", "line", "field"))
+    first = F.last(opens_record, ignorenulls=True).over(Window.partitionBy("file_name").orderBy("place", "line"))
+    cells = fields.withColumn("first", first).selectExpr(
+        "*", "int(place - first.place + 1) AS column_no", "first.line = 0 AS in_header"
     )
+    name = F.max(F.when(F.col("in_header"), F.col("field"))).over(Window.partitionBy("file_name", "column_no"))
+    named = cells.withColumn("column_name", name).where("NOT in_header AND column_no > 1 AND field != ''")
+    key, cell = _unquoted(F.col("first.field")), _unquoted(F.col("field"))
+    return named.select(key.alias(key_column), "column_name", "column_no", cell.alias("cell"))
 
 
 def _unquoted(field: Column) -> Column:

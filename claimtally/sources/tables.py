@@ -1,5 +1,7 @@
 """The input tables: one Parquet file or folder ``<name>.parquet`` each, side by side in a data folder."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimtally.conventions import LEDGER_HEADERS, REGISTRY_HEADERS
@@ -25,6 +27,12 @@ SCHEMAS = {
     "registry_files": {"file_id": "bigint", "file_name": "string", "file_bytes": "binary"},
     "ledger_files": {"file_id": "bigint", "folder_year": "int", "file_name": "string", "file_bytes": "binary"},
     "report_files": {"file_id": "bigint", "file_name": "string", "file_bytes": "binary"},
+    "legacy_registry_files": {
+        "file_id": "bigint",
+        "edition_date": "date",
+        "file_name": "string",
+        "file_bytes": "binary",
+    },
     "quarter_archives": {
         "archive_id": "bigint",
         "url": "string",
@@ -42,17 +50,23 @@ SCHEMAS = {
     },
 }
 
-# Tables that may still carry the header names of the files they were loaded from.
+# Tables may still carry the header names of the files they were loaded from, those of older registries included.
+_REGISTRY_NAMES = REGISTRY_HEADERS | {"registro_operadora": ("RegistroANS", *REGISTRY_HEADERS["registro_operadora"])}
 _PUBLISHED_HEADERS = {
     "ledger_lines": LEDGER_HEADERS,
-    "company_registry": REGISTRY_HEADERS,
-    "registry_snapshots": REGISTRY_HEADERS,
+    "company_registry": _REGISTRY_NAMES,
+    "registry_snapshots": _REGISTRY_NAMES,
 }
 
 
-def schema_of(table: str) -> str:
-    """A table's declared schema as DDL text."""
-    return ", ".join(f"{name} {kind}" for name, kind in SCHEMAS[table].items())
+def declared_types(table: str, columns: Collection[str] = ()) -> dict[str, str]:
+    """The types of the named columns of a table, or of all its columns."""
+    return {name: kind for name, kind in SCHEMAS[table].items() if name in columns or not columns}
+
+
+def schema_of(table: str, columns: Collection[str] = ()) -> str:
+    """A table's declared schema, or the part with the named columns, as DDL text."""
+    return ", ".join(f"{name} {kind}" for name, kind in declared_types(table, columns).items())
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -60,15 +74,15 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
-def conform(rows: DataFrame, table: str) -> DataFrame:
-    """Give rows a table's declared columns and types. A missing column stops the job before any work."""
-    declared = SCHEMAS[table]
+def conform(rows: DataFrame, table: str, columns: Collection[str] = ()) -> DataFrame:
+    """Give rows the named columns of a table, or all, with their types. A missing one stops the job before any work."""
+    declared = declared_types(table, columns)
     if rows.dtypes == list(declared.items()):
         return rows
     named = require_columns(resolve_aliases(rows, _PUBLISHED_HEADERS.get(table, {})), declared, table)
     return named.selectExpr(*(f"cast({name} AS {kind}) AS {name}" for name, kind in declared.items()))
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Open a table of a data folder with its declared columns and types."""
-    return conform(spark.read.parquet(table_path(data_dir, table)), table)
+def read_table(spark: SparkSession, data_dir: str, table: str, columns: Collection[str] = ()) -> DataFrame:
+    """Open a table of a data folder. If ``columns`` are named, it needs no others."""
+    return conform(spark.read.parquet(table_path(data_dir, table)), table, columns)

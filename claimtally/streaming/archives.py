@@ -11,12 +11,13 @@ from claimtally.conventions import ARCHIVE, CLAIMS_ACCOUNT
 from claimtally.functions.money import money_sum
 from claimtally.incremental.layouts import FAILURE_DDL
 from claimtally.operators import claims
+from claimtally.operators.joins import balanced_join
 from claimtally.sinks.batches import BatchStore, Table
 from claimtally.sources.ledgers import open_archives
 from claimtally.streaming.runner import StreamJob
 from claimtally.workspace import materialize
 
-VERSIONS = Table("versions", "url string, sha256 string, archive_id bigint")
+VERSIONS = Table("versions", "url string, sha256 string, archive_id bigint", key=("url", "sha256"))
 CLAIMS_LINES = Table(
     "claims_lines",
     """url string, sha256 string, member_name string, row_no bigint, reg_ans string, Trimestre int, Ano int,
@@ -28,18 +29,23 @@ _VERSION = ["url", "sha256"]
 
 
 def archive_ingest(account: str = CLAIMS_ACCOUNT) -> StreamJob:
-    """Land the claims lines of every new version. Broken archives and members are quarantined and stop nothing."""
+    """Land the claims lines of every new version. Broken archives and members are quarantined and stop nothing.
+
+    Repeats are told from digests alone. The archives to open are then picked where they lie, by file and row.
+    """
+
+    def arrivals(downloads: DataFrame) -> DataFrame:
+        return downloads.withColumn("origin", F.struct("_metadata.file_path", "_metadata.row_index"))
 
     def to_tables(downloads: DataFrame, store: BatchStore) -> dict[Table, DataFrame]:
-        digest = F.sha2("zip_bytes", 256).alias("sha256")
-        arrived = downloads.groupBy("url", digest).agg(F.min("archive_id").alias("archive_id"))
-        new = materialize(arrived.join(store.read(VERSIONS), _VERSION, "left_anti"))
-        # A download that was delivered twice has the same ID both times.
-        archives = downloads.drop("url").join(new, "archive_id").dropDuplicates(["archive_id"])
+        first = F.min(F.struct("archive_id", "origin")).alias("first")
+        arrived = downloads.groupBy("url", F.sha2("zip_bytes", 256).alias("sha256")).agg(first)
+        new = materialize(arrived.join(store.read(VERSIONS), _VERSION, "left_anti").select(*_VERSION, "first.*"))
+        archives = balanced_join(downloads.select("origin", *ARCHIVE, "zip_bytes"), new, "origin")
         opened = open_archives(archives, [*_VERSION, *ARCHIVE], mentioning=account).materialized()
         return {VERSIONS: new, CLAIMS_LINES: claims.claims_lines(opened.rows(), account), QUARANTINE: opened.failures()}
 
-    return StreamJob("quarter_archives", lambda downloads: downloads.drop("fetched_at"), to_tables)
+    return StreamJob("quarter_archives", arrivals, to_tables, ("archive_id", "url", *ARCHIVE, "zip_bytes"))
 
 
 def landed_versions(store: BatchStore) -> DataFrame:

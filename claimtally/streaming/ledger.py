@@ -4,10 +4,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimtally.conventions import ARCHIVE, BALANCES, CLAIMS_ACCOUNT, COMPANY, COMPANY_QUARTER, PERIOD
-from claimtally.functions.money import money_sum, times
+from claimtally.conventions import ARCHIVE, BALANCES, CLAIM, CLAIMS_ACCOUNT, COMPANY, COMPANY_QUARTER, DATED_CLAIM
+from claimtally.functions.money import TOTAL, money_sum, times
 from claimtally.functions.periods import quarter_end
-from claimtally.incremental.layouts import COMPANY_QUARTER_DDL, SUMS_DDL
+from claimtally.incremental.layouts import COMPANY_QUARTER_DDL
 from claimtally.operators import claims, consolidation
 from claimtally.operators.joins import balanced_join
 from claimtally.sinks.batches import BatchStore, Table
@@ -15,7 +15,10 @@ from claimtally.streaming.runner import StreamJob, into
 from claimtally.workspace import materialize
 
 QUARTER_TOTALS = Table(
-    "quarter_totals", f"{COMPANY_QUARTER_DDL}, reg_ans string, {SUMS_DDL}", key=(*COMPANY_QUARTER, "reg_ans")
+    "quarter_totals",
+    f"""{COMPANY_QUARTER_DDL}, ValorDespesas decimal(28,2), MediaTrimestral decimal(18,2), n_lines bigint,
+        n_amounts bigint""",
+    key=COMPANY_QUARTER,
 )
 ALERTS = Table(
     "invalid_id_alerts",
@@ -38,31 +41,28 @@ DISTINCT_LINES = Table(
 def quarterly_totals(companies: DataFrame, account: str = CLAIMS_ACCOUNT) -> StreamJob:
     """Keep each company's quarter totals current.
 
-    Lines are summed per registration before they meet the registry, so a batch joins only the sums it changed.
-    They are stored per registration too, which spares reading the table to update it. ``companies`` must stay
-    the same for the life of a store; replay into a new one to apply another edition of the registry.
+    A batch's lines are summed and added to the stored totals of the companies they touch, which are upserted in one
+    commit. The stored table is the job's only state. ``companies`` must stay the same for the life of a store;
+    replay into a new one to apply another edition of the registry.
     """
-    usable = consolidation.usable_companies(companies)
-    matches = materialize(usable.groupBy("reg_ans", *COMPANY).agg(F.count("*").alias("copies")))
-
-    def changes(ledger: DataFrame) -> DataFrame:
-        dated = claims.claims_lines(ledger, account).where(F.col("Trimestre").isNotNull())
-        sums = dated.groupBy("reg_ans", *PERIOD).agg(
-            money_sum("ValorDespesas").alias("total"),
-            F.count("ValorDespesas").alias("n_amounts"),
-            F.count("*").alias("n_lines"),
+    companies = materialize(companies)
+
+    def to_tables(lines: DataFrame, store: BatchStore) -> dict[Table, DataFrame]:
+        added = consolidation.quarterly_sums(claims.claims_filings(lines, account), companies).alias("new")
+        both = added.join(store.read(QUARTER_TOTALS).alias("old"), list(COMPANY_QUARTER), "left")
+        sums = both.selectExpr(
+            *COMPANY_QUARTER,
+            f"cast(total + coalesce(ValorDespesas, 0) AS {TOTAL}) AS total",
+            *(f"new.{count} + coalesce(old.{count}, 0) AS {count}" for count in ("n_lines", "n_amounts")),
         )
-        counts = {name: F.col(name) * F.col("copies") for name in ("n_amounts", "n_lines")}
-        joined = balanced_join(sums, matches, "reg_ans", split_right=COMPANY)
-        return joined.withColumns({"total": times("total", "copies"), **counts})
+        return {QUARTER_TOTALS: consolidation.with_mean(sums)}
 
-    return StreamJob("ledger_lines", changes, into(QUARTER_TOTALS))
+    return StreamJob("ledger_lines", lambda ledger: claims.of_account(ledger, account), to_tables, DATED_CLAIM)
 
 
 def read_quarterly_totals(store: BatchStore) -> DataFrame:
-    """The maintained totals as the consolidated table, with the number of lines behind each."""
-    totals = consolidation.with_mean(consolidation.add_up(store.read(QUARTER_TOTALS)))
-    return totals.select(*consolidation.CONSOLIDATED_COLUMNS, "n_lines")
+    """The maintained consolidated table, with the number of lines behind each row."""
+    return store.read(QUARTER_TOTALS).drop("n_amounts")
 
 
 def invalid_id_alerts(companies: DataFrame, account: str = CLAIMS_ACCOUNT) -> StreamJob:
@@ -84,7 +84,7 @@ def invalid_id_alerts(companies: DataFrame, account: str = CLAIMS_ACCOUNT) -> St
         multiplied = {"n_lines": F.col("n_lines") * F.col("copies"), "held_total": times("total", "copies")}
         return balanced_join(sums, matches, "REG_ANS", split_right=COMPANY).withColumns(multiplied)
 
-    return StreamJob("ledger_lines", changes, into(ALERTS))
+    return StreamJob("ledger_lines", changes, into(ALERTS), (*CLAIM, "filed_at"))
 
 
 def daily_intake(account: str = CLAIMS_ACCOUNT, days_allowed: int = 90) -> StreamJob:
@@ -107,7 +107,7 @@ def daily_intake(account: str = CLAIMS_ACCOUNT, days_allowed: int = 90) -> Strea
             )
         )
 
-    return StreamJob("ledger_lines", changes, into(DAILY_INTAKE))
+    return StreamJob("ledger_lines", changes, into(DAILY_INTAKE), (*ARCHIVE, "descricao", *BALANCES, "filed_at"))
 
 
 def drop_resent_lines() -> StreamJob:
@@ -121,10 +121,9 @@ def drop_resent_lines() -> StreamJob:
     def first_in_batch(digests: pd.Series) -> pd.Series:
         return ~digests.duplicated()
 
-    def changes(ledger: DataFrame) -> DataFrame:
-        lines = ledger.select(*ARCHIVE, "reg_ans", "cd_conta", "descricao", *BALANCES)
+    def changes(lines: DataFrame) -> DataFrame:
         # JSON keeps the fields apart, and null apart from empty text.
         digested = lines.withColumn("digest", F.expr("substr(unhex(sha2(to_json(struct(*)), 256)), 1, 16)"))
         return digested.where(first_in_batch.asNondeterministic()("digest")).dropDuplicates(["digest"])
 
-    return StreamJob("ledger_lines", changes, into(DISTINCT_LINES))
+    return StreamJob("ledger_lines", changes, into(DISTINCT_LINES), (*DATED_CLAIM, "cd_conta"))

@@ -1,18 +1,19 @@
 """Starting a streaming job on a landing folder, and feeding it a table of history."""
 
+import re
 import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimtally import filesystem
 from claimtally.sinks.batches import BatchStore, Table
-from claimtally.sources.tables import SCHEMAS, conform, schema_of, table_path
+from claimtally.sources.tables import conform, declared_types, schema_of, table_path
 from claimtally.workspace import is_local, short_lived_tables
 
 FILES_PER_BATCH = 10_000
@@ -24,6 +25,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_WILDCARD = re.compile(r"[][*?{}\\]")
 _starting = threading.Lock()
 
 
@@ -32,12 +34,13 @@ class StreamJob:
     """What a streaming job reads, computes and stores.
 
     ``changes`` turns the stream of the input table ``source`` into the rows that each batch changes, and
-    ``to_tables`` says what to store for them.
+    ``to_tables`` says what to store for them. If it names ``columns``, the input needs no others.
     """
 
     source: str
     changes: Callable[[DataFrame], DataFrame]
     to_tables: Callable[[DataFrame, BatchStore], Mapping[Table, DataFrame]]
+    columns: tuple[str, ...] = ()
 
 
 def into(table: Table) -> Callable[[DataFrame, BatchStore], Mapping[Table, DataFrame]]:
@@ -69,11 +72,13 @@ def start(
     store_dir: str,
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    file_pattern: str = "*",
 ) -> StreamingQuery:
     """Run a job on the Parquet files that appear in ``landing_dir``, from where it last stopped.
 
     With ``every``, such as ``"5 minutes"``, it keeps watching; without, it stops when it has caught up.
     Progress, state and tables all live in ``store_dir``. A batch that is replayed after a failure is stored once.
+    File names must hold none of ``*?[]{}``: Spark reads a batch with such a name more than once.
     """
     store = BatchStore(spark, store_dir)
 
@@ -86,9 +91,9 @@ def start(
             with short_lived_tables(spark):
                 store.commit(label, job.to_tables(changed, store))
 
-    reader = spark.readStream.schema(schema_of(job.source)).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema_of(job.source, job.columns)).option("maxFilesPerTrigger", files_per_batch)
     # By default Spark passes over files that are a week older than the newest one it has seen.
-    arrivals = reader.option("maxFileAge", "36500d").parquet(landing_dir)
+    arrivals = reader.options(maxFileAge="36500d", pathGlobFilter=file_pattern).parquet(landing_dir)
     writer = job.changes(arrivals).writeStream.outputMode("update").foreachBatch(store_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _starting, _state_defaults(spark):
@@ -98,31 +103,32 @@ def start(
 def replay(spark: SparkSession, job: StreamJob, data_dir: str, store_dir: str, n_batches: int = 3) -> BatchStore:
     """Feed a job all rows of its input table, in at least ``n_batches`` batches, and return the job's store.
 
-    A table of enough files is streamed where it lies. Any other is first cut into deliveries, and the job
-    stops and resumes between them. A replay that was interrupted continues where it stopped.
+    The job stops after the first file, so that a wrong setup shows early, and then resumes with the rest. A replay
+    that was interrupted continues where it stopped.
     """
-    location = table_path(data_dir, job.source)
-    stored = spark.read.parquet(location)
-    files_per_batch = min(len(stored.inputFiles()) // n_batches, FILES_PER_BATCH)
-    if n_batches > 1 and files_per_batch and SCHEMAS[job.source].items() <= set(stored.dtypes):
-        start(spark, job, location, store_dir, files_per_batch=files_per_batch).awaitTermination()
-    else:
-        for landing_dir in _deliveries(conform(stored, job.source), f"{store_dir}/_replay", n_batches):
-            start(spark, job, landing_dir, store_dir).awaitTermination()
+    folder = _as_files(spark, job, table_path(data_dir, job.source), f"{store_dir}/_replay", n_batches)
+    files = spark.read.schema(schema_of(job.source, job.columns)).parquet(folder).inputFiles()
+    first = unquote(min(files).rpartition("/")[2])
+    files_per_batch = max(1, min(len(files) // n_batches, FILES_PER_BATCH))
+    # Spark applies the pattern also to a batch that it repeats, so a pattern may only ever widen.
+    is_new = not filesystem.list_names(spark, f"{store_dir}/_checkpoint/offsets")
+    for pattern in (first, "*") if is_new else ("*",):
+        start(spark, job, folder, store_dir, files_per_batch=files_per_batch, file_pattern=pattern).awaitTermination()
     return BatchStore(spark, store_dir)
 
 
-def _deliveries(table: DataFrame, folder: str, count: int) -> Iterator[str]:
-    """Copy a table in one pass, then move it into a landing folder part by part, yielding that folder each time."""
-    spark = table.sparkSession
-    waiting, landing = f"{folder}/waiting", f"{folder}/landing"
-    if not filesystem.list_names(spark, waiting):
-        draft = f"{folder}/draft-{uuid.uuid4().hex}"
-        delivery = F.pmod(F.hash(table.columns[0]), F.lit(count))
-        table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(draft)
-        filesystem.rename(spark, draft, waiting)
-    filesystem.create_folder(spark, landing)
-    for number in range(count):
-        for name in filesystem.list_names(spark, f"{waiting}/delivery={number}"):
-            filesystem.rename(spark, f"{waiting}/delivery={number}/{name}", f"{landing}/{number}-{name}")
-        yield landing
+def _as_files(spark: SparkSession, job: StreamJob, location: str, spare_folder: str, n_files: int) -> str:
+    """A folder of files that a stream can read, if possible the table itself.
+
+    A stream never divides a file between batches, and takes names as they are. So a table with too few files, other
+    column names or wildcards in its paths is rewritten once, with the same rows.
+    """
+    if not filesystem.list_names(spark, spare_folder):
+        stored = spark.read.parquet(location)
+        files, is_declared = stored.inputFiles(), declared_types(job.source, job.columns).items() <= set(stored.dtypes)
+        if is_declared and len(files) >= max(n_files, 2) and not any(_WILDCARD.search(unquote(f)) for f in files):
+            return location
+        draft = f"{spare_folder}-draft-{uuid.uuid4().hex}"
+        conform(stored, job.source, job.columns).repartition(max(n_files, len(files))).write.parquet(draft)
+        filesystem.rename(spark, draft, spare_folder)
+    return spare_folder

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import Any
+from weakref import WeakSet
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from claimtally.errors import ConfigurationError
 _SMALL_ROW_GROUPS = {"parquet.block.size": 4 << 20, "parquet.page.size.row.check.min": 1}
 
 _short_lived: ContextVar[list[str]] = ContextVar("short_lived_folders")
+_stored: WeakSet[DataFrame] = WeakSet()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -48,14 +50,19 @@ def materialize(df: DataFrame, bulky_rows: bool = False) -> DataFrame:
     """Compute a table once and keep it as Parquet until the application ends.
 
     Besides cutting the lineage, this tells the optimizer the table's true size and lets later steps
-    read only the columns they need. Pass ``bulky_rows`` if a row can hold megabytes.
+    read only the columns they need. Pass ``bulky_rows`` if a row can hold megabytes. A table that this
+    function has returned is not stored again.
     """
+    if df in _stored:
+        return df
     spark = df.sparkSession
     folder = new_folder(spark, "scratch")
     filesystem.create_scratch_folder(spark, folder)
     _short_lived.get([]).append(folder)
     df.write.options(**_SMALL_ROW_GROUPS if bulky_rows else {}).mode("append").parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    stored = spark.read.schema(df.schema).parquet(folder)
+    _stored.add(stored)
+    return stored
 
 
 @contextmanager

@@ -109,9 +109,12 @@ def test_expense_lines_from_files(spark, data_dir, ledgers, file_expense_lines,
 
 
 def test_header_drift_report(spark, data_dir, ledgers):
+    def joined(header):
+        return "|".join(name.replace("\\", "\\\\").replace("|", "\\|") for name in header)
+
     with_header = [(file, ledger) for file, ledger in ledgers if ledger.records]
     expected = []
-    for layout, group in slow.grouped(with_header, lambda p: (p[1].format, "|".join(p[1].records[0]))).items():
+    for layout, group in slow.grouped(with_header, lambda p: (p[1].format, joined(p[1].records[0]))).items():
         names = {name for _, ledger in group for name in ledger.records[0]}
         alias = next((alias for alias in slow.LEDGER_COLUMNS["REG_ANS"] if alias in names), None)
         usable, used = any(ledger.status == "ok" for _, ledger in group), [file.folder_year for file, _ in group]

@@ -6,15 +6,26 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import PySparkException
 
-from claimtally import cli
+from claimtally import cli, filesystem
 from claimtally.conventions import CLAIMS_ACCOUNT as CLAIMS
-from claimtally.errors import BrokenArchiveError, ConfigurationError, RowCountError
+from claimtally.errors import BrokenArchiveError, ConfigurationError, RowCountError, UnfinishedReportError
 from claimtally.operators import registry
 from claimtally.plans import reports
 from claimtally.sinks.conflict_report import conflict_report
-from claimtally.sinks.reports import Report, publish
-from claimtally.sources.reports import published_cells, published_files, published_records
-from tests.builders import LEDGER_HEADER, archive, delimited, line, numbered, table, tax_id, workbook, write_tables
+from claimtally.sinks.reports import Report, publish, require_finished
+from claimtally.sources.reports import published_cells, published_records, published_sizes
+from tests.builders import (
+    LEDGER_HEADER,
+    archive,
+    delimited,
+    line,
+    numbered,
+    table,
+    tax_id,
+    workbook,
+    write_file,
+    write_tables,
+)
 from tests.compare import assert_rows, report_text
 
 REGISTRY = [
@@ -160,7 +171,8 @@ def test_a_later_run_replaces_every_report_even_with_an_empty_one(spark, tmp_pat
     headers = {name: text.partition("\n")[0] + "\n" for name, text in EXPECTED.items()}
     headers["despesas_operadoras_inconsistencias"] = "CNPJ;Colunas_Inconsistentes;Total_Registros\n"
     assert published(out) == headers
-    assert published_records(published_files(spark, *(str(out / name) for name in EXPECTED))).isEmpty()
+    sizes = published_sizes(spark, *(str(out / name) for name in EXPECTED))
+    assert_rows(sizes, [(name, header.strip(), 0) for name, header in headers.items()])
 
 
 def test_account_and_number_of_archives_are_parameters(spark, tmp_path):
@@ -212,24 +224,24 @@ def test_fields_are_quoted_only_where_they_must_be_and_survive_a_round_trip(spar
     }
     rows = [(name, Decimal("-1e20"), 1e7 + 0.5) for name in reversed(written)]
     df = spark.createDataFrame(rows, "name string, total decimal(28,2), deviation double")
-    folders = publish(spark, str(tmp_path), {"my report": Report(df, ["name"])})
+    [folder] = publish(spark, str(tmp_path), {"my report": Report(df, ["name"])})
 
     money = ["-100000000000000000000,00", "10000000,50"]
     records = "".join(";".join([field, *money]) + "\n" for field in written.values())
     assert report_text(tmp_path / "my report") == "name;total;deviation\n" + records
-    files = published_files(spark, *folders)
-    assert_rows(files.select("report", "header_line").distinct(), [("my report", "name;total;deviation")])
-    assert_rows(published_records(files), numbered([";".join([field, *money])] for field in written.values()))
-    totals = published_cells(files, "name", n_closing=1).where("column_no = 2").select("name", "cell")
+    assert_rows(published_sizes(spark, folder), [("my report", "name;total;deviation", len(written))])
+    assert_rows(published_records(spark, folder), numbered([";".join([field, *money])] for field in written.values()))
+    totals = published_cells(spark, folder, "name").where("column_no = 2").select("name", "cell")
     assert_rows(totals, [(name or "", money[0]) for name in written])
 
 
 def test_the_conflict_report_holds_every_record_of_a_huge_group(spark, tmp_path, many_partitions, monkeypatch):
-    monkeypatch.setattr("claimtally.sinks.reports._FIELDS_PER_WIDE_FILE", 60_000)
+    monkeypatch.setattr("claimtally.sinks.conflict_report._FIELDS_PER_FILE", 60_000)
+    monkeypatch.setattr("claimtally.sinks.conflict_report._EMPTY_FIELDS_PER_FRAGMENT", 8998)
     rows = [(str(n), tax_id(1), "A", "m", "SP") for n in range(1, 9001)]
     rows += [(str(n), tax_id(2 + n // 2), "B", "m", None) for n in range(2, 42)]
     report = conflict_report(registry.companies(table(spark, "company_registry", numbered(rows)[::-1])))
-    folders = publish(spark, str(tmp_path), {"wide": report})
+    [folder] = publish(spark, str(tmp_path), {"wide": report})
 
     header, *records = (record.split(";") for record in report_text(tmp_path / "wide").splitlines())
     assert len(list((tmp_path / "wide").glob("*.csv"))) > 8
@@ -237,7 +249,7 @@ def test_the_conflict_report_holds_every_record_of_a_huge_group(spark, tmp_path,
     assert {len(record) for record in records} == {len(header)} == {27_003}
     assert records[0][1:-2:3] == [f"{n} [INCONSISTENTE]" for n in range(1, 9001)]
     cells = [(r[0], header[index], index + 1, cell) for r in records for index, cell in enumerate(r) if index and cell]
-    assert_rows(published_cells(published_files(spark, *folders), "CNPJ", n_closing=2), cells)
+    assert_rows(published_cells(spark, folder, "CNPJ"), cells)
 
 
 def test_a_failing_report_leaves_the_earlier_set_whole(spark, tmp_path):
@@ -255,3 +267,75 @@ def test_only_an_earlier_report_is_ever_replaced(spark, tmp_path, name):
     with pytest.raises(ConfigurationError):
         publish(spark, str(tmp_path), {"fine": Report(spark.range(1)), name: Report(spark.range(1))})
     assert [path.name for path in sorted(tmp_path.rglob("*"))] == ["notes", "mine.txt"]
+
+
+def test_a_publication_that_stops_half_way_shows(spark, tmp_path, monkeypatch):
+    def edition(number):
+        return {name: Report(spark.range(number, number + 1)) for name in "ab"}
+
+    def replace_one_file(*arguments):
+        monkeypatch.setattr(filesystem, "replace_file", lambda *_: 1 / 0)
+        replace_file(*arguments)
+
+    folders, replace_file = publish(spark, str(tmp_path), edition(1)), filesystem.replace_file
+    require_finished(spark, *folders)
+    monkeypatch.setattr(filesystem, "replace_file", replace_one_file)
+    with pytest.raises(ZeroDivisionError):
+        publish(spark, str(tmp_path), edition(2))
+    for folder in folders:
+        with pytest.raises(UnfinishedReportError):
+            published_records(spark, folder)
+    monkeypatch.undo()
+    require_finished(spark, *publish(spark, str(tmp_path), edition(2)))
+
+
+def test_reports_are_read_back_across_splits_of_their_files(spark, tmp_path):
+    rows = [(f"{n:03d}", ';;\n\n"' * (n % 3) or None, None, "x") for n in range(60)]
+    report = Report(spark.createDataFrame(rows, "a string, b string, c string, d string"), ["a"])
+    [folder] = publish(spark, str(tmp_path), {"split": report})
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "97")
+    try:
+        cells, records = published_cells(spark, folder, "a").collect(), published_records(spark, folder).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert_rows(cells, [(row[0], "abcd"[at], at + 1, row[at]) for row in rows for at in (1, 3) if row[at]])
+    assert "".join(f"{text}\n" for _, text in sorted(records)) == report_text(tmp_path / "split").partition("\n")[2]
+
+
+def test_the_consolidation_writes_its_four_reports(spark, tmp_path):
+    reports.consolidate_expenses(spark, example_tables(tmp_path), str(tmp_path / "out"))
+    expected = {name: EXPECTED[name] for name in EXPECTED if "operadoras" not in name}
+    last_year = "-100,00\n11222333000181;ALFA SAÚDE;4;2024;999,00;999,00\n"
+    expected["despesas"] = expected["despesas"].replace("-100,00\n", last_year)
+    # The sample deviation of 300, 500, -100 and 999.
+    expected["despesas_desvio_padrao"] = expected["despesas_desvio_padrao"].replace("305,51", "456,93")
+    assert published(tmp_path / "out") == expected
+
+
+def test_a_narrow_ledger_and_an_older_registry_header_are_accepted(spark, tmp_path):
+    wide, narrow = example_tables(tmp_path / "wide"), tmp_path / "narrow"
+    ledger = spark.read.parquet(f"{wide}/ledger_lines.parquet").drop("filed_at", "cd_conta", "member_name")
+    ledger.write.parquet(f"{narrow}/ledger_lines.parquet")
+    listed = spark.read.parquet(f"{wide}/company_registry.parquet")
+    listed.withColumnRenamed("registro_operadora", "RegistroANS").write.parquet(f"{narrow}/company_registry.parquet")
+    assert cli.main(["quarterly_report_from_lines", "--input", str(narrow), "--output", f"{tmp_path}/out"]) == 0
+    assert published(tmp_path / "out") == EXPECTED
+
+
+def test_a_latin1_registry_is_refused_in_one_line_or_read_on_request(spark, tmp_path, capsys):
+    command = ["quarterly_report_run", "--input", example_tables(tmp_path), "--output", f"{tmp_path}/out"]
+    files = [(1, "old.csv", REGISTRY_FILE.decode().encode("latin-1"))]
+    write_file(tmp_path / "registry_files.parquet", "registry_files", files)
+    assert cli.main(command) == 1
+    [message] = capsys.readouterr().err.splitlines()
+    assert message.startswith("claimtally: file old.csv (file_id 1) is unreadable: UnicodeDecodeError")
+    assert cli.main([*command, "--registry-encoding", "latin-1"]) == 0
+    assert published(tmp_path / "out") == EXPECTED
+
+
+def test_the_encoding_of_ledgers_is_an_option(spark, tmp_path, capsys):
+    content = delimited([LEDGER_HEADER, ["1", "Saúde", "0", "1"]], encoding="utf-8")
+    command = ["read_delimited_ledgers", "--input", write_tables(tmp_path, ledger_files=[(1, 2025, "a.csv", content)])]
+    assert cli.main([*command, "--ledger-encoding", "utf-8"]) == 0
+    assert "Saúde" in capsys.readouterr().out
+    assert cli.main([*command, "--ledger-encoding", "none such"]) == 1

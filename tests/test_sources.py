@@ -1,5 +1,7 @@
 """Reading files with every kind of quirk and damage. All of them are made up for the tests."""
 
+import csv
+import io
 import random
 import subprocess
 import sys
@@ -12,8 +14,9 @@ from pyspark import cloudpickle
 from pyspark.errors import PySparkException
 
 from claimtally.errors import MissingColumnsError
-from claimtally.sources import folders
+from claimtally.sources import decoding, folders
 from claimtally.sources.decoding import Decoder
+from claimtally.sources.delimited import parse
 from claimtally.sources.ledgers import open_archives, open_files
 from claimtally.sources.registry import registry_records, registry_table
 from claimtally.sources.reports import summary_rows
@@ -103,7 +106,7 @@ def test_long_files_are_read_in_blocks_and_still_dropped_whole(spark, piece_byte
 
 
 @pytest.mark.parametrize("encoding", ["iso-8859-1", "utf-8-sig"])
-def test_cutting_a_text_never_changes_its_records(encoding):
+def test_cutting_a_text_never_changes_its_records(encoding, monkeypatch):
     rng = random.Random(8)
     tokens = ["a", "é", ";", "\n", "\n", "\r\n", "\r", '"', '""', '"x\n;y"']
     starts = ["a;b;c;d\n", '"a\n";b;c\n', "\n\r\n", ""]
@@ -115,10 +118,54 @@ def test_cutting_a_text_never_changes_its_records(encoding):
         readable = {text: found for text, found in blocks.items() if not any(block["problem"] for block in found)}
         return {t: [(b["header"], r["fields"]) for b in found for r in b["records"]] for t, found in readable.items()}
 
-    decoder = Decoder(encoding, piece_bytes=4)
+    decoder = Decoder(encoding)
     whole = records_by_text(decoder.decode([files]))
     assert 300 < len(whole) < len(texts) - 300
-    assert records_by_text(decoder.decode(decoder.cut([files]))) == whole
+    first_pass = pa.Table.from_batches(Decoder(encoding, piece_bytes=4).decode([files])).combine_chunks()
+    pieces = first_pass.filter(first_pass["piece"].is_valid()).select(["t", "member_name", "piece"])
+    uncut = first_pass.filter(first_pass["piece"].is_null())
+    assert records_by_text([*uncut.to_batches(), *decoder.decode(pieces.to_batches())]) == whole
+
+    monkeypatch.setattr(decoding, "_CHUNK_BYTES", 5)
+    monkeypatch.setattr(decoding, "_PARTS_HELD_PLAIN", 1)
+    assert records_by_text(decoder.decode([files])) == whole
+
+
+def test_texts_parsed_together_give_what_the_standard_reader_gives_for_each():
+    rng = random.Random(9)
+    tokens = ["a", "é", ";", "\n", "\r\n", '"', '"', '""', '-"']
+    texts = [rng.choice(["", "a;b;c\n"]) + "".join(rng.choices(tokens, k=rng.randrange(12))) for _ in range(20_000)]
+    expected = []
+    for text in texts:
+        *records, last = filter(None, csv.reader(io.StringIO(f"{text}\nend", newline=""), delimiter=";"))
+        expected.append(records if last == ["end"] and all(len(one) <= len(records[0]) for one in records) else [])
+    records, sizes, faults = parse([text.encode() for text in texts], ";")
+    assert records.to_pylist() == [record for some in expected for record in some]
+    assert sizes.tolist() == list(map(len, expected))
+    assert [not fault for fault in faults] == list(map(bool, expected))
+
+
+@pytest.mark.parametrize("error", [ValueError, KeyError, RuntimeError, OSError])
+@pytest.mark.parametrize("step", ["delimited._lines", "formats._column_number", "decoding._place"])
+def test_a_fault_of_the_decoder_is_never_put_down_to_a_file(monkeypatch, step, error):
+    def fail(*_):
+        raise error("on purpose")
+
+    monkeypatch.setattr(f"claimtally.sources.{step}", fail)
+    content = archive(("a.csv", HEADER * 2), ("b.xlsx", workbook([LEDGER_HEADER] * 2)))
+    with pytest.raises(error, match="on purpose"):
+        list(Decoder(zipped=True, columns=[["REG_ANS"]]).decode([pa.record_batch([[1], [""], [content]], list("inc"))]))
+
+
+def test_no_corruption_of_an_archive_or_workbook_fails_the_task():
+    rng, book = random.Random(3), workbook([LEDGER_HEADER, ["1", "a", "2", "3"]])
+    for zipped, content in [(False, book), (True, archive(("a.csv", HEADER * 9), ("é.xlsx", book)))]:
+        copies = [bytearray(content) for _ in range(1500)]
+        for copy in copies:
+            copy[rng.randrange(len(copy))] = rng.randrange(256)
+        files = pa.record_batch([range(1500), ["a.xlsx"] * 1500, list(map(bytes, copies))], list("inc"))
+        blocks = pa.Table.from_batches(Decoder(zipped=zipped).decode([files]))
+        assert 100 < blocks["problem"].null_count < len(blocks) - 100
 
 
 def test_one_large_member_is_decoded_by_many_tasks(spark):
@@ -134,7 +181,7 @@ def test_executors_can_decode_without_the_package(tmp_path):
 import pickle, sys, pyarrow
 sys.modules["claimtally"] = None
 decode, content = pickle.load(sys.stdin.buffer)
-print(next(decode([pyarrow.record_batch([[1], [""], [content]], list("inc"))]))["n_records"].to_pylist())"""
+print(sorted(next(decode([pyarrow.record_batch([[1], [""], [content]], list("inc"))]))["n_records"].to_pylist()))"""
     content = archive(("a.csv", HEADER * 2), ("b.xlsx", workbook([LEDGER_HEADER] * 3)))
     shipped = cloudpickle.dumps((Decoder(zipped=True).decode, content))
     done = subprocess.run([sys.executable, "-c", script], input=shipped, capture_output=True, cwd=tmp_path, check=True)

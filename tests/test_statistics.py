@@ -187,7 +187,7 @@ def test_categories_are_learned_without_the_held_out_labels(spark, data_dir):
     inputs, held_out = Inputs(spark, data_dir), F.col("registry_row") % 5 == 0
     hidden = F.when(held_out, F.concat(F.lit("not "), "Modalidade")).otherwise(F.col("Modalidade"))
     records = registry.first_rows(inputs.companies).withColumn("Modalidade", hidden)
-    again = categories.propose(records, claims.undated_claims(inputs.ledger), held_out)
+    again = categories.propose(records, claims.undated_claims(inputs.lines), held_out)
     assert_rows(again.select("CNPJ", "subset", "predicted"), [(row.CNPJ, row.subset, row.predicted) for row in rows])
 
 
@@ -199,6 +199,19 @@ def test_categories_with_next_to_no_training(spark, label, answer):
     assert {row[-2:] for row in proposals.collect()} == {answer}
 
 
+def test_a_clue_seen_once_counts_among_any_number_of_others(spark):
+    common = spark.range(2800).selectExpr(
+        "string(id) AS CNPJ",
+        "array_join(transform(sequence(0, 49), n -> 'W' || (id div 2 * 50 + n)), ' ') AS RazaoSocial",
+        "if(id % 2 = 0, 'Coop', 'Dental') AS Modalidade",
+    )
+    rare = [("a", "MOLAR", "Dental"), ("b", "UNION", "Coop"), ("c", "Molar", None), ("d", "Union", None)]
+    records = common.union(spark.createDataFrame(rare, common.schema.toNullable()))
+    lines = claims.undated_claims(table(spark, "ledger_lines", []))
+    proposals = categories.propose(records.selectExpr("*", "CNPJ AS RegistroANS", "'SP' AS UF"), lines, F.lit(False))
+    assert_rows(proposals.select("CNPJ", "predicted", "confidence"), [("c", "Dental", 6 / 7), ("d", "Coop", 6 / 7)])
+
+
 def test_peer_groups_are_tight_and_numbered_by_size(spark, data_dir):
     companies = analysis.company_peer_groups(spark, data_dir).toPandas()
     measures = companies[["log_size", "log_swing"]]
