@@ -7,11 +7,13 @@ from decimal import Decimal
 import pytest
 
 from claimtally import filesystem
+from claimtally.errors import ConfigurationError
 from claimtally.incremental import backfill, late_filings, registry_refresh, republications
 from claimtally.operators import registry
+from claimtally.plans import maintenance
 from claimtally.sinks import batches
 from claimtally.sinks.batches import BatchStore, Table
-from tests.builders import archive, ledger_csv, line, numbered, table, tax_id
+from tests.builders import archive, ledger_csv, line, numbered, table, tax_id, write_tables
 from tests.compare import assert_rows
 
 
@@ -105,6 +107,26 @@ def test_a_grown_ledger_is_merged_from_where_the_last_merge_ended(spark, store,
     assert late_filings.merged_totals(store).first().ValorDespesas == 3
 
 
+def test_lines_count_once_in_whatever_order_they_are_delivered(spark, tmp_path):
+    def run(lines, **options):
+        listed = [(1, "1", tax_id(1), "A", "m", "SP")]
+        data = write_tables(tmp_path / str(len(lines)), ledger_lines=numbered(lines), company_registry=listed)
+        merged = maintenance.late_filing_merge(spark, data, str(tmp_path / "store"), **options)
+        return tuple(merged.select("ValorDespesas", "published_total").first())
+
+    tenth = datetime(2026, 3, 10)
+    lines = [line("1", "100"), line("1", "10", filed_at=tenth)]
+    assert run(lines) == (110, 100)
+    lines += [line("1", "5", filed_at=datetime(2026, 3, 1)), line("1", "2", filed_at=tenth)]
+    assert run(lines) == run(lines, cutoff="2026-02-15") == (Decimal("117.00"), 100)
+    lines += [line("1", "1000", filed_at=None), line("1", "2000", filed_at=datetime(2025, 1, 1))]
+    with stopped_before_commit():
+        run(lines)
+    with pytest.raises(ConfigurationError, match="built with cutoff=2026-02-15 00:00:00"):
+        run(lines, cutoff="2026-04-01")
+    assert run(lines) == (3117, 100)
+
+
 def test_republished_archives_replace_their_earlier_downloads(spark, store, companies):
     def apply(*downloads):
         rows = [(no, url, 2025, "1T2025.zip", datetime(2025, 1, day), content) for no, url, day, content in downloads]

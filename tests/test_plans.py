@@ -3,11 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from claimtally.operators import periods
+from claimtally.operators import downloads, periods
 from claimtally.operators.near_matches import near_matches
 from claimtally.plans.catalog import JOBS
 from claimtally.sources import folders
+from claimtally.sources.ledgers import open_archives
 from claimtally.sources.tables import read_table
 
 SINGLE_PASS_JOBS = [
@@ -47,6 +49,51 @@ def ledger_scans(plan: str) -> list[str]:
     return [step for step in plan.split("\n\n") if "ledger_lines.parquet" in step]
 
 
+def plans_run_by(spark, action) -> list[str]:
+    """The first plan of every query that an action runs, as the session has recorded it."""
+    store, events = spark._jsparkSession.sharedState().statusStore(), spark.sparkContext._jsc.sc().listenerBus()
+
+    def recorded() -> dict[int, str]:
+        events.waitUntilEmpty()
+        runs = store.executionsList()
+        return {run.executionId(): run.physicalPlanDescription() for run in map(runs.apply, range(runs.size()))}
+
+    before = max(recorded(), default=-1)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        action()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    return [plan for number, plan in recorded().items() if number > before]
+
+
+def scans_of(plans: list[str], table: str, column: str) -> list[str]:
+    steps = (step for plan in plans for step in plan.split("\n\n"))
+    return [step for step in steps if f"{table}.parquet" in step and re.search(f"ReadSchema: .*{column}", step)]
+
+
+@pytest.mark.parametrize(
+    "name", ["expense_lines", "consolidate_every_account", "quarantine_rejected_lines", "preview_per_archive"]
+)
+def test_a_large_registry_is_joined_with_one_read_of_the_balances(spark, data_dir, no_broadcast, name):
+    plans = plans_run_by(spark, lambda: JOBS[name](spark, data_dir).collect())
+    assert len(plans) > 1
+    assert len(scans_of(plans, "ledger_lines", "vl_saldo_final")) == 1
+
+
+def test_the_quarterly_run_reads_file_bytes_once_and_only_of_the_chosen_years(spark, data_dir):
+    plans = plans_run_by(spark, lambda: JOBS["quarterly_report_run"](spark, data_dir))
+    [scan] = scans_of(plans, "quarter_archives", "zip_bytes")
+    assert re.search(r"PushedFilters: .*(In|EqualTo)\(folder_year,.*archive_name", scan)
+    assert len(scans_of(plans, "registry_files", "file_bytes")) == 1
+
+
+def test_joined_archives_are_opened_lazily_and_on_several_tasks(spark, data_dir):
+    current = downloads.current_downloads(read_table(spark, data_dir, "quarter_archives"))
+    assert plans_run_by(spark, lambda: open_archives(current).rows()) == []
+    assert open_archives(current).blocks.select(F.spark_partition_id()).distinct().count() > 1
+
+
 @pytest.mark.parametrize("name", SINGLE_PASS_JOBS)
 def test_the_ledger_is_read_once_without_python_or_nested_loops(spark, data_dir, explain, name):
     plan = explain(JOBS[name](spark, data_dir))

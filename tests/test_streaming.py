@@ -1,10 +1,12 @@
 """Streaming jobs are stopped and restarted between deliveries, and made to replay a batch."""
 
 import os
+from dataclasses import replace
 from datetime import date, datetime
 from itertools import count
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from claimtally.operators.registry import companies
 from claimtally.sinks.batches import BatchStore
@@ -52,6 +54,8 @@ def test_totals_survive_a_replayed_batch(spark, feed):
     feed.deliver(job, numbered([line("1", "10", filed_at=None), line("2", "40")]), modified=1_000_000)
     totals = ledger.read_quarterly_totals(feed.store).drop("CNPJ", "Trimestre", "Ano")
     assert_rows(totals, [("A", 60, 20, 3), ("C", 0, None, 1)])
+    last_upsert = spark.read.parquet(str(max((feed.folder / "store" / "quarter_totals").glob("batch=*"))))
+    assert_rows(last_upsert.drop("n_amounts"), [(tax_id(1), "A", 1, 2025, 60, 20, 3)])
 
 
 def test_alerts_start_with_all_held_money_when_a_tax_id_turns_invalid(spark, feed):
@@ -105,3 +109,21 @@ def test_a_table_of_many_files_is_replayed_in_place_and_only_once(spark, tmp_pat
     on_time, late = (date(2025, 6, 29), 1, 0, 1, 0, 1), (date(2025, 6, 30), 2, 2, 2, 0, 2)
     assert_rows(store.read(ledger.DAILY_INTAKE), [on_time, late])
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+@pytest.mark.parametrize(("n_files", "name"), [(1, "{}"), (6, "part {}"), (6, "part[{}]")])
+def test_a_replay_resumes_after_a_failure_however_many_files_it_reads(spark, tmp_path, n_files, name):
+    lines = numbered(line("1", str(2**power)) for power in range(6))
+    for number in range(n_files):
+        path = tmp_path / "ledger_lines.parquet" / f"{name.format(number)}.parquet"
+        write_file(path, "ledger_lines", lines[number::n_files])
+    job = ledger.quarterly_totals(registered(spark, ("1", tax_id(1), "A")))
+
+    def fail_in_third_batch(rows, store):
+        return job.to_tables(rows, store) if len(store.labels()) < 2 else 1 / 0
+
+    failing = replace(job, to_tables=fail_in_third_batch)
+    with pytest.raises(StreamingQueryException):
+        runner.replay(spark, failing, str(tmp_path), str(tmp_path / "store"))
+    store = runner.replay(spark, job, str(tmp_path), str(tmp_path / "store"))
+    assert_rows(ledger.read_quarterly_totals(store).select("ValorDespesas", "n_lines"), [(63, 6)])
