@@ -99,7 +99,8 @@ class Search:
     def _prune(self, node: int, data: CoverTree, rivals: np.ndarray) -> np.ndarray:
         """The data nodes that could reach or tie the query node's worst kth score, most promising first."""
         queries = self.queries
-        centre, centres = queries.points[queries.start[node]].astype(float), data.points[data.start[rivals]].astype(float)
+        centre = queries.points[queries.start[node]].astype(float)
+        centres = data.points[data.start[rivals]].astype(float)
         reach, radii = queries.radius[node], data.radius[rivals]
         by_radii = centres @ centre + reach * np.linalg.norm(centres, axis=1) + radii * (np.linalg.norm(centre) + reach)
         by_norms = queries.longest[node] * data.longest[rivals]

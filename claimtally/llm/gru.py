@@ -24,7 +24,7 @@ class Trace(NamedTuple):
 
 def initial_weights(n_inputs: int, n_hidden: int, random: np.random.Generator) -> Weights:
     """Random weights. Per direction, the rows are the reset gates, the update gates and the candidate states."""
-    shapes_and_scales = {
+    layout = {
         "input": ((2, 3 * n_hidden, n_inputs), n_inputs**-0.5),
         "recurrent": ((2, 3 * n_hidden, n_hidden), 0.5 * n_hidden**-0.5),
         "gate_bias": ((2, 3 * n_hidden, 1), 0),
@@ -32,7 +32,7 @@ def initial_weights(n_inputs: int, n_hidden: int, random: np.random.Generator) -
         "output": ((2 * n_hidden,), 0.1),
         "output_bias": ((1,), 0),
     }
-    return {name: random.normal(0, scale, shape).astype(np.float32) for name, (shape, scale) in shapes_and_scales.items()}
+    return {name: random.normal(0, scale, shape).astype(np.float32) for name, (shape, scale) in layout.items()}
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
@@ -45,7 +45,7 @@ def _both_ways(steps: np.ndarray) -> np.ndarray:
 
 
 def forward(weights: Weights, inputs: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, Trace]:
-    """The logit of each window. Steps that aren't ``present`` are padding: they change no state and get no attention."""
+    """The logit of each window. Steps that aren't ``present`` change no state and get no attention."""
     n_steps, _, n_windows = inputs.shape
     size = weights["recurrent"].shape[2]
     inputs, moves = _both_ways(inputs), _both_ways(present[:, None].astype(inputs.dtype))

@@ -90,7 +90,7 @@ def _catalogues(templates: Mapping[str, Sequence[str]]) -> Iterator[list[dict]]:
 
 
 def _matches(docs: DataFrame, catalogue: list[dict], settings: Settings) -> DataFrame:
-    """``doc_id``, ``license``, ``containment``, the template's ``length`` and its ``start``, for every hit that is verified."""
+    """``doc_id``, ``license``, ``containment``, the template's ``length`` and its ``start``, per verified hit."""
     listed = literal_table(docs.sparkSession, catalogue, "template int, license string, text string")
     templates = _with_shingles(listed, settings.shingle_words)
     if short := templates.where(F.size("shingles") < settings.fragment).first():
@@ -98,7 +98,9 @@ def _matches(docs: DataFrame, catalogue: list[dict], settings: Settings) -> Data
     index = _banded_runs(templates, settings.fragment, 1, settings).selectExpr(
         "band_key", "template", "place AS offset", f"slice(shingles, place + 1, {settings.fragment}) AS fragment"
     )
-    wanted = templates.selectExpr("template", "license", "array_distinct(shingles) AS wanted", "size(shingles) AS length")
+    wanted = templates.selectExpr(
+        "template", "license", "array_distinct(shingles) AS wanted", "size(shingles) AS length"
+    )
 
     shingled = _with_shingles(docs.select("doc_id", "text"), settings.shingle_words)
     windows = _banded_runs(shingled, settings.window, settings.window - settings.fragment + 1, settings)

@@ -52,7 +52,7 @@ def word_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     affixes = [(size, leading) for size in _PREFIX_BYTES]
     affixes += [(size, words.octets[starts + np.maximum(lengths - size, 0)]) for size in _SUFFIX_BYTES]
     kinds = scramble(np.arange(len(affixes), dtype=np.uint64))
-    hashes = [scramble(octets & LOW_BYTES[size] ^ kind) * (lengths >= size) for kind, (size, octets) in zip(kinds, affixes)]
+    hashes = [scramble(octets & LOW_BYTES[n] ^ kind) * (lengths >= n) for kind, (n, octets) in zip(kinds, affixes)]
     return numbers, np.stack([distinct, *hashes])
 
 
@@ -63,7 +63,7 @@ def embed(embeddings: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 
 def cut_windows(numbers: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Overlapping windows that cover every text: word numbers as (step, window), padded with -1, and each one's text."""
+    """Overlapping windows over all words: their numbers as (step, window), padded with -1, and each window's text."""
     n_words = np.diff(bounds)
     text, place = enumerate_runs((n_words > 0) + -(-np.maximum(n_words - WINDOW_WORDS, 0) // WINDOW_STRIDE))
     positions = bounds[text] + place * WINDOW_STRIDE + np.arange(WINDOW_WORDS)[:, None]
@@ -74,8 +74,8 @@ def window_logits(weights: Weights, inputs: np.ndarray, windows: np.ndarray) ->
     """The network's logit for each window, given the inputs of all word numbers."""
     logits = np.empty(windows.shape[1], np.float32)
     for start in range(0, len(logits), _WINDOWS_AT_ONCE):
-        some = windows[:, start : start + _WINDOWS_AT_ONCE]
-        logits[start : start + _WINDOWS_AT_ONCE] = forward(weights, inputs.take(some, axis=1).swapaxes(0, 1), some >= 0)[0]
+        some = slice(start, start + _WINDOWS_AT_ONCE)
+        logits[some], _ = forward(weights, inputs.take(windows[:, some], axis=1).swapaxes(0, 1), windows[:, some] >= 0)
     return logits
 
 

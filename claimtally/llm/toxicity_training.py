@@ -109,5 +109,6 @@ def train(
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").withColumn("text", whole_text())
     short = texts.where(F.octet_length("text") <= max_example_bytes)
     examples = short.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).toArrow()
-    distinct = examples.group_by(["text", "toxic"]).aggregate([]).sort_by([("text", "ascending"), ("toxic", "ascending")])
+    columns = ["text", "toxic"]
+    distinct = examples.group_by(columns).aggregate([]).sort_by([(name, "ascending") for name in columns])
     return fit(distinct["text"].combine_chunks(), distinct["toxic"].to_numpy() == 1, seed)

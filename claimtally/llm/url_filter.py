@@ -85,9 +85,8 @@ def vocabulary_hits(url: Column | str, vocabulary: Vocabulary) -> Column:
 def _with_best_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``best``, the longest rule that fits. Hosts meet the rules in one join per number of labels."""
     host, path = _ascii_lower("host"), F.coalesce("path", F.lit(""))
-    ranked = F.struct(
-        F.length(F.concat(host, path)).alias("length"), F.length(host), "verdict", host.alias("host"), path.alias("path")
-    )
+    lengths = F.length(F.concat(host, path)).alias("length"), F.length(host).alias("host_length")
+    ranked = F.struct(*lengths, "verdict", host.alias("host"), path.alias("path"))
     by_host = rules.where("host != ''").groupBy(host.alias("suffix")).agg(F.collect_set(ranked).alias("rules"))
     depth = F.size(F.split("suffix", r"\."))
     urls = urls.withColumn("best", F.lit(None).cast(by_host.schema["rules"].dataType.elementType))

@@ -21,7 +21,8 @@ BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
 def expected_encoder(ranks):
-    return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 def encode_locally(ranks, texts):
@@ -46,7 +47,8 @@ def test_the_job_agrees_with_tiktoken_and_encodes_once(spark, data_dir, ranks):
 
 
 def test_odd_rows_make_the_round_trip(spark, ranks):
-    texts = [None, "", " ", "\x00\r\n\n  x \t", "it's 'S <|endoftext|>", "日本語🙂é\x85\xa0 \x1c", prose(1, 200_000), "a", "a"]
+    texts = [None, "", " ", "\x00\r\n\n  x \t", "it's 'S <|endoftext|>", "日本語🙂é\x85\xa0 \x1c"]
+    texts += [prose(1, 200_000), "a", "a"]
     tokenizer, encode = bpe.share_tokenizer(spark, ranks), expected_encoder(ranks)
     docs = with_clashing_columns(documents(spark, [(None, text) for text in texts]), "ids")
     encoded = docs.withColumn("ids", bpe.encode("text", tokenizer))
@@ -64,7 +66,7 @@ def test_ids_that_stand_for_nothing_decode_to_null(spark):
 
 def test_every_assigned_character_is_split_as_tiktoken_splits_it(ranks):
     characters = [chr(code) for code in range(0x20000) if unicodedata.category(chr(code)) not in ("Cn", "Cs", "Co")]
-    texts = ["".join(f"a{c}'s  {c}" for c in characters[start : start + 500]) for start in range(0, len(characters), 500)]
+    texts = ["".join(f"a{c}'s  {c}" for c in characters[at : at + 500]) for at in range(0, len(characters), 500)]
     assert encode_locally(ranks, texts) == list(map(expected_encoder(ranks), texts))
 
 

@@ -42,8 +42,8 @@ def test_containment_is_exact_and_local_across_several_scans(spark, monkeypatch)
         return " ".join("changed" if place in places else word for place, word in enumerate(words))
 
     scattered = f"{' '.join(words[:11])} {prose(2, 100)} {' '.join(words[10:])}"
-    rows = [(1, without(5)), (2, without(5, 12)), (3, without(0, 5, 12)), (4, scattered), (5, None), (6, ""), (7, "one")]
-    rows += [(None, f"{prose(3, 100_000)} {without()}"), (1, without(5))]
+    rows = [(1, without(5)), (2, without(5, 12)), (3, without(0, 5, 12)), (4, scattered), (5, None)]
+    rows += [(6, ""), (7, "one"), (None, f"{prose(3, 100_000)} {without()}"), (1, without(5))]
     templates = {"A": [without()], "Twin": [without()]}
     scanned = scan_licenses(with_clashing_columns(documents(spark, rows), "shingles", "license"), templates)
     expected = {1: 0.9, 2: 0.8, None: 1.0}

@@ -13,7 +13,7 @@ from tests.llm.corpus import documents, prose, sample_texts, with_clashing_colum
 
 
 def luhn(digits):
-    return sum(int(digit) if place % 2 == 0 else int("0246813579"[int(digit)]) for place, digit in enumerate(digits[::-1]))
+    return sum(map(int, digits[::-2])) + sum(int("0246813579"[int(digit)]) for digit in digits[-2::-2])
 
 
 def base_spans(text):

@@ -63,7 +63,8 @@ def test_the_job_is_accurate_on_held_out_labels(spark, data_dir):
 
 def test_held_out_labels_never_reach_the_model(spark, data_dir, tmp_path):
     flipped = "if(crc32(string(doc_id)) % 3 = 1, 1 - toxic, toxic) AS toxic"
-    spark.read.parquet(f"{data_dir}/labels.parquet").selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    labels.selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     spark.read.parquet(f"{data_dir}/documents.parquet").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     first, second = (jobs.production_toxicity_model(spark, folder) for folder in (data_dir, str(tmp_path)))
     assert (first.embeddings == second.embeddings).all()

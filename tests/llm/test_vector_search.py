@@ -65,10 +65,11 @@ def test_many_tiles_and_one_vector_on_a_third_of_the_rows(spark):
 
 def test_odd_vectors(spark):
     nan, infinity = float("nan"), float("inf")
-    rows = [(0, [1.0, -0.001]), (1, [0.5, 0.5]), (1, [0.5, 0.5]), (2, [0.5]), (3, []), (4, [1e30, 0.0]), (5, [0.0] * 5000)]
-    rows += [(6, None), (7, [1.0, None]), (8, [nan, 1.0]), (9, [-infinity, 1.0]), (None, [1.0, 1.0])]
+    rows = [(0, [1.0, -0.001]), (1, [0.5, 0.5]), (1, [0.5, 0.5]), (2, [0.5]), (3, []), (4, [1e30, 0.0])]
+    rows += [(5, [0.0] * 5000), (6, None)]
+    rows += [(7, [1.0, None]), (8, [nan, 1.0]), (9, [-infinity, 1.0]), (None, [1.0, 1.0])]
     table = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
-    vectors = table.select("*", quantize("embedding", 256).alias("vector")).selectExpr("*", "'x' AS block", "1 AS score")
+    vectors = table.withColumn("vector", quantize("embedding", 256)).selectExpr("*", "'x' AS block", "1 AS score")
     expected = [(4, 2**63 - 1), (2, 32768), (1, 32640), (3, 0), (5, 0)]
     found = top_inner_products(vectors.where("vec_id IN (0, 6, 8)"), vectors, 9)
     assert_rows(found, [(0, rank, *match) for rank, match in enumerate(expected, 1)])
