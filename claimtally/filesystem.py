@@ -27,12 +27,6 @@ def create_marker(spark: SparkSession, location: str) -> None:
     system.create(path, False).close()
 
 
-def create_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder and its parents."""
-    system, path = _resolve(spark, folder)
-    system.mkdirs(path)
-
-
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a name that is still free."""
     system, source_path = _resolve(spark, source)
