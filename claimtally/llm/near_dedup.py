@@ -10,7 +10,7 @@ threshold, and a class is a connected set of links. Candidate pairs are never wr
 3. In every bucket that still has several labels, the nodes outside its commonest label are compared with all its
    nodes, again in tiles. So every pair that shares a bucket is either verified or known to be connected.
 
-Case and punctuation don't count, so null, empty and wordless texts are all copies of each other. A text shorter
+Words end at white space and their case doesn't count, so null, empty and blank texts are all copies. A text shorter
 than a shingle matches only the same words, and a long text is read whole. In each class the largest ``doc_id``
 stays, null being the smallest. Rows that share an ID but not the text are different documents; rows that repeat
 both are copies. Other columns pass through, whatever their names, and an empty table gives an empty result.

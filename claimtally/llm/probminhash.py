@@ -35,7 +35,7 @@ def weighted_shingles(texts: pa.Array, width: int) -> Shingles:
     The logarithm keeps one line that is repeated all over a text from outweighing the rest. A text with fewer
     words is a single shingle, and a text without any is the empty shingle.
     """
-    words = split_words(texts)
+    words = split_words(texts, with_punctuation=True)
     text, place = enumerate_runs(n_shingles := np.maximum(np.diff(words.bounds) - width + 1, 1))
     starts, ends = words.bounds[text] + place, words.bounds[text + 1]
     padded = np.append(words.hashes, np.zeros(width, np.uint64))

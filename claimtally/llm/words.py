@@ -54,15 +54,15 @@ def _word_bytes(data: np.ndarray) -> np.ndarray:
     return inside
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Split texts, none of them null, into lower-case runs of letters and digits."""
+def split_words(texts: pa.Array, with_punctuation: bool = False) -> Words:
+    """Split texts, none of them null, into lower-case runs of letters and digits, or of all but ASCII white space."""
     lowered = pc.utf8_lower(texts).cast(pa.large_string())
     offsets = np.frombuffer(lowered.buffers()[1], np.int64, len(texts) + 1)
     data = np.zeros(offsets[-1] + 8, np.uint8)
     data[:-8] = np.frombuffer(lowered.buffers()[2] or b"", np.uint8, offsets[-1])
     octets = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
 
-    inside = _word_bytes(data)
+    inside = data > ord(" ") if with_punctuation else _word_bytes(data)
     continues = np.concatenate([[False], inside[1:] & inside[:-1]])
     continues[offsets] = False
     starts = np.flatnonzero(inside & ~continues)

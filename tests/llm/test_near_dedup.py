@@ -1,7 +1,6 @@
 """Near copies, against all pairs compared by the definition."""
 
 import math
-import re
 from collections import Counter
 from itertools import combinations
 from random import Random
@@ -18,7 +17,7 @@ from tests.llm.corpus import CLASHING, documents, prose, sample_texts, with_clas
 
 
 def weights_of(text, width=5):
-    words = re.findall(r"[^\W_]+", (text or "").lower())
+    words = (text or "").lower().split()
     counts = Counter(tuple(words[at : at + width]) for at in range(max(1, len(words) - width + 1)))
     return {hash(shingle): 1 + math.log(count) for shingle, count in counts.items()}
 
@@ -94,8 +93,8 @@ def test_crowds_chains_and_shared_passages_across_many_tiles(spark, no_broadcast
 def test_dropping_odd_rows(spark):
     long = prose(0, 200_000)
     rows = [(1, long, "a"), (2, edited(long, 1, 50), None), (3, long[: len(long) // 2] + prose(1, 100_000), "a")]
-    rows += [(4, None, "a"), (5, "", "a"), (6, "?!", "a"), (7, "Two words", "a"), (8, "two, WORDS", "a")]
-    rows += [(8, "words two", "a"), (None, "no ID", "a"), (None, "two words", "a"), (9, "x", "b"), (9, "x", "b")]
+    rows += [(4, None, "a"), (5, "", "a"), (6, " \n", "a"), (7, "Two words", "a"), (8, "two\n WORDS", "a")]
+    rows += [(8, "words two", "a"), (None, "?!", "a"), (None, "two words", "a"), (9, "x", "b"), (9, "x", "b")]
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_near_copies(docs)
     assert kept.dtypes == docs.dtypes
