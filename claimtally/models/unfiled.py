@@ -7,7 +7,6 @@ from claimtally.conventions import CLAIMS_ACCOUNT
 from claimtally.functions.money import money_sum
 from claimtally.functions.periods import parse_moment, quarter_end
 from claimtally.operators import claims
-from claimtally.workspace import materialize
 
 _PERIOD = ("Ano", "Trimestre")
 
@@ -28,29 +27,25 @@ def unfiled_claims(ledger: DataFrame, cutoff: str, account: str = CLAIMS_ACCOUNT
     # shrinks to one row per quarter and day, and the calendar bounds everything below.
     delay = F.coalesce("filed_at", end) - end
     known_through = (limit - delay - F.expr("INTERVAL 1 MICROSECOND")).cast("date")
-    days = materialize(
+    days = (
         lines.where(end < limit)
         .groupBy(*_PERIOD, "end", known_through.alias("known_through"))
         .agg(F.count("*").alias("n"), F.sum("ValorDespesas").alias("total"))
     )
 
-    timeline = Window.partitionBy(F.lit(0)).orderBy("end")
+    # A line counts for the quarters that end after its own, through that day. One sweep over the days adds them up.
+    changes = days.selectExpr("stack(2, end + 1, n, known_through + 1, -n) AS (end, change)")
+    timeline = Window.orderBy("end")
     quarters = (
-        days.groupBy(*_PERIOD, "end")
-        .agg(F.sum("n").alias("n_filed"), money_sum("total").alias("filed_total"))
-        .withColumn("previous_end", F.lag("end").over(timeline))
+        days.unionByName(changes, allowMissingColumns=True)
+        .groupBy(*_PERIOD, "end")
+        .agg(F.sum("n").alias("n_filed"), money_sum("total").alias("filed_total"), F.sum("change").alias("change"))
+        .withColumn("at_this_age", F.coalesce(F.sum("change").over(timeline), F.lit(0)))
+        .where("n_filed > 0")
     )
-    older = days.selectExpr("end AS older_end", "known_through", "n")
-    steps = (
-        quarters.join(older, F.col("older_end") < F.col("end"), "left")
-        .groupBy(*quarters.columns)
-        .agg(
-            F.expr("sum(n) FILTER (WHERE known_through >= end) AS at_this_age"),
-            F.expr("sum(n) FILTER (WHERE known_through >= previous_end) AS at_previous_age"),
-        )
-    )
-    factor = F.product(F.expr("coalesce(at_previous_age / at_this_age, 1)")).over(timeline)
-    return steps.withColumn("factor", factor).selectExpr(
+    at_previous_age = F.lag(F.col("at_this_age") + F.col("n_filed")).over(timeline)
+    steps = quarters.withColumn("step", F.coalesce(F.try_divide(at_previous_age, "at_this_age"), F.lit(1.0)))
+    return steps.withColumn("factor", F.product("step").over(timeline)).selectExpr(
         *_PERIOD,
         "n_filed",
         "filed_total",

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from collections import Counter
 from itertools import pairwise
 
 import pytest
@@ -289,3 +290,66 @@ def test_quarterly_report_run(spark, data_dir, latest_archives, downloads, newes
     ]
     expected = [(*row, *newest_companies.attributes(row[0])) for row in slow.consolidate(lines)]
     assert_rows(reports.quarterly_report_run(spark, data_dir), expected)
+
+
+@pytest.fixture(scope="module")
+def legacy_rows(data_dir):
+    names = ["REGISTRO_OPERADORA", "RegistroANS", "REG_ANS", "REGISTRO_ANS", "CD_REGISTRO_ANS"]
+    columns, rows = [names, *slow.REGISTRY_COLUMNS[1:]], []
+    for file in slow.load(data_dir, "legacy_registry_files"):
+        is_utf8 = file.file_bytes.decode(errors="ignore").encode() == file.file_bytes
+        records = slow.text_records(file.file_bytes.decode("utf-8-sig" if is_utf8 else "latin-1"), ";")
+        if records and all(set(aliases) & set(records[0]) for aliases in columns):
+            for row_no, registration, cnpj, *rest in slow.pick(records, columns):
+                keys = slow.registration_key(registration), slow.tax_key(cnpj)
+                rows.append((file.file_id, row_no, file.edition_date, *keys, slow.is_valid(keys[1]), *rest))
+    return sorted(rows, key=lambda row: row[:2])
+
+
+def test_import_legacy_registry(spark, data_dir, legacy_rows):
+    assert_rows(maintenance.import_legacy_registry(spark, data_dir), legacy_rows)
+
+
+@pytest.fixture(scope="module")
+def table_claims(data_dir):
+    """Registration key, expense, quarter and year of the ledger table's claims lines, by registration key."""
+    statement = f"SELECT reg_ans, ValorDespesas, Trimestre, Ano FROM ({sql.statements()['claims_lines']})"
+    return slow.grouped(database(data_dir).execute(statement).fetchall(), lambda row: row[0])
+
+
+def test_tax_id_corrections(spark, data_dir, companies, newest_companies, legacy_rows, table_claims):
+    snapshots = sorted(slow.load(data_dir, "registry_snapshots"), key=lambda row: row.snapshot_row)
+    editions = [(slow.registration_key(r.registro_operadora), slow.tax_key(r.cnpj), r.snapshot_date) for r in snapshots]
+    sources = {
+        "newest": [(*row[1:3], None) for row in newest_companies.rows],
+        "current": [(*row[1:3], None) for row in companies.rows],
+        "snapshot": sorted(editions, key=lambda row: row[2], reverse=True),
+        "legacy": sorted(((*row[3:5], row[2]) for row in legacy_rows), key=lambda row: row[2], reverse=True),
+    }
+    listed = slow.load(data_dir, "company_registry")
+    copies = Counter((row.cnpj, slow.registration_key(row.registro_operadora), row.razao_social) for row in listed)
+    expected = []
+    for (cnpj, key, name), count in copies.items():
+        if key and (lines := table_claims[key] * count) and not slow.is_valid(slow.tax_key(cnpj)):
+            own = [(row[1], source, row[2]) for source, rows in sources.items() for row in rows if row[0] == key]
+            evidence = [row for row in own if slow.is_valid(row[0])]
+            released = slow.total(line[1] for line in lines if evidence and name is not None and line[2])
+            figures = len({row[0] for row in evidence}), slow.total(line[1] for line in lines), released
+            expected.append((cnpj, key, name, *(evidence[0] if evidence else [None] * 3), *figures))
+    assert any(row[-1] for row in expected)
+    assert_rows(registry.tax_id_corrections(spark, data_dir), expected)
+
+
+def test_registry_change_impact(spark, data_dir, companies, newest_companies, table_claims):
+    def report(edition):
+        lines = [(*row[2:4], *line[1:]) for row in edition.rows if row[1] for line in table_claims[row[1]]]
+        return {row[:4]: (*row[4:], *edition.attributes(row[0])) for row in slow.consolidate(lines)}
+
+    old, new = report(companies), report(newest_companies)
+    expected = [(*key, "added", None, None, new[key][0]) for key in new.keys() - old.keys()]
+    expected += [(*key, "withdrawn", None, old[key][0], None) for key in old.keys() - new.keys()]
+    names = ("ValorDespesas", "MediaTrimestral", "RegistroANS", "Modalidade", "UF")
+    for key in old.keys() & new.keys():
+        if changed := ", ".join(name for name, before, after in zip(names, old[key], new[key]) if before != after):
+            expected.append((*key, "changed", changed, old[key][0], new[key][0]))
+    assert_rows(registry.registry_change_impact(spark, data_dir), expected)
