@@ -5,7 +5,7 @@ import inspect
 import logging
 import re
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,14 @@ def _positive(text: str) -> int:
     return int(text)
 
 
-# The flag, type and help text of each parameter that a job may have.
+# The flag and help text of each path that a job may read from.
+_INPUTS = {
+    "data_dir": ("--input", "folder with the input tables"),
+    "archive_dir": ("--input", "folder with <year>/<quarter>T<year>.zip"),
+    "registry_path": ("--registry", "registry CSV file, or a folder of them"),
+}
+
+# The flag, type and help text of each option that a job may have.
 _OPTIONS = {
     "account": ("--account", str, "exact description of the ledger account"),
     "n_archives": ("--archives", _positive, "number of archives to cover"),
@@ -56,27 +63,22 @@ def _saving(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable[..., DataFrame]], program: str, about: str) -> argparse.ArgumentParser:
     """One command per job, with a flag for each of its parameters."""
-    parser = argparse.ArgumentParser(prog="claimtally", description="Consolidate and audit claims ledgers on Spark.")
+    parser = argparse.ArgumentParser(prog=program, description=about)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or all local cores")
     parser.add_argument("--memory", default="4g", help="JVM heap, unless spark-submit sets it (default: 4g)")
     parser.add_argument("--spark-log", default="OFF", metavar="LEVEL", help="level of Spark's own log (default: OFF)")
     parser.add_argument("--show", type=int, default=20, metavar="N", help="rows of the result to print (default: 20)")
     commands = parser.add_subparsers(required=True, metavar="JOB")
 
-    raw = commands.add_parser("report_on_downloads", help="The whole run on a folder of ZIP files and a registry file.")
-    raw.add_argument("--input", dest="archive_dir", required=True, help="folder with <year>/<quarter>T<year>.zip")
-    raw.add_argument("--registry", dest="registry_path", required=True, help="registry CSV file, or a folder of them")
-    raw.add_argument("--output", dest="output_dir", required=True, help="folder for the reports")
-    _add_options(raw, report_on_downloads)
-    raw.set_defaults(job=report_on_downloads)
-
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         parameters, about = inspect.signature(job).parameters, inspect.getdoc(job)
         writes = "output_dir" in parameters
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.add_argument("--input", dest="data_dir", required=True, help="folder with the input tables")
+        for parameter in filter(_INPUTS.__contains__, parameters):
+            flag, meaning = _INPUTS[parameter]
+            command.add_argument(flag, dest=parameter, required=True, help=meaning)
         output_help = "folder that the job writes to" if writes else "new Parquet folder for the result"
         command.add_argument("--output", dest="output_dir", required=writes, help=output_help)
         _add_options(command, job)
@@ -84,9 +86,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job and return the exit status."""
-    arguments = vars(build_parser().parse_args(argv))
+def run(parser: argparse.ArgumentParser, argv: Sequence[str] | None) -> int:
+    """Run the job that the arguments name, and return the exit status."""
+    arguments = vars(parser.parse_args(argv))
     job, master, memory, log_level, n_shown = map(arguments.pop, ("job", "master", "memory", "spark_log", "show"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("claimtally").setLevel(logging.INFO)
@@ -106,3 +108,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     print("claimtally:", *complaint.split(), file=sys.stderr)
     return 1
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one of the ledger jobs."""
+    jobs = {"report_on_downloads": report_on_downloads, **JOBS}
+    return run(build_parser(jobs, "claimtally", "Consolidate and audit claims ledgers on Spark."), argv)
