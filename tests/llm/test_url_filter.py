@@ -1,6 +1,7 @@
 """Rules and vocabulary on URLs that are made up for the tests."""
 
 from claimtally.llm import jobs
+from claimtally.llm.__main__ import main
 from claimtally.llm.url_filter import Vocabulary, judge_urls, rule_table
 from tests.compare import assert_rows
 from tests.llm.corpus import CLASHING, run_sql, with_clashing_columns
@@ -55,3 +56,8 @@ def test_an_empty_table_and_an_empty_vocabulary(spark):
     pages, rules = spark.createDataFrame([(1, "http://xxx.example/")], SCHEMA), rule_table(spark, jobs.URL_RULES)
     assert judge_urls(pages.limit(0), rules).collect() == []
     assert judge_urls(pages, rules, Vocabulary((), {})).first().verdict == "allow"
+
+
+def test_the_job_runs_from_the_command_line(spark, data_dir, tmp_path):
+    assert main(["--show", "0", "url_filter", "--input", data_dir, "--output", f"{tmp_path}/out"]) == 0
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), jobs.url_filter(spark, data_dir))
