@@ -41,8 +41,10 @@ def _numbered_character(entity: Column) -> Column:
 
 
 def _named_character(entity: Column) -> Column:
-    table = "\x01".join(f"{name}\x02{character}" for name, character in html5.items())
-    return F.try_element_at(F.str_to_map(F.lit(table), F.lit("\x01"), F.lit("\x02")), entity)
+    """Look a name up in one long text. As a map, the two thousand names would take seconds to plan."""
+    table = "".join(f"\x01{name}\x02{character}" for name, character in html5.items())
+    rest = F.call_function("substring_index", F.lit(table), F.format_string("\x01%s\x02", entity), F.lit(-1))
+    return F.get(F.regexp_extract_all(rest, F.lit("^[^\x01]+"), 0), 0)
 
 
 def decode_entities(value: Column) -> Column:

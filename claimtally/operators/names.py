@@ -19,7 +19,7 @@ def _under_several_names(rows: DataFrame) -> DataFrame:
     return balanced_join(rows, shared.select("CNPJ"), "CNPJ", "left_semi", split_left=["registry_row"])
 
 
-def _suspects(companies: DataFrame) -> DataFrame:
+def suspects(companies: DataFrame) -> DataFrame:
     """The few registry rows that can be in a conflict at all, whatever the ledger holds."""
     return materialize(_under_several_names(companies.select("registry_row", "reg_ans", *COMPANY)))
 
@@ -30,18 +30,19 @@ def conflict_lines(ledger: DataFrame, companies: DataFrame) -> DataFrame:
     Conflicts are settled among the registry rows that have a claims line, and only their lines are parsed.
     """
     keyed = claims.with_registration_key(claims.of_account(ledger))
-    conflicting = _under_several_names(materialize(claims.filing_companies(keyed, _suspects(companies))))
+    conflicting = _under_several_names(materialize(claims.filing_companies(keyed, suspects(companies))))
     matched = balanced_join(keyed, conflicting, "reg_ans", split_left=["line_id"], split_right=["registry_row"])
     return claims.with_period(claims.with_amounts(matched)).select("line_id", *claims.EXPENSE_COLUMNS)
 
 
-def conflict_pairs(filings: DataFrame, companies: DataFrame) -> DataFrame:
+def conflict_pairs(filings: DataFrame, suspect_rows: DataFrame) -> DataFrame:
     """Every pair of names under one tax key, valid or not, with the amount of each name's first line.
 
     The name that was read first comes first and gives the period. A null name can't cause a conflict, but
     takes part in one. Pairs are formed after reducing to one row per name, so each is a row of the report.
+    ``suspect_rows`` is the registry, or the part of it that :func:`suspects` leaves.
     """
-    named = claims.company_filings(filings, _suspects(companies)).selectExpr(
+    named = claims.company_filings(filings, suspect_rows).selectExpr(
         *COMPANY, "recency", "position", "registry_row", *PERIOD, "first_amount"
     )
     first_in_archive = first_per_key(named, [*COMPANY, "recency"], F.struct("position", "registry_row"))

@@ -58,7 +58,8 @@ def leading_zero_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def name_conflict_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of different legal names that file claims under one tax ID."""
     inputs = Inputs(spark, data_dir)
-    return names.conflict_pairs(claims.claims_filings(inputs.lines, order=claims.TABLE_ORDER), inputs.companies)
+    filings = claims.claims_filings(inputs.lines, order=claims.TABLE_ORDER)
+    return names.conflict_pairs(filings, names.suspects(inputs.companies))
 
 
 def name_conflict_triage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,12 +40,15 @@ def quarterly_report_run(
     enriched report.
     """
     inputs = Inputs(spark, data_dir)
-    fetched, registry_files = inputs.table("quarter_archives"), inputs.table("registry_files")
-    links = listings.latest_archives(inputs.pages, n_archives).selectExpr("archive_url AS url", "href", "Ano")
-    chosen = downloads.with_bytes(links.join(downloads.current_catalog(fetched), "url"), fetched)
-    archives = chosen.selectExpr("url", "href AS archive_name", "Ano AS folder_year", "zip_bytes")
-    folder = output_dir or new_folder(spark, "reports")
-    return report_on_archives(archives, registry_files, folder, account, ledger_encoding, registry_encoding)
+
+    def choose_archives() -> DataFrame:
+        fetched = inputs.table("quarter_archives")
+        links = listings.latest_archives(inputs.pages, n_archives).selectExpr("archive_url AS url", "href", "Ano")
+        chosen = downloads.with_bytes(links.join(downloads.current_catalog(fetched), "url"), fetched)
+        return chosen.selectExpr("url", "href AS archive_name", "Ano AS folder_year", "zip_bytes")
+
+    registry_files, folder = inputs.table("registry_files"), output_dir or new_folder(spark, "reports")
+    return report_on_archives(choose_archives, registry_files, folder, account, ledger_encoding, registry_encoding)
 
 
 def quarterly_report_from_lines(
@@ -60,9 +63,11 @@ def quarterly_report_from_lines(
     Returns the enriched report.
     """
     inputs = Inputs(spark, data_dir)
-    ledger, companies = inputs.lines, inputs.companies
-    filings = claims.claims_filings(periods.in_latest_archives(ledger, n_archives), account, claims.TABLE_ORDER)
-    reports = all_reports(filings, companies)
+
+    def read_filings() -> DataFrame:
+        return claims.claims_filings(periods.in_latest_archives(inputs.lines, n_archives), account, claims.TABLE_ORDER)
+
+    reports = all_reports(spark, read_filings, lambda: inputs.companies)
     reports.publish(output_dir or new_folder(spark, "reports"))
     return reports.main
 
@@ -102,7 +107,8 @@ def report_set_publish(
     Returns each report's header and number of records, read back from the folder.
     """
     inputs = Inputs(spark, data_dir)
-    reports = all_reports(claims.claims_filings(inputs.lines, order=claims.TABLE_ORDER), inputs.companies)
+    filings = claims.claims_filings(inputs.lines, order=claims.TABLE_ORDER)
+    reports = all_reports(spark, lambda: filings, lambda: inputs.companies)
     return published_sizes(spark, *reports.publish(output_dir or new_folder(spark, "reports"), base_name))
 
 

@@ -1,5 +1,8 @@
 """The quarterly run, from the chosen ZIP archives and a registry to the six reports."""
 
+from collections.abc import Callable
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimtally.conventions import ARCHIVE, ARCHIVES_PER_RUN, CLAIMS_ACCOUNT, LEDGER_ENCODING, REGISTRY_ENCODING
@@ -8,35 +11,43 @@ from claimtally.operators import claims, registry
 from claimtally.sinks.audit import report_failures
 from claimtally.sinks.report_set import all_reports
 from claimtally.sources import folders
-from claimtally.sources.ledgers import open_archives
+from claimtally.sources.ledgers import OpenedLedgers, open_archives
 from claimtally.sources.registry import ordered_registry
 from claimtally.workspace import materialize, side_by_side
 
 
 def report_on_archives(
-    archives: DataFrame,
+    choose_archives: Callable[[], DataFrame],
     registry_files: DataFrame,
     output_dir: str,
     account: str = CLAIMS_ACCOUNT,
     ledger_encoding: str = LEDGER_ENCODING,
     registry_encoding: str = REGISTRY_ENCODING,
 ) -> DataFrame:
-    """Publish the six reports on a table of ``url``, ``folder_year``, ``archive_name`` and ``zip_bytes``.
+    """Publish the six reports on the chosen table of ``url``, ``folder_year``, ``archive_name`` and ``zip_bytes``.
 
     A bad member costs only its own rows and is listed under ``_audit``. A broken archive would leave a whole
     quarter out, so it stops the run before anything is published. Returns the enriched report.
     """
-    spark = archives.sparkSession
-    companies, opened = side_by_side(
-        spark,
-        lambda: materialize(registry.companies(ordered_registry(registry_files, registry_encoding))),
-        lambda: open_archives(archives, ["url", *ARCHIVE], mentioning=account, encoding=ledger_encoding).materialized(),
-    )
-    if broken := opened.outcomes().where("status = 'bad_archive'").select("url", "problem").first():
-        raise BrokenArchiveError(f"{broken.url} is no readable ZIP file: {broken.problem}")
 
-    reports = all_reports(claims.claims_filings(opened.rows(), account, claims.DOWNLOAD_ORDER), companies)
-    side_by_side(spark, lambda: reports.publish(output_dir), lambda: report_failures(opened, output_dir))
+    @cache
+    def ledgers() -> OpenedLedgers:
+        chosen = open_archives(choose_archives(), ["url", *ARCHIVE], mentioning=account, encoding=ledger_encoding)
+        return chosen.materialized()
+
+    def refuse_broken_archives() -> None:
+        if broken := ledgers().outcomes().where("status = 'bad_archive'").select("url", "problem").first():
+            raise BrokenArchiveError(f"{broken.url} is no readable ZIP file: {broken.problem}")
+
+    def read_filings() -> DataFrame:
+        filings = claims.claims_filings(ledgers().rows(), account, claims.DOWNLOAD_ORDER)
+        return side_by_side(spark, refuse_broken_archives, lambda: materialize(filings))[1]
+
+    spark = registry_files.sparkSession
+    reports = all_reports(
+        spark, read_filings, lambda: registry.companies(ordered_registry(registry_files, registry_encoding))
+    )
+    side_by_side(spark, lambda: reports.publish(output_dir), lambda: report_failures(ledgers(), output_dir))
     return reports.main
 
 
@@ -58,4 +69,4 @@ def report_on_downloads(
         raise ConfigurationError(f"there is no ZIP file below {archive_dir}")
     if registry_files.isEmpty():
         raise ConfigurationError(f"there is no registry file at {registry_path}")
-    return report_on_archives(archives, registry_files, output_dir, account, ledger_encoding, registry_encoding)
+    return report_on_archives(lambda: archives, registry_files, output_dir, account, ledger_encoding, registry_encoding)

@@ -5,9 +5,7 @@ the header has a bound. They are never put together anywhere: each is a sequence
 which Spark sorts and writes one after the other with a separator after each.
 """
 
-from dataclasses import dataclass, replace
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimtally import filesystem
@@ -17,66 +15,60 @@ from claimtally.operators.registry import AUDITED_ATTRIBUTES
 from claimtally.sinks.reports import BYTE_ORDER_MARK, as_field
 
 _FIELDS_PER_FILE = 9_000_000
-_EMPTY_FIELDS_PER_FRAGMENT = 1 << 16
-
-
-def _fragments(rows: DataFrame, section: int, place: Column, text: Column) -> DataFrame:
-    """Fragments that sort by ``file``, then by record, then by their ``section`` of it and their place in that."""
-    return rows.select("file", "CNPJ", F.lit(section).alias("section"), place, text.alias("text"))
+_PLACES_PER_FRAGMENT = 1024
 
 
-@dataclass(frozen=True)
 class ConflictReport:
-    """``conflicting`` has one row per record, with the number of the ``file`` it goes to."""
+    """``conflicting`` has one row per record, with the ``file`` it goes to; ``width`` is the largest group's size."""
 
-    companies: DataFrame
-    conflicting: DataFrame
-    width: int
+    def __init__(self, companies: DataFrame, conflicting: DataFrame, width: int):
+        self.companies, self.conflicting, self.width = companies, conflicting, width
+        fragments = self._cells().unionByName(self._frames(), allowMissingColumns=True).repartition("file")
+        self.fragments = fragments.sortWithinPartitions("file", "CNPJ", "place", "registry_row").select("file", "text")
 
-    def _headers(self) -> DataFrame:
-        """Every file's header but its last name. File 0 has one even if there is no record."""
-        spark = self.companies.sparkSession
-        files = self.conflicting.where("opens_file AND file > 0").select("file").union(spark.range(1, numPartitions=1))
-        steps = files.selectExpr("file", "'' AS CNPJ", f"explode(sequence(0L, {self.width}, 1024)) AS first")
-        places = steps.selectExpr("*", f"explode(sequence(first, least(first + 1023, {self.width}))) AS place")
-        names = F.concat_ws(";", *(F.format_string(f"{name}_Registro%d", "place") for name in AUDITED_ATTRIBUTES))
-        opening = F.when(F.col("place") == 0, f"{BYTE_ORDER_MARK}CNPJ").otherwise(names)
-        closing = F.when(F.col("place") == self.width, "Colunas_Inconsistentes")
-        return _fragments(places, 0, F.col("place"), F.concat_ws(";", opening, closing))
-
-    def _records(self) -> DataFrame:
-        """Every record but its first and last field."""
+    def _cells(self) -> DataFrame:
+        """One fragment per registry row. Having no ``place``, they sort before the rest of their line."""
+        text = F.concat_ws(";", *(as_field(F.col(name)) for name in AUDITED_ATTRIBUTES))
         records = registry.tagged_records(self.companies, self.conflicting)
-        cells = F.concat_ws(";", *(as_field(F.col(name)) for name in AUDITED_ATTRIBUTES))
-        n_empty, step = f"({self.width} - Total_Registros) * {len(AUDITED_ATTRIBUTES)}", _EMPTY_FIELDS_PER_FRAGMENT
-        gaps = self.conflicting.selectExpr("*", f"explode(sequence(0L, {n_empty}, {step})) AS place")
-        padding = F.expr(f"""if({n_empty} - place >= {step}, repeat(';', {step - 1}),
-                                repeat(';', int({n_empty} - place)) || Colunas_Inconsistentes)""")
-        filled = _fragments(records, 2, F.col("registry_row"), cells)
-        return filled.unionByName(_fragments(gaps, 3, F.col("place"), padding), allowMissingColumns=True)
-
-    def _line_breaks(self) -> DataFrame:
-        """No separator stands at a line break, so it is one fragment with the fields on both sides of it."""
-        in_file = Window.partitionBy("file").orderBy("CNPJ")
-        ends = self._headers().where("place = 0").selectExpr("file", "CNPJ", "'Total_Registros' AS last")
-        ends = ends.union(self.conflicting.selectExpr("file", "CNPJ", "string(Total_Registros)"))
-        text = F.concat_ws("\n", "last", F.lead("CNPJ", default="").over(in_file))
-        return _fragments(ends, 4, F.lit(0).alias("place"), text)
+        return records.select("file", "CNPJ", "registry_row", text.alias("text"))
+
+    def _frames(self) -> DataFrame:
+        """All that stands around the cells: the headers' names, the records' padding, and the ends of all lines.
+
+        No separator stands at a line break, so a line's end brings the first field of the next. A header is the line
+        with an empty key, and file 0 has one even if there is no record.
+        """
+        first_file = self.companies.sparkSession.range(1, numPartitions=1)
+        headers = first_file.union(self.conflicting.where("opens_file AND file > 0").select("file")).selectExpr(
+            "id AS file", "'' AS CNPJ", "0L AS first_place", "'Colunas_Inconsistentes;Total_Registros' AS closing"
+        )
+        records = self.conflicting.selectExpr(
+            "file", "CNPJ", "Total_Registros + 1", "Colunas_Inconsistentes || ';' || Total_Registros"
+        )
+        lines = headers.union(records).selectExpr(
+            "*", r"closing || '\n' || lead(CNPJ, 1, '') OVER (PARTITION BY file ORDER BY CNPJ) AS ending"
+        )
+        width, step = self.width, _PLACES_PER_FRAGMENT
+        names = " || ';' || ".join(f"'{name}_Registro' || n" for name in AUDITED_ATTRIBUTES)
+        empty = ";" * (len(AUDITED_ATTRIBUTES) - 1)
+        fields = f"CASE WHEN CNPJ != '' THEN '{empty}' WHEN n > 0 THEN {names} ELSE '{BYTE_ORDER_MARK}CNPJ' END"
+        filling = f"array_join(transform(sequence(place, least(place + {step - 1}, {width})), n -> {fields}), ';')"
+        return lines.selectExpr("*", f"explode(sequence(first_place, {width + step}, {step})) AS place").selectExpr(
+            "file", "CNPJ", "place", f"if(place > {width}, ending, {filling}) AS text"
+        )
 
     def write(self, new_folder: str) -> list[str]:
-        """Write the report and return its files in order."""
+        """Write the report and return its files in order, each without the separator after its last fragment."""
         spark = self.companies.sparkSession
-        fragments = self._records().unionByName(self._headers().union(self._line_breaks()), allowMissingColumns=True)
-        ordered = fragments.repartition("file").sortWithinPartitions("file", "CNPJ", "section", "place", "registry_row")
-        ordered.select("file", "text").write.partitionBy("file").text(new_folder, lineSep=";")
-        folders = sorted(filesystem.list_names(spark, new_folder, "file=*"), key=lambda name: (len(name), name))
-        parts = (f"{new_folder}/{folder}" for folder in folders)
-        files = [f"{part}/{name}" for part in parts for name in filesystem.list_names(spark, part, "part-*")]
+        self.fragments.write.partitionBy("file").text(new_folder, lineSep=";")
+        numbered = sorted(filesystem.list_names(spark, new_folder, "file=*"), key=lambda name: (len(name), name))
+        folders = (f"{new_folder}/{name}" for name in numbered)
+        files = [f"{folder}/{name}" for folder in folders for name in filesystem.list_names(spark, folder, "part-*")]
         return [filesystem.without_last_byte(spark, file) for file in files]
 
     def emptied(self) -> "ConflictReport":
         """The report with the same header and no records."""
-        return replace(self, conflicting=self.conflicting.limit(0))
+        return ConflictReport(self.companies, self.conflicting.limit(0), self.width)
 
 
 def conflict_report(companies: DataFrame) -> ConflictReport:
@@ -85,6 +77,6 @@ def conflict_report(companies: DataFrame) -> ConflictReport:
     width = conflicting.agg(F.max("Total_Registros")).first()[0] or 0
     records_per_file = max(1, _FIELDS_PER_FILE // (len(AUDITED_ATTRIBUTES) * (width + 1)))
     # A row's number within its slice is in the low 33 bits of its sequence number.
-    place_in_file = F.col("_seq") % (1 << 33) % records_per_file
-    filed = conflicting.withColumns({"file": F.col("_seq") - place_in_file, "opens_file": place_in_file == 0})
+    in_file = f"_seq % {1 << 33} % {records_per_file}"
+    filed = conflicting.selectExpr("*", f"_seq - {in_file} AS file", f"{in_file} = 0 AS opens_file")
     return ConflictReport(companies, filed.drop("_slice", "_seq"), width)

@@ -1,16 +1,16 @@
-"""The six reports of a run. The ledger is read once for all of them."""
+"""The six reports of a run. The ledger is read once for all of them, and meanwhile the registry is audited."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from claimtally import conventions
 from claimtally.conventions import COMPANY, COMPANY_QUARTER, REPORT_BASE_NAME
 from claimtally.operators import consolidation, names
 from claimtally.sinks.conflict_report import conflict_report
 from claimtally.sinks.reports import Publishable, Report, publish
-from claimtally.workspace import materialize, materialize_all, side_by_side
+from claimtally.workspace import materialize, side_by_side
 
 
 @dataclass(frozen=True)
@@ -41,9 +41,9 @@ def _enriched(filings: DataFrame, companies: DataFrame) -> ReportSet:
     return ReportSet(enriched, consolidated.reports | {conventions.ENRICHED_REPORT: Report(enriched, COMPANY_QUARTER)})
 
 
-def _findings(filings: DataFrame, companies: DataFrame) -> dict[str, Report]:
+def _findings(filings: DataFrame, companies: DataFrame, suspects: DataFrame) -> dict[str, Report]:
     # Sorting samples its input first, which would form the pairs twice.
-    name_pairs = materialize(names.conflict_pairs(filings, companies))
+    name_pairs = materialize(names.conflict_pairs(filings, suspects))
     return {
         conventions.INVALID_IDS_REPORT: Report(consolidation.invalid_ids(filings, companies)),
         conventions.NAME_PAIRS_REPORT: Report(name_pairs, ("CNPJ", "RazaoSocial1", "RazaoSocial2")),
@@ -52,9 +52,15 @@ def _findings(filings: DataFrame, companies: DataFrame) -> dict[str, Report]:
 
 def consolidation_reports(filings: DataFrame, companies: DataFrame) -> ReportSet:
     """The consolidated table, with the reports on volatility, invalid tax IDs and conflicting names."""
-    filings, companies = materialize_all(filings, companies)
+
+    def registry_side() -> tuple[DataFrame, DataFrame]:
+        stored = materialize(companies)
+        return stored, names.suspects(stored)
+
+    spark = filings.sparkSession
+    sums, (listed, suspects) = side_by_side(spark, lambda: materialize(filings), registry_side)
     consolidated, findings = side_by_side(
-        filings.sparkSession, lambda: _consolidated(filings, companies), lambda: _findings(filings, companies)
+        spark, lambda: _consolidated(sums, listed), lambda: _findings(sums, listed, suspects)
     )
     return ReportSet(consolidated.main, consolidated.reports | findings)
 
@@ -72,16 +78,20 @@ def enrichment_reports(summaries: DataFrame, companies: DataFrame, row_id: Seque
     return ReportSet(enriched, audit | {conventions.ENRICHED_REPORT: Report(enriched, row_id, hidden=row_id)})
 
 
-def all_reports(filings: DataFrame, companies: DataFrame) -> ReportSet:
+def all_reports(
+    spark: SparkSession, read_filings: Callable[[], DataFrame], read_companies: Callable[[], DataFrame]
+) -> ReportSet:
     """The enriched table, with the four consolidation reports and the audit of the whole registry.
 
-    Raises :class:`RowCountError` if the enrichment changes the number of rows.
+    The two readers run at the same time. Raises :class:`RowCountError` if the enrichment changes the number of rows.
     """
-    filings, companies = materialize_all(filings, companies)
-    enriched, findings, audit = side_by_side(
-        filings.sparkSession,
-        lambda: _enriched(filings, companies),
-        lambda: _findings(filings, companies),
-        lambda: {conventions.REGISTRY_CONFLICTS_REPORT: conflict_report(companies)},
+
+    def registry_side() -> list:
+        stored = materialize(read_companies())
+        return [stored, *side_by_side(spark, lambda: names.suspects(stored), lambda: conflict_report(stored))]
+
+    filings, (companies, suspects, audit) = side_by_side(spark, lambda: materialize(read_filings()), registry_side)
+    enriched, findings = side_by_side(
+        spark, lambda: _enriched(filings, companies), lambda: _findings(filings, companies, suspects)
     )
-    return ReportSet(enriched.main, enriched.reports | findings | audit)
+    return ReportSet(enriched.main, enriched.reports | findings | {conventions.REGISTRY_CONFLICTS_REPORT: audit})

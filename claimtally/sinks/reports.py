@@ -108,13 +108,9 @@ def publish(spark: SparkSession, output_dir: str, reports: dict[str, Publishable
     try:
         steps = (partial(_draft, spark, reports[name], f"{drafts}/{name}", old) for name, old in zip(reports, earlier))
         drafted = side_by_side(spark, *steps)
-        for folder in folders:
-            filesystem.write_text(spark, f"{folder}/{_STATUS}", f"unfinished {run}\n")
-        for folder, parts in zip(folders, drafted):
-            for part, draft in parts.items():
-                filesystem.replace_file(spark, draft, f"{folder}/{part}")
-        for folder in folders:
-            filesystem.write_text(spark, f"{folder}/{_STATUS}", f"finished {run}\n")
+        side_by_side(spark, *(partial(_mark, spark, folder, f"unfinished {run}") for folder in folders))
+        side_by_side(spark, *(partial(_move_into_place, spark, *report) for report in zip(drafted, folders)))
+        side_by_side(spark, *(partial(_mark, spark, folder, f"finished {run}") for folder in folders))
     finally:
         filesystem.remove_scratch_folder(spark, drafts)
     return folders
@@ -131,6 +127,15 @@ def _draft(spark: SparkSession, report: Publishable, folder: str, earlier: Seque
     return parts
 
 
+def _move_into_place(spark: SparkSession, parts: dict[str, str], folder: str) -> None:
+    for part, draft in parts.items():
+        filesystem.replace_file(spark, draft, f"{folder}/{part}")
+
+
+def _mark(spark: SparkSession, folder: str, status: str) -> None:
+    filesystem.write_text(spark, f"{folder}/{_STATUS}", f"{status}\n")
+
+
 def require_finished(spark: SparkSession, *folders: str) -> None:
     """Raise :class:`UnfinishedReportError` unless one run published all these reports and came to its end."""
     states = {filesystem.read_text(spark, f"{folder}/{_STATUS}") or "" for folder in folders}

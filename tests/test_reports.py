@@ -237,7 +237,7 @@ def test_fields_are_quoted_only_where_they_must_be_and_survive_a_round_trip(spar
 
 def test_the_conflict_report_holds_every_record_of_a_huge_group(spark, tmp_path, many_partitions, monkeypatch):
     monkeypatch.setattr("claimtally.sinks.conflict_report._FIELDS_PER_FILE", 60_000)
-    monkeypatch.setattr("claimtally.sinks.conflict_report._EMPTY_FIELDS_PER_FRAGMENT", 8998)
+    monkeypatch.setattr("claimtally.sinks.conflict_report._PLACES_PER_FRAGMENT", 4499)
     rows = [(str(n), tax_id(1), "A", "m", "SP") for n in range(1, 9001)]
     rows += [(str(n), tax_id(2 + n // 2), "B", "m", None) for n in range(2, 42)]
     report = conflict_report(registry.companies(table(spark, "company_registry", numbered(rows)[::-1])))
