@@ -14,6 +14,7 @@ from claimtally.errors import ClaimtallyError
 from claimtally.plans.catalog import JOBS
 from claimtally.quarterly_run import report_on_downloads
 from claimtally.session import build_session
+from claimtally.workspace import is_local
 
 
 def _positive(text: str) -> int:
@@ -68,7 +69,7 @@ def build_parser(jobs: Mapping[str, Callable[..., DataFrame]], program: str, abo
     parser = argparse.ArgumentParser(prog=program, description=about)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or all local cores")
     parser.add_argument("--memory", default="4g", help="JVM heap, unless spark-submit sets it (default: 4g)")
-    parser.add_argument("--spark-log", default="OFF", metavar="LEVEL", help="level of Spark's own log (default: OFF)")
+    parser.add_argument("--spark-log", metavar="LEVEL", help="level of Spark's own log (default: OFF on one machine)")
     parser.add_argument("--show", type=int, default=20, metavar="N", help="rows of the result to print (default: 20)")
     commands = parser.add_subparsers(required=True, metavar="JOB")
 
@@ -93,8 +94,10 @@ def run(parser: argparse.ArgumentParser, argv: Sequence[str] | None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("claimtally").setLevel(logging.INFO)
     try:
-        # Spark would log every failed task with its stack, also where a file is merely unreadable.
-        spark = build_session(master, {"spark.driver.memory": memory, "spark.log.level": log_level})
+        spark = build_session(master, {"spark.driver.memory": memory})
+        if log_level or is_local(spark):
+            # Spark would print the stack of every failed task, also where a file is merely unreadable.
+            spark.sparkContext.setLogLevel(log_level or "OFF")
         result = job(spark, **arguments)
         if n_shown:
             result.show(n_shown)
