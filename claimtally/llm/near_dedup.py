@@ -126,29 +126,38 @@ def _label_followers(followers: DataFrame, texts: DataFrame, settings: Settings)
     return tiles.applyInArrow(label_tile, "node binary, label binary")
 
 
-def _unsettled_seats(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each ``node`` and ``label`` with the tiles (``bucket``, ``low``, ``high``) in which it must still be compared.
+def _unsettled_pools(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """``node``, ``label`` and ``load`` in each bucket that still has several labels, and the ``pool`` it goes to.
 
-    A bucket's chunks hold first its outsiders and then the nodes of its commonest label. A tile is two chunks,
-    of which the lower holds outsiders.
+    A large group of near copies fills one bucket in every band, all around the node that it is labelled after.
+    Those buckets are one pool, so the group is sent once. Any other bucket is a pool by itself.
     """
     labelled = materialize(members.join(labels, "node").drop("n_nodes"))
-    loads = labelled.groupBy("bucket", "label").agg(F.sum("load").alias("load"))
-    mixed = loads.groupBy("bucket").agg(F.max(F.struct("load", "label")).alias("main"), F.sum("load").alias("load"))
-    plans = mixed.where("load > main.load").select(
-        "bucket",
-        F.col("main.label").alias("main"),
-        _n_chunks(F.col("load") - F.col("main.load")).alias("n_outer"),
-        _n_chunks("main.load").alias("n_inner"),
+    shares = labelled.groupBy("bucket", "label").agg(F.expr("sum(load) AS load"), F.expr("any(node = label) AS home"))
+    buckets = shares.groupBy("bucket").agg(F.count("*").alias("n_labels"), F.expr("max((load, label, home)) AS main"))
+    pools = buckets.where("n_labels > 1").selectExpr("bucket", "(main.label, if(main.home, NULL, bucket)) AS pool")
+    pooled = balanced_join(labelled, materialize(pools), "bucket", split_left=["node"])
+    return materialize(pooled.drop("bucket").distinct())
+
+
+def _seats(pooled: DataFrame) -> DataFrame:
+    """Each ``node`` and ``label`` with the tiles (``pool``, ``low``, ``high``) in which it must still be compared.
+
+    A pool's chunks hold first its outsiders and then the nodes of its commonest label. A tile is two chunks,
+    of which the lower holds outsiders.
+    """
+    inner = F.col("label") == F.col("pool.label")
+    plans = pooled.groupBy("pool").agg(
+        _n_chunks(F.sum(F.when(~inner, F.col("load")))).alias("n_outer"),
+        _n_chunks(F.sum(F.when(inner, F.col("load")))).alias("n_inner"),
     )
-    inner = F.col("label") == F.col("main")
     own = F.when(inner, F.col("n_outer") + _chunk("n_inner")).otherwise(_chunk("n_outer"))
     n_partners = F.col("n_outer") + F.when(inner, 0).otherwise(F.col("n_inner"))
-    seats = balanced_join(labelled, materialize(plans), "bucket", split_left=["node"]).select(
-        "bucket", "node", "label", own.alias("own"), F.explode(F.sequence(F.lit(0), n_partners - 1)).alias("partner")
+    seats = balanced_join(pooled, plans, "pool", split_left=["node"]).select(
+        "pool", "node", "label", own.alias("own"), F.explode(F.sequence(F.lit(0), n_partners - 1)).alias("partner")
     )
     return seats.where("own != partner").selectExpr(
-        "node", "label", "bucket", "least(own, partner) AS low", "greatest(own, partner) AS high"
+        "node", "label", "pool", "least(own, partner) AS low", "greatest(own, partner) AS high"
     )
 
 
@@ -161,7 +170,7 @@ def _remaining_links(seats: DataFrame, texts: DataFrame, settings: Settings) ->
         links = {old: new for old, new in zip(before, after) if old != new}
         return pa.table({"a": pa.array(links.keys(), pa.binary()), "b": pa.array(links.values(), pa.binary())})
 
-    return seats.join(texts, "node").groupBy("bucket", "low", "high").applyInArrow(link_tile, "a binary, b binary")
+    return seats.join(texts, "node").groupBy("pool", "low", "high").applyInArrow(link_tile, "a binary, b binary")
 
 
 def near_copy_classes(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -178,7 +187,7 @@ def near_copy_classes(docs: DataFrame, settings: Settings = Settings()) -> DataF
     texts, followers = materialize_all(_node_texts(docs, sketches, members), _leaders(members))
     labels = materialize(_label_followers(followers, texts, settings))
     relabelled_leaders = labels.where("node != label").join(labels.selectExpr("label AS node").distinct(), "node")
-    links = _remaining_links(_unsettled_seats(members, labels), texts, settings).union(relabelled_leaders)
+    links = _remaining_links(_seats(_unsettled_pools(members, labels)), texts, settings).union(relabelled_leaders)
     merged = connected_components(links).toDF("label", "component")
     classes = balanced_join(labels, merged, "label", "left", split_left=["node"])
 
