@@ -39,7 +39,9 @@ def whole_text(column: Column | str = "text") -> Column:
 
 def document_key() -> Column:
     """What tells documents apart in joins: the ``doc_id``, and among rows that share or lack one, the text."""
-    return F.struct(F.col("doc_id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("variant"))
+    # A stored key's fields are nullable. Were this one's not, joining the two would cast it and shuffle once more.
+    variant = F.nullif(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(0))
+    return F.struct(F.col("doc_id"), variant.alias("variant"))
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
