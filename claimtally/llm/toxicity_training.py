@@ -15,7 +15,6 @@ from claimtally.llm.gru import backward, forward, initial_weights, sigmoid
 from claimtally.llm.tables import whole_text
 from claimtally.llm.toxicity import ToxicityModel, cut_windows, embed, strongest_windows, window_logits, word_features
 from claimtally.llm.words import split_words
-from claimtally.operators.ranking import top_k
 
 EXAMPLES_PER_LABEL = 2000
 MAX_EXAMPLE_BYTES = 12_000
@@ -92,6 +91,17 @@ def fit(texts: pa.Array, toxic: np.ndarray, seed: int = 0) -> ToxicityModel | No
     return ToxicityModel(features[frequent], embeddings, weights)
 
 
+def _draw(labels: DataFrame, n_per_label: int, seed: int) -> DataFrame:
+    """The rows with the lowest tickets, for each label. Tickets that have no chance are dropped where they are read."""
+    ticket = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 53)) / (1 << 53)
+    counts = labels.agg(F.count_if(F.col("toxic") == 0), F.count_if(F.col("toxic") == 1)).first()
+    clean, toxic = (
+        labels.where((F.col("toxic") == label) & (ticket * count < 2 * n_per_label)).orderBy(ticket).limit(n_per_label)
+        for label, count in enumerate(counts)
+    )
+    return clean.union(toxic)
+
+
 def train(
     docs: DataFrame,
     labels: DataFrame,
@@ -104,8 +114,7 @@ def train(
     The sample that reaches the application is bounded: ``examples_per_label`` IDs of each label are drawn, and of
     those the distinct texts of at most ``max_example_bytes`` are used, whole. Reruns give the same model.
     """
-    labelled = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", "toxic")
-    drawn = top_k(labelled, ["toxic"], [F.xxhash64(F.lit(seed), "doc_id")], examples_per_label)
+    drawn = _draw(labels.where("doc_id IS NOT NULL").select("doc_id", "toxic"), examples_per_label, seed)
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").withColumn("text", whole_text())
     short = texts.where(F.octet_length("text") <= max_example_bytes)
     examples = short.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).toArrow()
