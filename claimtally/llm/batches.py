@@ -6,12 +6,24 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtally.llm.tables import whole_text
+from claimtally.operators.sizing import spread
 
 _SLICE_BYTES = 1 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def for_python(docs: DataFrame) -> DataFrame:
+    """Ready a table of texts for a step in Python: on all cores, and in small batches unless the session sizes them.
+
+    Spark's own 64 MB are held several times over by the executor and by each of its workers.
+    """
+    if docs.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return spread(docs)
 
 
 def slice_ranges(texts: pa.Array) -> Iterable[tuple[int, int]]:

@@ -42,6 +42,8 @@ class Tokenizer(NamedTuple):
     """A vocabulary that the executors have, and the pattern that cuts texts for it."""
 
     ranks: Broadcast
+    tokens: Broadcast
+    """The bytes of each ID, null where it has none, and one more null for all IDs beyond."""
     pattern: str
 
 
@@ -58,7 +60,9 @@ def share_tokenizer(spark: SparkSession, ranks: Mapping[bytes, int], pattern: st
     if len(set(ranks.values())) < len(ranks) or min(ranks.values()) < 0 or max(ranks.values()) >= MAX_TOKENS:
         raise ConfigurationError(f"ranks must be distinct and lie between 0 and {MAX_TOKENS - 1}")
     as_latin1 = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
-    return Tokenizer(spark.sparkContext.broadcast(as_latin1), pattern)
+    by_id = {rank: token for token, rank in ranks.items()}
+    tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.binary())
+    return Tokenizer(spark.sparkContext.broadcast(as_latin1), spark.sparkContext.broadcast(tokens), pattern)
 
 
 class _Memo(dict):
@@ -161,23 +165,20 @@ class _Encoder:
 
 def encode(text: Column | str, tokenizer: Tokenizer) -> Column:
     """The token IDs of a text."""
-    ranks, pattern = tokenizer
+    ranks, _, pattern = tokenizer
     return map_texts(text, lambda: _Encoder(ranks.value, pattern), "array<int>")
 
 
 def decode(ids: Column | str, tokenizer: Tokenizer) -> Column:
     """The bytes that token IDs stand for; null if the list is null or holds a null or an unknown ID."""
-    ranks = tokenizer.ranks
+    tokens = tokenizer.tokens
 
     def join_tokens(array: pa.Array) -> pa.Array:
-        by_id = {rank: token.encode("latin-1") for token, rank in ranks.value.items()}
-        unknown = max(by_id) + 1
-        tokens = pa.array([by_id.get(rank) for rank in range(unknown + 1)], pa.binary())
-        joined = []
+        joined, unknown = [], len(tokens.value) - 1
         for start in range(0, len(array), _DECODED_ROWS):
             lists = pa.concat_arrays([array.slice(start, _DECODED_ROWS)])
             flat = lists.values.fill_null(unknown).to_numpy()
-            parts = tokens.take(np.where(flat < 0, unknown, np.minimum(flat, unknown)))
+            parts = tokens.value.take(np.where(flat < 0, unknown, np.minimum(flat, unknown)))
             joined.append(pc.binary_join(pa.ListArray.from_arrays(lists.offsets, parts, mask=lists.is_null()), b""))
         return pa.concat_arrays(joined)
 

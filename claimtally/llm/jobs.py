@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from claimtally.errors import ConfigurationError
 from claimtally.llm import bpe, lm_scoring, mixing, pii, toxicity, toxicity_training
+from claimtally.llm.batches import for_python
 from claimtally.llm.exact_dedup import mark_exact_copies
 from claimtally.llm.licenses import scan_licenses
 from claimtally.llm.near_dedup import mark_near_copies
@@ -35,7 +36,7 @@ MAX_EPOCHS = 2
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_corpus_table(spark, data_dir, "documents"))
+    return for_python(read_corpus_table(spark, data_dir, "documents"))
 
 
 def production_tokenizer(spark: SparkSession, tokenizer_dir: str | None = None) -> bpe.Tokenizer:
@@ -87,7 +88,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the licenses whose notices it holds, how fully, and at which words they start."""
-    scanned = scan_licenses(_documents(spark, data_dir))
+    scanned = scan_licenses(spread(read_corpus_table(spark, data_dir, "documents")))
     return scanned.select(
         "doc_id",
         F.size("matches").cast("long").alias("n_licenses"),
@@ -195,4 +196,4 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudo_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, how well a model of the whole corpus predicts each of its words from their neighbours."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return lm_scoring.score(spread(docs), lm_scoring.train(docs))
+    return lm_scoring.score(for_python(docs), lm_scoring.train(docs))
