@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtally.llm import bpe, jobs
+from claimtally.llm.batches import for_python
 from claimtally.llm.exact_dedup import drop_exact_copies
 from claimtally.llm.mixing import mixed_documents
 from claimtally.llm.near_dedup import drop_near_copies
 from claimtally.llm.tables import read_corpus_table, whole_text
 from claimtally.llm.toxicity import drop_toxic
-from claimtally.operators.sizing import spread
 from claimtally.workspace import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the toxicity model rejects. It learns from the labelled documents in ``sf_dir``."""
-    return drop_toxic(spread(docs), jobs.production_toxicity_model(spark, sf_dir))
+    return drop_toxic(for_python(docs), jobs.production_toxicity_model(spark, sf_dir))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``source``, ``n_tokens`` and token ``ids`` of every row, and whether they decode to its text."""
     tokenizer = jobs.production_tokenizer(spark)
-    encoded = spread(docs).select(
+    encoded = for_python(docs).select(
         "doc_id", "source", F.sha2(whole_text(), 256).alias("text_sha256"), bpe.encode("text", tokenizer).alias("ids")
     )
     return encoded.select(
