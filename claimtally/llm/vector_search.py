@@ -1,7 +1,7 @@
 """Exact top-k search by inner product, with cover trees over blocks of the queries and of the data.
 
-Both sides are dealt into blocks of bounded size, and each block becomes a tree once. A task then walks one query
-tree against the data trees of one shard, holding two trees at a time, and only its best ``k`` per query move on.
+Both sides are dealt into blocks of bounded size, and each block becomes a tree once. A task then holds a few query
+trees and walks them against a few data trees, one at a time, and only its best ``k`` per query move on.
 
 Rows whose ID or vector is null, or whose vector holds a null, take no part. Shorter vectors count as padded with
 zeros, so an empty one scores 0. Ties go to the smaller ID, repeated rows count once, and an ID with several
@@ -22,10 +22,9 @@ from claimtally.llm.cover_tree import NO_SCORE, CoverTree, Search, build
 from claimtally.llm.words import enumerate_runs
 from claimtally.operators.ranking import top_k
 from claimtally.operators.sizing import shuffle_partitions
-from claimtally.workspace import materialize_all
 
 BLOCK_VALUES = 1 << 19
-TREES_PER_SHARD = 8
+TREES_PER_SHARD = 16
 
 _LEAF_SIZE = 256
 
@@ -38,11 +37,11 @@ def quantize(vector: Column | str, scale: int) -> Column:
 
 def _usable(vectors: DataFrame) -> DataFrame:
     named = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<bigint>"))
-    return named.where("vec_id IS NOT NULL AND NOT exists(vector, x -> x IS NULL)").distinct()
+    return named.where("vec_id IS NOT NULL AND NOT exists(vector, x -> x IS NULL)")
 
 
 def _trees(vectors: DataFrame, n_blocks: int, width: int) -> DataFrame:
-    """One row per block: its number and its tree as bytes."""
+    """One row per block: its number and its tree as bytes. Repeated rows meet in a block, which keeps one."""
 
     def grow(block: pa.Table) -> pa.Table:
         lists = block["vector"].combine_chunks()
@@ -50,32 +49,34 @@ def _trees(vectors: DataFrame, n_blocks: int, width: int) -> DataFrame:
         narrowest = np.min_scalar_type(min(values.min(initial=-1), ~values.max(initial=0)))
         points = np.zeros((len(lists), width), narrowest)
         points[enumerate_runs(lists.value_lengths().to_numpy())] = values
-        np.savez(packed := io.BytesIO(), **build(block["vec_id"].to_numpy(), points, _LEAF_SIZE)._asdict())
+        ids = block["vec_id"].to_numpy()
+        _, distinct = np.unique(np.column_stack([ids, points]), axis=0, return_index=True)
+        np.savez(packed := io.BytesIO(), **build(ids[distinct], points[distinct], _LEAF_SIZE)._asdict())
         return pa.table({"block": block["block"][:1], "tree": [packed.getvalue()]})
 
     dealt = vectors.withColumn("block", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n_blocks)))
     return dealt.repartition(n_blocks, "block").groupBy("block").applyInArrow(grow, "block bigint, tree binary")
 
 
-def _unpack(tree: bytes) -> CoverTree:
-    return CoverTree(**np.load(io.BytesIO(tree)))
-
-
 def _search_tiles(tiles: DataFrame, k: int, exclude_own: bool) -> DataFrame:
-    """Search each tile, whose rows follow each other and start with its query tree, unless that block is empty."""
+    """Search each tile, whose rows follow each other and start with its query trees."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
-        for _, tile in groupby(rows, lambda row: (row["query_block"], row["shard"])):
-            if (first := next(tile))["is_data"]:
-                continue
-            best = Search(_unpack(first["tree"]), k, exclude_own)
+        for _, tile in groupby(rows, lambda row: (row["query_shard"], row["data_shard"])):
+            searches = []
             for row in tile:
-                best.search(_unpack(row["tree"]))
-            found = np.nonzero(best.scores != NO_SCORE)
-            yield pa.record_batch(
-                {"query_id": best.queries.ids[found[0]], "vec_id": best.ids[found], "score": best.scores[found]}
-            )
+                tree = CoverTree(**np.load(io.BytesIO(row["tree"])))
+                if row["is_data"]:
+                    for best in searches:
+                        best.search(tree)
+                else:
+                    searches.append(Search(tree, k, exclude_own))
+            for best in searches:
+                found = np.nonzero(best.scores != NO_SCORE)
+                yield pa.record_batch(
+                    {"query_id": best.queries.ids[found[0]], "vec_id": best.ids[found], "score": best.scores[found]}
+                )
 
     return tiles.mapInArrow(search, "query_id bigint, vec_id bigint, score bigint")
 
@@ -93,20 +94,21 @@ def top_inner_products(
     Both tables have a ``vec_id`` and an integer ``vector``. With ``exclude_own``, a query never finds its own ID.
     A block holds about ``block_values`` components.
     """
-    queries, data = materialize_all(_usable(queries), _usable(data))
+    queries, data = _usable(queries), _usable(data)
     shapes = [side.agg(F.count("*"), F.max(F.size("vector"))).first() for side in (queries, data)]
     width = max(longest or 1 for _, longest in shapes)
     n_query_blocks, n_data_blocks = (max(1, -(-n_rows * width // block_values)) for n_rows, _ in shapes)
-    n_shards = -(-n_data_blocks // trees_per_shard)
+    n_query_shards, n_data_shards = (-(-n_blocks // trees_per_shard) for n_blocks in (n_query_blocks, n_data_blocks))
+    n_data_shards = max(n_data_shards, min(n_data_blocks, data.sparkSession.sparkContext.defaultParallelism))
 
     query_side = _trees(queries, n_query_blocks, width).selectExpr(
-        "block AS query_block", f"explode(sequence(0L, {n_shards - 1})) AS shard", "false AS is_data", "tree"
+        f"block % {n_query_shards}", f"explode(sequence(0L, {n_data_shards - 1}))", "false", "tree"
     )
     data_side = _trees(data, n_data_blocks, width).selectExpr(
-        f"explode(sequence(0L, {n_query_blocks - 1}))", f"block % {n_shards}", "true", "tree"
+        f"explode(sequence(0L, {n_query_shards - 1}))", f"block % {n_data_shards}", "true", "tree"
     )
-    n_tasks = min(n_query_blocks * n_shards, 4 * shuffle_partitions(data))
-    tiles = query_side.union(data_side).repartition(n_tasks, "query_block", "shard")
-    found = _search_tiles(tiles.sortWithinPartitions("query_block", "shard", "is_data"), k, exclude_own)
+    tile, n_tasks = ("query_shard", "data_shard"), min(n_query_shards * n_data_shards, 4 * shuffle_partitions(data))
+    tiles = query_side.union(data_side).toDF(*tile, "is_data", "tree").repartition(n_tasks, *tile)
+    found = _search_tiles(tiles.sortWithinPartitions(*tile, "is_data"), k, exclude_own)
     ranked = top_k(found, ["query_id"], [F.desc("score"), "vec_id"], k)
     return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
