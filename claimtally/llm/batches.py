@@ -1,5 +1,7 @@
 """Running vectorized Python on texts in slices small enough for the processor's cache and a modest worker."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
@@ -40,11 +42,19 @@ def text_slices(arrays: Iterable[pa.Array]) -> Iterator[pa.Array]:
             yield texts[start:end]
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and would keep it while they idle."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def map_texts(text: Column | str, start_task: Callable[[], Callable[[pa.Array], pa.Array]], returns: str) -> Column:
     """A column computed from whole texts. ``start_task`` runs once per task and returns the function to apply."""
 
     def apply(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from map(start_task(), text_slices(arrays))
+        release_memory()
 
     # The mark keeps the optimizer from copying the call into every expression that uses its result.
     return F.arrow_udf(apply, returns).asNondeterministic()(whole_text(text))

@@ -169,17 +169,34 @@ def encode(text: Column | str, tokenizer: Tokenizer) -> Column:
     return map_texts(text, lambda: _Encoder(ranks.value, pattern), "array<int>")
 
 
+def _join_tokens(id_lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    joined, unknown = [], len(tokens) - 1
+    for start in range(0, len(id_lists), _DECODED_ROWS):
+        lists = pa.concat_arrays([id_lists.slice(start, _DECODED_ROWS)])
+        flat = lists.values.fill_null(unknown).to_numpy()
+        parts = tokens.take(np.where(flat < 0, unknown, np.minimum(flat, unknown)))
+        joined.append(pc.binary_join(pa.ListArray.from_arrays(lists.offsets, parts, mask=lists.is_null()), b""))
+    return pa.concat_arrays(joined)
+
+
 def decode(ids: Column | str, tokenizer: Tokenizer) -> Column:
     """The bytes that token IDs stand for; null if the list is null or holds a null or an unknown ID."""
     tokens = tokenizer.tokens
+    return F.arrow_udf(lambda id_lists: _join_tokens(id_lists, tokens.value), "binary")(ids)
+
+
+def encode_checked(text: Column | str, tokenizer: Tokenizer) -> Column:
+    """A struct of a text's token ``ids`` and whether it ``round_trips`` through decoding, both from one worker."""
+    ranks, tokens, pattern = tokenizer
+
+    def start_task() -> Callable[[pa.Array], pa.Array]:
+        encoder = _Encoder(ranks.value, pattern)
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = encoder(texts)
+            same = pc.equal(_join_tokens(ids, tokens.value), texts.cast(pa.binary()))
+            return pa.StructArray.from_arrays([ids, same], ["ids", "round_trips"])
 
-    def join_tokens(array: pa.Array) -> pa.Array:
-        joined, unknown = [], len(tokens.value) - 1
-        for start in range(0, len(array), _DECODED_ROWS):
-            lists = pa.concat_arrays([array.slice(start, _DECODED_ROWS)])
-            flat = lists.values.fill_null(unknown).to_numpy()
-            parts = tokens.value.take(np.where(flat < 0, unknown, np.minimum(flat, unknown)))
-            joined.append(pc.binary_join(pa.ListArray.from_arrays(lists.offsets, parts, mask=lists.is_null()), b""))
-        return pa.concat_arrays(joined)
+        return there_and_back
 
-    return F.arrow_udf(join_tokens, "binary")(ids)
+    return map_texts(text, start_task, "ids array<int>, round_trips boolean")

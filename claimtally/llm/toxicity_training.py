@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimtally.llm.adam import Adam
+from claimtally.llm.batches import release_memory, text_slices
 from claimtally.llm.gru import backward, forward, initial_weights, sigmoid
 from claimtally.llm.tables import whole_text
 from claimtally.llm.toxicity import ToxicityModel, cut_windows, embed, strongest_windows, window_logits, word_features
-from claimtally.llm.words import split_words
+from claimtally.llm.words import bounds_of, split_words
 
 EXAMPLES_PER_LABEL = 2000
 MAX_EXAMPLE_BYTES = 12_000
@@ -27,6 +28,8 @@ _STEPS_PER_ROUND = 80
 _BATCH_DOCUMENTS = 48
 _RATE = 0.02
 _EMBEDDING_RATE = 0.3
+_BLAME_ITERATIONS = 25
+# Every feature is taken to occur in this many more clean texts than it does.
 _DOUBT = 2.0
 
 
@@ -39,21 +42,30 @@ def _blame(feature: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.ndarr
     n_texts = np.bincount(feature)
     feature, text = feature[toxic[text]], text[toxic[text]]
     chance = np.full(len(n_texts), 1e-3)
-    for _ in range(25):
+    for _ in range(_BLAME_ITERATIONS):
         explained = -np.expm1(np.bincount(text, np.log1p(-chance)[feature]) - 1e-3)
         chance *= np.bincount(feature, 1 / explained[text], len(n_texts)) / (n_texts + _DOUBT)
     return chance
 
 
+def _numbered_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What ``word_features`` gives for all the texts, and the texts' bounds, worked out a slice at a time."""
+    slices = [(*word_features(words), np.diff(words.bounds)) for words in map(split_words, text_slices([texts]))]
+    numbers, hashes, sizes = zip(*slices)
+    offsets, hashes = bounds_of([some.shape[1] for some in hashes]), np.concatenate(hashes, axis=1)
+    _, firsts, merged = np.unique(hashes[0], return_index=True, return_inverse=True)
+    renumbered = [merged[some + offset].astype(np.int32) for some, offset in zip(numbers, offsets)]
+    return np.concatenate(renumbered), hashes[:, firsts], bounds_of(np.concatenate(sizes))
+
+
 def fit(texts: pa.Array, toxic: np.ndarray, seed: int = 0) -> ToxicityModel | None:
     """Train on texts and their boolean labels. Returns None unless both labels have a text with words."""
-    words = split_words(texts)
-    bounds = words.bounds
+    if not len(texts):
+        return None
+    numbers, hashes, bounds = _numbered_words(texts)
     by_label = [np.flatnonzero((toxic == label) & (np.diff(bounds) > 0)) for label in (False, True)]
     if not all(map(len, by_label)):
         return None
-    numbers, hashes = word_features(words)
-    del words
     codes, features = pd.factorize(hashes.ravel())
     codes = codes.astype(np.int32).reshape(hashes.shape)
     held = [pd.unique(codes[:, numbers[start:end]].ravel()) for start, end in zip(bounds, bounds[1:])]
@@ -67,7 +79,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, seed: int = 0) -> ToxicityModel | No
     embeddings[:-1, 0] = 3 * _blame(held, holder, toxic)[frequent]
     weights = initial_weights(2 * _EMBEDDING_SIZE, _HIDDEN_SIZE, random)
     optimizer = Adam(weights)
-    windows, text = cut_windows(numbers.astype(np.int32), bounds)
+    windows, text = cut_windows(numbers, bounds)
     suspicion = np.append(embeddings[rows, 0].sum(axis=0), 0)[windows].max(axis=0)
     for finished in range(_ROUNDS):
         logits = window_logits(weights, embed(embeddings, rows), windows) if finished else suspicion
@@ -120,4 +132,6 @@ def train(
     examples = short.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).toArrow()
     columns = ["text", "toxic"]
     distinct = examples.group_by(columns).aggregate([]).sort_by([(name, "ascending") for name in columns])
-    return fit(distinct["text"].combine_chunks(), distinct["toxic"].to_numpy() == 1, seed)
+    model = fit(distinct["text"].combine_chunks(), distinct["toxic"].to_numpy() == 1, seed)
+    release_memory()
+    return model
