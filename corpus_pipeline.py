@@ -1,4 +1,10 @@
-"""From raw documents to training tokens: drop toxic texts and copies, mix the sources, and encode what is left."""
+"""From raw documents to training tokens: drop toxic texts and copies, mix the sources, and encode what is left.
+
+Null and empty texts count as clean and as copies of each other, and the mix leaves them out since they have no words.
+Long texts are read whole at every stage. Of copies, repeated rows included, one row with the largest ``doc_id`` stays.
+A null ID or source is a value like any other. Extra columns pass through unchanged, whatever their names, until the
+last stage drops them, and an empty table stays empty.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +14,7 @@ from claimtally.llm.batches import for_python
 from claimtally.llm.exact_dedup import drop_exact_copies
 from claimtally.llm.mixing import mixed_documents
 from claimtally.llm.near_dedup import drop_near_copies
-from claimtally.llm.tables import read_corpus_table, whole_text
+from claimtally.llm.tables import read_corpus_table
 from claimtally.llm.toxicity import drop_toxic
 from claimtally.workspace import materialize
 
@@ -35,17 +41,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``source``, ``n_tokens`` and token ``ids`` of every row, and whether they decode to its text."""
-    tokenizer = jobs.production_tokenizer(spark)
-    encoded = for_python(docs).select(
-        "doc_id", "source", F.sha2(whole_text(), 256).alias("text_sha256"), bpe.encode("text", tokenizer).alias("ids")
-    )
-    return encoded.select(
-        "doc_id",
-        "source",
-        F.size("ids").cast("long").alias("n_tokens"),
-        "ids",
-        (F.sha2(bpe.decode("ids", tokenizer), 256) == F.col("text_sha256")).alias("round_trips"),
-    )
+    checked = bpe.encode_checked("text", jobs.production_tokenizer(spark))
+    encoded = for_python(docs).select("doc_id", "source", checked.alias("tokens"))
+    return encoded.select("doc_id", "source", F.size("tokens.ids").cast("long").alias("n_tokens"), "tokens.*")
 
 
 STAGES = [
