@@ -7,8 +7,10 @@ threshold, and a class is a connected set of links. Candidate pairs are never wr
 2. Each node goes once to the most central node of its buckets, its leader. A leader's followers are compared in
    tiles of bounded size, and nodes that are found connected get one *label*. This settles even a huge group of
    near copies in linear time.
-3. In every bucket that still has several labels, the nodes outside its commonest label are compared with all its
-   nodes, again in tiles. So every pair that shares a bucket is either verified or known to be connected.
+3. A passage that many different texts share crowds its buckets. There, shingles are counted, and every label leaves
+   that has too little weight in shared shingles to reach the threshold with any other. This too takes linear time.
+4. In every bucket that still has several labels, the nodes outside its commonest label are compared with all its
+   nodes, again in tiles. So every pair that shares a bucket is verified, ruled out or known to be connected.
 
 Words end at white space and their case doesn't count, so null, empty and blank texts are all copies. A text shorter
 than a shingle matches only the same words, and a long text is read whole. In each class the largest ``doc_id``
@@ -17,7 +19,7 @@ both are copies. Other columns pass through, whatever their names, and an empty
 """
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimtally.llm.batches import map_texts
+from claimtally.llm.batches import map_texts, slice_ranges
 from claimtally.llm.copies import choose_keepers, drop_copies, mark_copies
 from claimtally.llm.probminhash import band_keys, signatures, similarity, similarity_ceilings, weighted_shingles
 from claimtally.llm.tables import document_key, sieve, whole_text
@@ -40,6 +42,8 @@ class Settings(NamedTuple):
     """The defaults miss a pair at the threshold with probability 0.0007, and one at 0.9 with 0.00000001.
 
     A chunk is one side of a tile. Its limits only size the tasks; they never limit what is compared.
+    Beyond ``crowd_chunks`` chunks of outsiders, counting a bucket's shingles costs less than copying its texts to
+    all their tiles. The classes are the same for any value of it.
     """
 
     shingle_words: int = 5
@@ -48,6 +52,7 @@ class Settings(NamedTuple):
     slots_per_band: int = 6
     chunk_texts: int = 256
     chunk_bytes: int = 1 << 20
+    crowd_chunks: int = 8
 
 
 def _sketcher(settings: Settings) -> Callable[[pa.Array], pa.Array]:
@@ -140,16 +145,51 @@ def _unsettled_pools(members: DataFrame, labels: DataFrame) -> DataFrame:
     return materialize(pooled.drop("bucket").distinct())
 
 
+def _sealed_labels(labelled_texts: DataFrame, settings: Settings) -> DataFrame:
+    """The ``code`` of each label none of whose texts can be linked to one of these texts under another label.
+
+    A similarity is at most the weight that either text has in the shingles of the other. So it is also at most the
+    sum, over the shingles that a label shares with any other, of the greatest weight that they have under it.
+    """
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end in slice_ranges(batch["text"]):
+                hashes, weights, bounds = weighted_shingles(batch["text"][start:end], settings.shingle_words)
+                codes = np.repeat(batch["code"][start:end].to_numpy(), np.diff(bounds))
+                yield pa.record_batch({"code": codes, "shingle": hashes.view(np.int64), "weight": weights})
+
+    weighed = labelled_texts.mapInArrow(weigh, "code bigint, shingle bigint, weight double")
+    held = weighed.groupBy("code", "shingle").agg(F.max("weight").alias("weight"))
+    holders = held.groupBy("shingle").agg(*map(F.expr, ("count(*) AS n", "max(code) AS code", "max(weight) AS weight")))
+    shared = held.select("code", "weight").union(holders.where("n = 1").selectExpr("code", "-weight"))
+    ceilings = shared.groupBy("code").agg(F.sum("weight").alias("ceiling"))
+    return ceilings.where(F.col("ceiling") < settings.threshold - 1e-4).select("code", F.lit(True).alias("sealed"))
+
+
+def _thin_crowds(pooled: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
+    """The pools without those nodes of the crowded ones that can have no link there."""
+    outsiders = pooled.where("label != pool.label").groupBy("pool").agg(F.sum("load").alias("crowd"))
+    crowded = materialize(outsiders.where(F.col("crowd") > settings.crowd_chunks))
+    if crowded.isEmpty():
+        return pooled
+    marked = balanced_join(pooled, crowded, "pool", "left", split_left=["node"]).withColumn("code", F.xxhash64("label"))
+    nodes = marked.where("crowd IS NOT NULL").select("node", "code").distinct()
+    sealed = materialize(_sealed_labels(texts.join(nodes, "node").select("code", "text"), settings))
+    judged = balanced_join(marked, sealed, "code", "left", split_left=["node"])
+    return materialize(judged.where("crowd IS NULL OR sealed IS NULL").select(*pooled.columns))
+
+
 def _seats(pooled: DataFrame) -> DataFrame:
     """Each ``node`` and ``label`` with the tiles (``pool``, ``low``, ``high``) in which it must still be compared.
 
     A pool's chunks hold first its outsiders and then the nodes of its commonest label. A tile is two chunks,
-    of which the lower holds outsiders.
+    of which the lower holds outsiders. There is always a last chunk, even if empty, so that every outsider has a tile.
     """
     inner = F.col("label") == F.col("pool.label")
     plans = pooled.groupBy("pool").agg(
         _n_chunks(F.sum(F.when(~inner, F.col("load")))).alias("n_outer"),
-        _n_chunks(F.sum(F.when(inner, F.col("load")))).alias("n_inner"),
+        F.coalesce(_n_chunks(F.sum(F.when(inner, F.col("load")))), F.lit(1)).alias("n_inner"),
     )
     own = F.when(inner, F.col("n_outer") + _chunk("n_inner")).otherwise(_chunk("n_outer"))
     n_partners = F.col("n_outer") + F.when(inner, 0).otherwise(F.col("n_inner"))
@@ -187,7 +227,8 @@ def near_copy_classes(docs: DataFrame, settings: Settings = Settings()) -> DataF
     texts, followers = materialize_all(_node_texts(docs, sketches, members), _leaders(members))
     labels = materialize(_label_followers(followers, texts, settings))
     relabelled_leaders = labels.where("node != label").join(labels.selectExpr("label AS node").distinct(), "node")
-    links = _remaining_links(_seats(_unsettled_pools(members, labels)), texts, settings).union(relabelled_leaders)
+    pooled = _thin_crowds(_unsettled_pools(members, labels), texts, settings)
+    links = _remaining_links(_seats(pooled), texts, settings).union(relabelled_leaders)
     merged = connected_components(links).toDF("label", "component")
     classes = balanced_join(labels, merged, "label", "left", split_left=["node"])
 

@@ -90,6 +90,34 @@ def test_crowds_chains_and_shared_passages_across_many_tiles(spark, no_broadcast
     assert_rows(marked.drop("source"), expected_classes(dict(enumerate(texts))))
 
 
+@pytest.mark.parametrize("leaders", ["central", "none"])
+def test_texts_that_only_share_a_passage_leave_the_tiles_and_near_copies_stay(spark, monkeypatch, leaders):
+    if leaders == "none":
+        alone = ("node", "load", "node AS leader")
+        monkeypatch.setattr(near_dedup, "_leaders", lambda members: members.selectExpr(*alone).distinct())
+    pools, thin_crowds = [], near_dedup._thin_crowds
+
+    def remember(pooled, *others):
+        pools.extend([pooled, thin_crowds(pooled, *others)])
+        return pools[-1]
+
+    monkeypatch.setattr(near_dedup, "_thin_crowds", remember)
+    texts = [f"{prose('passage', 150)} {prose(seed, 50)}" for seed in range(200)]
+    texts += [edited(texts[seed % 3], seed) for seed in range(6)]
+    marked = mark_near_copies(documents(spark, enumerate(texts)), Settings(chunk_texts=12, crowd_chunks=1))
+    assert_rows(marked.drop("source"), expected_classes(dict(enumerate(texts))))
+    before, after = (near_dedup._seats(pooled).count() for pooled in pools)
+    assert 10 * after < before
+
+
+def test_a_label_is_sealed_only_below_the_threshold(spark):
+    shared = prose("shared", 44)
+    texts = [(1, shared), (2, f"{shared} {prose(2, 10)}"), (3, f"{shared} {prose(3, 11)}")]
+    texts += [(4, f"{shared} {prose(4, 30)} {ending}") for ending in "abc"] + [(5, "")]
+    sealed = near_dedup._sealed_labels(spark.createDataFrame(texts, "code bigint, text string"), Settings())
+    assert_rows(sealed.select("code"), [(3,), (4,), (5,)])
+
+
 def test_dropping_odd_rows(spark):
     long = prose(0, 200_000)
     rows = [(1, long, "a"), (2, edited(long, 1, 50), None), (3, long[: len(long) // 2] + prose(1, 100_000), "a")]
