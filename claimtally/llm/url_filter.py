@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from claimtally.llm.batches import map_texts
 from claimtally.llm.tables import literal_table
 from claimtally.operators.joins import balanced_join
+from claimtally.workspace import materialize
 
 # Words that mark adult, gambling or pirated content on their own.
 STRICT_TERMS = ("porn", "porno", "xxx", "hentai", "camgirl", "camgirls", "sexcam", "onlinecasino", "warez", "keygen")
@@ -31,6 +32,8 @@ SOFT_TERMS = {
     **dict.fromkeys(("x", "hot", "girls", "win", "bonus", "cash", "cheap", "free", "buy"), 0.5),
 }
 
+RULES_PER_LIST = 256
+
 _RESULT_COLUMNS = ("host", "path", "rule", "verdict", "n_strict", "n_soft", "soft_weight", "terms")
 _HITS = pa.struct(
     {"n_strict": pa.int32(), "n_soft": pa.int32(), "soft_weight": pa.float64(), "terms": pa.list_(pa.string())}
@@ -82,28 +85,59 @@ def vocabulary_hits(url: Column | str, vocabulary: Vocabulary) -> Column:
     return map_texts(url, start_task, "n_strict int, n_soft int, soft_weight double, terms array<string>")
 
 
-def _with_best_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add ``best``, the longest rule that fits. Hosts meet the rules in one join per number of labels."""
+def _with_listed_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add the ``offer``, the best rule of the row's ``suffix`` that fits, picked from the list of them all."""
+    lists = rules.groupBy("suffix").agg(F.collect_set("rule").alias("rules"))
+    joined = balanced_join(urls, lists, "suffix", "left", split_left=["salt"])
+    fitting = F.filter("rules", lambda rule: F.startswith("path", rule["path"]))
+    return joined.withColumn("offer", F.array_max(fitting)).drop("rules")
+
+
+def _with_probed_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add the same ``offer`` for hosts with many rules: each path is cut to the lengths they have, and looked up."""
+    lengths = rules.groupBy("suffix").agg(F.collect_set(F.length("rule.path")).alias("lengths"))
+    by_start = rules.groupBy(F.struct("suffix", "rule.path").alias("start")).agg(F.max("rule").alias("rule"))
+    placed = urls.withColumn("place", F.struct("suffix", "path"))
+    places = balanced_join(placed.select("suffix", "place"), lengths, "suffix", split_left=["place"]).distinct()
+    starts = places.withColumn("n", F.explode(F.expr("filter(lengths, n -> n <= length(place.path))"))).selectExpr(
+        "place", "struct(suffix, left(place.path, n) AS path) AS start"
+    )
+    fitting = balanced_join(starts, by_start, "start", split_left=["place"])
+    offers = materialize(fitting.groupBy("place").agg(F.max("rule").alias("offer")))
+    return balanced_join(placed, offers, "place", "left", split_left=["salt"]).drop("place")
+
+
+def _with_best_rule(urls: DataFrame, rules: DataFrame, rules_per_list: int) -> DataFrame:
+    """Add ``best``, the longest rule that fits. Hosts meet the rules in one step per number of labels."""
     host, path = _ascii_lower("host"), F.coalesce("path", F.lit(""))
     lengths = F.length(F.concat(host, path)).alias("length"), F.length(host).alias("host_length")
-    ranked = F.struct(*lengths, "verdict", host.alias("host"), path.alias("path"))
-    by_host = rules.where("host != ''").groupBy(host.alias("suffix")).agg(F.collect_set(ranked).alias("rules"))
+    rule = F.struct(*lengths, "verdict", host.alias("host"), path.alias("path"))
+    ranked = rules.where("host != ''").select(host.alias("suffix"), rule.alias("rule"))
+    crowded = ranked.groupBy("suffix").count().where(F.col("count") > rules_per_list)
+    ways = {_with_listed_rules: ranked}
+    if not crowded.isEmpty():
+        counted = materialize(balanced_join(ranked, crowded, "suffix", "left", split_left=["rule"]))
+        ways = {_with_probed_rules: counted.where("count > 0"), _with_listed_rules: counted.where("count IS NULL")}
+
     depth = F.size(F.split("suffix", r"\."))
-    urls = urls.withColumn("best", F.lit(None).cast(by_host.schema["rules"].dataType.elementType))
-    for (n_labels,) in by_host.select(depth).distinct().collect():
-        suffixes = urls.withColumn("suffix", F.substring_index("host", ".", -n_labels))
-        joined = balanced_join(suffixes, by_host.where(depth == n_labels), "suffix", "left", split_left=["salt"])
-        fitting = F.filter("rules", lambda rule: F.startswith("path", rule["path"]))
-        urls = joined.withColumn("best", F.greatest("best", F.array_max(fitting))).drop("suffix", "rules")
+    urls = urls.withColumn("best", F.lit(None).cast(ranked.schema["rule"].dataType))
+    for with_offer, some in ways.items():
+        for (n_labels,) in some.select(depth).distinct().collect():
+            suffixes = urls.withColumn("suffix", F.substring_index("host", ".", -n_labels))
+            offered = with_offer(suffixes, some.where(depth == n_labels))
+            urls = offered.withColumn("best", F.greatest("best", "offer")).drop("suffix", "offer")
     return urls
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, vocabulary: Vocabulary = Vocabulary()) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, vocabulary: Vocabulary = Vocabulary(), rules_per_list: int = RULES_PER_LIST
+) -> DataFrame:
     """Add to each row with a ``page_id`` and ``url`` its ``host``, ``path``, ``rule``, ``verdict`` and term counts.
 
     ``rules`` is a table of any size with ``host``, ``path`` and a ``verdict`` of ``allow`` or ``block``. A rule
     fits its host and all subdomains if the URL's path starts with its own. The longest rule wins, then the one
     with the longer host, then ``block``. The host is everything between ``://`` and the path, with A to Z lowered.
+    The rules of a host that has over ``rules_per_list`` are never gathered in one row; verdicts don't depend on that.
     """
     parts = r"://([^/?#]*)([^?#]*)"
     url = F.coalesce("url", F.lit(""))
@@ -113,7 +147,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, vocabulary: Vocabulary = Voca
         _ascii_lower(F.regexp_extract(url, parts, 1)).alias("host"),
         F.regexp_extract(url, parts, 2).alias("path"),
     )
-    judged = _with_best_rule(urls, rules).withColumn("hits", vocabulary_hits("row.url", vocabulary))
+    judged = _with_best_rule(urls, rules, rules_per_list).withColumn("hits", vocabulary_hits("row.url", vocabulary))
     several = (F.col("hits.n_soft") >= vocabulary.min_soft_terms) & (
         F.col("hits.soft_weight") >= vocabulary.min_soft_weight
     )

@@ -1,5 +1,7 @@
 """Rules and vocabulary on URLs that are made up for the tests."""
 
+from itertools import product
+
 from claimtally.llm import jobs
 from claimtally.llm.__main__ import main
 from claimtally.llm.url_filter import Vocabulary, judge_urls, rule_table
@@ -38,6 +40,21 @@ def test_hosts_paths_and_the_longest_rule(spark, no_broadcast):
     assert_rows(judged.select("url", "host", "path", "rule", "verdict"), [(url, *cases[url]) for url in cases] * 2)
 
 
+def test_a_host_with_most_of_the_rules_gets_the_longest_one_that_fits(spark):
+    rules = [(("allow", "block")[n % 2], "videos.example", f"/v/{n}") for n in range(0, 3000, 3)]
+    rules += [("allow", "videos.example", "/v/3"), ("block", "example", "/v/"), ("block", "m.videos.example", "/v/1")]
+    hosts, paths = ("videos.example", "m.videos.example", "novideos.example"), ["", "/é", "/v/" + "3" * 9999]
+    places = [*product(hosts, [*paths, *(f"/v/{n}" for n in range(0, 4000, 31))])] * 2
+    expected = [("", "", None, "allow")]
+    for host, path in places:
+        fitting = [(v, h, p) for v, h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        *_, verdict, rule = max(((len(h + p), len(h), v, h + p) for v, h, p in fitting), default=("allow", None))
+        expected.append((host, path, rule, verdict))
+    pages = spark.createDataFrame([(None, None), *((1, f"http://{host}{path}") for host, path in places)], SCHEMA)
+    judged = judge_urls(with_clashing_columns(pages, "place", "offer"), rule_table(spark, rules))
+    assert_rows(judged.select("host", "path", "rule", "verdict"), expected)
+
+
 def test_one_strict_or_several_distinct_soft_terms_reject(spark):
     cases = {
         "http://a.example/PORN": (1, 0, "block"),
