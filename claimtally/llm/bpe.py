@@ -12,30 +12,34 @@ length is encoded whole, and the strings of special tokens are ordinary text.
 
 import base64
 import math
-import struct
 import weakref
 from collections.abc import Callable, Mapping
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from claimtally.errors import ConfigurationError
 from claimtally.llm.batches import map_texts
-
-# Cuts a text into contractions, words, numbers, punctuation and white space, which are encoded separately.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from claimtally.llm.pieces import SPLIT_PATTERN, split_pieces
+from claimtally.llm.words import bounds_of
 
 MAX_TOKENS = 1 << 21
 _MEMO_ENTRIES = 1 << 18
 _LONGEST_MEMOISED_PIECE = 64
 _DECODED_ROWS = 256
+# With fewer pieces than this, a step of array operations costs more than taking them one by one.
+_FEWEST_IN_STEP = 32
+
+_NO_TOKEN, _END, _START = -1, -2, MAX_TOKENS
+# Not a Latin-1 character, so no match reaches across it.
+_SEPARATOR = "\u0100"
 
 
 class Tokenizer(NamedTuple):
@@ -66,7 +70,7 @@ def share_tokenizer(spark: SparkSession, ranks: Mapping[bytes, int], pattern: st
 
 
 class _Memo(dict):
-    """Remembers a method's results for short arguments, and starts over when it is full."""
+    """Remembers a method's results, and starts over when it is full."""
 
     def __init__(self, method: Callable):
         # A strong reference would form a cycle, which keeps a finished task's memos in the worker.
@@ -76,8 +80,7 @@ class _Memo(dict):
         result = self.method()(argument)
         if len(self) >= _MEMO_ENTRIES:
             self.clear()
-        if len(argument) <= _LONGEST_MEMOISED_PIECE:
-            self[argument] = result
+        self[argument] = result
         return result
 
 
@@ -85,23 +88,28 @@ class _Encoder:
     """The automaton and the memos of one task."""
 
     def __init__(self, ranks: Mapping[str, int], pattern: str):
-        self.ranks = ranks
-        self.split = regex.compile(pattern).findall
+        self.ranks, self.pattern = ranks, pattern
+        self.tokens = dict(zip(ranks.values(), ranks))
         # The automaton reports matches by their end. Run backwards, it reports them by their start.
         self.automaton = ahocorasick.Automaton()
-        for token in ranks:
-            self.automaton.add_word(token[::-1], token)
+        self.automaton.add_word(_SEPARATOR, _END)
+        for token, rank in ranks.items():
+            if len(token) > 1:
+                self.automaton.add_word(token[::-1], rank)
         self.automaton.make_automaton()
+        self.byte_tokens = np.array([ranks[chr(byte)] for byte in range(256)])
+        self.length, self.shorter = np.zeros((2, max(self.tokens) + 1), np.int64)
+        self.length[list(self.tokens)] = list(map(len, ranks))
+        self.shorter[list(self.tokens)] = list(map(self._shorter, ranks))
         self.merges = _Memo(self._merges)
-        self.shorter = _Memo(self._shorter)
         self.compatible = _Memo(self._compatible)
-        self.packed_ids = _Memo(self._packed_ids)
+        self.known_pieces: dict[bytes, bytes] = {}
 
-    def _merges(self, token: str) -> list[tuple[float, str, str]]:
+    def _merges(self, token: int) -> list[tuple[float, str, str]]:
         """How BPE builds a token's bytes: at each step, the rank of the next merge and the outermost parts."""
-        parts, steps = list(token), []
+        parts, steps = list(self.tokens[token]), []
         while True:
-            offers = [self.ranks.get(left + right, math.inf) for left, right in zip(parts, parts[1:])]
+            offers = [self.ranks.get(left + right, math.inf) for left, right in pairwise(parts)]
             rank = min(offers, default=math.inf)
             steps.append((rank, parts[0], parts[-1]))
             if rank == math.inf:
@@ -109,17 +117,20 @@ class _Encoder:
             at = offers.index(rank)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
-    def _shorter(self, token: str) -> str:
-        """The longest token that is a proper prefix of this one; empty for a single byte."""
-        return next((token[:end] for end in range(len(token) - 1, 0, -1) if token[:end] in self.ranks), "")
+    def _shorter(self, token: str) -> int:
+        """The longest token that is a proper prefix of this one; a single byte has none."""
+        while token := token[:-1]:
+            if token in self.ranks:
+                return self.ranks[token]
+        return _NO_TOKEN
 
-    def _compatible(self, pair: tuple[str, str]) -> bool:
+    def _compatible(self, pair: int) -> bool:
         """Whether BPE builds the right token beside the left one without ever merging across their border."""
-        left, right = pair
+        left, right = divmod(pair, MAX_TOKENS)
         after = self.merges[right]
-        if after[-1][1] != right:
+        if after[-1][1] != self.tokens[right]:
             return False
-        if not left:
+        if left == _START:
             return True
         before, i, j = self.merges[left], 0, 0
         while True:
@@ -131,36 +142,80 @@ class _Encoder:
                 return True
             i, j = (i + 1, j) if left_rank <= right_rank else (i, j + 1)
 
-    def _packed_ids(self, piece: str) -> bytes:
-        """The IDs of one match of the split pattern, as little-endian 32-bit integers.
+    def _longest_matches(self, joined: str) -> np.ndarray:
+        """The longest token that starts at each position, at least its own byte, and ``_END`` at the separators."""
+        ends, tokens = np.fromiter(chain.from_iterable(self.automaton.iter(joined[::-1])), np.int32).reshape(-1, 2).T
+        reported_first = np.diff(ends, prepend=-1) != 0
+        longest = self.byte_tokens[np.frombuffer(joined.encode("latin-1", "replace"), np.uint8)]
+        longest[len(joined) - 1 - ends[reported_first]] = tokens[reported_first]
+        return longest
 
-        Only one compatible sequence leads to each position, so none is reached twice and the work is linear.
+    def _backtrack(self, at: np.ndarray, longest: np.ndarray, taken: np.ndarray) -> None:
+        """Encode the pieces that start ``at`` these positions, noting each token in ``taken`` where it ends.
+
+        In one step a piece takes its candidate, tries the next shorter one, or gives its last token back. Only one
+        compatible sequence leads to each position, so none is reached twice and the work is linear. All pieces
+        step together until few are left.
         """
-        piece = piece.encode().decode("latin-1")
-        if piece in self.ranks:
-            return struct.pack("<i", self.ranks[piece])
-        # The longest match at each position, by the number of bytes that follow that position.
-        longest = dict(reversed(list(self.automaton.iter(piece[::-1]))))
-        compatible, shorter = self.compatible, self.shorter
-        tokens, following = [""], len(piece) - 1
-        token = longest[following]
-        while following >= 0:
-            if not token:
-                undone = tokens.pop()
-                following += len(undone)
-                token = shorter[undone]
-            elif compatible[tokens[-1], token]:
-                tokens.append(token)
-                following -= len(token)
-                token = longest.get(following)
+        tokens = longest[at]
+        while len(at) >= _FEWEST_IN_STEP:
+            stuck, fits = tokens == _NO_TOKEN, np.zeros(len(at), bool)
+            pairs = (taken[at] * MAX_TOKENS + tokens)[~stuck]
+            fits[~stuck] = np.fromiter(map(self.compatible.__getitem__, pairs.tolist()), bool, len(pairs))
+            tokens[stuck], taken[at[stuck]] = taken[at[stuck]], _NO_TOKEN
+            at = at + self.length[tokens] * (fits.astype(int) - stuck)
+            taken[at[fits]] = tokens[fits]
+            tokens = np.where(fits, longest[at], self.shorter[tokens])
+            at, tokens = at[tokens != _END], tokens[tokens != _END]
+        for position, token in zip(at.tolist(), tokens.tolist()):
+            self._finish(position, token, longest.data, taken.data)
+
+    def _finish(self, at: int, token: int, longest: memoryview, taken: memoryview) -> None:
+        """Take the remaining steps of one piece."""
+        compatible, length, shorter = self.compatible, self.length.data, self.shorter.data
+        while token != _END:
+            if token == _NO_TOKEN:
+                undone, taken[at] = taken[at], _NO_TOKEN
+                at, token = at - length[undone], shorter[undone]
+            elif compatible[taken[at] * MAX_TOKENS + token]:
+                at += length[token]
+                taken[at], token = token, longest[at]
             else:
                 token = shorter[token]
-        return struct.pack(f"<{len(tokens) - 1}i", *map(self.ranks.__getitem__, tokens[1:]))
+
+    def _encode(self, pieces: list[bytes]) -> list[bytes]:
+        """The IDs of each piece, as little-endian 32-bit integers. A piece that is a token is not divided."""
+        longest = self._longest_matches(_SEPARATOR.join([piece.decode("latin-1") for piece in pieces]) + _SEPARATOR)
+        ends = np.flatnonzero(longest == _END)
+        starts = np.append(0, ends[:-1] + 1)
+        taken = np.full(len(longest), _NO_TOKEN)
+        taken[starts] = _START
+        whole = (starts < ends) & (self.length[longest[starts]] == ends - starts)
+        taken[ends[whole]] = longest[starts[whole]]
+        self._backtrack(starts[(starts < ends) & ~whole], longest, taken)
+        is_token = (taken != _NO_TOKEN) & (taken != _START)
+        ids, bounds = taken[is_token].astype("<i4").tobytes(), 4 * bounds_of(is_token)[np.append(0, ends + 1)]
+        return [ids[start:end] for start, end in pairwise(bounds.tolist())]
+
+    def _recall_or_encode(self, pieces: list[bytes]) -> list[bytes]:
+        """The same for distinct pieces, of which the short ones are remembered until the memo is full."""
+        encoded = list(map(self.known_pieces.get, pieces))
+        new = [place for place, ids in enumerate(encoded) if ids is None]
+        if len(self.known_pieces) >= _MEMO_ENTRIES:
+            self.known_pieces.clear()
+        for place, ids in zip(new, self._encode([pieces[place] for place in new])):
+            encoded[place] = ids
+            if len(pieces[place]) <= _LONGEST_MEMOISED_PIECE:
+                self.known_pieces[pieces[place]] = ids
+        return encoded
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        packed = [b"".join(map(self.packed_ids.__getitem__, self.split(text))) for text in texts.to_pylist()]
-        offsets = np.cumsum([0, *map(len, packed)]) // 4
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(packed), "<i4"))
+        pieces = split_pieces(texts, self.pattern)
+        numbered = pieces.values.dictionary_encode()
+        distinct = pa.array(self._recall_or_encode(numbered.dictionary.to_numpy(False).tolist()), pa.large_binary())
+        _, offsets, ids = distinct.take(numbered.indices).buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(numbered) + 1)[pieces.offsets.to_numpy()] // 4
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), np.frombuffer(ids or b"", "<i4", bounds[-1]))
 
 
 def encode(text: Column | str, tokenizer: Tokenizer) -> Column:

@@ -10,24 +10,26 @@ from random import Random
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 
 from claimtally.errors import ConfigurationError
 from claimtally.llm import bpe, jobs
+from claimtally.llm.pieces import split_pieces
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, executed_plan, prose, sample_texts, with_clashing_columns
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
-def expected_encoder(ranks):
-    encoding = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+def expected_encoder(ranks, pattern=bpe.SPLIT_PATTERN):
+    encoding = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
     return encoding.encode_ordinary
 
 
-def encode_locally(ranks, texts):
+def encode_locally(ranks, texts, pattern=bpe.SPLIT_PATTERN):
     as_latin1 = {token.decode("latin-1"): rank for token, rank in ranks.items()}
-    return bpe._Encoder(as_latin1, bpe.SPLIT_PATTERN)(pa.array(texts)).to_pylist()
+    return bpe._Encoder(as_latin1, pattern)(pa.array(texts)).to_pylist()
 
 
 @pytest.fixture(scope="module")
@@ -70,6 +72,29 @@ def test_every_assigned_character_is_split_as_tiktoken_splits_it(ranks):
     assert encode_locally(ranks, texts) == list(map(expected_encoder(ranks), texts))
 
 
+@pytest.mark.parametrize("n_texts", [0, 1, 2, 30_000])
+def test_pieces_are_the_matches_of_the_pattern(n_texts):
+    rng = Random(n_texts)
+    parts = [*"'''   \n\tstrevmldS1²-é日🙂\xa0\x1c\x00", "'re", "'ll", "'ve"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 9))) for _ in range(n_texts)]
+    expected = [[match.encode() for match in regex.findall(bpe.SPLIT_PATTERN, text)] for text in texts]
+    assert split_pieces(pa.array(["skipped'", *texts])[1:]).to_pylist() == expected
+
+
+@pytest.mark.parametrize("pattern", [bpe.SPLIT_PATTERN, r"\p{N}{1,3}|[^\p{N}\n]+|\n"])
+@pytest.mark.parametrize("texts", [[""], ["", ""], ["a"], ["", "12345 ação\n", *(prose(n, 30) for n in range(99))]])
+def test_any_pattern_and_slice_give_the_ids_of_tiktoken(ranks, pattern, texts):
+    assert encode_locally(ranks, texts, pattern) == list(map(expected_encoder(ranks, pattern), texts))
+
+
+def test_full_memos_start_over_without_changing_any_id(ranks, monkeypatch):
+    monkeypatch.setattr(bpe, "_MEMO_ENTRIES", 50)
+    encoder = bpe._Encoder({token.decode("latin-1"): rank for token, rank in ranks.items()}, bpe.SPLIT_PATTERN)
+    texts = [prose(seed % 3, 500) for seed in range(8)]
+    assert [encoder(pa.array([text]))[0].as_py() for text in texts] == list(map(expected_encoder(ranks), texts))
+    assert len(encoder.compatible) <= 50
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_any_ranks_give_the_exact_merges(seed):
     rng = Random(seed)
