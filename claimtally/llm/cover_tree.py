@@ -61,16 +61,35 @@ def build(ids: np.ndarray, points: np.ndarray, leaf_size: int, max_children: int
     return CoverTree(ids[order], points[order], *map(np.array, zip(*nodes)))
 
 
+def descend(tree: CoverTree, points: np.ndarray) -> np.ndarray:
+    """The leaf that each point reaches by always going to the child with the nearest centre."""
+    leaves, pending = np.zeros(len(points), np.int64), [(0, np.arange(len(points)))]
+    while pending:
+        node, rows = pending.pop()
+        leaves[rows] = node
+        if tree.n_children[node]:
+            children = tree.first_child[node] + np.arange(tree.n_children[node])
+            origin = tree.points[tree.start[node]].astype(float)
+            centres = tree.points[tree.start[children]] - origin
+            nearest = (2 * (points[rows] - origin) @ centres.T - (centres * centres).sum(axis=1)).argmax(axis=1)
+            pending += [(children[child], rows[nearest == child]) for child in np.unique(nearest)]
+    return leaves
+
+
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     run, place = enumerate_runs(sizes)
     return starts[run] + place
 
 
 class Search:
-    """The best ``k`` matches so far of every point of a query tree. Each data tree searched tightens the bounds."""
+    """The best ``k`` matches so far of every point of a query tree. Each data tree searched tightens the bounds.
 
-    def __init__(self, queries: CoverTree, k: int, exclude_own: bool):
+    ``floors`` are scores that each point's kth best is known to reach elsewhere. Nothing below them is kept.
+    """
+
+    def __init__(self, queries: CoverTree, k: int, exclude_own: bool, floors: np.ndarray | int = NO_SCORE):
         self.queries, self.k, self.exclude_own = queries, k, exclude_own
+        self.floors = np.full(len(queries.ids), floors)
         self.scores = np.full((len(queries.ids), k), NO_SCORE)
         self.ids = np.zeros((len(queries.ids), k), np.int64)
         self.n_compared = 0
@@ -89,6 +108,20 @@ class Search:
             if len(rivals):
                 pending += [(child, rivals) for child in self._children(queries, np.array([node]))]
 
+    def reachable(self, data: CoverTree, nodes: np.ndarray) -> np.ndarray:
+        """Those of the data nodes that could still hold a match. What a leaf can't rule out, its points try alone."""
+        wanted = np.zeros(len(data.start), bool)
+        for leaf in np.flatnonzero(self.queries.n_children == 0):
+            rows, rivals = self._rows(leaf), self._prune(leaf, data, nodes[~wanted[nodes]])
+            centres = data.points[data.start[rivals]].astype(float).T
+            for start in range(rows.start, rows.stop, _POINTS_AT_ONCE):
+                some = slice(start, min(start + _POINTS_AT_ONCE, rows.stop))
+                points = self.queries.points[some].astype(float)
+                slack = np.outer(np.linalg.norm(points, axis=1), data.radius[rivals] + 1e-9 * data.longest[rivals])
+                ceilings = np.maximum(points @ centres + slack, NO_SCORE)
+                wanted[rivals] |= (ceilings >= self.floors[some, None]).any(axis=0)
+        return np.flatnonzero(wanted)
+
     @staticmethod
     def _children(tree: CoverTree, nodes: np.ndarray) -> np.ndarray:
         return _ranges(tree.first_child[nodes], tree.n_children[nodes])
@@ -105,7 +138,7 @@ class Search:
         by_radii = centres @ centre + reach * np.linalg.norm(centres, axis=1) + radii * (np.linalg.norm(centre) + reach)
         by_norms = queries.longest[node] * data.longest[rivals]
         ceilings = np.minimum(by_radii, by_norms) + 1e-9 * by_norms
-        alive = np.maximum(ceilings, NO_SCORE) >= self.scores[self._rows(node), -1].min()
+        alive = np.maximum(ceilings, NO_SCORE) >= self.floors[self._rows(node)].min()
         return rivals[alive][np.argsort(-by_radii[alive])]
 
     def _finish(self, leaf: int, data: CoverTree, rivals: np.ndarray) -> None:
@@ -129,7 +162,7 @@ class Search:
         self.n_compared += scores.size
         if self.exclude_own:
             scores[self.queries.ids[rows, None] == ids] = NO_SCORE
-        floor = self.scores[rows, -1]
+        floor = self.floors[rows]
         if len(ids) > self.k and (floor == NO_SCORE).any():
             floor = np.maximum(floor, np.partition(scores, -self.k, axis=1)[:, -self.k])
         query, point = np.nonzero(scores >= floor[:, None])
@@ -137,3 +170,4 @@ class Search:
         all_scores, all_ids = np.append(self.scores[rows], scores[query, point]), np.append(self.ids[rows], ids[point])
         best = np.lexsort([all_ids, ~all_scores, owners])[bounds_of(np.bincount(owners))[:-1, None] + np.arange(self.k)]
         self.scores[rows], self.ids[rows] = all_scores[best], all_ids[best]
+        self.floors[rows] = np.maximum(floor, self.scores[rows, -1])

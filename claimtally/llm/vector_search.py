@@ -1,7 +1,11 @@
-"""Exact top-k search by inner product, with cover trees over blocks of the queries and of the data.
+"""Exact top-k search by inner product, with cover trees over the queries and over the data.
 
-Both sides are dealt into blocks of bounded size, and each block becomes a tree once. A task then holds a few query
-trees and walks them against a few data trees, one at a time, and only its best ``k`` per query move on.
+1. For each side, a tree over a sample of one block's size is the *top* of the index. Every vector descends it to a
+   leaf, its *cell*. The cells are cut, in tree order, into blocks of similar size, and each block becomes a tree.
+2. Each query tree searches the data's sample, which gives its queries a floor for their kth score. Cells whose
+   covering radius, measured on all their rows, keeps them below those floors are pruned before anything is sent.
+3. A task holds a few query trees and walks them against a few of the remaining data trees, one at a time, and only
+   its best ``k`` per query move on. The samples decide how much is pruned, never what is found.
 
 Rows whose ID or vector is null, or whose vector holds a null, take no part. Shorter vectors count as padded with
 zeros, so an empty one scores 0. Ties go to the smaller ID, repeated rows count once, and an ID with several
@@ -12,21 +16,33 @@ empty table gives an empty result.
 import io
 from collections.abc import Iterator
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimtally.llm.cover_tree import NO_SCORE, CoverTree, Search, build
+from claimtally.llm.cover_tree import NO_SCORE, CoverTree, Search, build, descend
 from claimtally.llm.words import enumerate_runs
 from claimtally.operators.ranking import top_k
 from claimtally.operators.sizing import shuffle_partitions
+from claimtally.workspace import materialize, side_by_side
 
 BLOCK_VALUES = 1 << 19
 TREES_PER_SHARD = 16
 
 _LEAF_SIZE = 256
+_CELLS_PER_SAMPLE = 256
+
+
+class _Dealt(NamedTuple):
+    """One side of the search: its ``rows`` with their ``cell`` and ``block``, and the ``top`` that placed them."""
+
+    rows: DataFrame
+    top: Broadcast
+    n_blocks: int
 
 
 def quantize(vector: Column | str, scale: int) -> Column:
@@ -40,22 +56,118 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return named.where("vec_id IS NOT NULL AND NOT exists(vector, x -> x IS NULL)")
 
 
-def _trees(vectors: DataFrame, n_blocks: int, width: int) -> DataFrame:
-    """One row per block: its number and its tree as bytes. Repeated rows meet in a block, which keeps one."""
+def _matrix(lists: pa.Array, width: int) -> np.ndarray:
+    """Vectors as the rows of a matrix of the narrowest integers that hold them."""
+    values = lists.flatten().to_numpy()
+    points = np.zeros((len(lists), width), np.min_scalar_type(min(values.min(initial=-1), ~values.max(initial=0))))
+    points[enumerate_runs(lists.value_lengths().to_numpy())] = values
+    return points
+
 
-    def grow(block: pa.Table) -> pa.Table:
-        lists = block["vector"].combine_chunks()
-        values = lists.flatten().to_numpy()
-        narrowest = np.min_scalar_type(min(values.min(initial=-1), ~values.max(initial=0)))
-        points = np.zeros((len(lists), width), narrowest)
-        points[enumerate_runs(lists.value_lengths().to_numpy())] = values
-        ids = block["vec_id"].to_numpy()
-        _, distinct = np.unique(np.column_stack([ids, points]), axis=0, return_index=True)
-        np.savez(packed := io.BytesIO(), **build(ids[distinct], points[distinct], _LEAF_SIZE)._asdict())
-        return pa.table({"block": block["block"][:1], "tree": [packed.getvalue()]})
+def _grow(rows: pa.Table, width: int, leaf_size: int) -> CoverTree:
+    """The tree of the distinct rows."""
+    ids, points = rows["vec_id"].to_numpy(), _matrix(rows["vector"].combine_chunks(), width)
+    _, distinct = np.unique(np.column_stack([ids, points]), axis=0, return_index=True)
+    return build(ids[distinct], points[distinct], leaf_size)
 
-    dealt = vectors.withColumn("block", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n_blocks)))
-    return dealt.repartition(n_blocks, "block").groupBy("block").applyInArrow(grow, "block bigint, tree binary")
+
+def _packed(tree: CoverTree) -> bytes:
+    np.savez(packed := io.BytesIO(), **tree._asdict())
+    return packed.getvalue()
+
+
+def _deal(vectors: DataFrame, n_rows: int, width: int, block_values: int) -> _Dealt:
+    """Give neighbouring vectors the same block. Repeated rows meet in one, too.
+
+    A cell has the same share of the blocks as of the sample, and its rows are spread over them by a hash of ID and
+    vector. So even one vector on most of the rows fills many blocks of the usual size.
+    """
+    block_rows = max(1, block_values // width)
+    n_blocks = -(-n_rows // block_rows)
+    ticket = F.shiftrightunsigned(F.xxhash64("vec_id", "vector"), 1)
+    sample = vectors.where(F.pmod(F.xxhash64(ticket), F.lit(n_blocks)) == 0).limit(2 * block_rows).toArrow()
+    tree = _grow(sample or vectors.limit(1).toArrow(), width, max(1, len(sample) // _CELLS_PER_SAMPLE))
+    top = vectors.sparkSession.sparkContext.broadcast(tree)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch.slice(at, block_rows) for batch in batches for at in range(0, len(batch), block_rows)):
+            cells = descend(top.value, _matrix(rows["vector"], width))
+            spots = top.value.start[cells] * n_blocks + rows["ticket"].to_numpy() % (top.value.size[cells] * n_blocks)
+            blocks = spots // len(top.value.ids)
+            yield pa.record_batch({"vec_id": rows["vec_id"], "vector": rows["vector"], "cell": cells, "block": blocks})
+
+    schema = "vec_id bigint, vector array<bigint>, cell bigint, block bigint"
+    placed = vectors.withColumn("ticket", ticket).mapInArrow(place, schema)
+    return _Dealt(placed.repartition(n_blocks, "block"), top, n_blocks)
+
+
+def _data_trees(data: _Dealt, n_shards: int) -> DataFrame:
+    """Per block, its ``data_shard``, its ``tree``, and the ``cells`` in it with their radius and longest vector."""
+    rows, top, n_blocks = data
+
+    def index(block: pa.Table) -> pa.Table:
+        centres = top.value.points[top.value.start[block["cell"].to_numpy()]]
+        points = _matrix(block["vector"].combine_chunks(), centres.shape[1]).astype(float)
+        gaps, norms = np.linalg.norm(points - centres, axis=1), np.linalg.norm(points, axis=1)
+        measured = pa.table({"cell": block["cell"], "gap": gaps, "norm": norms})
+        cells = measured.group_by("cell").aggregate([("gap", "max"), ("norm", "max")]).to_pylist()
+        shard, tree = block["block"][0].as_py() * n_shards // n_blocks, _grow(block, centres.shape[1], _LEAF_SIZE)
+        return pa.table({"data_shard": [shard], "tree": [_packed(tree)], "cells": [cells]})
+
+    schema = "data_shard bigint, tree binary, cells array<struct<cell bigint, gap_max double, norm_max double>>"
+    return materialize(rows.groupBy("block").applyInArrow(index, schema), bulky_rows=True)
+
+
+def _covering_top(data: _Dealt, trees: DataFrame) -> Broadcast:
+    """The top with its leaves widened to cover all their rows, and the leaves that have any. One row each is read."""
+    measured = trees.select(F.inline("cells")).groupBy("cell").max("gap_max", "norm_max").toArrow()
+    cells, gaps, norms = (column.to_numpy() for column in measured.columns)
+    radius, longest = data.top.value.radius.copy(), data.top.value.longest.copy()
+    radius[cells], longest[cells] = gaps, norms
+    return trees.sparkSession.sparkContext.broadcast((data.top.value._replace(radius=radius, longest=longest), cells))
+
+
+def _query_trees(
+    queries: _Dealt, data: _Dealt, data_trees: DataFrame, n_shards: int, k: int, exclude_own: bool
+) -> DataFrame:
+    """Per ``block``, its ``tree``, the ``floors`` of its queries, and the ``data_shards`` that could reach them."""
+    sample, n_blocks, covering = data.top, data.n_blocks, _covering_top(data, data_trees)
+
+    def index(block: pa.Table) -> pa.Table:
+        top, cells = covering.value
+        first_look = Search(_grow(block, top.points.shape[1], _LEAF_SIZE), k, exclude_own)
+        first_look.search(sample.value)
+        wanted = np.zeros(n_shards, bool)
+        for cell in first_look.reachable(top, cells):
+            spots = (top.start[cell] * n_blocks, (top.start[cell] + top.size[cell]) * n_blocks - 1)
+            first, last = (spot // len(top.ids) * n_shards // n_blocks for spot in spots)
+            wanted[first : last + 1] = True
+        return pa.table(
+            {
+                "block": block["block"][:1],
+                "tree": [_packed(first_look.queries)],
+                "floors": [first_look.floors.tobytes()],
+                "data_shards": [np.flatnonzero(wanted)],
+            }
+        )
+
+    schema = "block bigint, tree binary, floors binary, data_shards array<bigint>"
+    return materialize(queries.rows.groupBy("block").applyInArrow(index, schema), bulky_rows=True)
+
+
+def _tiles(queries: _Dealt, data: _Dealt, k: int, exclude_own: bool, trees_per_shard: int) -> DataFrame:
+    """Every ``tree`` once for each pair of a ``query_shard`` and a ``data_shard`` that could not be pruned."""
+    cores = data.rows.sparkSession.sparkContext.defaultParallelism
+    n_shards = max(-(-data.n_blocks // trees_per_shard), min(data.n_blocks, cores))
+    data_trees = _data_trees(data, n_shards)
+    asking = _query_trees(queries, data, data_trees, n_shards, k, exclude_own).selectExpr(
+        f"block DIV {trees_per_shard} AS query_shard", "explode(data_shards) AS data_shard", "tree", "floors"
+    )
+    tile = ("query_shard", "data_shard")
+    asked = data_trees.drop("cells").join(asking.select(*tile).distinct(), "data_shard")
+    n_tasks = min(-(-queries.n_blocks // trees_per_shard) * n_shards, 4 * shuffle_partitions(asking))
+    both = asking.unionByName(asked, allowMissingColumns=True).withColumn("is_data", F.isnull("floors"))
+    return both.repartition(n_tasks, *tile).sortWithinPartitions(*tile, "is_data")
 
 
 def _search_tiles(tiles: DataFrame, k: int, exclude_own: bool) -> DataFrame:
@@ -71,7 +183,7 @@ def _search_tiles(tiles: DataFrame, k: int, exclude_own: bool) -> DataFrame:
                     for best in searches:
                         best.search(tree)
                 else:
-                    searches.append(Search(tree, k, exclude_own))
+                    searches.append(Search(tree, k, exclude_own, np.frombuffer(row["floors"], np.int64)))
             for best in searches:
                 found = np.nonzero(best.scores != NO_SCORE)
                 yield pa.record_batch(
@@ -92,23 +204,14 @@ def top_inner_products(
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` best rows, or of all if fewer.
 
     Both tables have a ``vec_id`` and an integer ``vector``. With ``exclude_own``, a query never finds its own ID.
-    A block holds about ``block_values`` components.
+    A block holds about ``block_values`` components, and each side's sample at most twice that.
     """
-    queries, data = _usable(queries), _usable(data)
-    shapes = [side.agg(F.count("*"), F.max(F.size("vector"))).first() for side in (queries, data)]
-    width = max(longest or 1 for _, longest in shapes)
-    n_query_blocks, n_data_blocks = (max(1, -(-n_rows * width // block_values)) for n_rows, _ in shapes)
-    n_query_shards, n_data_shards = (-(-n_blocks // trees_per_shard) for n_blocks in (n_query_blocks, n_data_blocks))
-    n_data_shards = max(n_data_shards, min(n_data_blocks, data.sparkSession.sparkContext.defaultParallelism))
-
-    query_side = _trees(queries, n_query_blocks, width).selectExpr(
-        f"block % {n_query_shards}", f"explode(sequence(0L, {n_data_shards - 1}))", "false", "tree"
-    )
-    data_side = _trees(data, n_data_blocks, width).selectExpr(
-        f"explode(sequence(0L, {n_query_shards - 1}))", f"block % {n_data_shards}", "true", "tree"
-    )
-    tile, n_tasks = ("query_shard", "data_shard"), min(n_query_shards * n_data_shards, 4 * shuffle_partitions(data))
-    tiles = query_side.union(data_side).toDF(*tile, "is_data", "tree").repartition(n_tasks, *tile)
-    found = _search_tiles(tiles.sortWithinPartitions(*tile, "is_data"), k, exclude_own)
+    spark, sides = data.sparkSession, (_usable(queries), _usable(data))
+    shapes = (side.agg(F.count("*"), F.max(F.size("vector"))) for side in sides)
+    counts, lengths = zip(*side_by_side(spark, *(shape.first for shape in shapes)))
+    if not all(counts):
+        return spark.range(0).selectExpr("id AS query_id", "0 AS rank", "id AS vec_id", "id AS score")
+    dealt = (_deal(side, n_rows, max(1, *lengths), block_values) for side, n_rows in zip(sides, counts))
+    found = _search_tiles(_tiles(*dealt, k, exclude_own, trees_per_shard), k, exclude_own)
     ranked = top_k(found, ["query_id"], [F.desc("score"), "vec_id"], k)
     return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "score")

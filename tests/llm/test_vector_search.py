@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from claimtally.llm import cover_tree, jobs
+from claimtally.llm import cover_tree, jobs, vector_search
 from claimtally.llm.vector_search import quantize, top_inner_products
 from tests.compare import assert_rows
 from tests.llm.corpus import run_sql
@@ -63,6 +63,33 @@ def test_many_tiles_and_one_vector_on_a_third_of_the_rows(spark):
     assert_rows(found, by_brute_force(points, range(0, 300, 2), 4))
 
 
+def test_clustered_queries_are_sent_only_to_the_shards_near_them(spark):
+    random = np.random.default_rng(0)
+    points = 1000 * np.eye(8, dtype=int)[random.integers(0, 8, 4000)] + random.integers(-9, 10, (4000, 8))
+    vectors = spark.createDataFrame(list(enumerate(points.tolist())), SCHEMA)
+    dealt = vector_search._deal(vectors, len(points), width=8, block_values=2000)
+    tiles = vector_search._tiles(dealt, dealt, k=3, exclude_own=True, trees_per_shard=1)
+    assert tiles.select("query_shard", "data_shard").distinct().count() < 0.3 * dealt.n_blocks**2
+    found = top_inner_products(vectors.where("vec_id % 4 = 0"), vectors, 3, block_values=2000, trees_per_shard=1)
+    assert_rows(found, by_brute_force(points, range(0, 4000, 4), 3))
+
+
+def test_long_vectors_that_the_sample_missed_are_found(spark):
+    points = clustered(1500)
+    points[7::97] *= 40
+    vectors = spark.createDataFrame(list(enumerate(points.tolist())), SCHEMA)
+    found = top_inner_products(vectors.where("vec_id % 3 = 0"), vectors, 5, block_values=600, trees_per_shard=1)
+    assert_rows(found, by_brute_force(points, range(0, 1500, 3), 5))
+
+
+def test_a_frequent_vector_fills_many_blocks_of_the_usual_size(spark):
+    points = clustered(6000)
+    points[::3] = 250
+    vectors = spark.createDataFrame(list(enumerate(points.tolist())), SCHEMA)
+    sizes = vector_search._deal(vectors, len(points), width=6, block_values=3000).rows.groupBy("block").count()
+    assert max(size for _, size in sizes.collect()) < 750
+
+
 def test_odd_vectors(spark):
     nan, infinity = float("nan"), float("inf")
     rows = [(0, [1.0, -0.001]), (1, [0.5, 0.5]), (1, [0.5, 0.5]), (2, [0.5]), (3, []), (4, [1e30, 0.0])]
