@@ -11,6 +11,7 @@ from claimtally.operators import claims
 from claimtally.operators.columns import pin
 from claimtally.operators.joins import balanced_join
 from claimtally.operators.ranking import number_within
+from claimtally.operators.sizing import deal_groups
 from claimtally.workspace import materialize
 
 
@@ -83,7 +84,7 @@ def continuity_breaks(ledger: DataFrame) -> DataFrame:
     """Accounts that open a quarter with another balance than the quarter before closed with, within a year.
 
     Of an account's lines in a quarter the last counts. One aggregation keeps the four quarters side by
-    side, which takes a single shuffle and no sort.
+    side, which takes a single shuffle and no sort. An account has few lines a year, so they are shuffled first.
     """
     keyed = claims.with_registration_key(ledger).dropna(subset=["reg_ans", "cd_conta"])
     lines = claims.with_amounts(claims.with_period(keyed).where(is_calendar_quarter()))
@@ -96,7 +97,8 @@ def continuity_breaks(ledger: DataFrame) -> DataFrame:
             max_by(closing, line_id) FILTER (WHERE Trimestre = {quarter - 1}) AS previous_closing)""")
 
     account_year = ("reg_ans", "cd_conta", "Ano")
-    years = lines.groupBy(*account_year).agg(F.array(*map(comparison, (2, 3, 4))).alias("comparisons"))
+    accounts = deal_groups(lines, account_year).groupBy(*account_year)
+    years = accounts.agg(F.array(*map(comparison, (2, 3, 4))).alias("comparisons"))
     compared = years.select(*account_year, F.inline("comparisons")).where("opening != previous_closing")
     return compared.withColumn("gap", (F.col("opening") - F.col("previous_closing")).cast(TOTAL))
 

@@ -1,7 +1,12 @@
 """Decisions that depend on how large a table is. None of them starts a Spark job."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+# About how many times its size in a Parquet file a row takes in an aggregation's hash table.
+_GROWTH_IN_MEMORY = 16
+
 
 def _settings(df: DataFrame):
     return df.sparkSession._jsparkSession.sessionState().conf()
@@ -48,3 +53,18 @@ def spread(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if scanned_bytes(df) < cores * _settings(df).filesMaxPartitionBytes() else df
+
+
+def deal_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle rows by ``keys`` ahead of an aggregation that has nearly as many groups as rows.
+
+    Left to itself, a task holds the groups of a whole input split or merged shuffle partition, which takes many
+    times the size of either. Here the number of partitions follows the input instead, so a task's groups take about
+    ``spark.sql.files.maxPartitionBytes``. The aggregation needs no further shuffle. All rows of a group meet in
+    one task, so choose keys whose groups stay small. A table of small or unknown size is left as it is.
+    """
+    size, settings = scanned_bytes(df), _settings(df)
+    n_partitions = size * _GROWTH_IN_MEMORY // settings.filesMaxPartitionBytes() + 1
+    if n_partitions == 1 or size >= settings.defaultSizeInBytes():
+        return df
+    return df.repartition(max(n_partitions, df.sparkSession.sparkContext.defaultParallelism), *keys)
