@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimtally.conventions import COMPANY, COMPANY_QUARTER, UNMATCHED_TEXT
+from claimtally.conventions import ARCHIVE, COMPANY, COMPANY_QUARTER, UNMATCHED_TEXT
 from claimtally.errors import RowCountError
 from claimtally.functions.money import divide_to_cents, money_sum
 from claimtally.operators import claims, registry
 from claimtally.operators.columns import require_columns
 from claimtally.operators.joins import balanced_join
+from claimtally.operators.sizing import deal_groups
 from claimtally.workspace import materialize, side_by_side
 
 CONSOLIDATED_COLUMNS = (*COMPANY_QUARTER, "ValorDespesas", "MediaTrimestral")
@@ -19,7 +20,8 @@ ENRICHMENT_COLUMNS = ("RegistroANS", "Modalidade", "UF")
 
 def add_up(parts: DataFrame, keys: Sequence[str] = COMPANY_QUARTER) -> DataFrame:
     """Merge partial sums: rows of ``total``, ``n_amounts`` and ``n_lines``."""
-    return parts.groupBy(*keys).agg(
+    groups = deal_groups(parts, keys).groupBy(*keys)
+    return groups.agg(
         money_sum("total").alias("total"), F.sum("n_amounts").alias("n_amounts"), F.sum("n_lines").alias("n_lines")
     )
 
@@ -46,9 +48,14 @@ def quarterly_totals(filings: DataFrame, companies: DataFrame, by: Sequence[str]
 
 
 def consolidate_by_account(ledger: DataFrame, companies: DataFrame) -> DataFrame:
-    """The consolidated table of every account description at once."""
+    """The consolidated table of every account description at once.
+
+    Lines are summed per input split, so the largest filing is shared by many tasks. The totals merge its parts.
+    """
     lines = claims.with_amounts(claims.with_registration_key(ledger.where(F.col("descricao").isNotNull())))
-    return quarterly_totals(claims.filings(lines, by=["descricao"]), companies, by=["descricao"])
+    part = ("descricao", "_split")
+    dealt = deal_groups(lines.withColumn("_split", F.spark_partition_id()), ["reg_ans", *ARCHIVE, *part])
+    return quarterly_totals(claims.filings(dealt, by=part).drop("_split"), companies, by=["descricao"])
 
 
 def volatility(totals: DataFrame) -> DataFrame:

@@ -41,3 +41,19 @@ def test_a_task_compares_few_accounts_however_many_there_are(spark, tmp_path, sm
     rows, largest = rows_and_largest_task(JOBS["balance_continuity_breaks"](spark, folder))
     assert_rows(rows, [("1", str(n), 2025, 2, 2 * n_accounts + n + 1, 7, 5, 2) for n in range(n_accounts)])
     assert largest < 400
+
+
+@pytest.mark.parametrize("n_accounts", [1500, 6000])
+@pytest.mark.parametrize("large_registry", [False, True])
+def test_a_task_totals_few_accounts_however_many_there_are(
+    request, spark, tmp_path, small_splits, large_registry, n_accounts
+):
+    if large_registry:
+        request.getfixturevalue("no_broadcast")
+    amounts = (("1", "1"), ("1", "2"), ("2", "6"), ("2", None))
+    lines = [line(reg_ans, amount, account=f"a{n}") for reg_ans, amount in amounts for n in range(n_accounts)]
+    registry = [(reg_ans, tax_id(7), "N", "M", "SP") for reg_ans in "12"]
+    folder = write_tables(tmp_path, ledger_lines=numbered(lines), company_registry=numbered(registry))
+    rows, largest = rows_and_largest_task(JOBS["consolidate_every_account"](spark, folder))
+    assert_rows(rows, [(f"a{n}", tax_id(7), "N", 1, 2025, 9, 3) for n in range(n_accounts)])
+    assert largest < 400
