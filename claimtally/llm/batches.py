@@ -18,14 +18,19 @@ _SLICE_BYTES = 1 << 20
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
-def for_python(docs: DataFrame) -> DataFrame:
-    """Ready a table of texts for a step in Python: on all cores, and in small batches unless the session sizes them.
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """Have texts sent to Python in small batches, unless the session sizes them. They stay where they are read.
 
     Spark's own 64 MB are held several times over by the executor and by each of its workers.
     """
     if docs.sparkSession.conf.get(_BATCH_SETTING, None) is None:
         docs.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-    return spread(docs)
+    return docs
+
+
+def for_python(docs: DataFrame) -> DataFrame:
+    """Ready a table of texts for a step in Python: on all cores, and in small batches."""
+    return spread(in_small_batches(docs))
 
 
 def slice_ranges(texts: pa.Array) -> Iterable[tuple[int, int]]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from claimtally.errors import ConfigurationError
 from claimtally.llm import bpe, lm_scoring, mixing, pii, toxicity, toxicity_training
-from claimtally.llm.batches import for_python
+from claimtally.llm.batches import for_python, in_small_batches
 from claimtally.llm.exact_dedup import mark_exact_copies
 from claimtally.llm.licenses import scan_licenses
 from claimtally.llm.near_dedup import mark_near_copies
@@ -195,5 +195,5 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudo_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, how well a model of the whole corpus predicts each of its words from their neighbours."""
-    docs = read_corpus_table(spark, data_dir, "documents")
-    return lm_scoring.score(for_python(docs), lm_scoring.train(docs))
+    docs = in_small_batches(read_corpus_table(spark, data_dir, "documents"))
+    return lm_scoring.score(docs, lm_scoring.train(docs))

@@ -12,6 +12,7 @@ from claimtally.llm import jobs, lm_scoring, window_network
 from claimtally.llm.window_network import N_CLASSES, Prediction
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, prose, sample_texts, with_clashing_columns
+from tests.test_plans import plans_run_by
 
 
 def sentence(seed, n_words: int = 300) -> list[str]:
@@ -78,6 +79,14 @@ def test_the_job_scores_every_word_of_the_sample(spark, data_dir):
     assert_rows(scores.select("doc_id", "n_tokens"), expected)
 
 
+def test_the_job_shuffles_word_counts_but_no_text(spark, data_dir):
+    plans = plans_run_by(spark, lambda: jobs.pseudo_likelihood(spark, data_dir).collect())
+    inputs = re.findall(r"\) Exchange\nInput .*", "\n".join(plans))
+    shuffled = set(re.findall(r"(\w+)#", " ".join(inputs)))
+    assert "word" in shuffled
+    assert "text" not in shuffled
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_a_corpus_without_words(spark, rows):
     docs = documents(spark, rows)
