@@ -5,18 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimtally.conventions import ARCHIVE, COMPANY, COMPANY_QUARTER, UNMATCHED_TEXT
+from claimtally.conventions import ARCHIVE, COMPANY, COMPANY_QUARTER, PERIOD, UNMATCHED_TEXT
 from claimtally.errors import RowCountError
 from claimtally.functions.money import divide_to_cents, money_sum
 from claimtally.operators import claims, registry
 from claimtally.operators.columns import require_columns
 from claimtally.operators.joins import balanced_join
-from claimtally.operators.sizing import deal_groups
-from claimtally.workspace import materialize, side_by_side
+from claimtally.operators.sizing import deal_groups, most_rows_per_key, outgrows_a_task, scanned_bytes
+from claimtally.workspace import materialize, materialize_all, side_by_side
 
 CONSOLIDATED_COLUMNS = (*COMPANY_QUARTER, "ValorDespesas", "MediaTrimestral")
 ENRICHMENT_COLUMNS = ("RegistroANS", "Modalidade", "UF")
 
+# The lines of one account of a filing that lie in one input split.
+_FILING_PART = ("reg_ans", *ARCHIVE, "descricao", "_split")
+
 
 def add_up(parts: DataFrame, keys: Sequence[str] = COMPANY_QUARTER) -> DataFrame:
     """Merge partial sums: rows of ``total``, ``n_amounts`` and ``n_lines``."""
@@ -50,12 +53,57 @@ def quarterly_totals(filings: DataFrame, companies: DataFrame, by: Sequence[str]
 def consolidate_by_account(ledger: DataFrame, companies: DataFrame) -> DataFrame:
     """The consolidated table of every account description at once.
 
-    Lines are summed per input split, so the largest filing is shared by many tasks. The totals merge its parts.
+    There are nearly as many totals as lines, so a large ledger is shuffled once, by registration, and each task both
+    sums its lines and names their company. Where company and registration belong only to each other, that is the
+    total. The other sums go on to be joined and merged. So do all sums if the ledger is small, or smaller than the
+    registry, since setting some apart would then cost more than it saves.
+
+    A large registration is summed per input split, so the largest filing is shared by many tasks.
     """
     lines = claims.with_amounts(claims.with_registration_key(ledger.where(F.col("descricao").isNotNull())))
-    part = ("descricao", "_split")
-    dealt = deal_groups(lines.withColumn("_split", F.spark_partition_id()), ["reg_ans", *ARCHIVE, *part])
-    return quarterly_totals(claims.filings(dealt, by=part).drop("_split"), companies, by=["descricao"])
+    dated = _one_archive_per_quarter(lines.where("reg_ans IS NOT NULL")).withColumn("_split", F.spark_partition_id())
+    if not outgrows_a_task(ledger) or scanned_bytes(ledger) < scanned_bytes(companies):
+        parts = claims.filings(deal_groups(dated, _FILING_PART), by=["descricao", "_split"])
+        return quarterly_totals(parts.drop("_split"), companies, by=["descricao"])
+
+    large, sole = materialize_all(_large_registrations(ledger), _sole_registrations(companies))
+    filings = claims.filings(deal_groups(_with_lot(dated, large), ["_lot"]), by=["descricao", "_lot"])
+    # A task hashes an even share of a table that has unique keys and is smaller than the ledger. Nothing is sorted.
+    owners = sole.withColumnRenamed("reg_ans", "_lot").hint("shuffle_hash")
+    sums = materialize(filings.join(owners, "_lot", "left").drop("_lot"))
+    whole = with_mean(sums.where("CNPJ IS NOT NULL")).select("descricao", *CONSOLIDATED_COLUMNS)
+    return whole.unionByName(quarterly_totals(sums.where("CNPJ IS NULL").drop(*COMPANY), companies, by=["descricao"]))
+
+
+def _one_archive_per_quarter(lines: DataFrame) -> DataFrame:
+    """The lines that have a quarter, with all its archives under one name like ``3T2025``, to be summed together."""
+    name = F.concat_ws("T", "Trimestre", F.lpad("Ano", 4, "0"))
+    dated = claims.with_period(lines).where("Trimestre IS NOT NULL")
+    return dated.withColumns({"folder_year": F.col("Ano"), "archive_name": name}).drop(*PERIOD)
+
+
+def _sole_registrations(companies: DataFrame) -> DataFrame:
+    """Registration and company of the usable registry rows that share neither with another such row."""
+    usable = usable_companies(companies)
+    per_company = usable.groupBy(*COMPANY).agg(F.min("reg_ans").alias("reg_ans"), F.count("*").alias("n_rows"))
+    repeated = usable.groupBy("reg_ans").count().where("count > 1")
+    return per_company.where("n_rows = 1 AND reg_ans IS NOT NULL").drop("n_rows").join(repeated, "reg_ans", "left_anti")
+
+
+def _large_registrations(ledger: DataFrame) -> DataFrame:
+    """The registrations with too many lines to keep in one task, counted from that column alone."""
+    counts = claims.with_registration_key(ledger).groupBy("reg_ans").count()
+    return counts.where(F.col("count") > most_rows_per_key(ledger)).select("reg_ans", F.lit(True).alias("_large"))
+
+
+def _with_lot(lines: DataFrame, large: DataFrame) -> DataFrame:
+    """Add ``_lot``, which names the lines that one task sums: a whole registration, or a part of a large one.
+
+    A part's name starts with a zero, which no registration key does, so a part is never taken for a whole.
+    """
+    marked = balanced_join(lines, large, "reg_ans", "left", split_left=_FILING_PART)
+    part = F.concat(F.lit("0"), F.hash(*_FILING_PART).cast("string"))
+    return marked.withColumn("_lot", F.when(F.col("_large"), part).otherwise(F.col("reg_ans")))
 
 
 def volatility(totals: DataFrame) -> DataFrame:

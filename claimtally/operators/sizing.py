@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 
 # About how many times its size in a Parquet file a row takes in an aggregation's hash table.
 _GROWTH_IN_MEMORY = 16
+# About what one group takes there, and how many keys a partition needs for hashing to fill partitions evenly.
+_BYTES_PER_GROUP = 256
+_KEYS_PER_PARTITION = 16
 
 
 def _settings(df: DataFrame):
@@ -55,6 +58,17 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if scanned_bytes(df) < cores * _settings(df).filesMaxPartitionBytes() else df
 
 
+def outgrows_a_task(df: DataFrame) -> bool:
+    """Whether the table is known to be large enough for :func:`deal_groups` to deal it out."""
+    size, settings = scanned_bytes(df), _settings(df)
+    return size * _GROWTH_IN_MEMORY >= settings.filesMaxPartitionBytes() and size < settings.defaultSizeInBytes()
+
+
+def most_rows_per_key(df: DataFrame) -> int:
+    """How many rows one key may have without unbalancing the partitions of :func:`deal_groups`."""
+    return _settings(df).filesMaxPartitionBytes() // (_BYTES_PER_GROUP * _KEYS_PER_PARTITION)
+
+
 def deal_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shuffle rows by ``keys`` ahead of an aggregation that has nearly as many groups as rows.
 
