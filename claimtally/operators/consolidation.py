consolidate_every_account: shuffle a line's registration only once

Symptom: Consolidating a 69 MB input of 4 million ledger lines shuffled 122 MB.
Evidence: 96 MB came from the one shuffle of the lines, where each carried its registration twice, once more as the name of its lot, and its quarter as an archive name.
Fix: Deal lines out by registration and a lot number, send quarter and year as numbers, and name the archive only after the shuffle.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 688 -> 731 s, shuffle 2.28 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 1.02 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 235 -> 168 MB; at 6 GB of input CPU 3092 -> 2751 s, shuffle 19.32 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 5.70 -> 6.68 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 705 -> 537 MB; with hot keys, at 1 GB of input CPU 578 -> 650 s, shuffle 2.09 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 1.01 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 235 -> 151 MB.

@@ -18,7 +18,10 @@ CONSOLIDATED_COLUMNS = (*COMPANY_QUARTER, "ValorDespesas", "MediaTrimestral")
 ENRICHMENT_COLUMNS = ("RegistroANS", "Modalidade", "UF")
 
 # The lines of one account of a filing that lie in one input split.
-_FILING_PART = ("reg_ans", *ARCHIVE, "descricao", "_split")
+_FILING_PART = ("reg_ans", *PERIOD, "descricao", "_split")
+# The lines that one task sums: a whole registration, or a part of a large one.
+_LOT = ("reg_ans", "_lot")
+_WHOLE_REGISTRATION = 0
 
 
 def add_up(parts: DataFrame, keys: Sequence[str] = COMPANY_QUARTER) -> DataFrame:
@@ -61,33 +64,35 @@ def consolidate_by_account(ledger: DataFrame, companies: DataFrame) -> DataFrame
     A large registration is summed per input split, so the largest filing is shared by many tasks.
     """
     lines = claims.with_amounts(claims.with_registration_key(ledger.where(F.col("descricao").isNotNull())))
-    dated = _one_archive_per_quarter(lines.where("reg_ans IS NOT NULL")).withColumn("_split", F.spark_partition_id())
+    dated = claims.with_period(lines.where("reg_ans IS NOT NULL")).where("Trimestre IS NOT NULL")
+    dated = dated.withColumn("_split", F.spark_partition_id())
     if not outgrows_a_task(ledger) or scanned_bytes(ledger) < scanned_bytes(companies):
-        parts = claims.filings(deal_groups(dated, _FILING_PART), by=["descricao", "_split"])
-        return quarterly_totals(parts.drop("_split"), companies, by=["descricao"])
+        part = ("descricao", "_split")
+        dealt = deal_groups(_one_archive_per_quarter(dated), ["reg_ans", *ARCHIVE, *part])
+        return quarterly_totals(claims.filings(dealt, by=part).drop("_split"), companies, by=["descricao"])
 
     large, sole = materialize_all(_large_registrations(ledger), _sole_registrations(companies))
-    filings = claims.filings(deal_groups(_with_lot(dated, large), ["_lot"]), by=["descricao", "_lot"])
+    narrow = _with_lot(dated, large).select(*_LOT, *PERIOD, "descricao", "ValorDespesas")
+    filings = claims.filings(_one_archive_per_quarter(deal_groups(narrow, _LOT)), by=["descricao", "_lot"])
     # A task hashes an even share of a table that has unique keys and is smaller than the ledger. Nothing is sorted.
-    owners = sole.withColumnRenamed("reg_ans", "_lot").hint("shuffle_hash")
-    sums = materialize(filings.join(owners, "_lot", "left").drop("_lot"))
+    sums = materialize(filings.join(sole.hint("shuffle_hash"), list(_LOT), "left").drop("_lot"))
     whole = with_mean(sums.where("CNPJ IS NOT NULL")).select("descricao", *CONSOLIDATED_COLUMNS)
     return whole.unionByName(quarterly_totals(sums.where("CNPJ IS NULL").drop(*COMPANY), companies, by=["descricao"]))
 
 
-def _one_archive_per_quarter(lines: DataFrame) -> DataFrame:
-    """The lines that have a quarter, with all its archives under one name like ``3T2025``, to be summed together."""
+def _one_archive_per_quarter(dated: DataFrame) -> DataFrame:
+    """Put all lines of a quarter under one archive name like ``3T2025``, to be summed together."""
     name = F.concat_ws("T", "Trimestre", F.lpad("Ano", 4, "0"))
-    dated = claims.with_period(lines).where("Trimestre IS NOT NULL")
     return dated.withColumns({"folder_year": F.col("Ano"), "archive_name": name}).drop(*PERIOD)
 
 
 def _sole_registrations(companies: DataFrame) -> DataFrame:
-    """Registration and company of the usable registry rows that share neither with another such row."""
+    """Lot and company of the usable registry rows that share neither registration nor company with another."""
     usable = usable_companies(companies)
     per_company = usable.groupBy(*COMPANY).agg(F.min("reg_ans").alias("reg_ans"), F.count("*").alias("n_rows"))
     repeated = usable.groupBy("reg_ans").count().where("count > 1")
-    return per_company.where("n_rows = 1 AND reg_ans IS NOT NULL").drop("n_rows").join(repeated, "reg_ans", "left_anti")
+    sole = per_company.where("n_rows = 1 AND reg_ans IS NOT NULL").drop("n_rows").join(repeated, "reg_ans", "left_anti")
+    return sole.withColumn("_lot", F.lit(_WHOLE_REGISTRATION))
 
 
 def _large_registrations(ledger: DataFrame) -> DataFrame:
@@ -97,13 +102,10 @@ def _large_registrations(ledger: DataFrame) -> DataFrame:
 
 
 def _with_lot(lines: DataFrame, large: DataFrame) -> DataFrame:
-    """Add ``_lot``, which names the lines that one task sums: a whole registration, or a part of a large one.
-
-    A part's name starts with a zero, which no registration key does, so a part is never taken for a whole.
-    """
+    """Add ``_lot``, which numbers the parts of a large registration. A part's number is odd, so never a whole's."""
     marked = balanced_join(lines, large, "reg_ans", "left", split_left=_FILING_PART)
-    part = F.concat(F.lit("0"), F.hash(*_FILING_PART).cast("string"))
-    return marked.withColumn("_lot", F.when(F.col("_large"), part).otherwise(F.col("reg_ans")))
+    part = F.hash(*_FILING_PART).bitwiseOR(1)
+    return marked.withColumn("_lot", F.when(F.col("_large"), part).otherwise(_WHOLE_REGISTRATION))
 
 
 def volatility(totals: DataFrame) -> DataFrame:
