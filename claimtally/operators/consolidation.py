consolidate_every_account: shuffle common descriptions as numbers

Symptom: Consolidating a 69 MB input of 4 million ledger lines still shuffled 96 MB.
Evidence: Parquet keeps the descriptions in 4 MB, but the shuffles spelled one out on every row; the lines alone took 71 MB.
Fix: Find at most 256 common descriptions of up to 256 bytes with a sketch of fixed size, send their place in that list, and restore the text at the end. All others travel as text.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 688 -> 731 s, shuffle 2.28 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 1.02 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 235 -> 168 MB; at 6 GB of input CPU 3092 -> 2751 s, shuffle 19.32 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 5.70 -> 6.68 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 705 -> 537 MB; with hot keys, at 1 GB of input CPU 578 -> 650 s, shuffle 2.09 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 1.01 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 235 -> 151 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimtally.conventions import ARCHIVE, COMPANY, COMPANY_QUARTER, PERIOD, UNMATCHED_TEXT
@@ -17,8 +17,13 @@ from claimtally.workspace import materialize, materialize_all, side_by_side
 CONSOLIDATED_COLUMNS = (*COMPANY_QUARTER, "ValorDespesas", "MediaTrimestral")
 ENRICHMENT_COLUMNS = ("RegistroANS", "Modalidade", "UF")
 
+# An account is told by its number if its description is a common one, and otherwise by the description.
+_ACCOUNT = ("_account_no", "descricao")
+# How many descriptions get a number, and how long they may be. This bounds the list that every task is sent.
+_MOST_NUMBERED = 256
+_LONGEST_NUMBERED = 256
 # The lines of one account of a filing that lie in one input split.
-_FILING_PART = ("reg_ans", *PERIOD, "descricao", "_split")
+_FILING_PART = ("reg_ans", *PERIOD, *_ACCOUNT, "_split")
 # The lines that one task sums: a whole registration, or a part of a large one.
 _LOT = ("reg_ans", "_lot")
 _WHOLE_REGISTRATION = 0
@@ -61,7 +66,8 @@ def consolidate_by_account(ledger: DataFrame, companies: DataFrame) -> DataFrame
     total. The other sums go on to be joined and merged. So do all sums if the ledger is small, or smaller than the
     registry, since setting some apart would then cost more than it saves.
 
-    A large registration is summed per input split, so the largest filing is shared by many tasks.
+    A large registration is summed per input split, so the largest filing is shared by many tasks. Common descriptions
+    travel as numbers: the files hold each once, but a shuffle would spell it out on every line.
     """
     lines = claims.with_amounts(claims.with_registration_key(ledger.where(F.col("descricao").isNotNull())))
     dated = claims.with_period(lines.where("reg_ans IS NOT NULL")).where("Trimestre IS NOT NULL")
@@ -72,12 +78,31 @@ def consolidate_by_account(ledger: DataFrame, companies: DataFrame) -> DataFrame
         return quarterly_totals(claims.filings(dealt, by=part).drop("_split"), companies, by=["descricao"])
 
     large, sole = materialize_all(_large_registrations(ledger), _sole_registrations(companies))
-    narrow = _with_lot(dated, large).select(*_LOT, *PERIOD, "descricao", "ValorDespesas")
-    filings = claims.filings(_one_archive_per_quarter(deal_groups(narrow, _LOT)), by=["descricao", "_lot"])
+    common = _common_descriptions(ledger)
+    narrow = _with_lot(_with_account_numbers(dated, common), large).select(*_LOT, *PERIOD, *_ACCOUNT, "ValorDespesas")
+    filings = claims.filings(_one_archive_per_quarter(deal_groups(narrow, _LOT)), by=[*_ACCOUNT, "_lot"])
     # A task hashes an even share of a table that has unique keys and is smaller than the ledger. Nothing is sorted.
     sums = materialize(filings.join(sole.hint("shuffle_hash"), list(_LOT), "left").drop("_lot"))
-    whole = with_mean(sums.where("CNPJ IS NOT NULL")).select("descricao", *CONSOLIDATED_COLUMNS)
-    return whole.unionByName(quarterly_totals(sums.where("CNPJ IS NULL").drop(*COMPANY), companies, by=["descricao"]))
+    whole = with_mean(sums.where("CNPJ IS NOT NULL")).select(*_ACCOUNT, *CONSOLIDATED_COLUMNS)
+    merged = quarterly_totals(sums.where("CNPJ IS NULL").drop(*COMPANY), companies, by=_ACCOUNT)
+    description = F.coalesce("descricao", F.get(common, F.col("_account_no") - 1))
+    return whole.unionByName(merged).select(description.alias("descricao"), *CONSOLIDATED_COLUMNS)
+
+
+def _common_descriptions(ledger: DataFrame) -> Column:
+    """The commonest descriptions as a constant array, the commonest first.
+
+    A sketch of fixed size finds them from that column alone. What it misses changes the work, never the result.
+    """
+    top = F.expr(f"approx_top_k(descricao, {_MOST_NUMBERED}, {4 * _MOST_NUMBERED}).item")
+    [descriptions] = ledger.where(F.octet_length("descricao") <= _LONGEST_NUMBERED).select(top).first()
+    return F.lit(descriptions).cast("array<string>")
+
+
+def _with_account_numbers(lines: DataFrame, common: Column) -> DataFrame:
+    """Replace a ``common`` description by its place in that array, ``_account_no``. The others stay, with a zero."""
+    numbered = lines.withColumn("_account_no", F.array_position(common, F.col("descricao")))
+    return numbered.withColumn("descricao", F.when(F.col("_account_no") == 0, F.col("descricao")))
 
 
 def _one_archive_per_quarter(dated: DataFrame) -> DataFrame:

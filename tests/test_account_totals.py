@@ -50,6 +50,29 @@ def test_a_shuffled_line_has_its_registration_once_and_no_archive_name(spark, tm
     assert sorted(other_texts) == sorted([row[3]] for row in lines)
 
 
+def test_common_descriptions_are_not_spelled_out_in_any_shuffle(spark, tmp_path, dealt):
+    common = ["Rent", "rent", "Rent ", "", "1", 'two\r\nlines \\ "Saúde" \U0001f3e5']
+    note = "long note " * 300
+    accounts = [*[*common, note] * 100, *(f"rare {n}" for n in range(2000))]
+    lines = [line(str(1 + n % 3), str(n), account=account) for n, account in enumerate(accounts)]
+    registry = [(reg_ans, tax_id(7), "N", "M", "SP") for reg_ans in "123"]
+    folder = write_tables(tmp_path, ledger_lines=numbered(lines), company_registry=numbered(registry))
+    assert_agrees_with_statement(spark, folder)
+    assert len(dealt) == 2
+    for table in dealt:
+        spelled_out = {row.descricao for row in table.collect()}
+        assert spelled_out.isdisjoint(common)
+        assert note in spelled_out and len(spelled_out) > 1000
+
+
+@pytest.mark.parametrize("account", [None, "long note " * 300], ids=["null", "long"])
+def test_a_ledger_needs_no_common_description(spark, tmp_path, account):
+    lines = [line(str(1 + n % 100), str(n), account=account) for n in range(1000)]
+    registry = [("1", tax_id(7), "N", "M", "SP")]
+    folder = write_tables(tmp_path, ledger_lines=numbered(lines), company_registry=numbered(registry))
+    assert_rows(JOBS[JOB](spark, folder), [(account, tax_id(7), "N", 1, 2025, 4500, 450)] if account else [])
+
+
 def test_odd_lines_reach_the_right_totals_whatever_their_registration_shares(spark, tmp_path, no_broadcast):
     registry = [
         *((reg_ans, tax_id(int(reg_ans)), "own") for reg_ans in ("1", "2")),
