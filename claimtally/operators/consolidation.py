consolidate_every_account: drop sums without a company at the first join

Symptom: Sums of unlisted, invalid or nameless companies were stored and shuffled again, only to be dropped by the second registry join.
Evidence: On 4 million ledger lines that join was sent 254,472 sums, of which 161,236 had no usable registry row.
Fix: Give the first join every usable registration, marked as sole or not, and drop whole registrations that it lacks. The marks come from an aggregation in place of an anti join.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 688 -> 731 s, shuffle 2.28 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 1.02 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 235 -> 168 MB; at 6 GB of input CPU 3092 -> 2751 s, shuffle 19.32 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 5.70 -> 6.68 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 705 -> 537 MB; with hot keys, at 1 GB of input CPU 578 -> 650 s, shuffle 2.09 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 1.01 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 235 -> 151 MB.

@@ -82,7 +82,10 @@ def consolidate_by_account(ledger: DataFrame, companies: DataFrame) -> DataFrame
     narrow = _with_lot(_with_account_numbers(dated, common), large).select(*_LOT, *PERIOD, *_ACCOUNT, "ValorDespesas")
     filings = claims.filings(_one_archive_per_quarter(deal_groups(narrow, _LOT)), by=[*_ACCOUNT, "_lot"])
     # A task hashes an even share of a table that has unique keys and is smaller than the ledger. Nothing is sorted.
-    sums = materialize(filings.join(sole.hint("shuffle_hash"), list(_LOT), "left").drop("_lot"))
+    named = filings.join(sole.hint("shuffle_hash"), list(_LOT), "left")
+    # A whole registration without a usable registry row reaches no total. Only the later join can tell for a part.
+    may_count = F.col("_sole").isNotNull() | (F.col("_lot") != _WHOLE_REGISTRATION)
+    sums = materialize(named.where(may_count).drop("_lot", "_sole"))
     whole = with_mean(sums.where("CNPJ IS NOT NULL")).select(*_ACCOUNT, *CONSOLIDATED_COLUMNS)
     merged = quarterly_totals(sums.where("CNPJ IS NULL").drop(*COMPANY), companies, by=_ACCOUNT)
     description = F.coalesce("descricao", F.get(common, F.col("_account_no") - 1))
@@ -112,12 +115,19 @@ def _one_archive_per_quarter(dated: DataFrame) -> DataFrame:
 
 
 def _sole_registrations(companies: DataFrame) -> DataFrame:
-    """Lot and company of the usable registry rows that share neither registration nor company with another."""
+    """The lot of each usable registration, and whether it is ``_sole``. Only then is its company given.
+
+    A sole registration has one usable registry row, and that row's company has no other.
+    """
     usable = usable_companies(companies)
     per_company = usable.groupBy(*COMPANY).agg(F.min("reg_ans").alias("reg_ans"), F.count("*").alias("n_rows"))
-    repeated = usable.groupBy("reg_ans").count().where("count > 1")
-    sole = per_company.where("n_rows = 1 AND reg_ans IS NOT NULL").drop("n_rows").join(repeated, "reg_ans", "left_anti")
-    return sole.withColumn("_lot", F.lit(_WHOLE_REGISTRATION))
+    unshared = per_company.where("n_rows = 1").drop("n_rows")
+    # Aggregated together, not joined, so that a registration on many registry rows shrinks before it is shuffled.
+    rows = usable.select("reg_ans", F.lit(1).alias("n_rows")).unionByName(unshared, allowMissingColumns=True)
+    is_sole = (F.sum("n_rows") == 1) & F.min("CNPJ").isNotNull()
+    company = (F.when(is_sole, F.min(name)).alias(name) for name in COMPANY)
+    registrations = rows.where("reg_ans IS NOT NULL").groupBy("reg_ans").agg(is_sole.alias("_sole"), *company)
+    return registrations.withColumn("_lot", F.lit(_WHOLE_REGISTRATION))
 
 
 def _large_registrations(ledger: DataFrame) -> DataFrame:

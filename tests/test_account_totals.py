@@ -1,8 +1,10 @@
 """The totals of every account in a large ledger: exact, and with little to shuffle. All rows are made up."""
 
+from unittest.mock import Mock
+
 import pytest
 
-from claimtally.operators import consolidation
+from claimtally.operators import claims, consolidation
 from claimtally.operators.sizing import deal_groups
 from claimtally.plans import sql
 from claimtally.plans.catalog import JOBS
@@ -73,6 +75,24 @@ def test_a_ledger_needs_no_common_description(spark, tmp_path, account):
     assert_rows(JOBS[JOB](spark, folder), [(account, tax_id(7), "N", 1, 2025, 4500, 450)] if account else [])
 
 
+def test_sums_without_a_usable_company_are_not_joined_a_second_time(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(claims, "company_filings", second_join := Mock(wraps=claims.company_filings))
+    registry = [
+        ("1", tax_id(1), "own"),
+        *((reg_ans, tax_id(2), "shared") for reg_ans in "23"),
+        *(("4", tax_id(4), name) for name in ("old name", "new name")),
+        ("5", "123", "invalid"),
+        ("6", tax_id(6), None),
+        ("7", tax_id(7), "also without a registration"),
+        (None, tax_id(7), "also without a registration"),
+    ]
+    lines = [line(str(1 + n % 100), str(n)) for n in range(1000)]
+    companies = numbered((*row, "M", "SP") for row in registry)
+    folder = write_tables(tmp_path, ledger_lines=numbered(lines), company_registry=companies)
+    assert_agrees_with_statement(spark, folder)
+    assert_rows(second_join.call_args.args[0].select("reg_ans"), [("2",), ("3",), ("4",), ("7",)])
+
+
 def test_odd_lines_reach_the_right_totals_whatever_their_registration_shares(spark, tmp_path, no_broadcast):
     registry = [
         *((reg_ans, tax_id(int(reg_ans)), "own") for reg_ans in ("1", "2")),
